@@ -19,7 +19,7 @@ from gridloom.forecasting.arma import expected_shocks, likelihood, recursive_fil
 from gridloom.forecasting.estimation import Estimate, maximize
 from gridloom.functions.names import quoted
 from gridloom.functions.numbers import root_mean_square
-from gridloom.operators.arrays import Record, summarize_blocks, to_floats, to_micros
+from gridloom.operators.arrays import MICROS_PER_HOUR, Record, summarize_blocks, to_floats, to_micros
 from gridloom.operators.blocks import BLOCK, Blocks
 from gridloom.operators.joins import join_on
 from gridloom.operators.ordering import TRAIN_SHARE, held_out
@@ -28,7 +28,6 @@ from gridloom.operators.series import Series
 MIN_TRAIN = 10
 MIN_TRAIN_FOR_SEARCH = 30
 
-_MICROS_PER_HOUR = 3_600_000_000
 _ESTIMATE = "ar array<double>, ma array<double>, sigma2 double, log_likelihood double"
 _STATE = ("ar", "ma", "d", "mean", "last_values", "last_shocks")
 
@@ -148,7 +147,7 @@ def fit_on_clock(hourly: DataFrame, series: Series) -> DataFrame:
     """Fit ARIMA(1,1,1) to whole-hour series on the true clock, treating absent hours as unobserved."""
 
     def fit(times: np.ndarray, values: np.ndarray) -> Iterator[Record]:
-        changes, spans = np.diff(values), np.diff(times) // _MICROS_PER_HOUR
+        changes, spans = np.diff(values), np.diff(times) // MICROS_PER_HOUR
         counts = {"n_values": len(values), "n_missing": int((spans - 1).sum())}
         if len(values) < MIN_TRAIN:
             yield counts | {"status": "too_short"}

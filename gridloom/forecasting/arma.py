@@ -49,15 +49,18 @@ def likelihood(x: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> Likelihood:
     # Only the MA part needs a pass over the series, and neighbouring candidates often share it.
     is_new = np.concatenate(([True], (ma[1:] != ma[:-1]).any(axis=1)))
     basis = _residual_basis(x, ar.shape[1], ma[is_new])
-    squares, log_determinant, _ = _integrate_start((basis @ basis.mT)[is_new.cumsum() - 1], ar, ma)
-    return _concentrate(squares, log_determinant, len(x))
+    gram = (basis @ basis.mT)[is_new.cumsum() - 1]
+    weights, start_squares, log_determinant = _integrate_start(gram, ar, ma)
+    # Inner products cancel badly in a near-perfect fit, so a single, final model sums its shocks directly.
+    shock_squares = np.sum((weights.mT @ basis) ** 2) if len(ar) == 1 else (weights.mT @ gram @ weights).ravel()
+    return _concentrate(shock_squares + start_squares, log_determinant, len(x))
 
 
 def expected_shocks(x: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """The expected ``e`` of one model, with coefficient vectors ``ar`` and ``ma``, given all of ``x``."""
     basis = _residual_basis(x, len(ar), ma[None])
-    _, _, start = _integrate_start(basis @ basis.mT, ar[None], ma[None])
-    return np.concatenate(([1.0], -ar, -start[0])) @ basis[0]
+    weights, _, _ = _integrate_start(basis @ basis.mT, ar[None], ma[None])
+    return (weights.mT @ basis).ravel()
 
 
 def spanned_likelihood(sums: np.ndarray, spans: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> Likelihood:
@@ -105,15 +108,14 @@ def _residual_basis(x: np.ndarray, p: int, ma: np.ndarray) -> np.ndarray:
 
 
 def _integrate_start(gram: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The weighted sum of squares, the log-determinant and the expected start, from the basis' inner products."""
+    """The basis weights of the expected shocks, the expected start's share of the squares, and the log-determinant."""
     split = ar.shape[1] + 1
-    weights = np.hstack((np.ones((len(ar), 1)), -ar))[:, :, None]
-    overlap = gram[:, split:, :split] @ weights
+    lag_weights = np.hstack((np.ones((len(ar), 1)), -ar))[:, :, None]
     prior = _start_covariance(ar, ma)
-    system = np.eye(prior.shape[1]) + prior @ gram[:, split:, split:]
-    start = np.linalg.solve(system, prior @ overlap)
-    squares = weights.mT @ gram[:, :split, :split] @ weights - overlap.mT @ start
-    return squares[:, 0, 0], np.linalg.slogdet(system).logabsdet, start[:, :, 0]
+    system = np.eye(prior.shape[1]) + gram[:, split:, split:] @ prior
+    pull = np.linalg.solve(system, gram[:, split:, :split] @ lag_weights)
+    start = prior @ pull
+    return np.hstack((lag_weights, -start)), (pull.mT @ start).ravel(), np.linalg.slogdet(system).logabsdet
 
 
 def _start_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.forecasting.arma import recursive_filter
 from gridloom.functions.names import quoted
-from gridloom.operators.arrays import extend_blocks, summarize_blocks, to_floats
+from gridloom.operators.arrays import Chunk, Step, run_steps, summarize_blocks, to_floats
 from gridloom.operators.blocks import BORROWED
 from gridloom.operators.series import Series
 
@@ -26,15 +26,19 @@ def one_step_filter(df: DataFrame, series: Series, ar: float, ma: float) -> Data
         raise ValueError("ma must lie strictly between -1 and 1")
     blocks, value = series.blocks(df), series.value
 
-    def run(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        values = to_floats(block[value])
+    def residuals_of(values: np.ndarray) -> np.ndarray:
         changes = np.diff(values, prepend=values[:1].repeat(2))
-        residuals = recursive_filter(changes[1:] - ar * changes[:-1], np.array([ma]))
-        residuals[0] = np.nan
+        return recursive_filter(changes[1:] - ar * changes[:-1], np.array([ma]))
+
+    def compute(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        values = chunk.floats(value)
+        pieces = np.split(values, np.flatnonzero(chunk.place == 0)[1:])
+        residuals = chunk.reaching_back(np.concatenate([residuals_of(piece) for piece in pieces]), 1)
         return values - residuals, residuals
 
     memory = math.ceil(math.log(_FORGOTTEN, abs(ma))) if ma else 0
-    return blocks.slide(df, lambda rows: extend_blocks(rows, blocks, ("prediction", "residual"), run), memory + 2)
+    step = Step(("prediction", "residual"), compute)
+    return blocks.slide(df, lambda padded: run_steps(padded, blocks, step), before=memory + 2)
 
 
 def autocorrelations(df: DataFrame, series: Series, max_lag: int = 168) -> DataFrame:

@@ -141,7 +141,8 @@ class SharedModel:
             yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
         totals = samples.mapInArrow(add_up, "cell bigint, part double").groupBy("cell").sum("part").toArrow()
-        sums = to_floats(totals.sort_by("cell")["sum(part)"]).reshape(size, -1)
+        sums = np.zeros((size, size + self.horizon))
+        sums.flat[totals["cell"].to_numpy()] = to_floats(totals["sum(part)"])
         pull = sums[:, size:] - _PENALTY * self.output_weights
         step = np.linalg.solve(sums[:, :size] + _PENALTY * np.eye(size), pull)
         return replace(self, output_weights=_snap(self.output_weights + step, bits=24))

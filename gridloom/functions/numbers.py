@@ -45,11 +45,13 @@ def double_array(numbers: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(map(double_sql, numbers))})")
 
 
-def count_at_most(ascending: Column, key: Column, max_size: int) -> Column:
-    """How many entries of a sorted array of up to ``max_size`` entries are at most ``key``."""
-    halvings = ", ".join(str(1 << power) for power in reversed(range(max(max_size, 1).bit_length())))
-    return F.aggregate(
-        F.expr(f"array({halvings})"),
-        F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) <= key, found + step).otherwise(found),
-    )
+def bisect_sql(ascending: str, key: str, size: int, passed: int = 0) -> str:
+    """SQL for how many entries of a sorted array of up to ``size`` entries are at most ``key``.
+
+    The search is spelled out as nested conditions, because Spark does not compile array lambdas.
+    """
+    if size == 0:
+        return str(passed)
+    lower = (size - 1) // 2
+    above = bisect_sql(ascending, key, size - lower - 1, passed + lower + 1)
+    return f"if(get({ascending}, {passed + lower}) <= {key}, {above}, {bisect_sql(ascending, key, lower, passed)})"

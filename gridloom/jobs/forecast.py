@@ -12,10 +12,11 @@ from gridloom.forecasting.shared_model import SharedModel
 from gridloom.functions.clock import hours
 from gridloom.functions.numbers import root_mean_square
 from gridloom.operators.gaps import fill_hourly_grid
-from gridloom.operators.mix import total_output
+from gridloom.operators.mix import HOUR_KEYS, total_output
 from gridloom.operators.ordering import TRAIN_SHARE
 from gridloom.operators.series import Series
 from gridloom.operators.versions import current_fuel
+from gridloom.session import task_count
 from gridloom.sources.files import write_parquet
 from gridloom.workspace import checkpoint
 
@@ -36,7 +37,8 @@ def train_arima(
 def publish_outlook(fuel_readings: DataFrame, root: str, steps: int = 24) -> DataFrame:
     """Replace ``<root>/outlook`` with each respondent's total output for the ``steps`` hours after its last."""
     series = Series(("respondent",))
-    totals = fill_hourly_grid(total_output(current_fuel(fuel_readings, hourly=True)), series)
+    totals = total_output(current_fuel(fuel_readings, hourly=True, together=HOUR_KEYS).rows)
+    totals = fill_hourly_grid(totals.repartition(task_count(totals.sparkSession), "respondent"), series)
     forecasts = forecast_arima(fit_arima(totals, series, train_share=1), steps)
     period = (F.col("last_period") + hours(F.col("step"))).alias("period")
     outlook = forecasts.select("respondent", "step", period, "n_train", "ar", "ma", "forecast")

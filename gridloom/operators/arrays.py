@@ -1,32 +1,65 @@
-"""Hands each block of rows, in order, to NumPy. Inside a task NaN stands for null."""
+"""Hands blocks of rows, in order, to NumPy. Inside a task NaN stands for null."""
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridloom.functions.names import quoted
 from gridloom.operators.blocks import Blocks
 
+MICROS_PER_HOUR = 3_600_000_000
+
 Record = dict[str, Any]
 
 
-def extend_blocks(
-    labelled: DataFrame, blocks: Blocks, names: Sequence[str], compute: Callable[[pa.Table], Sequence[np.ndarray]]
-) -> DataFrame:
-    """Add the double columns ``names``, which ``compute`` returns for each ordered block."""
-    order = blocks.order
+class Chunk:
+    """Consecutive whole blocks, each in order. ``place`` is every row's position in its block, from 0."""
+
+    def __init__(self, table: pa.Table, is_first: np.ndarray) -> None:
+        rows = np.arange(len(table))
+        self.table = table
+        self.place = rows - np.maximum.accumulate(rows * is_first)
+        self.computed: dict[str, np.ndarray] = {}
+
+    def floats(self, name: str) -> np.ndarray:
+        """A numeric column of the input or of an earlier step."""
+        return self.computed[name] if name in self.computed else to_floats(self.table[name])
+
+    def reaching_back(self, values: np.ndarray, rows: int) -> np.ndarray:
+        """``values``, blanked where the block has fewer than ``rows`` earlier rows."""
+        return np.where(self.place >= rows, values, np.nan)
+
+
+class Step(NamedTuple):
+    """Double columns to add or replace, and the function that computes them for a chunk."""
+
+    names: Sequence[str]
+    compute: Callable[[Chunk], Sequence[np.ndarray]]
+
+
+def run_steps(labelled: DataFrame, blocks: Blocks, *steps: Step) -> DataFrame:
+    """Apply steps one after the other, with one shuffle and one transfer to Python.
+
+    Short blocks travel together, because a transfer per block costs more than the work on it.
+    """
+    identity = blocks.columns
 
-    def extend(block: pa.Table) -> pa.Table:
-        block = in_order(block, order)
-        return with_floats(block, dict(zip(names, compute(block))))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_blocks(batches, identity):
+            chunk = Chunk(table, starts_block(table, identity))
+            for step in steps:
+                chunk.computed |= zip(step.names, step.compute(chunk), strict=True)
+            computed = {name: pa.array(values, mask=np.isnan(values)) for name, values in chunk.computed.items()}
+            yield from pa.table(dict(zip(table.column_names, table.columns)) | computed).to_batches()
 
-    schema = StructType([*labelled.schema, *(StructField(name, DoubleType()) for name in names)])
-    return by_block(labelled, blocks).applyInArrow(extend, schema)
+    fields = {field.name: field for field in labelled.schema}
+    fields |= {name: StructField(name, DoubleType()) for step in steps for name in step.names}
+    return blocks.sorted(labelled).mapInArrow(run, StructType(list(fields.values())))
 
 
 def summarize_blocks(
@@ -44,17 +77,21 @@ def summarize_blocks(
         return summary
 
     schema = StructType([*(labelled.schema[name] for name in identity), *added])
-    return by_block(labelled, blocks).applyInArrow(summarize, schema)
+    return blocks.spread(labelled).groupBy(*map(quoted, identity)).applyInArrow(summarize, schema)
 
 
-def by_block(labelled: DataFrame, blocks: Blocks) -> GroupedData:
-    """Labelled rows grouped by block."""
-    return blocks.spread(labelled).groupBy(*map(quoted, blocks.columns))
+def in_order(table: pa.Table, order: Sequence[str]) -> pa.Table:
+    """Rows sorted as ``Blocks.window`` sorts them."""
+    return table.sort_by([(name, "ascending") for name in order])
 
 
-def in_order(block: pa.Table, order: Sequence[str]) -> pa.Table:
-    """A block sorted as ``Blocks.window`` sorts it."""
-    return block.sort_by([(name, "ascending") for name in order])
+def starts_block(table: pa.Table, identity: Sequence[str]) -> np.ndarray:
+    """Whether each row differs from the one before it in the columns ``identity``."""
+    is_first = np.arange(len(table)) == 0
+    for name in identity:
+        codes = table[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        is_first[1:] |= codes[1:] != codes[:-1]
+    return is_first
 
 
 def to_floats(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -78,7 +115,15 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def with_floats(table: pa.Table, columns: Mapping[str, np.ndarray]) -> pa.Table:
-    """``table`` with the given double columns replaced or appended."""
-    converted = {name: pa.array(values, from_pandas=True) for name, values in columns.items()}
-    return pa.table(dict(zip(table.column_names, table.columns)) | converted)
+def _whole_blocks(batches: Iterator[pa.RecordBatch], identity: Sequence[str]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no block is divided. Only the block in progress is held back."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        last_start = np.flatnonzero(starts_block(table, identity))[-1]
+        if last_start:
+            yield pa.concat_tables([*held, table[:last_start]])
+            held = []
+        held.append(table[last_start:])
+    if held:
+        yield pa.concat_tables(held)

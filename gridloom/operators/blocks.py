@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridloom.functions.names import quoted
-from gridloom.functions.numbers import count_at_most
+from gridloom.functions.numbers import bisect_sql
 from gridloom.operators.joins import broadcast_if_small, join_on
 from gridloom.session import block_rows, task_count
 from gridloom.workspace import checkpoint
@@ -37,7 +37,8 @@ SAMPLES_PER_BLOCK = 16
 # Splitting costs extra passes, so a group is left whole up to this many blocks' worth of rows.
 WHOLE_GROUP_BLOCKS = 4
 # A row finds its block through nested lists of cuts, none longer than this.
-CUTS_PER_LIST = 128
+CUTS_PER_LIST = 16
+_SPACINGS = [CUTS_PER_LIST**level for level in reversed(range(8))]
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,20 +55,11 @@ class Blocks:
     def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
         """Find the large groups of ``df`` and choose their cuts."""
         whole = cls(tuple(keys), tuple(order))
-        spark = df.sparkSession
-        largest_size = block_rows(spark)
-        smallest_size = min(MIN_BLOCK_ROWS, largest_size)
-
-        stride = _sampling_stride(smallest_size)
-        sizes = whole._sample(df, stride).groupBy(*whole._key_names).agg((F.count("*") * stride).alias("_n"))
-        n_rows, longest = sizes.selectExpr("coalesce(sum(_n), 0)", "coalesce(max(_n), 0)").first()
-        even_share = n_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
-        size = min(max(even_share, smallest_size), largest_size)
-        if longest <= WHOLE_GROUP_BLOCKS * size:
+        size = _block_size(df, keys, order)
+        if size is None:
             return whole
-
         cuts = checkpoint(whole._choose_cuts(df, size))
-        n_cuts, last_block = cuts.agg(F.count("*"), F.max(BLOCK)).first()
+        n_cuts, last_block = cuts.selectExpr("sum(size(_cuts))", "max(_from + size(_cuts) * _spacing)").first()
         return replace(whole, cuts=cuts, n_cuts=n_cuts, last_block=last_block) if n_cuts else whole
 
     @property
@@ -92,18 +84,23 @@ class Blocks:
         return Window.partitionBy(*self._block_names).orderBy(*[direction(quoted(name)) for name in self.order])
 
     def spread(self, labelled: DataFrame) -> DataFrame:
-        """Labelled rows shuffled by block over all tasks, for steps that cost much per byte."""
+        """Labelled rows shuffled by block over all tasks. Spark skips this if they already are."""
         return labelled.repartition(task_count(labelled.sparkSession), *self._block_names)
 
+    def sorted(self, labelled: DataFrame) -> DataFrame:
+        """Labelled rows spread over the tasks, block after block and each in order."""
+        ordering = [F.asc_nulls_last(quoted(name)) for name in self.order]
+        return self.spread(labelled).sortWithinPartitions(*self._block_names, *ordering)
+
     def label(self, df: DataFrame) -> DataFrame:
         """Add the block column. The methods keep it if it is there, so chained steps share a shuffle."""
         if BLOCK in df.columns or BLOCK not in self.columns:
             return df
-        labelled = df.withColumn(BLOCK, F.lit(None).cast("long"))
-        spacings = [CUTS_PER_LIST**level for level in range(8) if CUTS_PER_LIST**level <= self.last_block]
-        for spacing in reversed(spacings):
-            labelled = self._narrow_down(labelled, spacing)
-        return labelled
+        labelled = df.withColumns({BLOCK: F.lit(None).cast("long"), "_key": self.sort_key()})
+        for spacing in _SPACINGS:
+            if spacing <= self.last_block:
+                labelled = self._narrow_down(labelled, spacing)
+        return labelled.drop("_key")
 
     def reusable(self, df: DataFrame) -> DataFrame:
         """Checkpoint a costly ``df`` if the next step will read it more than once."""
@@ -123,7 +120,7 @@ class Blocks:
         self, df: DataFrame, compute: Callable[[DataFrame], DataFrame], before: int = 0, after: int = 0
     ) -> DataFrame:
         """Run ``compute``, which works per block and looks up to ``before`` and ``after`` rows away."""
-        rows = compute(self.padded(self.label(df), before, after))
+        rows = compute(self.spread(self.padded(self.label(df), before, after)))
         return _labelled_like(df, rows.where(f"NOT {BORROWED}").drop(BORROWED) if self.is_split else rows)
 
     def running_sums(self, df: DataFrame, terms: Mapping[str, Column], inclusive: bool = True) -> DataFrame:
@@ -134,9 +131,19 @@ class Blocks:
         """Add, per name, the greatest value among the group's earlier rows."""
         return self._scan(df, values, F.max, F.max, F.greatest, inclusive=False)
 
-    def number(self, df: DataFrame, name: str) -> DataFrame:
-        """Add each row's position in its group, from 1."""
-        return self.running_sums(df, {name: F.lit(1)})
+    def number(self, df: DataFrame, name: str, length: str | None = None) -> DataFrame:
+        """Add each row's position in its group, from 1, and optionally the group's ``length``."""
+        rows = self.label(df)
+        place = F.row_number().over(self.window()).cast("long")
+        size = F.count("*").over(self.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        if self.is_split:
+            counts = self.split_rows(rows).groupBy(*self._block_names).count()
+            through, total = (F.sum("count").over(self._along_group(*order)) for order in ([BLOCK], []))
+            offsets = counts.withColumns({"_offset": through - F.col("count"), "_length": total}).drop("count")
+            rows = self._attach(rows, offsets)
+            place, size = _add(place, F.col("_offset")), F.coalesce("_length", size)
+        numbered = self.spread(rows).withColumns({name: place} | ({length: size} if length else {}))
+        return _labelled_like(df, numbered.drop("_offset", "_length"))
 
     def carry(self, df: DataFrame, values: Mapping[str, Column], backward: bool = False) -> DataFrame:
         """Add, per name, the nearest non-null value at or before each row (after it, if ``backward``)."""
@@ -156,7 +163,7 @@ class Blocks:
         block = Window.partitionBy(*self._block_names)
         local = {name: aggregate.over(block) for name, aggregate in aggregates.items()}
         if not self.is_split:
-            return _labelled_like(df, rows.withColumns(local))
+            return _labelled_like(df, self.spread(rows).withColumns(local))
 
         slots = _slot_names(aggregates)
         totals = (
@@ -184,46 +191,39 @@ class Blocks:
 
     def _along_group(self, *order: Column | str) -> WindowSpec:
         """A window along a whole group, for samples and block summaries only."""
-        return Window.partitionBy(*self._key_names).orderBy(*order)
-
-    def _sample(self, df: DataFrame, stride: int) -> DataFrame:
-        """One row in ``stride``, picked by hash so that the filter sinks below upstream aggregates."""
-        identity = ", ".join(map(quoted, (*self.keys, *self.order)))
-        return df.where(f"pmod(xxhash64({identity}), {stride}) = 0")
+        group = Window.partitionBy(*self._key_names)
+        return group.orderBy(*order) if order else group
 
     def _choose_cuts(self, df: DataFrame, size: int) -> DataFrame:
-        """The first sort key of blocks 1, 2, ... of every large group."""
+        """The first sort keys of each large group's blocks, as lists of every ``_spacing``-th one after ``_from``."""
         stride = _sampling_stride(size)
         per_block = size // stride
+        spacing = "CASE " + " ".join(f"WHEN _number % {step} = 0 THEN {step}L" for step in _SPACINGS) + " END"
         return (
-            self._sample(df, stride)
+            _sample(df, (*self.keys, *self.order), stride)
             .select(*self._key_names, self.sort_key().alias("_cut"))
             .distinct()
             .withColumn("_place", F.row_number().over(self._along_group("_cut")))
-            .withColumn("_n", F.count("*").over(Window.partitionBy(*self._key_names)))
+            .withColumn("_n", F.count("*").over(self._along_group()))
             .where(f"_n > {WHOLE_GROUP_BLOCKS * per_block} AND _place % {per_block} = 0")
-            .selectExpr(*self._key_names, "_cut", f"_place DIV {per_block} AS {BLOCK}")
+            .selectExpr("*", f"_place DIV {per_block} AS _number", f"{spacing} AS _spacing")
+            .groupBy(*self._key_names, "_spacing", F.expr(f"_number - _number % (_spacing * {CUTS_PER_LIST}) AS _from"))
+            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
 
     def _narrow_down(self, labelled: DataFrame, spacing: int) -> DataFrame:
         """Advance each row's block to the last multiple of ``spacing`` that starts at or before it."""
-        span = spacing * CUTS_PER_LIST
-        lists = (
-            self.cuts.where(f"{BLOCK} % {spacing} = 0 AND {BLOCK} % {span} != 0")
-            .groupBy(*self._key_names, F.expr(f"{BLOCK} - {BLOCK} % {span}").alias("_from"))
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        )
-        rows = labelled.withColumn("_from", F.coalesce(BLOCK, F.lit(0)))
-        passed = count_at_most(F.col("_cuts"), self.sort_key(), min(CUTS_PER_LIST - 1, self.last_block // spacing))
+        lists = broadcast_if_small(self.cuts.where(f"_spacing = {spacing}").drop("_spacing"), self.n_cuts // spacing)
+        passed = bisect_sql("_cuts", "_key", min(CUTS_PER_LIST - 1, self.last_block // spacing))
         return (
-            join_on(rows, broadcast_if_small(lists, self.n_cuts // spacing), [*self.keys, "_from"])
-            .withColumn(BLOCK, F.when(F.isnull("_cuts"), F.col(BLOCK)).otherwise(F.col("_from") + passed * spacing))
+            join_on(labelled.withColumn("_from", F.coalesce(BLOCK, F.lit(0))), lists, [*self.keys, "_from"])
+            .withColumn(BLOCK, F.expr(f"if(_cuts IS NULL, {BLOCK}, _from + {passed} * {spacing})"))
             .drop("_from", "_cuts")
         )
 
     def _attach(self, labelled: DataFrame, per_block: DataFrame) -> DataFrame:
         """Join a table with one row per block. A split group has at most twice as many blocks as cuts."""
-        return join_on(labelled, broadcast_if_small(checkpoint(per_block), 2 * self.n_cuts), self.columns)
+        return self.spread(join_on(labelled, broadcast_if_small(checkpoint(per_block), 2 * self.n_cuts), self.columns))
 
     def _scan(
         self,
@@ -240,7 +240,8 @@ class Blocks:
         so_far = self.window(backward).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         local = {name: accumulate(value).over(so_far) for name, value in inputs.items()}
         if not self.is_split:
-            return _labelled_like(df, rows.withColumns({name: combine(local[name], F.lit(None)) for name in local}))
+            unseeded = {name: combine(column, F.lit(None)) for name, column in local.items()}
+            return _labelled_like(df, self.spread(rows).withColumns(unseeded))
 
         slots = _slot_names(inputs)
         earlier = self._along_group(_block_order(backward)).rowsBetween(Window.unboundedPreceding, -1)
@@ -277,6 +278,29 @@ class Blocks:
         )
 
 
+def has_large_group(df: DataFrame, keys: Sequence[str], row_identity: Sequence[str]) -> bool:
+    """Whether a sample shows a group of ``keys`` that would swamp a task."""
+    return _block_size(df, keys, row_identity) is not None
+
+
+def _block_size(df: DataFrame, keys: Sequence[str], row_identity: Sequence[str]) -> int | None:
+    """The rows per block that suit ``df``, or ``None`` if no group needs to be split."""
+    spark = df.sparkSession
+    largest_size = block_rows(spark)
+    smallest_size = min(MIN_BLOCK_ROWS, largest_size)
+    stride = _sampling_stride(smallest_size)
+    sizes = _sample(df, (*keys, *row_identity), stride).groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _n"))
+    n_rows, longest = (stride * (n or 0) for n in sizes.selectExpr("sum(_n)", "max(_n)").first())
+    even_share = n_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    size = min(max(even_share, smallest_size), largest_size)
+    return size if longest > WHOLE_GROUP_BLOCKS * size else None
+
+
+def _sample(df: DataFrame, identity: Sequence[str], stride: int) -> DataFrame:
+    """One row in ``stride``, picked by hash so that the filter sinks below upstream aggregates."""
+    return df.where(f"pmod(xxhash64({', '.join(map(quoted, identity))}), {stride}) = 0")
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 

@@ -49,11 +49,11 @@ def split_by_position(df: DataFrame, series: Series, train_share: float = TRAIN_
     """
     if not 0 <= train_share <= 1:
         raise ValueError("train_share must lie between 0 and 1")
-    blocks = series.blocks(df)
-    rows = blocks.with_totals(blocks.number(blocks.label(df), "position"), {"_length": F.count("*")})
-    n_train = F.floor(F.col("_length") * float(train_share))
-    return rows.select(
-        *map(quoted, df.columns), "position", n_train.alias("n_train"), (F.col("position") <= n_train).alias("is_train")
+    return (
+        series.blocks(df)
+        .number(df, "position", length="n_train")
+        .withColumn("n_train", F.floor(F.col("n_train") * float(train_share)))
+        .withColumn("is_train", F.expr("position <= n_train"))
     )
 
 

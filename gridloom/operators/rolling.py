@@ -14,9 +14,9 @@ STATISTICS = ("mean", "std", "min", "max")
 
 
 class _Span(NamedTuple):
-    """Per row, a summary of the ``width`` values that end there; NaN if any of them is missing."""
+    """Per row, a summary of ``count`` consecutive values; NaN if any of them is missing."""
 
-    width: int
+    count: int | np.ndarray
     mean: np.ndarray
     squared_deviations: np.ndarray
     low: np.ndarray
@@ -25,37 +25,58 @@ class _Span(NamedTuple):
 
 def moving_statistics(values: np.ndarray, wanted: Sequence[tuple[str, int]]) -> list[np.ndarray]:
     """One array per (statistic, width), NaN unless the window is full. ``std`` is the sample deviation."""
-    spans = {1: _Span(1, values, values * 0.0, values, values)}
+    spans = {1: _single(values)}
 
     def span(width: int) -> _Span:
         if width not in spans:
             newer = max(max(known for known in spans if known < width), width // 2)
-            spans[width] = _merge(span(width - newer), span(newer))
+            spans[width] = _merge(_delayed(span(width - newer), newer), span(newer))
         return spans[width]
 
     return [_read(span(width), statistic) for statistic, width in wanted]
 
 
+def trailing_statistics(values: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
+    """The ``STATISTICS`` of a window that ends at each row and has that row's own width, at least 1."""
+    window, piece = _single(values)._replace(count=np.ones_like(widths)), _single(values)
+    places = np.arange(len(values))
+    while piece.count < widths.max():
+        ends = np.maximum(places - window.count, 0)
+        wider = _merge(_Span(piece.count, *(part[ends] for part in piece[1:])), window)
+        is_needed = (widths - 1) & piece.count > 0
+        window = _Span(*(np.where(is_needed, new, old) for new, old in zip(wider, window)))
+        piece = _merge(_delayed(piece, piece.count), piece)
+    return [_read(window, statistic) for statistic in STATISTICS]
+
+
+def delay(values: np.ndarray, rows: int) -> np.ndarray:
+    """The values ``rows`` (1 or more) places earlier."""
+    delayed = np.full(len(values), np.nan)
+    delayed[rows:] = values[:-rows]
+    return delayed
+
+
+def _single(values: np.ndarray) -> _Span:
+    return _Span(1, values, values * 0.0, values, values)
+
+
+def _delayed(span: _Span, rows: int) -> _Span:
+    return _Span(span.count, *(delay(part, rows) for part in span[1:]))
+
+
 def _merge(older: _Span, newer: _Span) -> _Span:
-    mean, squared_deviations, low, high = (_delay(part, newer.width) for part in older[1:])
-    width = older.width + newer.width
-    gap = newer.mean - mean
+    count = older.count + newer.count
+    gap = newer.mean - older.mean
     return _Span(
-        width,
-        mean + gap * (newer.width / width),
-        squared_deviations + newer.squared_deviations + gap * gap * (older.width * newer.width / width),
-        np.minimum(low, newer.low),
-        np.maximum(high, newer.high),
+        count,
+        older.mean + gap * (newer.count / count),
+        older.squared_deviations + newer.squared_deviations + gap * gap * (older.count * newer.count / count),
+        np.minimum(older.low, newer.low),
+        np.maximum(older.high, newer.high),
     )
 
 
 def _read(span: _Span, statistic: str) -> np.ndarray:
     if statistic == "std":
-        return np.sqrt(span.squared_deviations / (span.width - 1 or np.nan))
+        return np.sqrt(span.squared_deviations / np.where(span.count > 1, span.count - 1, np.nan))
     return {"mean": span.mean, "min": span.low, "max": span.high}[statistic]
-
-
-def _delay(values: np.ndarray, rows: int) -> np.ndarray:
-    delayed = np.full(len(values), np.nan)
-    delayed[rows:] = values[:-rows]
-    return delayed

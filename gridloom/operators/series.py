@@ -53,3 +53,7 @@ class Series:
     def planned_for(self, df: DataFrame) -> Series:
         """Plan the blocks once, so that a chain of operators does not sample its input at every step."""
         return replace(self, planned=self.blocks(df))
+
+    def left_whole(self) -> Series:
+        """Declare that every series fits in one task, so that none is looked for or split."""
+        return replace(self, planned=Blocks(self.keys, self.order))

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.names import quoted
-from gridloom.functions.numbers import count_at_most, double_array
+from gridloom.functions.numbers import double_array
 from gridloom.operators.distribution import QUARTILES
 from gridloom.operators.outliers import outside_quartiles
 
@@ -51,8 +52,8 @@ def add_estimated_percentile(df: DataFrame, column: str = "value") -> DataFrame:
     A common value takes up several quantiles and, like an exact tie, gets the middle of their range.
     """
     value = F.col(quoted(column))
-    fractions = (np.arange(RANK_QUANTILES) + 0.5) / RANK_QUANTILES
-    n_values, quantiles = df.agg(F.count(value), F.percentile_approx(value, double_array(fractions), TABLE_ACCURACY)).first()
+    fractions = double_array((np.arange(RANK_QUANTILES) + 0.5) / RANK_QUANTILES)
+    n_values, quantiles = df.agg(F.count(value), F.percentile_approx(value, fractions, TABLE_ACCURACY)).first()
     if not n_values:
         return df.withColumn(f"{column}_percentile", F.lit(None).cast("double"))
 
@@ -61,8 +62,10 @@ def add_estimated_percentile(df: DataFrame, column: str = "value") -> DataFrame:
     edges = np.column_stack((distinct, np.nextafter(distinct, np.inf))).ravel()
     passed = np.concatenate(([0], np.cumsum(np.repeat(repeats / 2, 2))))
     levels = np.minimum(passed / RANK_QUANTILES + 0.5 / n_values, 1.0)
-    estimate = F.get(double_array(levels), count_at_most(double_array(edges), value, len(edges)))
-    return df.withColumn(f"{column}_percentile", F.when(value.isNotNull(), estimate))
+    steps = Bucketizer(splits=[-np.inf, *np.unique(edges).tolist(), np.inf], inputCol=column, outputCol="_step")
+    heights = levels[np.concatenate(([0], np.searchsorted(edges, np.unique(edges), "right")))]
+    estimate = F.get(double_array(heights), F.col("_step").cast("int"))
+    return steps.transform(df).withColumn(f"{column}_percentile", estimate).drop("_step")
 
 
 def estimate_distinct_readings(readings: DataFrame) -> DataFrame:

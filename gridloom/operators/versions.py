@@ -1,6 +1,7 @@
 """Overlapping snapshots: which version of a reading counts, and how readings changed."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from gridloom.functions.clock import floor_to_hour
 from gridloom.functions.names import quoted
 from gridloom.functions.numbers import is_finite
-from gridloom.operators.blocks import Blocks
+from gridloom.operators.blocks import Blocks, has_large_group
 from gridloom.operators.cleaning import complete_readings
 from gridloom.operators.joins import join_lookup
+from gridloom.operators.series import Series
+from gridloom.session import task_count
 from gridloom.workspace import checkpoint
 
 # What identifies a reading, and what makes one version of it newer than another.
@@ -20,6 +23,13 @@ DEMAND_KEY = ("respondent", "period")
 DEMAND_VERSION = ("fetched_at", "demand_id")
 
 
+class Current(NamedTuple):
+    """``rows`` with one finite value per series and period, and the ``series`` that describes them."""
+
+    rows: DataFrame
+    series: Series
+
+
 def latest(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in ``version``. Versions are reduced before the shuffle."""
     others = [quoted(name) for name in df.columns if name not in keys]
@@ -29,14 +39,17 @@ def latest(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFr
     return reduced.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns))
 
 
-def current_fuel(readings: DataFrame, hourly: bool = False) -> DataFrame:
-    """The latest usable value per respondent, fuel and period; per clock hour if ``hourly``."""
-    return _current(complete_readings(readings), FUEL_KEY, FUEL_VERSION, hourly)
+def current_fuel(readings: DataFrame, hourly: bool = False, together: Sequence[str] = FUEL_KEY[:-1]) -> Current:
+    """The latest usable value per respondent, fuel and period; per clock hour if ``hourly``.
+
+    ``together`` names the part of that key by which the next step groups, so that both can share a shuffle.
+    """
+    return _current(complete_readings(readings), FUEL_KEY, FUEL_VERSION, hourly, together)
 
 
-def current_demand(readings: DataFrame, hourly: bool = False) -> DataFrame:
+def current_demand(readings: DataFrame, hourly: bool = False) -> Current:
     """The latest finite demand per respondent and period; per clock hour if ``hourly``."""
-    return _current(readings.where(is_finite(F.col("value"))), DEMAND_KEY, DEMAND_VERSION, hourly)
+    return _current(readings.where(is_finite(F.col("value"))), DEMAND_KEY, DEMAND_VERSION, hourly, DEMAND_KEY[:-1])
 
 
 def newest_snapshots(readings: DataFrame) -> DataFrame:
@@ -85,11 +98,20 @@ def snapshot_changes(readings: DataFrame) -> DataFrame:
     )
 
 
-def _current(usable: DataFrame, keys: Sequence[str], version: Sequence[str], hourly: bool) -> DataFrame:
+def _current(
+    usable: DataFrame, key: Sequence[str], version: Sequence[str], hourly: bool, together: Sequence[str]
+) -> Current:
+    """Shuffle once by ``together`` if no such group is large; otherwise reduce the versions before shuffling."""
+    series = Series(tuple(key[:-1]))
+    rows = usable.select(*key, *version, "value")
     if hourly:
-        usable = usable.withColumn("period", floor_to_hour(F.col("period")))
+        rows = rows.withColumn("period", floor_to_hour(F.col("period")))
+    if not has_large_group(rows, together, version):
+        rows = rows.repartition(task_count(rows.sparkSession), *together)
+        if tuple(together) == series.keys:
+            series = series.left_whole()
     newest = F.max_by("value", F.struct(*version))
-    return usable.groupBy(*reversed(keys)).agg(newest.alias("value")).select(*keys, "value")
+    return Current(rows.groupBy(*reversed(key)).agg(newest.alias("value")).select(*key, "value"), series)
 
 
 def _reports(readings: DataFrame) -> tuple[DataFrame, Blocks]:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gridloom.functions.clock import hour_number
 from gridloom.functions.names import quoted
-from gridloom.operators.arrays import extend_blocks, to_floats
+from gridloom.operators.arrays import MICROS_PER_HOUR, Chunk, Step, run_steps, to_micros
 from gridloom.operators.blocks import Blocks
-from gridloom.operators.rolling import STATISTICS, moving_statistics
+from gridloom.operators.rolling import STATISTICS, delay, moving_statistics, trailing_statistics
 from gridloom.operators.series import Series
 
 # Default offsets and widths, in rows: from an hour to a week of an hourly series.
@@ -72,19 +74,25 @@ class WindowFeatures:
 ALL_WINDOW_FEATURES = WindowFeatures(LAGS, rolling_grid(), DIFFS, PCT_CHANGES)
 
 
-def add_window_features(df: DataFrame, series: Series, features: WindowFeatures = ALL_WINDOW_FEATURES) -> DataFrame:
-    """Add the chosen features in one shuffle. No value crosses from one series into another."""
+def add_window_features(
+    df: DataFrame, series: Series, features: WindowFeatures = ALL_WINDOW_FEATURES, then: Sequence[Step] = ()
+) -> DataFrame:
+    """Add the chosen features in one shuffle. No value crosses from one series into another.
+
+    The steps in ``then`` run on the result in the same pass.
+    """
     blocks = series.blocks(df)
     names = features.names(series.value)
-    kept = [name for name in df.columns if name not in names]
     rows, level = blocks.label(df.drop(*names)), series.value
     if features.pct_changes and features.pad_changes:
-        rows, level = blocks.carry(rows, {"_level": series.value_column}), "_level"
+        rows, level = blocks.reusable(blocks.carry(rows, {"_level": series.value_column})), "_level"
 
-    def compute(block_rows: DataFrame) -> DataFrame:
-        shifted = block_rows.withColumns(_offset_features(blocks, series.value, level, features)).drop("_level")
-        return _with_rolling(shifted, blocks, series.value, features.rolling) if features.rolling else shifted
+    def compute(padded: DataFrame) -> DataFrame:
+        if features.rolling or then:
+            return run_steps(padded, blocks, Step(names, partial(_as_arrays, features, series.value, level)), *then)
+        return padded.withColumns(dict(zip(names, _as_windows(features, series.value, level, blocks.window()))))
 
+    kept = [name for name in df.columns if name not in names]
     return blocks.slide(rows, compute, before=features.lookback).selectExpr(*map(quoted, kept + names))
 
 
@@ -106,49 +114,58 @@ def add_changes(
 
 
 def add_clock_windows(df: DataFrame, series: Series, lags: Sequence[int] = (1, 24, 168), width: int = 24) -> DataFrame:
-    """Add lags and one trailing window measured in clock hours, for series with one row per time.
+    """Add lags and one trailing window measured in clock hours, for series with one value per time.
 
     Series are divided by the calendar, and the rows near the end of a stretch are lent to the next.
     """
-    lookback = max((*lags, width))
-    stretch = STRETCH_PER_LOOKBACK * lookback
-    hour = hour_number(series.time_column)
-    own, reached = F.floor(hour / stretch), F.floor((hour + lookback) / stretch)
-    value = quoted(series.value)
-    partition = ", ".join([*map(quoted, series.keys), "_stretch"])
-
-    def over(first: str, last: str) -> str:
-        return f"OVER (PARTITION BY {partition} ORDER BY {quoted(series.time)} RANGE BETWEEN {first} AND {last})"
-
-    features = {}
-    for lag in lags:
-        moment = f"INTERVAL {lag} HOURS PRECEDING"
-        features[f"{series.value}_lag_{lag}h"] = f"max({value}) {over(moment, moment)}"
-    trailing = over(f"INTERVAL '{width - 1}:59:59.999999' HOUR TO SECOND PRECEDING", "CURRENT ROW")
-    features[f"n_{width}h"] = f"CAST(count({value}) {trailing} AS INT)"
-    for statistic in STATISTICS:
-        features[f"{statistic}_{width}h"] = f"{statistic}({value}) {trailing}"
+    lookback, time, value = max((*lags, width)), series.time, series.value
+
+    def compute(chunk: Chunk) -> list[np.ndarray]:
+        # The blocks are laid on one clock, each starting out of reach of the one before.
+        elapsed = np.diff(to_micros(chunk.table[time]), prepend=0)
+        times = np.cumsum(np.where(chunk.place > 0, elapsed, lookback * MICROS_PER_HOUR + 1))
+        values, lagged = chunk.floats(value), []
+        for lag in lags:
+            wanted = times - lag * MICROS_PER_HOUR
+            nearest = np.searchsorted(times, wanted)
+            lagged.append(np.where(times[nearest] == wanted, values[nearest], np.nan))
+        counts = np.arange(1, len(times) + 1) - np.searchsorted(times, times - width * MICROS_PER_HOUR, "right")
+        return [*lagged, counts.astype(float), *trailing_statistics(values, counts)]
+
+    hour, span = hour_number(series.time_column), STRETCH_PER_LOOKBACK * lookback
+    rows = df.withColumn("_hour", hour).withColumn("_own", F.floor(F.col("_hour") / span))
+    rows = rows.withColumn("_stretch", F.expr(f"explode(sequence(_own, floor((_hour + {lookback}) / {span})))"))
+    names = [*(f"{value}_lag_{lag}h" for lag in lags), *(f"{name}_{width}h" for name in ("n", *STATISTICS))]
     return (
-        df.withColumn("_stretch", F.explode(F.sequence(own, reached)))
-        .withColumns({name: F.expr(sql) for name, sql in features.items()})
-        .where(F.col("_stretch") == own)
-        .drop("_stretch")
+        run_steps(rows.drop("_hour"), Blocks((*series.keys, "_stretch"), series.order), Step(names, compute))
+        .where("_stretch = _own")
+        .withColumn(f"n_{width}h", F.col(f"n_{width}h").cast("int"))
+        .drop("_own", "_stretch")
     )
 
 
-def _offset_features(blocks: Blocks, value: str, level: str, features: WindowFeatures) -> dict[str, Column]:
-    window = blocks.window()
+def _as_windows(features: WindowFeatures, value: str, level: str, window: WindowSpec) -> list[Column]:
+    """Lags and changes alone stay in the JVM."""
     now, level_now = F.col(quoted(value)), F.col(quoted(level))
-    return {
-        **{f"{value}_lag_{rows}": F.lag(now, rows).over(window) for rows in features.lags},
-        **{f"{value}_diff_{rows}": now - F.lag(now, rows).over(window) for rows in features.diffs},
-        **{
-            f"{value}_pct_change_{rows}": F.try_divide(level_now, F.lag(level_now, rows).over(window)) - 1
-            for rows in features.pct_changes
-        },
-    }
-
-
-def _with_rolling(labelled: DataFrame, blocks: Blocks, value: str, wanted: Sequence[tuple[str, int]]) -> DataFrame:
-    names = WindowFeatures(rolling=wanted).names(value)
-    return extend_blocks(labelled, blocks, names, lambda block: moving_statistics(to_floats(block[value]), wanted))
+    return [
+        *(F.lag(now, rows).over(window) for rows in features.lags),
+        *(now - F.lag(now, rows).over(window) for rows in features.diffs),
+        *(F.try_divide(level_now, F.lag(level_now, rows).over(window)) - 1 for rows in features.pct_changes),
+    ]
+
+
+def _as_arrays(features: WindowFeatures, value: str, level: str, chunk: Chunk) -> list[np.ndarray]:
+    """Once the rows go to NumPy for rolling statistics, lags and changes are cheaper there too."""
+
+    def earlier(column: np.ndarray, rows: int) -> np.ndarray:
+        return chunk.reaching_back(delay(column, rows), rows)
+
+    now, level_now = chunk.floats(value), chunk.floats(level)
+    bases = np.where(level_now == 0, np.nan, level_now)
+    moving = zip(moving_statistics(now, features.rolling), features.rolling)
+    return [
+        *(earlier(now, rows) for rows in features.lags),
+        *(chunk.reaching_back(statistic, width - 1) for statistic, (_, width) in moving),
+        *(now - earlier(now, rows) for rows in features.diffs),
+        *(level_now / earlier(bases, rows) - 1 for rows in features.pct_changes),
+    ]

@@ -4,8 +4,26 @@ A query that writes uses a new folder under ``spark.checkpoint.dir``; call the j
 choose the place. The ``.sql`` files beside the queries state their results in DuckDB's SQL.
 """
 
+import inspect
+from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("ingest", "quality", "features", "reports", "history", "estimates", "models", "streams")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by its name."""
+    modules = [import_module(f"{__name__}.{area}.queries") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def reference_sql(query: str) -> str:
     """The SQL that states the result of the query of that name. Raises ``KeyError`` if it has none."""

@@ -9,7 +9,7 @@ from gridloom.operators.distribution import add_zscore_and_percentile
 from gridloom.operators.encoding import one_hot, vocabulary
 from gridloom.operators.mix import add_mix_features
 from gridloom.operators.ordering import split_by_position
-from gridloom.operators.scaling import apply_scaler, fit_scaler
+from gridloom.operators.scaling import apply_group_scaler, apply_scaler, fit_scaler
 from gridloom.operators.series import Series
 from gridloom.operators.windows import (
     LAGS,
@@ -21,10 +21,10 @@ from gridloom.operators.windows import (
     add_window_features,
     rolling_grid,
 )
-from gridloom.plans.inputs import FUEL, RAW_DEMAND, RAW_FUEL, READING, fuel_table, latest_fuel, raw_demand, raw_fuel
+from gridloom.plans.inputs import RAW_DEMAND, RAW_FUEL, READING, fuel_table, latest_fuel, raw_demand, raw_fuel
 from gridloom.sources.datasets import load_saved, save_table
 from gridloom.sources.files import write_parquet
-from gridloom.sources.tables import load_table
+from gridloom.sources.tables import load_table, widened
 from gridloom.workspace import checkpoint, new_folder
 
 
@@ -63,7 +63,7 @@ def single_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and a 24-hour window in clock time, which absent and repeated hours do not shift."""
-    return add_clock_windows(latest_fuel(spark, data_dir), FUEL)
+    return add_clock_windows(*latest_fuel(spark, data_dir))
 
 
 def fuel_mix_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,9 @@ def scaler_fit_and_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both scalers to each series' training rows, store them, and scale all rows with the stored copy."""
     rows = split_by_position(raw_fuel(spark, data_dir), RAW_FUEL)
     rows = checkpoint(rows.select(*RAW_FUEL.keys, "reading_id", "is_train", "value"))
-    fitted = fit_scaler(rows.where("is_train"), ["value"], ("standard", "minmax"), by=RAW_FUEL.keys)
-    scaled = apply_scaler(rows, write_parquet(fitted, new_folder(spark, "scaler")), "{feature}_{method}")
+    fits = {"columns": ["value"], "methods": ["standard", "minmax"], "by": RAW_FUEL.keys}
+    stored = write_parquet(fit_scaler(rows.where("is_train"), **fits), new_folder(spark, "scaler"))
+    scaled = apply_group_scaler(rows, stored, **fits)
     return scaled.select("reading_id", "is_train", "value", "value_standard", "value_minmax")
 
 
@@ -149,7 +150,7 @@ def publish_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the readings as CSV with a manifest, and return them as loaded, every type and value intact."""
-    readings = blank_non_finite(fuel_table(spark, data_dir))
+    readings = blank_non_finite(widened(fuel_table(spark, data_dir), "reading_id"))
     table = add_time_features(readings).selectExpr(*readings.columns, "hour", "hour_sin", "value IS NULL AS is_missing")
     return load_saved(spark, save_table(table, new_folder(spark, "readings"), "csv")).rows
 

@@ -11,7 +11,7 @@ from gridloom.operators.cleaning import blank_non_finite, complete_readings
 from gridloom.operators.ordering import consecutive_batches
 from gridloom.operators.versions import FUEL_KEY, FUEL_VERSION, reading_versions, snapshot_changes
 from gridloom.operators.windows import WindowFeatures
-from gridloom.plans.inputs import FUEL, fuel_table
+from gridloom.plans.inputs import FUEL, fuel_table, logged_pages
 from gridloom.sources.merged_table import MergedTable, by_month
 from gridloom.sources.pages import assemble_runs
 from gridloom.sources.tables import load_table
@@ -43,7 +43,7 @@ def merge_fetches_into_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current readings, merge the newly fetched runs into them, and tell each row's source."""
     table = MergedTable(spark, new_folder(spark, "current"), by_month())
     merge_stored_readings(table, fuel_table(spark, data_dir))
-    fetched = assemble_runs(load_table(spark, data_dir, "fetch_runs"), load_table(spark, data_dir, "api_pages"))
+    fetched = assemble_runs(load_table(spark, data_dir, "fetch_runs"), logged_pages(spark, data_dir))
     for _ in range(2):
         merge_fetched_runs(table, fetched)
     return table.read().selectExpr(*FUEL_KEY, "fetched_at", "value", "if(from_api, 'api', 'stored') AS source")

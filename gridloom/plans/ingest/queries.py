@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.jobs.clean_files import audit_files, check_files, clean_files, load_with_quarantine
 from gridloom.jobs.etl import extract, promote, run_etl
 from gridloom.jobs.ingest import PageSource, ingest_runs, read_snapshots
+from gridloom.plans.inputs import logged_pages
 from gridloom.sources.pages import PAGE_KEY, audit_overlaps, pages_of, parse_pages, text_records
 from gridloom.sources.tables import load_table
 from gridloom.sources.zones import Zones
@@ -17,13 +18,13 @@ from gridloom.workspace import new_folder
 def ingest_api_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one raw CSV snapshot per successful run, and return the records as read back."""
     root = new_folder(spark, "ingest")
-    ingest_runs(load_table(spark, data_dir, "fetch_runs"), load_table(spark, data_dir, "api_pages"), root)
+    ingest_runs(load_table(spark, data_dir, "fetch_runs"), logged_pages(spark, data_dir), root)
     return read_snapshots(spark, root).select("run_id", "position", "period", "respondent", "type_name", "value")
 
 
 def json_page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every sound page as unchanged text, with the names of any fields that are new."""
-    records = text_records(parse_pages(load_table(spark, data_dir, "api_pages"), numbers_as_written=True))
+    records = text_records(parse_pages(logged_pages(spark, data_dir), numbers_as_written=True))
     new_fields = F.coalesce(F.sort_array(F.map_keys("other_fields")), F.array()).alias("new_fields")
     fields = ("period", "respondent", "type_name", "value", "value_units")
     return records.select(*PAGE_KEY, "record_no", *fields, new_fields)
@@ -31,7 +32,7 @@ def json_page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the readings that its pages returned twice or with different values."""
-    return audit_overlaps(load_table(spark, data_dir, "fetch_runs"), load_table(spark, data_dir, "api_pages"))
+    return audit_overlaps(load_table(spark, data_dir, "fetch_runs"), logged_pages(spark, data_dir))
 
 
 def etl_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +73,5 @@ def csv_scan_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logged_etl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PageSource, Zones]:
     """The triggered runs, the response log as their source, and empty zones."""
-    source = partial(pages_of, logged_pages=load_table(spark, data_dir, "api_pages"))
+    source = partial(pages_of, pages=logged_pages(spark, data_dir))
     return load_table(spark, data_dir, "fetch_runs"), source, Zones(spark, new_folder(spark, "zones"))

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.operators.cleaning import blank_non_finite, complete_readings
+from gridloom.operators.mix import HOUR_KEYS
 from gridloom.operators.series import Series
-from gridloom.operators.versions import current_demand, current_fuel
-from gridloom.sources.tables import load_table
+from gridloom.operators.versions import Current, current_demand, current_fuel
+from gridloom.sources.pages import PAGE_KEY
+from gridloom.sources.tables import load_table, widened
 
 # Raw series repeat hours and are ordered by landing within one; current series have one row per hour.
 RAW_FUEL = Series(("respondent", "type_name"), ties=("reading_id",))
 RAW_DEMAND = Series(("respondent",), ties=("demand_id", "copy_id"))
 FUEL = Series(("respondent", "type_name"))
-DEMAND = Series(("respondent",))
 
 READING = ("reading_id", "respondent", "type_name", "period", "value")
 
@@ -23,6 +24,11 @@ FIRST_DAY = date(2024, 2, 26)
 LAST_DAY = date(2024, 3, 10)
 
 
+def logged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged responses of the paged source."""
+    return widened(load_table(spark, data_dir, "api_pages"), *PAGE_KEY)
+
+
 def fuel_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fuel readings as they are stored."""
     return load_table(spark, data_dir, "fuel_readings")
@@ -38,11 +44,16 @@ def complete_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_readings(fuel_table(spark, data_dir)).select(*READING)
 
 
-def latest_fuel(spark: SparkSession, data_dir: str, hourly: bool = False) -> DataFrame:
+def latest_fuel(spark: SparkSession, data_dir: str, hourly: bool = False) -> Current:
     """The latest usable value per respondent, fuel and period."""
     return current_fuel(fuel_table(spark, data_dir), hourly)
 
 
+def latest_mix(spark: SparkSession, data_dir: str, hourly: bool = False) -> DataFrame:
+    """The rows of ``latest_fuel``, arranged for work on all fuels of an hour."""
+    return current_fuel(fuel_table(spark, data_dir), hourly, together=HOUR_KEYS).rows
+
+
 def raw_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every demand reading, with non-finite values as null.
 
@@ -53,6 +64,6 @@ def raw_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return blank_non_finite(load_table(spark, data_dir, "demand_readings").withColumn("copy_id", place))
 
 
-def latest_demand(spark: SparkSession, data_dir: str, hourly: bool = False) -> DataFrame:
+def latest_demand(spark: SparkSession, data_dir: str, hourly: bool = False) -> Current:
     """The latest finite demand per respondent and period."""
     return current_demand(load_table(spark, data_dir, "demand_readings"), hourly)

@@ -16,23 +16,24 @@ from gridloom.forecasting.day_shapes import cluster_shapes, day_shapes
 from gridloom.forecasting.diagnostics import autocorrelations, one_step_filter
 from gridloom.forecasting.linear import forecast_recursively
 from gridloom.jobs.forecast import publish_outlook, train_arima, train_pooled_models, train_shared_model
-from gridloom.plans.inputs import DEMAND, FUEL, RAW_FUEL, fuel_table, latest_demand, latest_fuel, raw_fuel
+from gridloom.plans.inputs import RAW_FUEL, fuel_table, latest_demand, latest_fuel, raw_fuel
 from gridloom.workspace import checkpoint, new_folder
 
 
 def arima_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an ARIMA(1,1,1) of the first 80% of every fuel series, and score its forecast of the rest."""
-    current = checkpoint(latest_fuel(spark, data_dir))
-    scored = score_arima(train_arima(current, FUEL, new_folder(spark, "arima")), current, FUEL)
+    current, series = latest_fuel(spark, data_dir)
+    current = checkpoint(current)
+    scored = score_arima(train_arima(current, series, new_folder(spark, "arima")), current, series)
     columns = ("n_train", "n_test", "status", "ar", "ma", "sigma2", "log_likelihood", "rmse")
-    return _first_order(scored.select(*FUEL.keys, *columns))
+    return _first_order(scored.select(*series.keys, *columns))
 
 
 def arima_forecast(spark: SparkSession, data_dir: str, steps: int | None = None) -> DataFrame:
     """Each respondent's held-out demand beside its forecast from a stored ARIMA(1,1,1)."""
-    current = latest_demand(spark, data_dir)
-    forecasts = forecast_arima(train_arima(current, DEMAND, new_folder(spark, "arima")), steps)
-    compared = compare_with_actuals(_first_order(forecasts), current, DEMAND)
+    current, series = latest_demand(spark, data_dir)
+    forecasts = forecast_arima(train_arima(current, series, new_folder(spark, "arima")), steps)
+    compared = compare_with_actuals(_first_order(forecasts), current, series)
     return compared.select("respondent", "step", "period", "actual", "ar", "ma", "forecast")
 
 
@@ -43,27 +44,27 @@ def arima_generation_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_fit_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ARIMA(1,1,1) of each demand series on the hourly clock, with missing hours left unobserved."""
-    return _first_order(fit_on_clock(latest_demand(spark, data_dir, hourly=True), DEMAND))
+    return _first_order(fit_on_clock(*latest_demand(spark, data_dir, hourly=True)))
 
 
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine ARIMA orders fitted to every demand series, the best chosen by AIC."""
-    return search_orders(latest_demand(spark, data_dir), DEMAND)
+    return search_orders(*latest_demand(spark, data_dir))
 
 
 def arima_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-ahead error of an ARIMA(1,1,1) refitted at five points of each demand series."""
-    return _first_order(backtest_arima(latest_demand(spark, data_dir), DEMAND)).drop("sigma2", "log_likelihood")
+    return _first_order(backtest_arima(*latest_demand(spark, data_dir))).drop("sigma2", "log_likelihood")
 
 
 def arima_one_step_filter(spark: SparkSession, data_dir: str, ar: float = 0.6, ma: float = 0.3) -> DataFrame:
     """One-step predictions and residuals of given ARIMA(1,1,1) coefficients along every fuel series."""
-    return one_step_filter(latest_fuel(spark, data_dir), FUEL, ar, ma)
+    return one_step_filter(*latest_fuel(spark, data_dir), ar, ma)
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autocorrelation of every fuel series and of its differences, up to a week of rows."""
-    return autocorrelations(latest_fuel(spark, data_dir), FUEL)
+    return autocorrelations(*latest_fuel(spark, data_dir))
 
 
 def baseline_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,30 +74,30 @@ def baseline_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_fuel_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out readings as predicted by one linear model per fuel across all respondents."""
-    return train_pooled_models(latest_fuel(spark, data_dir), FUEL, ["type_name"], new_folder(spark, "linear"))
+    return train_pooled_models(*latest_fuel(spark, data_dir), ["type_name"], new_folder(spark, "linear"))
 
 
 def recursive_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's demand 48 hours ahead, from a lag model that feeds on its own predictions."""
-    return forecast_recursively(latest_demand(spark, data_dir), DEMAND)
+    return forecast_recursively(*latest_demand(spark, data_dir))
 
 
 def global_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out demand, predicted one step ahead by one nonlinear model for all respondents."""
     # Two rows more than a day show how demand moved into this hour yesterday.
     root = new_folder(spark, "demand-model")
-    return train_shared_model(latest_demand(spark, data_dir), DEMAND, root, history=26, horizon=1).drop("step")
+    return train_shared_model(*latest_demand(spark, data_dir), root, history=26, horizon=1).drop("step")
 
 
 def sequence_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out demand, predicted a day at a time from the day before by one model for all respondents."""
     root = new_folder(spark, "sequence-model")
-    return train_shared_model(latest_demand(spark, data_dir), DEMAND, root, history=24, horizon=24)
+    return train_shared_model(*latest_demand(spark, data_dir), root, history=24, horizon=24)
 
 
 def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete day of demand, assigned to one of four typical daily patterns."""
-    return cluster_shapes(day_shapes(latest_demand(spark, data_dir, hourly=True), DEMAND))
+    return cluster_shapes(day_shapes(*latest_demand(spark, data_dir, hourly=True)))
 
 
 def _first_order(models: DataFrame) -> DataFrame:

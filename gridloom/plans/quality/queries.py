@@ -61,12 +61,12 @@ def fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_strategy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each fill strategy restores the known values of each series."""
-    return score_fill_strategies(latest_fuel(spark, data_dir), FUEL)
+    return score_fill_strategies(*latest_fuel(spark, data_dir))
 
 
 def hourly_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with its absent hours inserted and interpolated."""
-    return fill_hourly_grid(latest_fuel(spark, data_dir, hourly=True), FUEL)
+    return fill_hourly_grid(*latest_fuel(spark, data_dir, hourly=True))
 
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,16 @@ from gridloom.operators.mix import dominant_spells, mix_rollup, stack_bands, sup
 from gridloom.operators.ordering import first_rows, newest_rows
 from gridloom.operators.profiles import coverage_by_respondent, profile_by_hour, profiles_for_requests
 from gridloom.operators.series import Series
-from gridloom.plans.inputs import FIRST_DAY, LAST_DAY, complete_fuel, fuel_table, latest_demand, latest_fuel, raw_fuel
+from gridloom.plans.inputs import (
+    FIRST_DAY,
+    LAST_DAY,
+    complete_fuel,
+    fuel_table,
+    latest_demand,
+    latest_fuel,
+    latest_mix,
+    raw_fuel,
+)
 from gridloom.sources.http import MAX_PAGES, PAGE_LENGTH
 from gridloom.sources.tables import load_table
 from gridloom.workspace import new_folder
@@ -28,7 +37,7 @@ def hourly_profile(spark: SparkSession, data_dir: str, first: date = FIRST_DAY,
 
 def stacked_mix(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Each fuel's band in the stacked area chart of every respondent's mix between two dates."""
-    return stack_bands(select_readings(latest_fuel(spark, data_dir), first=first, last=last))
+    return stack_bands(select_readings(latest_mix(spark, data_dir), first=first, last=last))
 
 
 def dashboard_refresh(
@@ -83,14 +92,14 @@ def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuel_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's energy and fuel shares by day, month, year and overall."""
-    return mix_rollup(latest_fuel(spark, data_dir))
+    return mix_rollup(latest_fuel(spark, data_dir).rows)
 
 
 def dominant_fuel_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches in which one fuel leads a respondent's mix."""
-    return dominant_spells(latest_fuel(spark, data_dir, hourly=True))
+    return dominant_spells(latest_mix(spark, data_dir, hourly=True))
 
 
 def demand_supply_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's hourly demand beside its output from all fuels."""
-    return supply_balance(latest_fuel(spark, data_dir), latest_demand(spark, data_dir))
+    return supply_balance(latest_mix(spark, data_dir), latest_demand(spark, data_dir).rows)

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 BLOCK_ROWS = "spark.gridloom.blockRows"
 BROADCAST_ROWS = "spark.gridloom.broadcastRows"
 
+# The JVM never compiles a method of over 8,000 bytes, which is what Spark generates for some sixty columns.
+WIDE_TABLES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(name: str = "gridloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library also works in any session made elsewhere."""
@@ -17,6 +20,7 @@ def build_session(name: str = "gridloom", settings: Mapping[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column costs more than planning a wide table.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **WIDE_TABLES,
     }
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
@@ -33,7 +37,7 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that is heavy per byte, which adaptive execution would over-coalesce."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 @contextmanager

@@ -69,9 +69,9 @@ def typed_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def pages_of(runs: DataFrame, logged_pages: DataFrame) -> DataFrame:
+def pages_of(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """The logged pages that belong to ``runs``."""
-    return join_lookup(logged_pages, runs.select("run_id"), ["run_id"], "left_semi")
+    return join_lookup(pages, runs.select("run_id"), ["run_id"], "left_semi")
 
 
 def assemble_runs(runs: DataFrame, pages: DataFrame) -> FetchedRuns:

@@ -38,6 +38,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def widened(scan: DataFrame, *keys: str) -> DataFrame:
+    """A scan with fewer splits than cores, spread by ``keys`` for costly per-row work; any other as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+
+
 def with_column_names(df: DataFrame) -> DataFrame:
     """Rename the source's hyphenated fields to the library's columns."""
     return df.withColumnsRenamed({field: name for name, field in SOURCE_FIELDS.items() if field in df.columns})

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridloom.operators.ordering import consecutive_batches
 from gridloom.sources.batch_log import BatchLog
-from gridloom.sources.tables import SCHEMAS
+from gridloom.sources.tables import SCHEMAS, widened
 
 
 class StreamJob(ABC):
@@ -55,7 +55,7 @@ class StreamJob(ABC):
         """Backfill from a stored table: land it in order of column ``arrival``, resuming after each delivery."""
         landing = f"{self.root}/landing"
         for delivery in consecutive_batches(rows, arrival, deliveries):
-            delivery.write.mode("append").parquet(landing)
+            widened(delivery, arrival).write.mode("append").parquet(landing)
             self.catch_up(landing)
         return self.result()
 
