@@ -20,7 +20,8 @@ from gridloom.forecasting.estimation import Estimate, maximize
 from gridloom.functions.names import quoted
 from gridloom.functions.numbers import root_mean_square
 from gridloom.operators.arrays import MICROS_PER_HOUR, Record, summarize_blocks, to_floats, to_micros
-from gridloom.operators.blocks import BLOCK, Blocks
+from gridloom.operators.blocks import Blocks
+from gridloom.operators.cuts import BLOCK
 from gridloom.operators.joins import join_on
 from gridloom.operators.ordering import TRAIN_SHARE, held_out
 from gridloom.operators.series import Series

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.numbers import double_array
+from gridloom.functions.numbers import double_sql
 from gridloom.operators.series import Series
 from gridloom.workspace import checkpoint
 
@@ -57,9 +57,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> DataFrame:
 
 def _distances(centres: dict[int, list[float]]) -> Column:
     """The Euclidean distance of ``shape`` from each centre, as structs that sort by distance."""
-
-    def distance(centre: list[float]) -> Column:
-        squares = F.zip_with("shape", double_array(centre), lambda a, b: (a - b) * (a - b))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-
-    return F.array(*[F.struct(distance(c).alias("distance"), F.lit(k).alias("cluster")) for k, c in centres.items()])
+    entries = []
+    for cluster, centre in centres.items():
+        squares = f"zip_with(shape, array({', '.join(map(double_sql, centre))}), (a, b) -> (a - b) * (a - b))"
+        entries.append(f"struct(sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance, {cluster} AS cluster)")
+    return F.expr(f"array({', '.join(entries)})")

@@ -118,4 +118,8 @@ def forecast_recursively(
 def _lagged_split(df: DataFrame, series: Series, lags: Sequence[int], train_share: float) -> DataFrame:
     series = series.planned_for(df)
     blocks = series.blocks(df)
-    return add_lags(blocks.reusable(split_by_position(blocks.reusable(df), series, train_share)), series, lags)
+
+    def compute(padded: DataFrame) -> DataFrame:
+        return add_lags(split_by_position(padded, series, train_share), series, lags)
+
+    return blocks.slide(blocks.reusable(df), compute, before=max(lags))

@@ -50,8 +50,8 @@ def hour_number(time: Column) -> Column:
 
 
 def month_number(time: Column) -> Column:
-    """The calendar month as a number such as 202403."""
-    return F.year(time) * 100 + F.month(time)
+    """Whole calendar months since the epoch."""
+    return (F.year(time) - 1970) * 12 + F.month(time) - 1
 
 
 def from_hour_number(number: Column) -> Column:

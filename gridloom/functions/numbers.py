@@ -43,15 +43,3 @@ def double_sql(number: float | None) -> str:
 def double_array(numbers: Iterable[float]) -> Column:
     """A constant array of doubles, built in one call to the JVM rather than one per entry."""
     return F.expr(f"array({', '.join(map(double_sql, numbers))})")
-
-
-def bisect_sql(ascending: str, key: str, size: int, passed: int = 0) -> str:
-    """SQL for how many entries of a sorted array of up to ``size`` entries are at most ``key``.
-
-    The search is spelled out as nested conditions, because Spark does not compile array lambdas.
-    """
-    if size == 0:
-        return str(passed)
-    lower = (size - 1) // 2
-    above = bisect_sql(ascending, key, size - lower - 1, passed + lower + 1)
-    return f"if(get({ascending}, {passed + lower}) <= {key}, {above}, {bisect_sql(ascending, key, lower, passed)})"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.clock import epoch
 from gridloom.operators.cleaning import blank_non_finite, complete_readings
+from gridloom.operators.cuts import gather
 from gridloom.operators.joins import join_lookup
 from gridloom.operators.ordering import first_rows
 from gridloom.operators.series import Series
@@ -54,17 +55,18 @@ def refresh_features(
     arrivals = arrivals.select(*key, *version, series.value)
     this_version = F.lit(table.version() + 1)
     if not table.version():
-        rows = add_window_features(latest(arrivals, key, version), series, features)
+        arrivals, fits = gather(arrivals, series.keys, version)
+        rows = _with_features(latest(arrivals, key, version), series, features, fits)
         table.upsert(checkpoint(rows.withColumns({"inserted_in": this_version, "updated_in": this_version})), key)
         return
 
     source, numbers = F.struct(*version), F.struct(series.value, *features.names(series.value))
     old = F.struct(source.alias("source"), numbers.alias("numbers"), "inserted_in", "updated_in", "is_context")
+    revisited = _rows_to_revisit(table.read(), arrivals, series, features.lookback)
+    candidates = revisited.select(*arrivals.columns, old.alias("_old")).unionByName(arrivals, allowMissingColumns=True)
+    candidates, fits = gather(checkpoint(candidates), series.keys, version)
     merged = (
-        _rows_to_revisit(table.read(), arrivals, series, features.lookback)
-        .select(*arrivals.columns, old.alias("_old"))
-        .unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(*reversed(key))
+        candidates.groupBy(*reversed(key))
         .agg(F.max(F.struct(*version, series.value)).alias("_newest"), F.first("_old", ignorenulls=True).alias("_old"))
         .select(*key, "_newest.*", "_old")
     )
@@ -74,10 +76,16 @@ def refresh_features(
         "inserted_in": F.coalesce("_old.inserted_in", this_version),
         "updated_in": F.when(same_numbers, F.col("_old.updated_in")).otherwise(this_version),
     }
-    changed = add_window_features(checkpoint(merged), series, features).where(F.isnull("_old") | ~is_settled)
+    changed = _with_features(merged, series, features, fits).where(F.isnull("_old") | ~is_settled)
     table.upsert(checkpoint(changed.withColumns(stamps).drop("_old")), key)
 
 
+def _with_features(rows: DataFrame, series: Series, features: WindowFeatures, fits: bool) -> DataFrame:
+    if fits:
+        return add_window_features(rows, series.left_whole(), features)
+    return add_window_features(checkpoint(rows), series, features)
+
+
 def _merge_usable(table: MergedTable, candidates: DataFrame) -> None:
     changes = complete_readings(candidates).select(*FUEL_KEY, "value", *_PRECEDENCE)
     table.merge(changes, lambda rows: latest(rows, FUEL_KEY, _PRECEDENCE))

@@ -59,7 +59,7 @@ def run_steps(labelled: DataFrame, blocks: Blocks, *steps: Step) -> DataFrame:
 
     fields = {field.name: field for field in labelled.schema}
     fields |= {name: StructField(name, DoubleType()) for step in steps for name in step.names}
-    return blocks.sorted(labelled).mapInArrow(run, StructType(list(fields.values())))
+    return blocks.arranged(labelled).mapInArrow(run, StructType(list(fields.values())))
 
 
 def summarize_blocks(

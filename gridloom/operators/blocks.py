@@ -1,66 +1,50 @@
 """Exact ordered windows over groups that are too large for one task.
 
-A plain ``Window.partitionBy(keys)`` sends a whole group to one task. ``Blocks.plan`` looks at a
-sample for groups that would swamp a task and picks cut rows that divide them into consecutive
-blocks. Windows then run per block, and the little that crosses a cut is handed over separately:
+A plain ``Window.partitionBy(keys)`` sends a whole group to one task. Here a large group is cut into
+consecutive blocks, windows run per block, and the little that crosses a cut is handed over:
 
 * ``slide`` lends each block the neighbouring rows that a lag or moving frame reaches;
-* ``running_sums`` and ``carry`` seed each block from a one-row summary of the other blocks;
+* ``number``, ``running_sums`` and ``carry`` seed each block from one summary row per block;
 * ``with_totals`` pre-aggregates a split group and joins the result back.
 
-The sample only decides where the cuts fall, never a result, so one plan stays valid for any rows
-with the same key and order columns. If no group is large, every method is a plain window.
+Any cuts give the same results, so one plan stays valid for all rows with the same key and order
+columns. If no group is large, every method is a plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridloom.functions.names import quoted
-from gridloom.functions.numbers import bisect_sql
+from gridloom.operators.cuts import BLOCK, Cuts, sort_key
 from gridloom.operators.joins import broadcast_if_small, join_on
-from gridloom.session import block_rows, task_count
+from gridloom.session import task_count
 from gridloom.workspace import checkpoint
 
-# Numbers the blocks of a split group from 0, in order. Null in a group that is left whole.
-BLOCK = "_block"
 # True on a row that is only lent to a block as context.
 BORROWED = "_borrowed"
 
-MIN_BLOCK_ROWS = 4096
-BLOCKS_PER_CORE = 8
-SAMPLES_PER_BLOCK = 16
-# Splitting costs extra passes, so a group is left whole up to this many blocks' worth of rows.
-WHOLE_GROUP_BLOCKS = 4
-# A row finds its block through nested lists of cuts, none longer than this.
-CUTS_PER_LIST = 16
-_SPACINGS = [CUTS_PER_LIST**level for level in reversed(range(8))]
-
 
 @dataclass(frozen=True, eq=False)
 class Blocks:
-    """How the groups of ``keys``, each sorted by ``order`` with nulls last, are divided among tasks."""
+    """How the groups of ``keys``, each sorted by ``order`` with nulls last, are divided among tasks.
+
+    With ``by_range``, consecutive blocks go to consecutive tasks, so the output is sorted as a whole.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: DataFrame | None = None
-    n_cuts: int = 0
-    last_block: int = 0
+    cuts: Cuts | None = None
+    by_range: bool = False
 
     @classmethod
-    def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
-        """Find the large groups of ``df`` and choose their cuts."""
-        whole = cls(tuple(keys), tuple(order))
-        size = _block_size(df, keys, order)
-        if size is None:
-            return whole
-        cuts = checkpoint(whole._choose_cuts(df, size))
-        n_cuts, last_block = cuts.selectExpr("sum(size(_cuts))", "max(_from + size(_cuts) * _spacing)").first()
-        return replace(whole, cuts=cuts, n_cuts=n_cuts, last_block=last_block) if n_cuts else whole
+    def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], by_range: bool = False) -> Blocks:
+        """Sample ``df`` for large groups and choose their cuts."""
+        return cls(tuple(keys), tuple(order), Cuts.choose(df, keys, order), by_range)
 
     @property
     def is_split(self) -> bool:
@@ -74,41 +58,44 @@ class Blocks:
 
     def sort_key(self) -> Column:
         """One value per row that compares as the rows are ordered."""
-        names = map(quoted, self.order)
-        fields = (f"{name} IS NULL AS null_{place}, {name} AS key_{place}" for place, name in enumerate(names))
-        return F.expr(f"struct({', '.join(fields)})")
+        return sort_key(self.order)
 
     def window(self, backward: bool = False) -> WindowSpec:
         """The ordered window of one block of labelled rows."""
         direction = F.desc_nulls_first if backward else F.asc_nulls_last
         return Window.partitionBy(*self._block_names).orderBy(*[direction(quoted(name)) for name in self.order])
 
+    def label(self, df: DataFrame) -> DataFrame:
+        """Add the block column. The methods keep it if it is there, so chained steps share a shuffle."""
+        if BLOCK in df.columns or BLOCK not in self.columns:
+            return df
+        if self.is_split:
+            return self.cuts.label(df, self.keys, self.order)
+        return df.withColumn(BLOCK, F.lit(None).cast("long"))
+
+    @staticmethod
+    def split_rows(labelled: DataFrame) -> DataFrame:
+        """The rows of the groups that are split, without borrowed copies."""
+        own = labelled.where(f"NOT {BORROWED}") if BORROWED in labelled.columns else labelled
+        return own.where(f"{BLOCK} IS NOT NULL")
+
     def spread(self, labelled: DataFrame) -> DataFrame:
         """Labelled rows shuffled by block over all tasks. Spark skips this if they already are."""
-        return labelled.repartition(task_count(labelled.sparkSession), *self._block_names)
+        shuffle = labelled.repartitionByRange if self.by_range else labelled.repartition
+        return shuffle(task_count(labelled.sparkSession), *self._block_names)
 
-    def sorted(self, labelled: DataFrame) -> DataFrame:
+    def arranged(self, labelled: DataFrame) -> DataFrame:
         """Labelled rows spread over the tasks, block after block and each in order."""
         ordering = [F.asc_nulls_last(quoted(name)) for name in self.order]
         return self.spread(labelled).sortWithinPartitions(*self._block_names, *ordering)
 
-    def label(self, df: DataFrame) -> DataFrame:
-        """Add the block column. The methods keep it if it is there, so chained steps share a shuffle."""
-        if BLOCK in df.columns or BLOCK not in self.columns:
-            return df
-        labelled = df.withColumns({BLOCK: F.lit(None).cast("long"), "_key": self.sort_key()})
-        for spacing in _SPACINGS:
-            if spacing <= self.last_block:
-                labelled = self._narrow_down(labelled, spacing)
-        return labelled.drop("_key")
-
     def reusable(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a costly ``df`` if the next step will read it more than once."""
+        """Checkpoint a costly ``df`` if groups are split, since the methods then read it more than once."""
         return checkpoint(df) if self.is_split else df
 
     def padded(self, labelled: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
         """Labelled rows and, if any group is split, ``BORROWED`` copies of the rows around each block."""
-        if not self.is_split:
+        if not self.is_split or BORROWED in labelled.columns:
             return labelled
         rows = labelled.withColumn(BORROWED, F.lit(False))
         for reach, backward in ((before, False), (after, True)):
@@ -119,23 +106,22 @@ class Blocks:
     def slide(
         self, df: DataFrame, compute: Callable[[DataFrame], DataFrame], before: int = 0, after: int = 0
     ) -> DataFrame:
-        """Run ``compute``, which works per block and looks up to ``before`` and ``after`` rows away."""
-        rows = compute(self.spread(self.padded(self.label(df), before, after)))
-        return _labelled_like(df, rows.where(f"NOT {BORROWED}").drop(BORROWED) if self.is_split else rows)
+        """Run ``compute``, which works per block and looks up to ``before`` and ``after`` rows away.
 
-    def running_sums(self, df: DataFrame, terms: Mapping[str, Column], inclusive: bool = True) -> DataFrame:
-        """Add, per name, the sum of a term over the group's earlier rows and, if ``inclusive``, this one."""
-        return self._scan(df, terms, F.sum, F.sum, _add, inclusive=inclusive)
-
-    def earlier_max(self, df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-        """Add, per name, the greatest value among the group's earlier rows."""
-        return self._scan(df, values, F.max, F.max, F.greatest, inclusive=False)
+        It may call ``number``, ``with_totals`` and, within this reach, ``slide``; they all share one shuffle.
+        """
+        rows = compute(self.padded(self.label(df), before, after))
+        if self.is_split and BORROWED not in df.columns:
+            rows = rows.where(f"NOT {BORROWED}").drop(BORROWED)
+        return _labelled_like(df, rows)
 
     def number(self, df: DataFrame, name: str, length: str | None = None) -> DataFrame:
         """Add each row's position in its group, from 1, and optionally the group's ``length``."""
-        rows = self.label(df)
-        place = F.row_number().over(self.window()).cast("long")
-        size = F.count("*").over(self.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        rows, window = self.label(df), self.window()
+        place = F.row_number().over(window).cast("long")
+        size = F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        if BORROWED in rows.columns:
+            place = F.count_if(~F.col(BORROWED)).over(window.rowsBetween(Window.unboundedPreceding, 0))
         if self.is_split:
             counts = self.split_rows(rows).groupBy(*self._block_names).count()
             through, total = (F.sum("count").over(self._along_group(*order)) for order in ([BLOCK], []))
@@ -145,6 +131,14 @@ class Blocks:
         numbered = self.spread(rows).withColumns({name: place} | ({length: size} if length else {}))
         return _labelled_like(df, numbered.drop("_offset", "_length"))
 
+    def running_sums(self, df: DataFrame, terms: Mapping[str, Column], inclusive: bool = True) -> DataFrame:
+        """Add, per name, the sum of a term over the group's earlier rows and, if ``inclusive``, this one."""
+        return self._scan(df, terms, F.sum, F.sum, _add, inclusive=inclusive)
+
+    def earlier_max(self, df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add, per name, the greatest value among the group's earlier rows."""
+        return self._scan(df, values, F.max, F.max, F.greatest, inclusive=False)
+
     def carry(self, df: DataFrame, values: Mapping[str, Column], backward: bool = False) -> DataFrame:
         """Add, per name, the nearest non-null value at or before each row (after it, if ``backward``)."""
         outermost = F.min_by if backward else F.max_by
@@ -159,27 +153,18 @@ class Blocks:
 
     def with_totals(self, df: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add, per name, an aggregate over the row's whole group."""
-        rows = self.label(df)
-        block = Window.partitionBy(*self._block_names)
-        local = {name: aggregate.over(block) for name, aggregate in aggregates.items()}
-        if not self.is_split:
-            return _labelled_like(df, self.spread(rows).withColumns(local))
-
-        slots = _slot_names(aggregates)
-        totals = (
-            self.split_rows(rows)
-            .groupBy(*self._key_names)
-            .agg(F.max(BLOCK).alias(BLOCK), *[aggregates[name].alias(slot) for name, slot in slots.items()])
-            .withColumn(BLOCK, F.explode(F.sequence(F.lit(0), BLOCK)))
-        )
-        is_whole = F.isnull(BLOCK)
-        chosen = {name: F.when(is_whole, local[name]).otherwise(F.col(slot)) for name, slot in slots.items()}
-        return _labelled_like(df, self._attach(rows, totals).withColumns(chosen).drop(*slots.values()))
-
-    @staticmethod
-    def split_rows(labelled: DataFrame) -> DataFrame:
-        """The labelled rows of the groups that are split."""
-        return labelled.where(f"{BLOCK} IS NOT NULL")
+        rows, block, slots = self.label(df), Window.partitionBy(*self._block_names), _slot_names(aggregates)
+        totals = {name: aggregate.over(block) for name, aggregate in aggregates.items()}
+        if self.is_split:
+            per_block = (
+                self.split_rows(rows)
+                .groupBy(*self._key_names)
+                .agg(F.max(BLOCK).alias(BLOCK), *[aggregates[name].alias(slot) for name, slot in slots.items()])
+                .withColumn(BLOCK, F.explode(F.sequence(F.lit(0), BLOCK)))
+            )
+            rows = self._attach(rows, per_block)
+            totals = {name: F.when(F.isnull(BLOCK), totals[name]).otherwise(F.col(slots[name])) for name in slots}
+        return _labelled_like(df, self.spread(rows).withColumns(totals).drop(*slots.values()))
 
     @property
     def _key_names(self) -> list[str]:
@@ -190,40 +175,13 @@ class Blocks:
         return [quoted(name) for name in self.columns]
 
     def _along_group(self, *order: Column | str) -> WindowSpec:
-        """A window along a whole group, for samples and block summaries only."""
+        """A window along a whole group, for tables with one row per block only."""
         group = Window.partitionBy(*self._key_names)
         return group.orderBy(*order) if order else group
 
-    def _choose_cuts(self, df: DataFrame, size: int) -> DataFrame:
-        """The first sort keys of each large group's blocks, as lists of every ``_spacing``-th one after ``_from``."""
-        stride = _sampling_stride(size)
-        per_block = size // stride
-        spacing = "CASE " + " ".join(f"WHEN _number % {step} = 0 THEN {step}L" for step in _SPACINGS) + " END"
-        return (
-            _sample(df, (*self.keys, *self.order), stride)
-            .select(*self._key_names, self.sort_key().alias("_cut"))
-            .distinct()
-            .withColumn("_place", F.row_number().over(self._along_group("_cut")))
-            .withColumn("_n", F.count("*").over(self._along_group()))
-            .where(f"_n > {WHOLE_GROUP_BLOCKS * per_block} AND _place % {per_block} = 0")
-            .selectExpr("*", f"_place DIV {per_block} AS _number", f"{spacing} AS _spacing")
-            .groupBy(*self._key_names, "_spacing", F.expr(f"_number - _number % (_spacing * {CUTS_PER_LIST}) AS _from"))
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        )
-
-    def _narrow_down(self, labelled: DataFrame, spacing: int) -> DataFrame:
-        """Advance each row's block to the last multiple of ``spacing`` that starts at or before it."""
-        lists = broadcast_if_small(self.cuts.where(f"_spacing = {spacing}").drop("_spacing"), self.n_cuts // spacing)
-        passed = bisect_sql("_cuts", "_key", min(CUTS_PER_LIST - 1, self.last_block // spacing))
-        return (
-            join_on(labelled.withColumn("_from", F.coalesce(BLOCK, F.lit(0))), lists, [*self.keys, "_from"])
-            .withColumn(BLOCK, F.expr(f"if(_cuts IS NULL, {BLOCK}, _from + {passed} * {spacing})"))
-            .drop("_from", "_cuts")
-        )
-
     def _attach(self, labelled: DataFrame, per_block: DataFrame) -> DataFrame:
         """Join a table with one row per block. A split group has at most twice as many blocks as cuts."""
-        return self.spread(join_on(labelled, broadcast_if_small(checkpoint(per_block), 2 * self.n_cuts), self.columns))
+        return join_on(labelled, broadcast_if_small(checkpoint(per_block), 2 * self.cuts.count), self.columns)
 
     def _scan(
         self,
@@ -236,23 +194,19 @@ class Blocks:
         inclusive: bool = True,
     ) -> DataFrame:
         """A running aggregate: accumulate inside each block, then combine with the earlier blocks' summaries."""
-        rows = self.label(df)
+        rows, slots, seeds = self.label(df), _slot_names(inputs), dict.fromkeys(inputs, F.lit(None))
+        if self.is_split:
+            earlier = self._along_group(_block_order(backward)).rowsBetween(Window.unboundedPreceding, -1)
+            per_block = (
+                self.split_rows(rows)
+                .groupBy(*self._block_names)
+                .agg(*[summarize(inputs[name]).alias(slot) for name, slot in slots.items()])
+                .withColumns({slot: accumulate(F.col(slot)).over(earlier) for slot in slots.values()})
+            )
+            rows, seeds = self._attach(rows, per_block), {name: F.col(slot) for name, slot in slots.items()}
         so_far = self.window(backward).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        local = {name: accumulate(value).over(so_far) for name, value in inputs.items()}
-        if not self.is_split:
-            unseeded = {name: combine(column, F.lit(None)) for name, column in local.items()}
-            return _labelled_like(df, self.spread(rows).withColumns(unseeded))
-
-        slots = _slot_names(inputs)
-        earlier = self._along_group(_block_order(backward)).rowsBetween(Window.unboundedPreceding, -1)
-        seeds = (
-            self.split_rows(rows)
-            .groupBy(*self._block_names)
-            .agg(*[summarize(inputs[name]).alias(slot) for name, slot in slots.items()])
-            .withColumns({slot: accumulate(F.col(slot)).over(earlier) for slot in slots.values()})
-        )
-        seeded = {name: combine(local[name], F.col(slot)) for name, slot in slots.items()}
-        return _labelled_like(df, self._attach(rows, seeds).withColumns(seeded).drop(*slots.values()))
+        results = {name: combine(accumulate(value).over(so_far), seeds[name]) for name, value in inputs.items()}
+        return _labelled_like(df, self.spread(rows).withColumns(results).drop(*slots.values()))
 
     def _lent_rows(self, labelled: DataFrame, reach: int, backward: bool) -> DataFrame:
         """Copies of the ``reach`` rows before each block (after it, if ``backward``), labelled as that block.
@@ -270,7 +224,7 @@ class Blocks:
             .select(*self._block_names, "_end", F.collect_list(F.struct(BLOCK, "_start")).over(nearby).alias("_to"))
         )
         return (
-            join_on(edges, broadcast_if_small(borrowers, 2 * self.n_cuts), self.columns)
+            self._attach(edges, borrowers)
             .withColumn("_to", F.explode("_to"))
             .where(f"_to._start - _end + _depth <= {reach}")
             .withColumns({BLOCK: F.col(f"_to.{BLOCK}"), BORROWED: F.lit(True)})
@@ -278,43 +232,16 @@ class Blocks:
         )
 
 
-def has_large_group(df: DataFrame, keys: Sequence[str], row_identity: Sequence[str]) -> bool:
-    """Whether a sample shows a group of ``keys`` that would swamp a task."""
-    return _block_size(df, keys, row_identity) is not None
-
-
-def _block_size(df: DataFrame, keys: Sequence[str], row_identity: Sequence[str]) -> int | None:
-    """The rows per block that suit ``df``, or ``None`` if no group needs to be split."""
-    spark = df.sparkSession
-    largest_size = block_rows(spark)
-    smallest_size = min(MIN_BLOCK_ROWS, largest_size)
-    stride = _sampling_stride(smallest_size)
-    sizes = _sample(df, (*keys, *row_identity), stride).groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _n"))
-    n_rows, longest = (stride * (n or 0) for n in sizes.selectExpr("sum(_n)", "max(_n)").first())
-    even_share = n_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    size = min(max(even_share, smallest_size), largest_size)
-    return size if longest > WHOLE_GROUP_BLOCKS * size else None
-
-
-def _sample(df: DataFrame, identity: Sequence[str], stride: int) -> DataFrame:
-    """One row in ``stride``, picked by hash so that the filter sinks below upstream aggregates."""
-    return df.where(f"pmod(xxhash64({', '.join(map(quoted, identity))}), {stride}) = 0")
-
-
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
-def _sampling_stride(size: int) -> int:
-    return max(1, size // SAMPLES_PER_BLOCK)
-
-
 def _block_order(backward: bool) -> Column:
     return F.desc(BLOCK) if backward else F.asc(BLOCK)
 
 
-def _slot_names(columns: Mapping[str, Column]) -> dict[str, str]:
-    return {name: f"_slot_{place}" for place, name in enumerate(columns)}
+def _slot_names(names: Iterable[str]) -> dict[str, str]:
+    return {name: f"_slot_{place}" for place, name in enumerate(names)}
 
 
 def _labelled_like(source: DataFrame, result: DataFrame) -> DataFrame:

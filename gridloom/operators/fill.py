@@ -60,8 +60,10 @@ def score_fill_strategies(df: DataFrame, series: Series) -> DataFrame:
     value, time, window = series.value_column, series.time_column, blocks.window()
     point = F.struct(time.alias("time"), value.alias("value"))
     neighbours = {"_before": F.lag(point).over(window), "_after": F.lead(point).over(window)}
-    rows = blocks.with_totals(blocks.label(df), {"_sum": F.sum(value), "_n": F.count("*")})
-    rows = blocks.slide(rows, lambda padded: padded.withColumns(neighbours), before=1, after=1)
+    totals = {"_sum": F.sum(value), "_n": F.count("*")}
+    rows = blocks.slide(
+        blocks.reusable(df), lambda padded: blocks.with_totals(padded, totals).withColumns(neighbours), 1, 1
+    )
 
     before, after, start = F.col("_before.value"), F.col("_after.value"), F.col("_before.time")
     progress = seconds_between(start, time) / seconds_between(start, F.col("_after.time"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.clock import from_hour_number, hour_number, hours
 from gridloom.functions.names import quoted
+from gridloom.operators.cuts import gather
 from gridloom.operators.series import Series
 
 # A gap is expanded this many hours at a time, so that no gap has to fit in one array.
@@ -25,8 +26,9 @@ def find_gaps(df: DataFrame, series: Series) -> DataFrame:
     keys = [quoted(key) for key in series.keys]
     clock = Window.partitionBy(*keys).orderBy("hour")
     earlier = clock.rowsBetween(Window.unboundedPreceding, -1)
+    rows, _ = gather(df, series.keys, series.order)
     hours_seen = (
-        df.groupBy(*keys, hour_number(series.time_column).alias("hour"))
+        rows.groupBy(*keys, hour_number(series.time_column).alias("hour"))
         .agg((F.count(series.value_column) > 0).alias("covered"))
         .withColumns(
             {

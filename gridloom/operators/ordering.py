@@ -1,8 +1,9 @@
 """Positions within ordered groups: the first rows, the newest rows and train/test splits."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.clock import day_number, epoch
@@ -71,14 +72,11 @@ def held_out(df: DataFrame, series: Series, train_share: float = TRAIN_SHARE) ->
     )
 
 
-def consecutive_batches(df: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Divide a table into up to ``count`` parts of similar size, each later in non-null ``column`` than the last."""
+def consecutive_ranges(df: DataFrame, column: str, count: int) -> list[Column]:
+    """Filters for up to ``count`` parts of similar size that follow each other in non-null ``column``."""
     place, kind = F.col(quoted(column)), df.schema[column].dataType
     fractions = [part / count for part in range(1, count)]
     # The cuts are fetched as text, which no time zone can shift.
     cuts = fractions and df.agg(F.percentile_approx(place, fractions, 100).cast("array<string>")).first()[0]
-    batches, rest = [], df
-    for cut in cuts or ():
-        batches.append(rest.where(place <= F.lit(cut).cast(kind)))
-        rest = df.where(place > F.lit(cut).cast(kind))
-    return [*batches, rest]
+    reached = [F.lit(False), *(place <= F.lit(cut).cast(kind) for cut in cuts or ()), F.lit(True)]
+    return [~earlier & through for earlier, through in pairwise(reached)]

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from gridloom.functions.clock import floor_to_hour
 from gridloom.functions.names import quoted
 from gridloom.functions.numbers import is_finite
-from gridloom.operators.blocks import Blocks, has_large_group
+from gridloom.operators.blocks import Blocks
 from gridloom.operators.cleaning import complete_readings
+from gridloom.operators.cuts import gather
 from gridloom.operators.joins import join_lookup
 from gridloom.operators.series import Series
-from gridloom.session import task_count
 from gridloom.workspace import checkpoint
 
 # What identifies a reading, and what makes one version of it newer than another.
@@ -101,15 +101,13 @@ def snapshot_changes(readings: DataFrame) -> DataFrame:
 def _current(
     usable: DataFrame, key: Sequence[str], version: Sequence[str], hourly: bool, together: Sequence[str]
 ) -> Current:
-    """Shuffle once by ``together`` if no such group is large; otherwise reduce the versions before shuffling."""
-    series = Series(tuple(key[:-1]))
     rows = usable.select(*key, *version, "value")
     if hourly:
         rows = rows.withColumn("period", floor_to_hour(F.col("period")))
-    if not has_large_group(rows, together, version):
-        rows = rows.repartition(task_count(rows.sparkSession), *together)
-        if tuple(together) == series.keys:
-            series = series.left_whole()
+    rows, fits = gather(rows, together, version)
+    series = Series(tuple(key[:-1]))
+    if fits and tuple(together) == series.keys:
+        series = series.left_whole()
     newest = F.max_by("value", F.struct(*version))
     return Current(rows.groupBy(*reversed(key)).agg(newest.alias("value")).select(*key, "value"), series)
 
@@ -117,10 +115,11 @@ def _current(
 def _reports(readings: DataFrame) -> tuple[DataFrame, Blocks]:
     """What each snapshot said about each reading, beside what the snapshot before it said (``previous``)."""
     keys = FUEL_KEY[::-1]
-    reports = readings.groupBy(*keys, "fetched_at").agg(
+    rows, fits = gather(readings.select(*keys, *FUEL_VERSION, "value"), keys, FUEL_VERSION)
+    reports = rows.groupBy(*keys, "fetched_at").agg(
         F.max_by("value", "reading_id").alias("value"), F.count("*").alias("n_rows")
     )
-    blocks = Blocks.plan(reports, keys, ["fetched_at"])
+    blocks = Blocks(keys, ("fetched_at",)) if fits else Blocks.plan(reports, keys, ["fetched_at"])
     previous = F.lag(F.struct("value")).over(blocks.window())
     rows = blocks.reusable(blocks.label(reports))
     return blocks.slide(rows, lambda padded: padded.withColumn("previous", previous), before=1), blocks

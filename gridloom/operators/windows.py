@@ -90,7 +90,8 @@ def add_window_features(
     def compute(padded: DataFrame) -> DataFrame:
         if features.rolling or then:
             return run_steps(padded, blocks, Step(names, partial(_as_arrays, features, series.value, level)), *then)
-        return padded.withColumns(dict(zip(names, _as_windows(features, series.value, level, blocks.window()))))
+        columns = _as_windows(features, series.value, level, blocks.window())
+        return blocks.spread(padded).withColumns(dict(zip(names, columns)))
 
     kept = [name for name in df.columns if name not in names]
     return blocks.slide(rows, compute, before=features.lookback).selectExpr(*map(quoted, kept + names))

@@ -54,11 +54,13 @@ def single_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     sequence = Series((), ties=("type_name", "reading_id")).planned_for(readings)
     blocks = sequence.blocks(readings)
     features = WindowFeatures(lags=(1, 24, 168), diffs=(24,), rolling=(("mean", 24), ("max", 168)))
-    numbered = blocks.reusable(blocks.number(blocks.label(readings), "position"))
+
+    def compute(padded: DataFrame) -> DataFrame:
+        return add_window_features(blocks.number(padded, "position"), sequence, features)
+
     columns = ["lag_1", "lag_24", "lag_168", "diff_24", "rolling_mean_24", "rolling_max_168"]
-    return add_window_features(numbered, sequence, features).select(
-        "reading_id", "position", "value", *(f"value_{name}" for name in columns)
-    )
+    rows = blocks.slide(readings, compute, before=features.lookback)
+    return rows.select("reading_id", "position", "value", *(f"value_{name}" for name in columns))
 
 
 def clock_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

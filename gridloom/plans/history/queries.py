@@ -1,4 +1,4 @@
-"""Queries over overlapping snapshots. Those that merge repeat their last merge, as a retry would."""
+"""Queries over overlapping snapshots. Those that merge repeat one merge, as a retry would."""
 
 from datetime import date
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.clock import midnight
 from gridloom.jobs.current import merge_fetched_runs, merge_stored_readings, refresh_features, upsert_snapshots
 from gridloom.operators.cleaning import blank_non_finite, complete_readings
-from gridloom.operators.ordering import consecutive_batches
+from gridloom.operators.ordering import consecutive_ranges
 from gridloom.operators.versions import FUEL_KEY, FUEL_VERSION, reading_versions, snapshot_changes
 from gridloom.operators.windows import WindowFeatures
 from gridloom.plans.inputs import FUEL, fuel_table, logged_pages
@@ -33,9 +33,10 @@ def snapshot_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge the raw readings, in landing order, into a stored table of the newest row per fuel and hour."""
     table = MergedTable(spark, new_folder(spark, "current"), by_month())
-    landed = consecutive_batches(fuel_table(spark, data_dir), "reading_id", batches)
-    for batch in (*landed, landed[-1]):
-        upsert_snapshots(table, batch)
+    readings = fuel_table(spark, data_dir)
+    landed = consecutive_ranges(readings, "reading_id", batches)
+    for in_batch in (*landed, landed[0]):
+        upsert_snapshots(table, readings.where(in_batch))
     return table.read()
 
 

@@ -71,7 +71,7 @@ def hourly_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of hours in which a labelled series has no usable value."""
-    return find_gaps(raw_fuel(spark, data_dir).where("type_name IS NOT NULL"), FUEL)
+    return find_gaps(raw_fuel(spark, data_dir).where("type_name IS NOT NULL"), RAW_FUEL)
 
 
 def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:

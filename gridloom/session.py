@@ -27,7 +27,7 @@ def build_session(name: str = "gridloom", settings: Mapping[str, str] | None = N
 
 def block_rows(spark: SparkSession) -> int:
     """The largest size, in rows, that the pieces of a split group aim for."""
-    return int(spark.conf.get(BLOCK_ROWS, "131072"))
+    return int(spark.conf.get(BLOCK_ROWS, "262144"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:

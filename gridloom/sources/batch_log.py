@@ -21,9 +21,10 @@ class BatchLog:
     path: str
     schema: str | None = None
 
-    def batches(self) -> list[int]:
-        """The complete batches, ascending."""
-        return committed_numbers(self.spark, f"{self.path}/_complete")
+    def batches(self, before: int | None = None) -> list[int]:
+        """The complete batches, ascending; all of them unless ``before`` sets a limit."""
+        complete = committed_numbers(self.spark, f"{self.path}/_complete")
+        return [batch for batch in complete if before is None or batch < before]
 
     def next_batch(self) -> int:
         """The number after the last complete batch."""

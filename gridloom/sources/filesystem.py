@@ -47,9 +47,17 @@ def commit_json(spark: SparkSession, path: str, document: Any) -> None:
     """Make a new JSON document appear whole or not at all. Raises ``FileExistsError`` if it is not new."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, document)
-    filesystem, location = _locate(spark, path)
-    if filesystem.exists(location) or not filesystem.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(path)
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Raises ``FileExistsError`` rather than replace anything."""
+    filesystem, location = _locate(spark, target)
+    if filesystem.exists(location):
+        raise FileExistsError(target)
+    filesystem.mkdirs(location.getParent())
+    if not filesystem.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def committed_numbers(spark: SparkSession, folder: str) -> list[int]:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from gridloom.functions.clock import month_number
 from gridloom.operators.joins import join_on
 from gridloom.sources.files import read_parquet
-from gridloom.sources.filesystem import commit_json, committed_numbers, read_json
+from gridloom.sources.filesystem import commit_json, committed_numbers, list_names, read_json
 
 Update = Callable[[DataFrame], DataFrame]
 
@@ -51,11 +51,11 @@ class MergedTable:
         """Whether a streaming batch is already part of the table."""
         return batch_id <= self._listing(self.version())["batch_id"]
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` fall into."""
-        return [str(number) for (number,) in rows.select(self.partition).distinct().collect()]
+        return [number for (number,) in rows.select(self.partition).distinct().collect()]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions by default."""
         listing = self._listing(self.version())
         if listing["schema"] is None:
@@ -63,7 +63,7 @@ class MergedTable:
         chosen = (folder for name, folder in listing["folders"].items() if partitions is None or name in partitions)
         return read_parquet(self.spark, [f"{self.path}/{f}" for f in chosen], StructType.fromJson(listing["schema"]))
 
-    def merge(self, changes: DataFrame, fold: Update, batch_id: int = -1) -> list[str]:
+    def merge(self, changes: DataFrame, fold: Update, batch_id: int = -1) -> list[int]:
         """Add ``changes``, let ``fold`` reduce the rows of one key to one, and return the touched partitions."""
         return self._rewrite(changes, lambda stored: fold(stored.unionByName(changes)), batch_id)
 
@@ -73,26 +73,33 @@ class MergedTable:
             rows, lambda stored: join_on(stored, rows.select(*keys), keys, "left_anti").unionByName(rows), batch_id
         )
 
-    def _rewrite(self, changes: DataFrame, update: Update, batch_id: int) -> list[str]:
-        version, touched = self.version(), self.partitions_of(changes)
-        if version and not touched:
-            return touched
-        rows = update(self.read(touched) if version else changes.limit(0))
+    def replace(self, partitions: Collection[int], rows: DataFrame, batch_id: int = -1) -> None:
+        """Make ``rows``, which must all fall into ``partitions``, the whole content of those partitions."""
+        version = self.version()
+        if version and not partitions:
+            return
         folder = f"v{version + 1}-{uuid.uuid4().hex[:8]}"
         # Rebalancing lets adaptive execution split a partition that holds most of the rows.
         arranged = rows.withColumn("part", self.partition).hint("rebalance", "part")
         arranged.write.partitionBy("part").parquet(f"{self.path}/{folder}")
 
-        earlier = self._listing(version)
+        earlier, written = self._listing(version), list_names(self.spark, f"{self.path}/{folder}")
+        kept = {name: place for name, place in earlier["folders"].items() if name not in partitions}
+        fresh = {name: f"{folder}/part={name}" for name in partitions if f"part={name}" in written}
         listing = {
             "batch_id": max(batch_id, earlier["batch_id"]),
-            "folders": earlier["folders"] | {name: f"{folder}/part={name}" for name in touched},
+            "folders": kept | fresh,
             "schema": rows.schema.jsonValue(),
         }
         commit_json(self.spark, f"{self.path}/_versions/{version + 1}.json", listing)
+
+    def _rewrite(self, changes: DataFrame, update: Update, batch_id: int) -> list[int]:
+        touched = self.partitions_of(changes)
+        self.replace(touched, update(self.read(touched) if self.version() else changes.limit(0)), batch_id)
         return touched
 
     def _listing(self, version: int) -> dict[str, Any]:
         if not version:
             return {"batch_id": -1, "folders": {}, "schema": None}
-        return read_json(self.spark, f"{self.path}/_versions/{version}.json")
+        listing = read_json(self.spark, f"{self.path}/_versions/{version}.json")
+        return listing | {"folders": {int(name): folder for name, folder in listing["folders"].items()}}

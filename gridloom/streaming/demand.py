@@ -13,7 +13,6 @@ from gridloom.operators.windows import WindowFeatures, rolling_grid
 from gridloom.sources.batch_log import BatchLog
 from gridloom.sources.merged_table import MergedTable, by_month
 from gridloom.streaming.job import StreamJob, not_seen_before
-from gridloom.workspace import checkpoint
 
 ONLINE_FEATURES = WindowFeatures(lags=(1, 24, 168), rolling=rolling_grid([24], ["mean", "std"]), diffs=(1,))
 
@@ -86,12 +85,11 @@ class ForecastErrors(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.demand.merge(batch, lambda rows: latest(rows, DEMAND_KEY, DEMAND_VERSION))
 
-        # A reading is scored on its own day and forecasts the next, and each of those needs the day before it.
-        days = batch.select("respondent", F.col("period").cast("date").alias("day")).distinct()
-        affected = days.withColumn("day", F.expr("explode(array(day, day + 1))"))
-        needed = affected.selectExpr("explode(array(day - 1, day)) AS period")
-        scores = daily_naive_errors(self.demand.read(self.demand.partitions_of(needed)))
-        self.scores.upsert(checkpoint(scores.join(affected, ["respondent", "day"], "left_semi")), ["respondent", "day"])
+        # A reading is scored on its own day and forecasts the next. A month also needs the day before it.
+        days = batch.selectExpr("explode(array(date(period), date(period) + 1)) AS day")
+        months = self.scores.partitions_of(days)
+        scores = daily_naive_errors(self.demand.read({*months, *(month - 1 for month in months)}))
+        self.scores.replace(months, scores.where(self.scores.partition.isin(months)))
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -39,7 +39,6 @@ class PeriodMix(StreamJob):
         touched = self.readings.merge(batch, lambda rows: latest(rows, FUEL_KEY, FUEL_VERSION))
         hours = (
             self.readings.read(touched)
-            .join(batch.select(*HOUR_KEYS).distinct(), list(HOUR_KEYS), "left_semi")
             .groupBy(*HOUR_KEYS)
             .agg(
                 F.count("*").cast("int").alias("n_fuels"),
@@ -48,7 +47,7 @@ class PeriodMix(StreamJob):
                 percentage(F.max("value"), F.sum("value")).alias("dominant_percentage"),
             )
         )
-        self.hours.upsert(checkpoint(hours), HOUR_KEYS)
+        self.hours.replace(touched, hours)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -107,29 +106,29 @@ class OutlierAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, min_history: int = 24) -> None:
         super().__init__(spark, root)
         self.min_history = min_history
-        self.history = MergedTable(spark, f"{root}/history", by_bucket())
+        self.history = BatchLog(spark, f"{root}/history")
         self.alerts = BatchLog(spark, f"{root}/alerts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return complete_readings(stream).select("reading_id", *_SERIES, "period", "value")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.history.has_applied(batch_id):
-            return
-        rows = join_lookup(batch, self._history_before(batch), _SERIES).withColumn("offset", F.expr("value - origin"))
+        before = self._history_before(batch, batch_id)
+        rows = join_lookup(batch, before, _SERIES).withColumn("offset", F.expr("value - origin"))
         terms = {"n": F.lit(1), "total": F.col("offset"), "squares": F.expr("offset * offset")}
         self.alerts.append(self._alerts(rows, terms), batch_id)
-        sums = [(F.max(name) + F.sum(term)).alias(name) for name, term in terms.items()]
-        self.history.upsert(checkpoint(rows.groupBy(*_SERIES, "origin").agg(*sums)), _SERIES, batch_id)
+        parts = before.unionByName(rows.withColumns(terms).select(*before.columns))
+        self.history.append(parts.groupBy(*_SERIES, "origin").agg(*[F.sum(n).alias(n) for n in terms]), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _history_before(self, batch: DataFrame) -> DataFrame:
-        """The stored history of every series, and an empty one for those that begin in this batch."""
+    def _history_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Every series' history after the last batch, and an empty one for those that begin in this batch."""
         fresh = batch.groupBy(*_SERIES).agg(F.min_by("value", "reading_id").alias("origin"))
         fresh = fresh.selectExpr("*", "0L AS n", "0D AS total", "0D AS squares")
-        return latest(fresh.unionByName(self.history.read()), _SERIES, ["n"]) if self.history.version() else fresh
+        earlier = self.history.batches(before=batch_id)
+        return latest(fresh.unionByName(self.history.read(earlier[-1:])), _SERIES, ["n"]) if earlier else fresh
 
     def _alerts(self, rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
         blocks = Blocks.plan(rows, _SERIES, ["reading_id"])

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridloom.operators.ordering import consecutive_batches
+from gridloom.operators.ordering import consecutive_ranges
 from gridloom.sources.batch_log import BatchLog
+from gridloom.sources.filesystem import list_names, move
 from gridloom.sources.tables import SCHEMAS, widened
 
 
@@ -40,7 +41,7 @@ class StreamJob(ABC):
 
     def start(self, landing: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Poll ``landing`` at an ``interval`` such as "1 minute"; without one, stop once caught up."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.table])
+        reader = self.spark.readStream.schema(SCHEMAS[self.table]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -53,9 +54,16 @@ class StreamJob(ABC):
 
     def replay(self, rows: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
         """Backfill from a stored table: land it in order of column ``arrival``, resuming after each delivery."""
-        landing = f"{self.root}/landing"
-        for delivery in consecutive_batches(rows, arrival, deliveries):
-            widened(delivery, arrival).write.mode("append").parquet(landing)
+        staging, landing = f"{self.root}/staging", f"{self.root}/landing"
+        ranges = consecutive_ranges(rows, arrival, deliveries)
+        number = F.coalesce(*[F.when(inside, delivery) for delivery, inside in enumerate(ranges)])
+        widened(rows, arrival).withColumn("delivery", number).write.partitionBy("delivery").parquet(staging)
+        staged = list_names(self.spark, staging)
+        for delivery in range(len(ranges)):
+            if f"delivery={delivery}" in staged:
+                move(self.spark, f"{staging}/delivery={delivery}", f"{landing}/{delivery}")
+            else:
+                rows.limit(0).write.parquet(f"{landing}/{delivery}")
             self.catch_up(landing)
         return self.result()
 
@@ -65,7 +73,7 @@ def not_seen_before(rows: DataFrame, keys: Sequence[str], seen: BatchLog, batch_
 
     Ids rise as they land, so the range of the first key skips most files of the log.
     """
-    earlier = [batch for batch in seen.batches() if batch < batch_id]
+    earlier = seen.batches(before=batch_id)
     if not earlier:
         return rows
     lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()

@@ -32,8 +32,6 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The tables are tiny, so the optimizing compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # The clocks of this zone skip 2024-03-10 02:00, an hour that the readings have.
             "spark.sql.session.timeZone": "America/New_York",

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gridloom.operators.blocks import BLOCK, CUTS_PER_LIST, Blocks
+from gridloom.operators.blocks import Blocks
+from gridloom.operators.cuts import BLOCK, CUTS_PER_LIST
 from gridloom.operators.joins import join_lookup, join_on
 from gridloom.plans.inputs import RAW_DEMAND, raw_demand
 from gridloom.session import BLOCK_ROWS, overridden
@@ -38,7 +39,7 @@ def whole(backward=False):
 
 
 def test_only_large_groups_are_split(rows, blocks):
-    assert blocks.last_block > CUTS_PER_LIST
+    assert blocks.cuts.last_block > CUTS_PER_LIST
     split = blocks.split_rows(blocks.label(rows)).groupBy("key", BLOCK).count().collect()
     assert {row.key for row in split} == {"hot", None}
     assert max(row["count"] for row in split) == 6
