@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridloom.forecasting.arma import expected_shocks, likelihood, recursive_filter, spanned_likelihood
 from gridloom.forecasting.estimation import Estimate, maximize
@@ -30,7 +31,8 @@ MIN_TRAIN = 10
 MIN_TRAIN_FOR_SEARCH = 30
 
 _ESTIMATE = "ar array<double>, ma array<double>, sigma2 double, log_likelihood double"
-_STATE = ("ar", "ma", "d", "mean", "last_values", "last_shocks")
+# A path can have thousands of steps, so few are held at a time.
+_PATHS_PER_BATCH = 256
 
 
 class Order(NamedTuple):
@@ -72,13 +74,16 @@ def fit_arima(
 def forecast_arima(models: DataFrame, steps: int | None = None) -> DataFrame:
     """Each fitted model once per ``step`` from 1, with its ``forecast``. By default the test length."""
 
-    @F.arrow_udf("array<double>")
-    def forecast_paths(states: pa.Array, lengths: pa.Array) -> pa.Array:
-        paths = map(_forecast, states.to_pylist(), lengths.to_pylist())
-        return pa.array(list(paths), pa.list_(pa.float64()))
+    def add_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _PATHS_PER_BATCH):
+                part = batch.slice(first, _PATHS_PER_BATCH)
+                paths = [_forecast(model, model["n_test"] if steps is None else steps) for model in part.to_pylist()]
+                yield part.append_column("_path", pa.array(paths, pa.list_(pa.float64())))
 
-    path = forecast_paths(F.struct(*_STATE), F.col("n_test") if steps is None else F.lit(steps))
-    forecasts = models.where("status = 'ok'").select("*", F.posexplode(path).alias("step", "forecast"))
+    schema = StructType([*models.schema, *StructType.fromDDL("_path array<double>")])
+    paths = models.where("status = 'ok'").mapInArrow(add_paths, schema)
+    forecasts = paths.select(*map(quoted, models.columns), F.posexplode("_path").alias("step", "forecast"))
     return forecasts.withColumn("step", F.col("step") + 1)
 
 
@@ -86,7 +91,8 @@ def compare_with_actuals(
     forecasts: DataFrame, df: DataFrame, series: Series, train_share: float = TRAIN_SHARE
 ) -> DataFrame:
     """Add the time and ``actual`` value of the test row that each forecast step stands for."""
-    return join_on(forecasts, held_out(df, series, train_share), [*series.keys, "step"], "inner")
+    # Spark sizes the forecasts by the model table they come from, and might otherwise broadcast them.
+    return join_on(forecasts.hint("merge"), held_out(df, series, train_share), [*series.keys, "step"], "inner")
 
 
 def score_arima(models: DataFrame, df: DataFrame, series: Series, train_share: float = TRAIN_SHARE) -> DataFrame:

@@ -78,6 +78,8 @@ def _climb(heights: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np
         # Absolute curvatures make the step go uphill at a saddle too.
         curvature, frame = np.linalg.eigh(hessian)
         step = frame @ np.clip(frame.T @ slope / np.maximum(np.abs(curvature), 1e-6), -0.5, 0.5)
+        if slope @ step < _CONVERGED:
+            break
         trials = point + _STEP_SIZES[:, None] * step
         reached = heights(trials)
         if reached.max() > here:

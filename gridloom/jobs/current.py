@@ -55,7 +55,7 @@ def refresh_features(
     arrivals = arrivals.select(*key, *version, series.value)
     this_version = F.lit(table.version() + 1)
     if not table.version():
-        arrivals, fits = gather(arrivals, series.keys, version)
+        arrivals, fits = gather(arrivals, series.keys)
         rows = _with_features(latest(arrivals, key, version), series, features, fits)
         table.upsert(checkpoint(rows.withColumns({"inserted_in": this_version, "updated_in": this_version})), key)
         return
@@ -64,7 +64,7 @@ def refresh_features(
     old = F.struct(source.alias("source"), numbers.alias("numbers"), "inserted_in", "updated_in", "is_context")
     revisited = _rows_to_revisit(table.read(), arrivals, series, features.lookback)
     candidates = revisited.select(*arrivals.columns, old.alias("_old")).unionByName(arrivals, allowMissingColumns=True)
-    candidates, fits = gather(checkpoint(candidates), series.keys, version)
+    candidates, fits = gather(checkpoint(candidates), series.keys)
     merged = (
         candidates.groupBy(*reversed(key))
         .agg(F.max(F.struct(*version, series.value)).alias("_newest"), F.first("_old", ignorenulls=True).alias("_old"))

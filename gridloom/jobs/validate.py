@@ -10,6 +10,7 @@ from gridloom.operators.fill import count_missing, fill_missing, fillable_column
 from gridloom.operators.outliers import flag_outliers
 from gridloom.operators.quality import add_faults
 from gridloom.operators.series import Series
+from gridloom.sources.files import write_parquet
 from gridloom.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -22,8 +23,7 @@ def quarantine_faults(readings: DataFrame, known_labels: Sequence[str], root: st
     """
     status = F.expr("if(size(reasons) = 0, 'valid', 'quarantine')")
     marked = add_faults(readings, known_labels).withColumn("status", status)
-    marked.write.mode("overwrite").partitionBy("status").parquet(f"{root}/readings")
-    stored = readings.sparkSession.read.schema(marked.schema).parquet(f"{root}/readings")
+    stored = write_parquet(marked, f"{root}/readings", ["status"])
     quarantine = stored.where("status = 'quarantine'").drop("status")
     reasons = quarantine.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
     logger.info("Faulty readings by reason: %s", dict(reasons.collect()))

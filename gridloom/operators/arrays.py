@@ -120,10 +120,11 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch], identity: Sequence[str]) ->
     held: list[pa.Table] = []
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        last_start = np.flatnonzero(starts_block(table, identity))[-1]
-        if last_start:
-            yield pa.concat_tables([*held, table[:last_start]])
-            held = []
-        held.append(table[last_start:])
+        edge = held[-1][-1:] if held else table[:1]
+        starts = np.flatnonzero(starts_block(pa.concat_tables([edge, table]), identity)[1:])
+        if len(starts):
+            yield pa.concat_tables([*held, table[: starts[-1]]])
+            held, table = [], table[starts[-1] :]
+        held.append(table)
     if held:
         yield pa.concat_tables(held)

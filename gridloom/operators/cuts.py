@@ -1,14 +1,15 @@
 """Finding the groups that would swamp a task, and the rows at which to cut them.
 
-Both decisions come from a hash sample. They shape how work is divided, never its result.
+Both decisions come from a sample. They shape how work is divided, never its result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.names import quoted
@@ -44,7 +45,7 @@ class Cuts:
     @classmethod
     def choose(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
         """The cuts for the groups of ``keys`` in ``df``, or ``None`` if every group fits in a task."""
-        size = _block_size(df, keys, order)
+        size = _block_size(df.sparkSession, keys, partial(_sample, df, (*keys, *order)))
         if size is None:
             return None
         stride, names = _sampling_stride(size), [quoted(key) for key in keys]
@@ -67,13 +68,16 @@ class Cuts:
         """Add ``BLOCK``, narrowing it down with one join per level of lists."""
         rows = df.withColumns({BLOCK: F.lit(None).cast("long"), "_key": sort_key(order)})
         for spacing in (step for step in _SPACINGS if step <= self.last_block):
-            level = broadcast_if_small(self.lists.where(f"_spacing = {spacing}"), self.count // spacing)
+            level = self.lists.where(f"_spacing = {spacing}").drop("_spacing")
+            rows = rows.withColumn("_from", F.coalesce(BLOCK, F.lit(0)))
+            if keys or spacing * CUTS_PER_LIST <= self.last_block:
+                rows = join_on(rows, broadcast_if_small(level, self.count // spacing), [*keys, "_from"])
+            else:
+                # The top level of a single sequence is one list, with no key to join on.
+                rows = rows.withColumn("_cuts", level.select("_cuts").scalar())
             passed = _bisect_sql(min(CUTS_PER_LIST - 1, self.last_block // spacing))
-            rows = (
-                join_on(rows.withColumn("_from", F.coalesce(BLOCK, F.lit(0))), level, [*keys, "_from"])
-                .withColumn(BLOCK, F.expr(f"if(_cuts IS NULL, {BLOCK}, _from + {passed} * {spacing})"))
-                .drop("_from", "_spacing", "_cuts")
-            )
+            block = F.expr(f"if(_cuts IS NULL, {BLOCK}, _from + {passed} * {spacing})")
+            rows = rows.withColumn(BLOCK, block).drop("_from", "_cuts")
         return rows.drop("_key")
 
 
@@ -83,24 +87,23 @@ def sort_key(order: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def gather(df: DataFrame, keys: Sequence[str], row_identity: Sequence[str]) -> tuple[DataFrame, bool]:
+def gather(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
     """Shuffle by ``keys`` if every group fits in a task, and tell whether it did.
 
     Aggregates and windows within those groups then share that one shuffle. With a large group the
     rows are left as they are, so that the next aggregate reduces them before it shuffles.
     """
-    if _block_size(df, keys, row_identity) is not None:
+    if _block_size(df.sparkSession, keys, lambda stride: df.sample(1 / stride, seed=0)) is not None:
         return df, False
     return df.repartition(task_count(df.sparkSession), *map(quoted, keys)), True
 
 
-def _block_size(df: DataFrame, keys: Sequence[str], row_identity: Sequence[str]) -> int | None:
-    """The rows per block that suit ``df``, or ``None`` if no group needs to be split."""
-    spark = df.sparkSession
+def _block_size(spark: SparkSession, keys: Sequence[str], sample: Callable[[int], DataFrame]) -> int | None:
+    """The rows per block that suit the sampled table, or ``None`` if no group needs to be split."""
     largest_size = block_rows(spark)
     smallest_size = min(MIN_BLOCK_ROWS, largest_size)
     stride = _sampling_stride(smallest_size)
-    sizes = _sample(df, (*keys, *row_identity), stride).groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _n"))
+    sizes = sample(stride).groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _n"))
     n_rows, longest = (stride * (n or 0) for n in sizes.selectExpr("sum(_n)", "max(_n)").first())
     even_share = n_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
     size = min(max(even_share, smallest_size), largest_size)

@@ -26,7 +26,7 @@ def find_gaps(df: DataFrame, series: Series) -> DataFrame:
     keys = [quoted(key) for key in series.keys]
     clock = Window.partitionBy(*keys).orderBy("hour")
     earlier = clock.rowsBetween(Window.unboundedPreceding, -1)
-    rows, _ = gather(df, series.keys, series.order)
+    rows, _ = gather(df, series.keys)
     hours_seen = (
         rows.groupBy(*keys, hour_number(series.time_column).alias("hour"))
         .agg((F.count(series.value_column) > 0).alias("covered"))

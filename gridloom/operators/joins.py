@@ -21,8 +21,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
-    """Mark ``df``, known to have at most ``n_rows`` rows, for broadcast if that is within bounds."""
-    return F.broadcast(df) if n_rows <= broadcast_rows(df.sparkSession) else df
+    """Mark ``df``, known to have at most ``n_rows`` rows, for a broadcast or else for a shuffle join."""
+    return df.hint("broadcast" if n_rows <= broadcast_rows(df.sparkSession) else "merge")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -41,7 +41,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
     salted = join_on(rows, heavy, keys).withColumn("_salt", salt).drop("_salts")
     copies = join_on(lookup, heavy, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return join_on(salted, copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

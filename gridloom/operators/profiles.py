@@ -73,6 +73,7 @@ def profiles_for_requests(readings: DataFrame, requests: DataFrame) -> DataFrame
     a_range = ["respondent", "start", "stop"]
     answers = (
         _tiles(asked.where("start < stop").select(*a_range).distinct())
+        .hint("merge")
         .join(spans, ["respondent", "days", "span"])
         .groupBy(*a_range, "type_name")
         .agg(*added_up)

@@ -46,7 +46,8 @@ def add_faults(readings: DataFrame, known_labels: Sequence[str]) -> DataFrame:
         "non_finite_value": ~is_finite(value),
         "repeated_in_snapshot": label.isNotNull() & (F.col("reading_id") < F.col("_last_id")),
     }
-    reasons = F.array_compact(F.array(*[F.when(applies, name) for name, applies in faults.items()]))
+    found = F.concat_ws(",", *[F.when(applies, name) for name, applies in faults.items()])
+    reasons = F.when(found == "", F.array()).otherwise(F.split(found, ","))
     rows = same_reading.with_totals(readings, {"_last_id": F.max("reading_id")})
     return rows.withColumn("reasons", reasons).drop("_last_id")
 

@@ -48,11 +48,12 @@ def etl_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the ETL short of its last zone, start it again, and list the snapshots that are then stored."""
+    """Stop the ETL short of its last zone, start it twice more, and list the snapshots that are then stored."""
     runs, source, zones = _logged_etl(spark, data_dir)
     extract(runs, source, zones)
     promote(zones, "processed")
-    run_etl(runs, source, zones)
+    for _ in range(2):
+        run_etl(runs, source, zones)
     return zones.inventory().select("run_id", "zone", "n_rows", "value_sum", "first_period", "last_period")
 
 

@@ -18,6 +18,7 @@ def build_session(name: str = "gridloom", settings: Mapping[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column costs more than planning a wide table.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **WIDE_TABLES,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridloom.sources.files import read_parquet
+from gridloom.sources.files import read_parquet, write_parquet
 from gridloom.sources.filesystem import commit_json, committed_numbers, read_json
 
 
@@ -33,7 +33,7 @@ class BatchLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write a batch, in place of any half-written attempt at it. A complete batch is left alone."""
         if batch not in self.batches():
-            rows.write.mode("overwrite").parquet(self._folder(batch))
+            write_parquet(rows, self._folder(batch))
             commit_json(self.spark, self._marker(batch), rows.schema.jsonValue())
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:

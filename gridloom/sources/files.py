@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,7 @@ from gridloom.functions.clock import parse_period
 from gridloom.functions.names import require_columns
 from gridloom.functions.numbers import parse_number
 from gridloom.session import overridden, task_count
+from gridloom.sources.filesystem import list_names
 from gridloom.sources.tables import with_column_names
 
 WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
@@ -27,10 +28,8 @@ _CSV_DIALECT = {
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), time_format: str = MICROSECONDS) -> str:
     """Write headed CSV in place of an earlier write; with ``partition_by``, only of the partitions in ``df``."""
-    writer = df.write.mode("overwrite").options(**_CSV_DIALECT, timestampNTZFormat=time_format)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.csv(path)
+    writer = _replacing(df, path, partition_by).options(**_CSV_DIALECT, timestampNTZFormat=time_format)
+    writer.option("partitionOverwriteMode", "dynamic").csv(path)
     return path
 
 
@@ -42,9 +41,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         return reader.csv(path, schema=schema)
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
     """Write Parquet in place of an earlier write, and return the table as stored."""
-    df.write.mode("overwrite").parquet(path)
+    _replacing(df, path, partition_by).options(partitionOverwriteMode="static", **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -75,6 +74,14 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _replacing(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that replaces an earlier output. Raises ``FileExistsError`` if ``path`` holds anything else."""
+    own = ("_", ".", f"{partition_by[0]}=" if partition_by else "part-")
+    if not all(name.startswith(own) for name in list_names(df.sparkSession, path)):
+        raise FileExistsError(f"{path} holds files that are not an earlier output")
+    return df.write.mode("overwrite").partitionBy(*partition_by)
+
+
 def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """By default Spark starts one task per folder to list it, which outweighs reading small folders."""
     return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)})

@@ -112,7 +112,8 @@ def fetch_pages(runs: DataFrame, transport: Transport, connections: int = 8) ->
             for run in batch.to_pylist():
                 yield from _scan_run(run, transport)
 
-    return runs.repartition(connections, "run_id").mapInArrow(fetch, SCHEMAS["api_pages"])
+    queues = runs.repartition(connections, "run_id").sortWithinPartitions("run_id")
+    return queues.mapInArrow(fetch, SCHEMAS["api_pages"])
 
 
 def land_responses(runs: DataFrame, transport: Transport, log_path: str, connections: int = 8) -> DataFrame:

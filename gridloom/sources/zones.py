@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.cleaning import clean_readings
 from gridloom.sources.batch_log import BatchLog
-from gridloom.sources.files import empty_table, read_parquet
+from gridloom.sources.files import empty_table, read_parquet, write_parquet
 
 ZONES = ("raw", "processed", "model_ready")
 SNAPSHOT = ("run_id", "stamp")
@@ -54,7 +54,7 @@ class Zones:
     def land(self, runs: DataFrame, records: DataFrame) -> None:
         """Add the raw snapshots of ``runs`` (run_id, stamp, pages_read) as one new batch."""
         batch = self.log("raw").next_batch()
-        runs.write.mode("overwrite").parquet(self._run_list(batch))
+        write_parquet(runs, self._run_list(batch))
         self.log("raw").append(records, batch)
 
     def inventory(self) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from gridloom.session import BLOCK_ROWS, BROADCAST_ROWS, build_session, overridden
 from tests.support.awkward_tables import write_awkward_tables, write_empty_tables
 
-# Blocks far shorter than the longest look-back, and lookups that are too large to broadcast.
-CRAMPED = {BLOCK_ROWS: 20, BROADCAST_ROWS: 10}
+# Blocks far shorter than the longest look-back, lookups too large to broadcast, and blocks that span Arrow batches.
+CRAMPED = {BLOCK_ROWS: 20, BROADCAST_ROWS: 10, "spark.sql.execution.arrow.maxRecordsPerBatch": 64}
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

@@ -38,3 +38,9 @@ def test_one_shuffle_and_no_python(plan_of, name):
 @pytest.mark.parametrize("name", ["zscore_and_percentile", "outliers_iqr", "approx_percentile_rank"])
 def test_table_wide_statistics_do_not_shuffle_the_rows(plan_of, name):
     assert "- Exchange" not in plan_of(name)
+
+
+@pytest.mark.parametrize("name", ["single_sequence_features", "zscore_and_percentile", "dashboard_request_profiles"])
+def test_large_tables_meet_no_cross_join_and_no_single_task(plan_of, cramped, name):
+    plan = plan_of(name)
+    assert not any(step in plan for step in ("NestedLoop", "Cartesian", "SinglePartition"))

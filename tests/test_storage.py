@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridloom.operators.scaling import scale_features
 from gridloom.sources.batch_log import BatchLog
 from gridloom.sources.datasets import list_saved, load_saved, load_sequences, save_table
-from gridloom.sources.files import read_readings
+from gridloom.sources.files import read_readings, write_csv, write_parquet
 from gridloom.sources.filesystem import commit_json
 from gridloom.sources.merged_table import MergedTable
 from gridloom.workspace import shared_folder
@@ -33,6 +33,14 @@ def test_a_saved_table_comes_back_unchanged_and_replaces_the_last(spark, tmp_pat
     assert list_saved(spark, str(tmp_path)) == ["table"]
 
 
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_loading_needs_the_table_and_for_sequences_inputs_and_targets(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_saved(spark, f"{tmp_path}/absent")
