@@ -20,6 +20,8 @@ _PROBE = 1e-4
 _STEP_SIZES = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.01])
 _MAX_STEPS = 100
 _CONVERGED = 1e-4
+_NUDGES = (-0.01, 0.01)
+_WORTH_ANOTHER_CLIMB = 0.01
 # Candidates are evaluated in groups of at most this many series entries, which bounds memory.
 _ENTRIES_PER_CALL = 1_000_000
 
@@ -54,12 +56,30 @@ def maximize(
         for model in smaller
     ]
     starts = np.vstack((_grid(p + q), *padded))
-    best = _climb(heights, starts[heights(starts).argmax()]) if p + q else starts[0]
+    best = _summit(heights, starts[heights(starts).argmax()], p) if p + q else starts[0]
     ar, ma = _coefficients(best[None, :p]), -_coefficients(best[None, p:])
     fit = evaluate(ar, ma)
     return Estimate(ar[0], ma[0], float(fit.sigma2[0]), float(fit.log_likelihood[0]), (best[:p], best[p:]))
 
 
+def _summit(heights: Callable[[np.ndarray], np.ndarray], point: np.ndarray, p: int) -> np.ndarray:
+    """Climb, and climb again while nudging a single coefficient leads higher.
+
+    The likelihood is flat where an MA root touches the unit circle, so a climb can stall there.
+    """
+    axes = np.eye(len(point))
+    for _ in range(_MAX_STEPS):
+        point = _climb(heights, point)
+        here = np.hstack((_coefficients(point[None, :p]), _coefficients(point[None, p:])))
+        nudged = here + np.vstack([nudge * axes for nudge in _NUDGES])
+        trials = np.vstack((point, np.hstack((_angles(nudged[:, :p]), _angles(nudged[:, p:])))))
+        reached = heights(trials)
+        if not reached.max() > reached[0] + _WORTH_ANOTHER_CLIMB:
+            break
+        point = trials[reached.argmax()]
+    return point
+
+
 def _climb(heights: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:
     size = len(point)
     axes, pairs = np.eye(size), list(combinations(range(size), 2))
@@ -97,6 +117,15 @@ def _coefficients(angles: np.ndarray) -> np.ndarray:
     return coefficients
 
 
+def _angles(coefficients: np.ndarray) -> np.ndarray:
+    """The inverse of ``_coefficients``. A model that is not stationary is moved to the edge of those that are."""
+    partial = coefficients.copy()
+    for lag in reversed(range(1, partial.shape[1])):
+        last = np.clip(partial[:, lag, None], -_EDGE, _EDGE)
+        partial[:, :lag] = (partial[:, :lag] + last * partial[:, lag - 1 :: -1]) / (1 - last * last)
+    return np.arcsin(np.clip(partial / _EDGE, -1, 1))
+
+
 def _grid(size: int) -> np.ndarray:
     """Starting points, the last coefficient varying slowest so that neighbours share their MA part."""
     per_axis = min(round(_GRID_POINTS ** (1 / max(size, 1))), 19)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from gridloom.forecasting.arima import fit_arima, forecast_arima, score_arima
-from gridloom.forecasting.arma import likelihood, recursive_filter, spanned_likelihood
+from gridloom.forecasting.arma import Likelihood, likelihood, recursive_filter, spanned_likelihood
 from gridloom.forecasting.day_shapes import cluster_shapes
-from gridloom.forecasting.estimation import maximize
+from gridloom.forecasting.estimation import Estimate, maximize
 from gridloom.jobs.forecast import train_shared_model
 from gridloom.operators.ordering import held_out
 from gridloom.operators.series import Series
@@ -77,6 +77,15 @@ def test_known_coefficients_are_recovered():
     assert (*fit.ar, *fit.ma, np.sqrt(fit.sigma2)) == approx((0.6, 0.3, 2), abs=0.05)
 
 
+def test_the_search_leaves_a_flat_spot_at_a_unit_root():
+    def two_hills(ar, ma):
+        inward = 1 + ma[:, 0]
+        return Likelihood(np.maximum(-inward, 5 - 1e5 * (inward - 0.012) ** 2) - 10 * (inward > 0.05), np.ones(len(ma)))
+
+    at_the_root = Estimate(np.empty(0), np.array([-1.0]), 1.0, 0.0, (np.empty(0), np.array([np.pi / 2])))
+    assert maximize(two_hills, 0, 1, 100, [at_the_root]).ma == approx([-0.988], abs=1e-4)
+
+
 @pytest.mark.parametrize(("order", "forecast", "rmse"), [((0, 1, 0), 12, 2.160247), ((0, 0, 0), 6.5, 7.544314)])
 def test_orders_with_a_closed_form(spark, order, forecast, rmse):
     table = table_of(spark, ramp=range(1, 16))
