@@ -90,9 +90,9 @@ def forecast_arima(models: DataFrame, steps: int | None = None) -> DataFrame:
 def compare_with_actuals(
     forecasts: DataFrame, df: DataFrame, series: Series, train_share: float = TRAIN_SHARE
 ) -> DataFrame:
-    """Add the time and ``actual`` value of the test row that each forecast step stands for."""
+    """Add the time and ``actual`` value of the test row that each forecast step stands for, if any."""
     # Spark sizes the forecasts by the model table they come from, and might otherwise broadcast them.
-    return join_on(forecasts.hint("merge"), held_out(df, series, train_share), [*series.keys, "step"], "inner")
+    return join_on(forecasts.hint("merge"), held_out(df, series, train_share), [*series.keys, "step"])
 
 
 def score_arima(models: DataFrame, df: DataFrame, series: Series, train_share: float = TRAIN_SHARE) -> DataFrame:
@@ -105,6 +105,27 @@ def score_arima(models: DataFrame, df: DataFrame, series: Series, train_share: f
     return join_on(models, errors, [*series.keys, "status"])
 
 
+def compare_orders(
+    df: DataFrame, series: Series, orders: Sequence[Sequence[int]], train_share: float = TRAIN_SHARE
+) -> DataFrame:
+    """Per series and (p, d, q), the ``status`` of the fit and its test ``rmse``. The lowest ``is_best``."""
+    orders = [Order(*order) for order in orders]
+
+    def compare(_: np.ndarray, values: np.ndarray) -> Iterator[Record]:
+        train, test = np.split(values, [int(len(values) * train_share)])
+        models = {order: _fit_model(train, order) for order in orders}
+        errors = {
+            order: _rmse(test, _forecast(model, len(test)))
+            for order, model in models.items()
+            if model["status"] == "ok" and len(test)
+        }
+        best = min(errors, key=errors.get, default=None)
+        for order, model in models.items():
+            yield order._asdict() | {"status": model["status"], "rmse": errors.get(order), "is_best": order == best}
+
+    return _per_series(df, series, compare, "p int, d int, q int, status string, rmse double, is_best boolean")
+
+
 def search_orders(
     df: DataFrame, series: Series, max_p: int = 2, max_q: int = 2, train_share: float = TRAIN_SHARE
 ) -> DataFrame:
@@ -142,8 +163,8 @@ def backtest_arima(
             n_train = len(values) * percent // 100
             model, test = _fit_model(values[:n_train], order), values[n_train : n_train + horizon]
             if model["status"] == "ok" and len(test):
-                forecasts = {"rmse": _forecast(model, len(test)), "naive_rmse": values[n_train - 1]}
-                scores = {name: np.sqrt(np.mean((test - path) ** 2)) for name, path in forecasts.items()}
+                forecast, last_value = _forecast(model, len(test)), values[n_train - 1]
+                scores = {"rmse": _rmse(test, forecast), "naive_rmse": _rmse(test, last_value)}
                 yield {"fold": fold, "n_train": n_train, "n_test": len(test)} | model | scores
 
     columns = f"fold int, n_train bigint, n_test int, {_ESTIMATE}, rmse double, naive_rmse double"
@@ -210,6 +231,10 @@ def _best_mean(values: np.ndarray, fit: Estimate) -> float:
     return centre + step * (below - above) / (2 * (below - 2 * at + above))
 
 
+def _rmse(actual: np.ndarray, forecast: np.ndarray | float) -> float:
+    return np.sqrt(np.mean((actual - forecast) ** 2))
+
+
 def _outcome(fit: Estimate) -> Record:
     return {"status": "ok"} | fit._asdict() if np.isfinite(fit.log_likelihood) else {"status": "failed"}
 

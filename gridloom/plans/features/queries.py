@@ -7,6 +7,7 @@ from gridloom.jobs.publish import publish_feature_table, publish_sequences, publ
 from gridloom.operators.cleaning import add_time_features, blank_non_finite
 from gridloom.operators.distribution import add_zscore_and_percentile
 from gridloom.operators.encoding import one_hot, vocabulary
+from gridloom.operators.features import build_features
 from gridloom.operators.mix import add_mix_features
 from gridloom.operators.ordering import split_by_position
 from gridloom.operators.scaling import apply_group_scaler, apply_scaler, fit_scaler
@@ -122,6 +123,11 @@ def multi_step_sequences(spark: SparkSession, data_dir: str, length: int = 24, h
     return publish_sequences(table, series, new_folder(spark, "sequences"), features, length, horizon).rows
 
 
+def all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature of every fuel reading in its natural units, for models that need no scaling."""
+    return build_features(raw_fuel(spark, data_dir), RAW_FUEL)
+
+
 def publish_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the full, scaled fuel feature table with its scaler and manifest, and return its main columns."""
     saved = publish_feature_table(raw_fuel(spark, data_dir), RAW_FUEL, new_folder(spark, "features"))
@@ -138,15 +144,15 @@ def publish_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save scaled demand features and their 24-row samples, and return three inputs and the target of each."""
     saved = publish_training_sequences(raw_demand(spark, data_dir), RAW_DEMAND, new_folder(spark, "training-set"))
-    features = saved.manifest["feature_names"]
-    shown = {"x_hour": "hour", "x_lag_1": "value_lag_1", "x_rolling_mean_168": "value_rolling_mean_168"}
     return saved.rows.selectExpr(
         "respondent",
         "sample_no",
         "end_period",
         "y[0] AS y",
-        "size(x[0]) AS n_features",
-        *(f"transform(x, step -> step[{features.index(feature)}]) AS {name}" for name, feature in shown.items()),
+        f"{len(saved.manifest['feature_names'])} AS n_features",
+        "x.hour AS x_hour",
+        "x.value_lag_1 AS x_lag_1",
+        "x.value_rolling_mean_168 AS x_rolling_mean_168",
     )
 
 

@@ -1,10 +1,14 @@
 """Queries that fit, score and apply forecasting models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.forecasting.arima import (
+    DEFAULT_ORDER,
     backtest_arima,
+    compare_orders,
     compare_with_actuals,
     fit_on_clock,
     forecast_arima,
@@ -16,15 +20,22 @@ from gridloom.forecasting.day_shapes import cluster_shapes, day_shapes
 from gridloom.forecasting.diagnostics import autocorrelations, one_step_filter
 from gridloom.forecasting.linear import forecast_recursively
 from gridloom.jobs.forecast import publish_outlook, train_arima, train_pooled_models, train_shared_model
+from gridloom.operators.ordering import TRAIN_SHARE
 from gridloom.plans.inputs import RAW_FUEL, fuel_table, latest_demand, latest_fuel, raw_fuel
 from gridloom.workspace import checkpoint, new_folder
 
+# The mean, the random walk, the default model, and a stationary model that can follow a cycle.
+CANDIDATE_ORDERS = ((0, 0, 0), (0, 1, 0), DEFAULT_ORDER, (2, 0, 1))
+
 
-def arima_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an ARIMA(1,1,1) of the first 80% of every fuel series, and score its forecast of the rest."""
+def arima_train_and_score(
+    spark: SparkSession, data_dir: str, order: Sequence[int] = DEFAULT_ORDER, train_share: float = TRAIN_SHARE
+) -> DataFrame:
+    """Store an ARIMA model of the first part of every fuel series, and score its forecast of the rest."""
     current, series = latest_fuel(spark, data_dir)
     current = checkpoint(current)
-    scored = score_arima(train_arima(current, series, new_folder(spark, "arima")), current, series)
+    models = train_arima(current, series, new_folder(spark, "arima"), order, train_share)
+    scored = score_arima(models, current, series, train_share)
     columns = ("n_train", "n_test", "status", "ar", "ma", "sigma2", "log_likelihood", "rmse")
     return _first_order(scored.select(*series.keys, *columns))
 
@@ -52,6 +63,13 @@ def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_orders(*latest_demand(spark, data_dir))
 
 
+def arima_order_scores(
+    spark: SparkSession, data_dir: str, orders: Sequence[Sequence[int]] = CANDIDATE_ORDERS
+) -> DataFrame:
+    """The held-out error of several orders on each demand series. Unlike AIC, it can compare different d."""
+    return compare_orders(*latest_demand(spark, data_dir), orders)
+
+
 def arima_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-ahead error of an ARIMA(1,1,1) refitted at five points of each demand series."""
     return _first_order(backtest_arima(*latest_demand(spark, data_dir))).drop("sigma2", "log_likelihood")
@@ -101,5 +119,5 @@ def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_order(models: DataFrame) -> DataFrame:
-    """The single AR and MA coefficient as numbers rather than lists."""
+    """The first AR and MA coefficient as numbers rather than lists."""
     return models.withColumns({name: F.get(name, 0) for name in ("ar", "ma")})

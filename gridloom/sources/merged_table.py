@@ -5,6 +5,7 @@ the folder of every partition. Nothing is changed in place, so a merge that stop
 the last version readable, and so does one that finishes while a reader is still running.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -93,6 +94,13 @@ class MergedTable:
         }
         commit_json(self.spark, f"{self.path}/_versions/{version + 1}.json", listing)
 
+    def superseded_folders(self) -> list[str]:
+        """The writes that the current version no longer reads, which may be expired once no reader needs them."""
+        version = self.version()
+        live = {place.split("/")[0] for place in self._listing(version)["folders"].values()}
+        writes = filter(None, (re.fullmatch(r"v(\d+)-\w+", name) for name in list_names(self.spark, self.path)))
+        return [f"{self.path}/{write[0]}" for write in writes if int(write[1]) <= version and write[0] not in live]
+
     def _rewrite(self, changes: DataFrame, update: Update, batch_id: int) -> list[int]:
         touched = self.partitions_of(changes)
         self.replace(touched, update(self.read(touched) if self.version() else changes.limit(0)), batch_id)

@@ -7,7 +7,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tests.support.compare import run_sql
 
 
-def scaled_features(data_dir: str, table: str, keys: list[str], row_id: str) -> pd.DataFrame:
+def feature_table(data_dir: str, table: str, keys: list[str], row_id: str) -> pd.DataFrame:
     rows = run_sql(data_dir, f"SELECT {row_id}, {', '.join(keys)}, period, value FROM {table}").to_pandas()
     rows["value"] = rows["value"].where(np.isfinite(rows["value"]))
     rows = rows.sort_values(["period", row_id], ignore_index=True)
@@ -30,12 +30,18 @@ def scaled_features(data_dir: str, table: str, keys: list[str], row_id: str) ->
         filled = rows[name].to_numpy(copy=True)
         for places in members:
             filled[places] = interpolated(times[places], filled[places])
-        is_constant = np.nanmin(filled) == np.nanmax(filled)
-        rows[name] = filled * 0 if is_constant else (filled - np.nanmean(filled)) / np.nanstd(filled)
+        rows[name] = filled
     clock = rows["period"].dt
     return rows.assign(hour=clock.hour, day_of_month=clock.day, month=clock.month, year=clock.year)
 
 
+def standardized(rows: pd.DataFrame) -> pd.DataFrame:
+    def scaled(entries: pd.Series) -> pd.Series:
+        return entries * 0 if entries.min() == entries.max() else (entries - entries.mean()) / entries.std(ddof=0)
+
+    return rows.assign(**{name: scaled(rows[name]) for name in rows.select_dtypes(float)})
+
+
 def interpolated(times: np.ndarray, values: np.ndarray) -> np.ndarray:
     known_times = pd.Series(np.where(np.isnan(values), np.nan, times - times[0]))
     start, end, levels = known_times.ffill(), known_times.bfill(), pd.Series(values)

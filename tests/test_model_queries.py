@@ -117,6 +117,19 @@ def test_order_search_finds_local_optima_that_respect_nesting(spark, data_dir):
     assert not result
 
 
+def test_orders_are_ranked_by_held_out_error(spark, data_dir):
+    result = by_respondent(queries.arima_order_scores(spark, data_dir), "p", "d", "q")
+    for respondent, rows in demand_series(data_dir).items():
+        (train, test), scores = split(rows), result.pop(respondent)
+        assert scores["status"].tolist() == [status_of(train)] * 4
+        if status_of(train) == "ok":
+            assert_allclose(scores["rmse"].iloc[:2], (rmse(test, train.mean()), rmse(test, train[-1])))
+            assert scores.loc[scores["is_best"], "rmse"].tolist() == [scores["rmse"].min(skipna=False)]
+        else:
+            assert scores["rmse"].isna().all() and not scores["is_best"].any()
+    assert not result
+
+
 def test_backtest_scores_every_fold(spark, data_dir):
     result = {(row.respondent, row.fold): row for row in queries.arima_rolling_backtest(spark, data_dir).collect()}
     for respondent, rows in demand_series(data_dir).items():

@@ -83,6 +83,10 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert {Path(file).parent.name for file in set(table.read().inputFiles()) - before} == {"part=0"}
     assert table.has_applied(4) and not table.has_applied(5)
 
+    assert table.superseded_folders() == []
+    table.upsert(spark.range(1, 3).withColumn("tag", F.lit("new")), ["id"])
+    assert [Path(folder).name[:3] for folder in table.superseded_folders()] == ["v1-"]
+
 
 def test_a_merge_that_stops_leaves_the_last_version(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), F.col("id") % 3)
