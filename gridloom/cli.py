@@ -25,6 +25,7 @@ from gridloom.sources.csv_objects import read_objects
 from gridloom.sources.datasets import FORMATS
 from gridloom.sources.files import read_readings, write_parquet
 from gridloom.sources.http import MAX_PAGES, HttpTransport, land_responses
+from gridloom.sources.merged_table import PARTITION_DAYS
 from gridloom.sources.zones import Zones
 from gridloom.streaming.demand import CurrentDemand, DemandFeatures, ForecastErrors
 from gridloom.streaming.fuel import HourlyProfile, OutlierAlerts, PeriodMix, ReportingSessions
@@ -100,7 +101,7 @@ def arima(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over a landing folder."""
-    STREAMS[args.job](spark, args.root).start(args.input, args.interval).awaitTermination()
+    STREAMS[args.job](spark, args.root, args.partition_days).start(args.input, args.interval).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 
     streaming = add(stream)
     streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("--partition-days", type=int, default=PARTITION_DAYS, help="days per stored partition")
     streaming.add_argument("--interval", help='how often to poll, such as "1 minute"; by default stop once caught up')
 
     add(query).add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

@@ -49,11 +49,6 @@ def hour_number(time: Column) -> Column:
     return day_number(time).cast("long") * 24 + F.hour(time)
 
 
-def month_number(time: Column) -> Column:
-    """Whole calendar months since the epoch."""
-    return (F.year(time) - 1970) * 12 + F.month(time) - 1
-
-
 def from_hour_number(number: Column) -> Column:
     """The start of the hour that ``hour_number`` numbers."""
     return epoch() + hours(number)

@@ -85,7 +85,8 @@ def clean_files(objects: DataFrame, root: str, name: str = "cleaned") -> DataFra
     write_csv(audit, f"{root}/audit/{name}")
     sizes = audit.groupBy("status").agg(F.count("*"), F.sum("rows_before"), F.sum("rows_after"))
     for status, n_files, before, after in sizes.collect():
-        logger.info("%s: %d files, %d rows before, %d written to %s", status, n_files, before, after or 0, location)
+        logger.info("%s: %d files with %d rows before and %d after cleaning", status, n_files, before, after or 0)
+    logger.info("Saved cleaned files to %s", location)
     return cleaned
 
 

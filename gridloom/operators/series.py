@@ -16,8 +16,8 @@ class Series:
     """A series is the rows that agree in ``keys``, ordered by ``time`` and then by ``ties``.
 
     Null is a key like any other, and no keys at all make the whole table one sequence. ``ties``
-    must complete the order wherever a series can repeat a time. Operators expect missing values
-    to be null; ``cleaning.blank_non_finite`` turns NaN and infinities into null.
+    must complete the order wherever a series can repeat a time. Operators expect every row to have
+    a time, and missing values to be null; ``cleaning.blank_non_finite`` sees to the latter.
     """
 
     keys: tuple[str, ...]

@@ -57,15 +57,15 @@ def add_estimated_percentile(df: DataFrame, column: str = "value") -> DataFrame:
     if not n_values:
         return df.withColumn(f"{column}_percentile", F.lit(None).cast("double"))
 
-    # The estimate is a staircase with one step at each quantile and one just above it.
-    distinct, repeats = np.unique(np.array(quantiles, dtype=np.float64), return_counts=True)
-    edges = np.column_stack((distinct, np.nextafter(distinct, np.inf))).ravel()
-    passed = np.concatenate(([0], np.cumsum(np.repeat(repeats / 2, 2))))
-    levels = np.minimum(passed / RANK_QUANTILES + 0.5 / n_values, 1.0)
-    steps = Bucketizer(splits=[-np.inf, *np.unique(edges).tolist(), np.inf], inputCol=column, outputCol="_step")
-    heights = levels[np.concatenate(([0], np.searchsorted(edges, np.unique(edges), "right")))]
-    estimate = F.get(double_array(heights), F.col("_step").cast("int"))
-    return steps.transform(df).withColumn(f"{column}_percentile", estimate).drop("_step")
+    # The estimate climbs half a step at each quantile and the other half just above it.
+    # Adding 0 turns -0.0, which the bucket search would put below 0.0, into 0.0.
+    quantiles = np.array(quantiles) + 0.0
+    edges, half_steps = np.unique([quantiles, np.nextafter(quantiles, np.inf)], return_counts=True)
+    levels = np.cumsum([0, *half_steps]) / (2 * RANK_QUANTILES) + 0.5 / n_values
+    staircase = Bucketizer(splits=[-np.inf, *edges.tolist(), np.inf], inputCol="_entry", outputCol="_step")
+    estimate = F.get(double_array(np.minimum(levels, 1)), F.col("_step").cast("int"))
+    stepped = staircase.transform(df.withColumn("_entry", value + 0.0))
+    return stepped.withColumn(f"{column}_percentile", estimate).drop("_entry", "_step")
 
 
 def estimate_distinct_readings(readings: DataFrame) -> DataFrame:

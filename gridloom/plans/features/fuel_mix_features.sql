@@ -2,7 +2,9 @@
 WITH readings AS (
     SELECT * REPLACE (CASE WHEN isfinite(value) THEN value END AS value) FROM fuel_readings
 ), vocabulary AS (
-    SELECT coalesce(list(DISTINCT type_name ORDER BY type_name), []) AS labels FROM readings WHERE type_name IS NOT NULL
+    SELECT coalesce(list(DISTINCT type_name ORDER BY type_name), []) AS labels
+    FROM readings
+    WHERE type_name IS NOT NULL
 )
 SELECT reading_id, respondent, type_name, period, value,
        first_value(CASE WHEN value IS NOT NULL THEN type_name END)

@@ -1,6 +1,7 @@
 -- Sliding samples of 24 feature rows and the next 24 values.
 WITH lagged AS (
-    SELECT *, row_number() OVER series AS position, lag(value) OVER series AS lag_1, lag(value, 24) OVER series AS lag_24
+    SELECT *, row_number() OVER series AS position,
+           lag(value) OVER series AS lag_1, lag(value, 24) OVER series AS lag_24
     FROM (SELECT * REPLACE (CASE WHEN isfinite(value) THEN value END AS value) FROM demand_readings)
     WINDOW series AS (PARTITION BY respondent ORDER BY period, demand_id)
 ), samples AS (

@@ -17,7 +17,8 @@ WITH readings AS (
     SELECT test.respondent, test.type_name, n_train, value, mean, last_value,
            final_day[(position - n_train - 1) % 24 + 1] AS last_day
     FROM numbered AS test
-    LEFT JOIN training ON test.respondent = training.respondent AND test.type_name IS NOT DISTINCT FROM training.type_name
+    LEFT JOIN training
+           ON test.respondent = training.respondent AND test.type_name IS NOT DISTINCT FROM training.type_name
     WHERE position > n_train
 )
 SELECT respondent, type_name, model, n_train, count(value - forecast) AS n_scored,

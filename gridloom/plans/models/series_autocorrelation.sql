@@ -11,8 +11,10 @@ WITH latest AS (
     FROM latest
     WINDOW series AS (PARTITION BY respondent, type_name ORDER BY period)
 ), centred AS (
-    SELECT respondent, type_name, d, row_number() OVER (whole ORDER BY period) AS place, x - avg(x) OVER whole AS deviation,
-           CASE WHEN min(x) OVER whole < max(x) OVER whole THEN var_pop(x) OVER whole * count(*) OVER whole END AS squares
+    SELECT respondent, type_name, d, row_number() OVER (whole ORDER BY period) AS place,
+           x - avg(x) OVER whole AS deviation,
+           CASE WHEN min(x) OVER whole < max(x) OVER whole
+                THEN var_pop(x) OVER whole * count(*) OVER whole END AS squares
     FROM variants
     WHERE x IS NOT NULL
     WINDOW whole AS (PARTITION BY respondent, type_name, d)

@@ -1,6 +1,7 @@
 -- Every hour of each series' span, absent ones interpolated.
 WITH latest AS (
-    SELECT respondent, type_name, date_trunc('hour', period) AS period, arg_max(value, (fetched_at, reading_id)) AS value
+    SELECT respondent, type_name, date_trunc('hour', period) AS period,
+           arg_max(value, (fetched_at, reading_id)) AS value
     FROM fuel_readings
     WHERE type_name IS NOT NULL AND isfinite(value)
     GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Runs of consecutive hours with the same dominant fuel.
 WITH latest AS (
-    SELECT respondent, type_name, date_trunc('hour', period) AS period, arg_max(value, (fetched_at, reading_id)) AS value
+    SELECT respondent, type_name, date_trunc('hour', period) AS period,
+           arg_max(value, (fetched_at, reading_id)) AS value
     FROM fuel_readings
     WHERE type_name IS NOT NULL AND isfinite(value)
     GROUP BY ALL
@@ -9,7 +10,8 @@ WITH latest AS (
     FROM latest
     GROUP BY ALL
 ), marked AS (
-    SELECT *, lag(dominant_fuel) OVER clock = dominant_fuel AND lag(period) OVER clock = period - INTERVAL 1 HOUR AS goes_on
+    SELECT *, lag(dominant_fuel) OVER clock = dominant_fuel
+              AND lag(period) OVER clock = period - INTERVAL 1 HOUR AS goes_on
     FROM leaders
     WINDOW clock AS (PARTITION BY respondent ORDER BY period)
 ), numbered AS (

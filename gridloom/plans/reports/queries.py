@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from gridloom.jobs.dashboard import refresh_dashboard
 from gridloom.jobs.publish import export_sorted
 from gridloom.operators.cleaning import select_readings
-from gridloom.operators.mix import dominant_spells, mix_rollup, stack_bands, supply_balance, totals_by_period
+from gridloom.operators.mix import HOUR_KEYS, dominant_spells, mix_rollup, stack_bands, supply_balance, totals_by_period
 from gridloom.operators.ordering import first_rows, newest_rows
 from gridloom.operators.profiles import coverage_by_respondent, profile_by_hour, profiles_for_requests
 from gridloom.operators.series import Series
+from gridloom.operators.versions import current_fuel
 from gridloom.plans.inputs import (
     FIRST_DAY,
     LAST_DAY,
@@ -37,7 +38,8 @@ def hourly_profile(spark: SparkSession, data_dir: str, first: date = FIRST_DAY,
 
 def stacked_mix(spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Each fuel's band in the stacked area chart of every respondent's mix between two dates."""
-    return stack_bands(select_readings(latest_mix(spark, data_dir), first=first, last=last))
+    shown = select_readings(fuel_table(spark, data_dir), first=first, last=last)
+    return stack_bands(current_fuel(shown, together=HOUR_KEYS).rows)
 
 
 def dashboard_refresh(

@@ -19,7 +19,10 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_objects(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as CSV objects, each identified by a hash of its location."""
+    """The files under ``path`` as CSV objects, each identified by a hash of its location.
+
+    Spark does not list files of zero bytes.
+    """
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
         "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS object_key", "value AS content"
     )

@@ -11,38 +11,41 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridloom.functions.clock import month_number
+from gridloom.functions.names import quoted
 from gridloom.operators.joins import join_on
 from gridloom.sources.files import read_parquet
 from gridloom.sources.filesystem import commit_json, committed_numbers, list_names, read_json
 
+PARTITION_DAYS = 32
+
 Update = Callable[[DataFrame], DataFrame]
 
 
-def by_month(time: str = "period") -> Column:
-    """Partitioning for tables whose changes cluster in time."""
-    return month_number(F.col(time))
+def by_days(days: int = PARTITION_DAYS, time: str = "period") -> str:
+    """Partitioning for tables whose changes cluster in time. Fewer days mean smaller rewrites and more files."""
+    return f"floor(unix_date(date({quoted(time)})) / {days})"
 
 
-def by_bucket(key: str = "respondent", buckets: int = 16) -> Column:
+def by_bucket(key: str = "respondent", buckets: int = 16) -> str:
     """Partitioning for tables without a time axis."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+    return f"pmod(xxhash64({quoted(key)}), {buckets})"
 
 
 @dataclass(frozen=True, eq=False)
 class MergedTable:
-    """The table at ``path``, split by ``partition``, a number that follows from the key. One writer at a time.
+    """The table at ``path``, split by ``partition``: SQL for a whole number that follows from the key.
 
-    A merge may pass a ``batch_id``, after which ``has_applied`` is true for it and all smaller ones.
+    There must be one writer at a time. A merge may pass a ``batch_id``, after which ``has_applied``
+    is true for it and all smaller ones.
     """
 
     spark: SparkSession
     path: str
-    partition: Column
+    partition: str
 
     def version(self) -> int:
         """How many merges have been committed."""
@@ -54,7 +57,7 @@ class MergedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` fall into."""
-        return [number for (number,) in rows.select(self.partition).distinct().collect()]
+        return [number for (number,) in rows.selectExpr(self.partition).distinct().collect()]
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions by default."""
@@ -81,7 +84,7 @@ class MergedTable:
             return
         folder = f"v{version + 1}-{uuid.uuid4().hex[:8]}"
         # Rebalancing lets adaptive execution split a partition that holds most of the rows.
-        arranged = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        arranged = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
         arranged.write.partitionBy("part").parquet(f"{self.path}/{folder}")
 
         earlier, written = self._listing(version), list_names(self.spark, f"{self.path}/{folder}")
@@ -90,6 +93,7 @@ class MergedTable:
         listing = {
             "batch_id": max(batch_id, earlier["batch_id"]),
             "folders": kept | fresh,
+            "partition": self.partition,
             "schema": rows.schema.jsonValue(),
         }
         commit_json(self.spark, f"{self.path}/_versions/{version + 1}.json", listing)
@@ -110,4 +114,6 @@ class MergedTable:
         if not version:
             return {"batch_id": -1, "folders": {}, "schema": None}
         listing = read_json(self.spark, f"{self.path}/_versions/{version}.json")
+        if listing["partition"] != self.partition:
+            raise ValueError(f"The table at {self.path} is partitioned by {listing['partition']}")
         return listing | {"folders": {int(name): folder for name, folder in listing["folders"].items()}}

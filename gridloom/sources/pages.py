@@ -96,12 +96,10 @@ def assemble_runs(runs: DataFrame, pages: DataFrame) -> FetchedRuns:
             F.expr("coalesce(max(fault), if(bool_or(bad_period), 'bad_period', NULL)) AS fault"),
         )
     )
-    failure = F.expr("if(is_unbroken, fault, 'missing_page')")
-    outcomes = checkpoint(
-        runs.join(scanned, "run_id", "left").select(
-            *runs.columns, failure.alias("failure"), F.when(failure.isNull(), F.col("n_pages")).alias("pages_read")
-        )
-    )
+    failure = F.expr("if(is_unbroken OR max_pages < 1, fault, 'missing_page')")
+    pages_read = F.when(failure.isNull(), F.coalesce("n_pages", F.lit(0)))
+    outcomes = runs.join(scanned, "run_id", "left").withColumns({"failure": failure, "pages_read": pages_read})
+    outcomes = checkpoint(outcomes.select(*runs.columns, "failure", "pages_read"))
 
     successes = outcomes.where("failure IS NULL").select("run_id", "page_length", "pages_read")
     needed = join_lookup(parsed, successes, ["run_id"], "inner").where(

@@ -1,6 +1,8 @@
 """Streams that keep demand, its features and its baseline forecast errors current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.forecasting.baselines import daily_naive_errors
@@ -10,22 +12,20 @@ from gridloom.operators.cleaning import blank_non_finite
 from gridloom.operators.series import Series
 from gridloom.operators.versions import DEMAND_KEY, DEMAND_VERSION, latest
 from gridloom.operators.windows import WindowFeatures, rolling_grid
-from gridloom.sources.batch_log import BatchLog
-from gridloom.sources.merged_table import MergedTable, by_month
 from gridloom.streaming.job import StreamJob, not_seen_before
 
 ONLINE_FEATURES = WindowFeatures(lags=(1, 24, 168), rolling=rolling_grid([24], ["mean", "std"]), diffs=(1,))
 
 
+@dataclass
 class CurrentDemand(StreamJob):
     """The newest row per respondent and period, even if it has no value, and how many versions it has had."""
 
     table = "demand_readings"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.versions = BatchLog(spark, f"{root}/versions")
-        self.current = MergedTable(spark, f"{root}/current", by_month())
+    def __post_init__(self) -> None:
+        self.versions = self.log("versions")
+        self.current = self.dated_table("current")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return blank_non_finite(stream)
@@ -49,15 +49,16 @@ class CurrentDemand(StreamJob):
         )
 
 
+@dataclass
 class DemandFeatures(StreamJob):
     """Window features of the latest finite demand, corrected when late or revised hours arrive."""
 
     table = "demand_readings"
 
-    def __init__(self, spark: SparkSession, root: str, features: WindowFeatures = ONLINE_FEATURES) -> None:
-        super().__init__(spark, root)
-        self.features = features
-        self.stored = MergedTable(spark, f"{root}/features", by_month())
+    features: WindowFeatures = ONLINE_FEATURES
+
+    def __post_init__(self) -> None:
+        self.stored = self.dated_table("features")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_finite(F.col("value")))
@@ -69,15 +70,15 @@ class DemandFeatures(StreamJob):
         return self.stored.read().select(*DEMAND_KEY, "value", *self.features.names("value"))
 
 
+@dataclass
 class ForecastErrors(StreamJob):
     """Per respondent and day, the errors of forecasting demand by the same hour of the day before."""
 
     table = "demand_readings"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.demand = MergedTable(spark, f"{root}/demand", by_month())
-        self.scores = MergedTable(spark, f"{root}/scores", by_month("day"))
+    def __post_init__(self) -> None:
+        self.demand = self.dated_table("demand")
+        self.scores = self.dated_table("scores", "day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_finite(F.col("value")))
@@ -85,11 +86,11 @@ class ForecastErrors(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.demand.merge(batch, lambda rows: latest(rows, DEMAND_KEY, DEMAND_VERSION))
 
-        # A reading is scored on its own day and forecasts the next. A month also needs the day before it.
+        # A reading is scored on its own day and forecasts the next. A partition also needs the day before it.
         days = batch.selectExpr("explode(array(date(period), date(period) + 1)) AS day")
-        months = self.scores.partitions_of(days)
-        scores = daily_naive_errors(self.demand.read({*months, *(month - 1 for month in months)}))
-        self.scores.replace(months, scores.where(self.scores.partition.isin(months)))
+        affected = self.scores.partitions_of(days)
+        scores = daily_naive_errors(self.demand.read({*affected, *(part - 1 for part in affected)}))
+        self.scores.replace(affected, scores.where(F.expr(self.scores.partition).isin(affected)))
 
     def result(self) -> DataFrame:
         return self.scores.read()

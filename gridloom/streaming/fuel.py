@@ -1,8 +1,9 @@
 """Streams that keep views of fuel output current: the mix, the hourly profile, sessions and alerts."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.numbers import is_finite, percentage
@@ -14,23 +15,21 @@ from gridloom.operators.mix import HOUR_KEYS, leader
 from gridloom.operators.outliers import ZSCORE_LIMIT
 from gridloom.operators.profiles import profile_by_hour
 from gridloom.operators.versions import FUEL_KEY, FUEL_VERSION, latest
-from gridloom.sources.batch_log import BatchLog
-from gridloom.sources.merged_table import MergedTable, by_bucket, by_month
 from gridloom.streaming.job import StreamJob
 from gridloom.workspace import checkpoint
 
 _SERIES = ("respondent", "type_name")
 
 
+@dataclass
 class PeriodMix(StreamJob):
     """Each hour's total and dominant fuel. The current readings are kept too, so that a revision replaces a value."""
 
     table = "fuel_readings"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.readings = MergedTable(spark, f"{root}/readings", by_month())
-        self.hours = MergedTable(spark, f"{root}/hours", by_month())
+    def __post_init__(self) -> None:
+        self.readings = self.dated_table("readings")
+        self.hours = self.dated_table("hours")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return complete_readings(stream).select(*FUEL_KEY, *FUEL_VERSION, "value")
@@ -53,14 +52,14 @@ class PeriodMix(StreamJob):
         return self.hours.read()
 
 
+@dataclass
 class HourlyProfile(StreamJob):
     """Average output by respondent, fuel and hour of day. Its state is 24 rows per series."""
 
     table = "fuel_readings"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.profile = MergedTable(spark, f"{root}/profile", by_bucket())
+    def __post_init__(self) -> None:
+        self.profile = self.respondent_table("profile")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return profile_by_hour(complete_readings(stream), _SERIES, F.max("period").alias("last_period"))
@@ -72,15 +71,16 @@ class HourlyProfile(StreamJob):
         return self.profile.read()
 
 
+@dataclass
 class ReportingSessions(StreamJob):
     """Each respondent's unbroken stretches of reporting. A late reading can join two of them."""
 
     table = "fuel_readings"
 
-    def __init__(self, spark: SparkSession, root: str, max_gap_hours: int = 3) -> None:
-        super().__init__(spark, root)
-        self.max_gap_hours = max_gap_hours
-        self.sessions = MergedTable(spark, f"{root}/sessions", by_bucket())
+    max_gap_hours: int = 3
+
+    def __post_init__(self) -> None:
+        self.sessions = self.respondent_table("sessions")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_finite(F.col("value"))).select("respondent", "period", "value")
@@ -94,6 +94,7 @@ class ReportingSessions(StreamJob):
         return self.sessions.read()
 
 
+@dataclass
 class OutlierAlerts(StreamJob):
     """An alert for each reading far from what its series reported before. Files must land in id order.
 
@@ -103,11 +104,11 @@ class OutlierAlerts(StreamJob):
 
     table = "fuel_readings"
 
-    def __init__(self, spark: SparkSession, root: str, min_history: int = 24) -> None:
-        super().__init__(spark, root)
-        self.min_history = min_history
-        self.history = BatchLog(spark, f"{root}/history")
-        self.alerts = BatchLog(spark, f"{root}/alerts")
+    min_history: int = 24
+
+    def __post_init__(self) -> None:
+        self.history = self.log("history")
+        self.alerts = self.log("alerts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return complete_readings(stream).select("reading_id", *_SERIES, "period", "value")

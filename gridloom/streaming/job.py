@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridloom.operators.ordering import consecutive_ranges
+from gridloom.session import overridden, task_count
 from gridloom.sources.batch_log import BatchLog
 from gridloom.sources.filesystem import list_names, move
+from gridloom.sources.merged_table import PARTITION_DAYS, MergedTable, by_bucket, by_days
 from gridloom.sources.tables import SCHEMAS, widened
 
 
+@dataclass
 class StreamJob(ABC):
     """A stream from a landing folder of one input ``table`` into tables under ``root``.
 
@@ -23,9 +27,21 @@ class StreamJob(ABC):
 
     table: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
+    spark: SparkSession
+    root: str
+    partition_days: int = PARTITION_DAYS
+
+    def log(self, name: str) -> BatchLog:
+        """One of the job's append-only tables."""
+        return BatchLog(self.spark, f"{self.root}/{name}")
+
+    def dated_table(self, name: str, time: str = "period") -> MergedTable:
+        """One of the job's merged tables that is partitioned by time."""
+        return MergedTable(self.spark, f"{self.root}/{name}", by_days(self.partition_days, time))
+
+    def respondent_table(self, name: str) -> MergedTable:
+        """One of the job's merged tables that is partitioned by respondent."""
+        return MergedTable(self.spark, f"{self.root}/{name}", by_bucket())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming plan whose output ``process`` receives."""
@@ -46,7 +62,9 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(reader.parquet(landing)).writeStream.outputMode("update").foreachBatch(self.process)
-        return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
+        # State is stored per shuffle partition, and adaptive execution cannot merge those.
+        with overridden(self.spark, {"spark.sql.shuffle.partitions": task_count(self.spark)}):
+            return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, landing: str) -> None:
         """Process the files that have landed since the last run, and stop."""

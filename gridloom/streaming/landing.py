@@ -1,25 +1,26 @@
 """Streams that append what arrives: typed page records and cleaned readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.cleaning import clean_readings
-from gridloom.sources.batch_log import BatchLog
 from gridloom.sources.pages import PAGE_KEY, has_bad_period, parse_pages, typed_records
 from gridloom.streaming.job import StreamJob, not_seen_before
 from gridloom.workspace import checkpoint
 
 
+@dataclass
 class PageIngest(StreamJob):
     """Append each page's typed records to ``raw`` once, and refused pages to ``quarantine`` with the reason."""
 
     table = "api_pages"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.raw = BatchLog(spark, f"{root}/raw")
-        self.quarantine = BatchLog(spark, f"{root}/quarantine")
-        self.seen = BatchLog(spark, f"{root}/seen_pages")
+    def __post_init__(self) -> None:
+        self.raw = self.log("raw")
+        self.quarantine = self.log("quarantine")
+        self.seen = self.log("seen_pages")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reason = F.coalesce("fault", F.when(has_bad_period(F.col("records")), "bad_period"))
@@ -33,14 +34,14 @@ class PageIngest(StreamJob):
         return self.raw.read()
 
 
+@dataclass
 class CleanReadings(StreamJob):
     """Append complete readings, with their time features, to ``processed``."""
 
     table = "fuel_readings"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.processed = BatchLog(spark, f"{root}/processed")
+    def __post_init__(self) -> None:
+        self.processed = self.log("processed")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return clean_readings(stream, ["reading_id", "respondent"])

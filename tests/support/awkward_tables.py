@@ -146,6 +146,7 @@ def _runs_and_pages() -> tuple[list[tuple], list[tuple]]:
     scripts += [(5, 2, [body]) for body in broken]
     bad_periods = ("unknown", "", "2024-03-10T24", "2024-03-10", "2024-03-10T02\n", "2024-3-10T02")
     scripts += [(5, 2, [page_body(record(0, period=text))]) for text in bad_periods]
+    scripts.append((2, 0, [short]))
 
     runs, pages = [], []
     for run_id, (length, cap, responses) in enumerate(scripts):

@@ -26,7 +26,7 @@ from gridloom.session import BLOCK_ROWS, overridden
 from gridloom.sources import batch_log
 from gridloom.sources.datasets import load_saved
 from gridloom.sources.filesystem import commit_json
-from gridloom.sources.merged_table import MergedTable, by_month
+from gridloom.sources.merged_table import MergedTable, by_days
 from gridloom.sources.pages import pages_of
 from gridloom.sources.tables import load_table
 from gridloom.sources.zones import ZONES, Zones
@@ -173,7 +173,7 @@ def test_a_dashboard_refresh_replaces_the_last_one(spark, table, tmp_path):
 
 
 def test_a_revision_updates_only_the_rows_it_changes_and_only_once(spark, table, tmp_path):
-    stored = MergedTable(spark, str(tmp_path), by_month())
+    stored = MergedTable(spark, str(tmp_path), by_days())
     readings = complete_readings(table("fuel_readings"))
     original = readings.where("respondent = 'OLD' AND value = 20")
     revision = original.withColumns({"reading_id": F.lit(10**6), "value": F.lit(0.5)})

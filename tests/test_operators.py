@@ -24,6 +24,7 @@ from gridloom.operators.rolling import trailing_statistics
 from gridloom.operators.scaling import scale_features
 from gridloom.operators.sequences import cut_sequences
 from gridloom.operators.series import Series
+from gridloom.operators.sketches import add_estimated_percentile
 from gridloom.operators.windows import WindowFeatures, add_lags, add_window_features, rolling_grid
 from gridloom.plans.inputs import raw_fuel
 from tests.support.awkward_tables import at
@@ -154,6 +155,11 @@ def test_ties_share_their_mean_rank(series_of):
     assert column(result, "value_zscore") == approx([-0.993399, -0.198680, -0.198680, 1.390759, None], abs=1e-6)
 
 
+def test_both_zeros_get_one_estimated_percentile(series_of):
+    result = add_estimated_percentile(series_of([-1, -0.0, 0.0, 5, None]))
+    assert column(result, "value_percentile") == approx([0.25, 0.625, 0.625, 1, None], abs=0.005)
+
+
 def test_describe_interpolates_quartiles(series_of):
     (summary,) = describe(series_of([10, 20, 20, 40, None])).collect()
     assert summary == ("value", 4, 22.5, approx(math.sqrt(475 / 3)), 10, 17.5, 20, 25, 40)

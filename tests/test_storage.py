@@ -74,7 +74,7 @@ def test_a_version_is_committed_only_once(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), F.col("id") % 3)
+    table = MergedTable(spark, str(tmp_path), "id % 3")
     table.upsert(spark.range(6).withColumn("tag", F.lit("old")), ["id"])
     before = set(table.read().inputFiles())
     table.upsert(spark.range(3, 7, 3).withColumn("tag", F.lit("new")), ["id"], batch_id=4)
@@ -88,8 +88,14 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert [Path(folder).name[:3] for folder in table.superseded_folders()] == ["v1-"]
 
 
+def test_a_table_cannot_be_opened_with_another_partitioning(spark, tmp_path):
+    MergedTable(spark, str(tmp_path), "id % 3").upsert(spark.range(6), ["id"])
+    with pytest.raises(ValueError, match="id % 3"):
+        MergedTable(spark, str(tmp_path), "id % 2").upsert(spark.range(1), ["id"])
+
+
 def test_a_merge_that_stops_leaves_the_last_version(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), F.col("id") % 3)
+    table = MergedTable(spark, str(tmp_path), "id % 3")
     table.upsert(spark.range(6), ["id"])
     with pytest.raises(Exception, match="stopped half-way"):
         table.merge(spark.range(6, 9), lambda rows: rows.where("assert_true(id < 8, 'stopped half-way') IS NULL"))

@@ -54,7 +54,7 @@ def run_with_stops(job, rows, arrives_first, landing):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stopped_job_neither_loses_nor_doubles_rows(spark, awkward_dir, tmp_path, name):
-    job = JOBS[name](spark, f"{tmp_path}/job")
+    job = JOBS[name](spark, f"{tmp_path}/job", partition_days=7)
     rows = load_table(spark, awkward_dir, job.table)
     arrives_first = F.expr("reading_id < 2000" if name == "stream_outlier_alerts" else "_metadata.row_index % 3 = 0")
     run_with_stops(job, rows, arrives_first, f"{tmp_path}/landing")
