@@ -128,7 +128,7 @@ class Blocks:
             offsets = counts.withColumns({"_offset": through - F.col("count"), "_length": total}).drop("count")
             rows = self._attach(rows, offsets)
             place, size = _add(place, F.col("_offset")), F.coalesce("_length", size)
-        numbered = self.spread(rows).withColumns({name: place} | ({length: size} if length else {}))
+        numbered = self._with_windows(rows, {name: place} | ({length: size} if length else {}))
         return _labelled_like(df, numbered.drop("_offset", "_length"))
 
     def running_sums(self, df: DataFrame, terms: Mapping[str, Column], inclusive: bool = True) -> DataFrame:
@@ -164,7 +164,7 @@ class Blocks:
             )
             rows = self._attach(rows, per_block)
             totals = {name: F.when(F.isnull(BLOCK), totals[name]).otherwise(F.col(slots[name])) for name in slots}
-        return _labelled_like(df, self.spread(rows).withColumns(totals).drop(*slots.values()))
+        return _labelled_like(df, self._with_windows(rows, totals).drop(*slots.values()))
 
     @property
     def _key_names(self) -> list[str]:
@@ -179,6 +179,11 @@ class Blocks:
         group = Window.partitionBy(*self._key_names)
         return group.orderBy(*order) if order else group
 
+    def _with_windows(self, labelled: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+        """Split groups leave the shuffle implicit, so that it is pruned from summaries that skip ``columns``."""
+        rows = labelled if self.is_split and not self.by_range else self.spread(labelled)
+        return rows.withColumns(columns)
+
     def _attach(self, labelled: DataFrame, per_block: DataFrame) -> DataFrame:
         """Join a table with one row per block. A split group has at most twice as many blocks as cuts."""
         return join_on(labelled, broadcast_if_small(checkpoint(per_block), 2 * self.cuts.count), self.columns)
@@ -206,7 +211,7 @@ class Blocks:
             rows, seeds = self._attach(rows, per_block), {name: F.col(slot) for name, slot in slots.items()}
         so_far = self.window(backward).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         results = {name: combine(accumulate(value).over(so_far), seeds[name]) for name, value in inputs.items()}
-        return _labelled_like(df, self.spread(rows).withColumns(results).drop(*slots.values()))
+        return _labelled_like(df, self._with_windows(rows, results).drop(*slots.values()))
 
     def _lent_rows(self, labelled: DataFrame, reach: int, backward: bool) -> DataFrame:
         """Copies of the ``reach`` rows before each block (after it, if ``backward``), labelled as that block.
