@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from gridloom.functions.names import quoted
 from gridloom.session import block_rows, broadcast_rows
@@ -38,7 +39,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     heavy = F.broadcast(checkpoint(_salts_per_key(rows, keys)))
     salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
+    hashable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    salt = F.pmod(F.xxhash64(*hashable), salts)
     salted = join_on(rows, heavy, keys).withColumn("_salt", salt).drop("_salts")
     copies = join_on(lookup, heavy, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
