@@ -10,9 +10,6 @@ from gridloom.functions.names import quoted
 from gridloom.session import block_rows, broadcast_rows
 from gridloom.workspace import checkpoint
 
-# Salting the heaviest keys covers every key with more than this inverse share of the rows.
-SALTED_KEYS = 10_000
-
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which null keys match each other. The result has the key columns of ``left``."""
@@ -37,17 +34,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if lookup.count() <= broadcast_rows(spark):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
-    heavy = F.broadcast(checkpoint(_salts_per_key(rows, keys)))
+    heavy = checkpoint(_salts_per_key(rows, keys))
+    heavy = broadcast_if_small(heavy, heavy.count())
     salts = F.coalesce("_salts", F.lit(1))
     hashable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.xxhash64(*hashable), salts)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)
     salted = join_on(rows, heavy, keys).withColumn("_salt", salt).drop("_salts")
     copies = join_on(lookup, heavy, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Estimate, from a sample, how many tasks each of the heaviest keys needs."""
+    """Estimate, from a sample, how many tasks each key needs that has more than a block of rows."""
     size = block_rows(rows.sparkSession)
     fraction = min(1.0, 32 / size)
     return (
@@ -55,6 +53,4 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*map(quoted, keys))
         .agg(F.ceil(F.count("*") / (fraction * size)).alias("_salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(SALTED_KEYS)
     )
