@@ -50,7 +50,7 @@ def run_steps(labelled: DataFrame, blocks: Blocks, *steps: Step) -> DataFrame:
     identity = blocks.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_blocks(batches, identity):
+        for table in whole_blocks(batches, identity):
             chunk = Chunk(table, starts_block(table, identity))
             for step in steps:
                 chunk.computed |= zip(step.names, step.compute(chunk), strict=True)
@@ -115,7 +115,7 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _whole_blocks(batches: Iterator[pa.RecordBatch], identity: Sequence[str]) -> Iterator[pa.Table]:
+def whole_blocks(batches: Iterator[pa.RecordBatch], identity: Sequence[str]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no block is divided. Only the block in progress is held back."""
     held: list[pa.Table] = []
     for batch in batches:

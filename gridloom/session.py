@@ -2,12 +2,15 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
 BLOCK_ROWS = "spark.gridloom.blockRows"
 BROADCAST_ROWS = "spark.gridloom.broadcastRows"
 
+BLOCKS_PER_TASK = 4
+
 # The JVM never compiles a method of over 8,000 bytes, which is what Spark generates for some sixty columns.
 WIDE_TABLES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -36,9 +39,13 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that is heavy per byte, which adaptive execution would over-coalesce."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+def task_count(spark: SparkSession, n_rows: int = 0) -> int:
+    """Partitions for work that is heavy per byte, which adaptive execution would over-coalesce.
+
+    They are at least one per core, and enough to give each a few blocks' worth of ``n_rows`` rows.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(spark.sparkContext.defaultParallelism, configured, ceil(n_rows / (BLOCKS_PER_TASK * block_rows(spark))))
 
 
 @contextmanager
