@@ -1,6 +1,7 @@
 """The production settings of the corpus operators, shared by the ready-made queries and the pipeline."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.llm.mixing import Mix, cycled_weights
 from gridloom.llm.url_filter import ALLOW, BLOCK
@@ -30,10 +31,9 @@ URL_RULES = (
 
 
 def url_rules(spark: SparkSession) -> DataFrame:
-    """``URL_RULES`` as an inline table."""
-    rows = ", ".join(["(?, ?, ?)"] * len(URL_RULES))
-    values = [value for rule in URL_RULES for value in rule]
-    return spark.sql(f"SELECT * FROM VALUES {rows} AS rules (verdict, host, path)", values)
+    """``URL_RULES`` as a table."""
+    rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    return spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("verdict", "host", "path")
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
