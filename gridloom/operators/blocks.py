@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridloom.functions.names import quoted
-from gridloom.operators.cuts import BLOCK, Cuts, sort_key
+from gridloom.operators.cuts import BLOCK, Cuts, estimate_sizes, is_sampled, sort_key
 from gridloom.operators.joins import broadcast_if_small, join_on
 from gridloom.session import task_count
 from gridloom.workspace import checkpoint
@@ -34,17 +34,29 @@ class Blocks:
     """How the groups of ``keys``, each sorted by ``order`` with nulls last, are divided among tasks.
 
     With ``by_range``, consecutive blocks go to consecutive tasks, so the output is sorted as a whole.
+    ``n_rows`` is the estimated size of the table, which sets the number of tasks.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None = None
     by_range: bool = False
+    n_rows: int = 0
 
     @classmethod
     def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], by_range: bool = False) -> Blocks:
-        """Sample ``df`` for large groups and choose their cuts."""
-        return cls(tuple(keys), tuple(order), Cuts.choose(df, keys, order), by_range)
+        """Sample ``df``, in one pass, for large groups and choose their cuts."""
+        identity = list(dict.fromkeys([*keys, *order]))
+        sample = checkpoint(df.where(is_sampled(df.sparkSession, identity)).select(*map(quoted, identity)))
+        return cls.from_sample(sample, keys, order, by_range)
+
+    @classmethod
+    def from_sample(
+        cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str], by_range: bool = False
+    ) -> Blocks:
+        """Plan from the stored rows for which ``cuts.is_sampled`` holds, so that plans can share one pass."""
+        n_rows, size = estimate_sizes(sample, keys)
+        return cls(tuple(keys), tuple(order), size and Cuts.choose(sample, keys, order, size), by_range, n_rows)
 
     @property
     def is_split(self) -> bool:
@@ -82,7 +94,7 @@ class Blocks:
     def spread(self, labelled: DataFrame) -> DataFrame:
         """Labelled rows shuffled by block over all tasks. Spark skips this if they already are."""
         shuffle = labelled.repartitionByRange if self.by_range else labelled.repartition
-        return shuffle(task_count(labelled.sparkSession), *self._block_names)
+        return shuffle(task_count(labelled.sparkSession, self.n_rows), *self._block_names)
 
     def arranged(self, labelled: DataFrame) -> DataFrame:
         """Labelled rows spread over the tasks, block after block and each in order."""
@@ -93,6 +105,10 @@ class Blocks:
         """Checkpoint a costly ``df`` if groups are split, since the methods then read it more than once."""
         return checkpoint(df) if self.is_split else df
 
+    def attach(self, labelled: DataFrame, per_block: DataFrame) -> DataFrame:
+        """Join a table with one row per block. A split group has at most twice as many blocks as cuts."""
+        return join_on(labelled, broadcast_if_small(checkpoint(per_block), 2 * self.cuts.count), self.columns)
+
     def padded(self, labelled: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
         """Labelled rows and, if any group is split, ``BORROWED`` copies of the rows around each block."""
         if not self.is_split or BORROWED in labelled.columns:
@@ -126,7 +142,7 @@ class Blocks:
             counts = self.split_rows(rows).groupBy(*self._block_names).count()
             through, total = (F.sum("count").over(self._along_group(*order)) for order in ([BLOCK], []))
             offsets = counts.withColumns({"_offset": through - F.col("count"), "_length": total}).drop("count")
-            rows = self._attach(rows, offsets)
+            rows = self.attach(rows, offsets)
             place, size = _add(place, F.col("_offset")), F.coalesce("_length", size)
         numbered = self._with_windows(rows, {name: place} | ({length: size} if length else {}))
         return _labelled_like(df, numbered.drop("_offset", "_length"))
@@ -162,7 +178,7 @@ class Blocks:
                 .agg(F.max(BLOCK).alias(BLOCK), *[aggregates[name].alias(slot) for name, slot in slots.items()])
                 .withColumn(BLOCK, F.explode(F.sequence(F.lit(0), BLOCK)))
             )
-            rows = self._attach(rows, per_block)
+            rows = self.attach(rows, per_block)
             totals = {name: F.when(F.isnull(BLOCK), totals[name]).otherwise(F.col(slots[name])) for name in slots}
         return _labelled_like(df, self._with_windows(rows, totals).drop(*slots.values()))
 
@@ -184,10 +200,6 @@ class Blocks:
         rows = labelled if self.is_split and not self.by_range else self.spread(labelled)
         return rows.withColumns(columns)
 
-    def _attach(self, labelled: DataFrame, per_block: DataFrame) -> DataFrame:
-        """Join a table with one row per block. A split group has at most twice as many blocks as cuts."""
-        return join_on(labelled, broadcast_if_small(checkpoint(per_block), 2 * self.cuts.count), self.columns)
-
     def _scan(
         self,
         df: DataFrame,
@@ -208,7 +220,7 @@ class Blocks:
                 .agg(*[summarize(inputs[name]).alias(slot) for name, slot in slots.items()])
                 .withColumns({slot: accumulate(F.col(slot)).over(earlier) for slot in slots.values()})
             )
-            rows, seeds = self._attach(rows, per_block), {name: F.col(slot) for name, slot in slots.items()}
+            rows, seeds = self.attach(rows, per_block), {name: F.col(slot) for name, slot in slots.items()}
         so_far = self.window(backward).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         results = {name: combine(accumulate(value).over(so_far), seeds[name]) for name, value in inputs.items()}
         return _labelled_like(df, self._with_windows(rows, results).drop(*slots.values()))
@@ -229,7 +241,7 @@ class Blocks:
             .select(*self._block_names, "_end", F.collect_list(F.struct(BLOCK, "_start")).over(nearby).alias("_to"))
         )
         return (
-            self._attach(edges, borrowers)
+            self.attach(edges, borrowers)
             .withColumn("_to", F.explode("_to"))
             .where(f"_to._start - _end + _depth <= {reach}")
             .withColumns({BLOCK: F.col(f"_to.{BLOCK}"), BORROWED: F.lit(True)})

@@ -5,15 +5,16 @@ Both decisions come from a sample. They shape how work is divided, never its res
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.names import quoted
-from gridloom.operators.joins import broadcast_if_small, join_on
+from gridloom.operators.joins import broadcast_if_small, join_lookup, join_on
+from gridloom.operators.prefix_sums import add_prefix_sums
 from gridloom.session import block_rows, task_count
 from gridloom.workspace import checkpoint
 
@@ -31,6 +32,13 @@ CUTS_PER_LIST = 16
 _SPACINGS = [CUTS_PER_LIST**level for level in reversed(range(8))]
 
 
+class Sizes(NamedTuple):
+    """The estimated rows of a ``table``, and the rows per ``block`` that suit it; ``None`` if no group is large."""
+
+    table: int
+    block: int | None
+
+
 @dataclass(frozen=True, eq=False)
 class Cuts:
     """The first sort key of every block of the large groups.
@@ -43,21 +51,26 @@ class Cuts:
     last_block: int
 
     @classmethod
-    def choose(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-        """The cuts for the groups of ``keys`` in ``df``, or ``None`` if every group fits in a task."""
-        size = _block_size(df.sparkSession, keys, partial(_sample, df, (*keys, *order)))
-        if size is None:
-            return None
-        stride, names = _sampling_stride(size), [quoted(key) for key in keys]
-        group, per_block = Window.partitionBy(*names), size // stride
+    def choose(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> Cuts | None:
+        """The cuts that divide the large groups of ``keys`` into blocks of about ``size`` rows, if any can be.
+
+        ``sample`` is the stored rows of a table for which ``is_sampled`` holds. It is ranked by a
+        range sort, so no task sorts the whole sample of a group.
+        """
+        stride, names = _sampling_stride(sample.sparkSession), [quoted(key) for key in keys]
+        thinning = max(1, size // (SAMPLES_PER_BLOCK * stride))
+        per_block = size // (stride * thinning)
+        candidates = checkpoint(
+            sample.select(*names, sort_key(order).alias("_cut")).where(f"xxhash64(0, _cut) % {thinning} = 0").distinct()
+        )
+        ranked = add_prefix_sums(candidates, keys, ["_cut"], {"_place": F.lit(1)})
+        cuts = ranked.where(f"_place > 0 AND _place % {per_block} = 0")
+        if keys:
+            large = cuts.where(f"_place = {WHOLE_GROUP_BLOCKS * per_block}").select(*names)
+            cuts = join_lookup(cuts, large, keys, "left_semi")
         spacing = "CASE " + " ".join(f"WHEN _number % {step} = 0 THEN {step}L" for step in _SPACINGS) + " END"
         lists = checkpoint(
-            _sample(df, (*keys, *order), stride)
-            .select(*names, sort_key(order).alias("_cut"))
-            .distinct()
-            .withColumns({"_place": F.row_number().over(group.orderBy("_cut")), "_n": F.count("*").over(group)})
-            .where(f"_n > {WHOLE_GROUP_BLOCKS * per_block} AND _place % {per_block} = 0")
-            .selectExpr("*", f"_place DIV {per_block} AS _number", f"{spacing} AS _spacing")
+            cuts.selectExpr("*", f"_place DIV {per_block} AS _number", f"{spacing} AS _spacing")
             .groupBy(*names, "_spacing", F.expr(f"_number - _number % (_spacing * {CUTS_PER_LIST}) AS _from"))
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         )
@@ -93,30 +106,30 @@ def gather(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
     Aggregates and windows within those groups then share that one shuffle. With a large group the
     rows are left as they are, so that the next aggregate reduces them before it shuffles.
     """
-    if _block_size(df.sparkSession, keys, lambda stride: df.sample(1 / stride, seed=0)) is not None:
+    sizes = estimate_sizes(df.sample(1 / _sampling_stride(df.sparkSession), seed=0), keys)
+    if sizes.block is not None:
         return df, False
-    return df.repartition(task_count(df.sparkSession), *map(quoted, keys)), True
+    return df.repartition(task_count(df.sparkSession, sizes.table), *map(quoted, keys)), True
 
 
-def _block_size(spark: SparkSession, keys: Sequence[str], sample: Callable[[int], DataFrame]) -> int | None:
-    """The rows per block that suit the sampled table, or ``None`` if no group needs to be split."""
-    largest_size = block_rows(spark)
-    smallest_size = min(MIN_BLOCK_ROWS, largest_size)
-    stride = _sampling_stride(smallest_size)
-    sizes = sample(stride).groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _n"))
-    n_rows, longest = (stride * (n or 0) for n in sizes.selectExpr("sum(_n)", "max(_n)").first())
-    even_share = n_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    size = min(max(even_share, smallest_size), largest_size)
-    return size if longest > WHOLE_GROUP_BLOCKS * size else None
+def is_sampled(spark: SparkSession, identity: Sequence[str]) -> Column:
+    """Whether a row belongs to the planning sample. A hash decides, so the filter sinks below upstream aggregates."""
+    return F.expr(f"pmod(xxhash64({', '.join(map(quoted, identity))}), {_sampling_stride(spark)}) = 0")
 
 
-def _sample(df: DataFrame, identity: Sequence[str], stride: int) -> DataFrame:
-    """One row in ``stride``, picked by hash so that the filter sinks below upstream aggregates."""
-    return df.where(f"pmod(xxhash64({', '.join(map(quoted, identity))}), {stride}) = 0")
+def estimate_sizes(sample: DataFrame, keys: Sequence[str]) -> Sizes:
+    """The sizes of the table that a planning sample was taken from."""
+    spark = sample.sparkSession
+    sizes = sample.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _n"))
+    n_rows, longest = (_sampling_stride(spark) * (n or 0) for n in sizes.selectExpr("sum(_n)", "max(_n)").first())
+    even_share = n_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    size = min(max(even_share, MIN_BLOCK_ROWS), block_rows(spark))
+    return Sizes(n_rows, size if longest > WHOLE_GROUP_BLOCKS * size else None)
 
 
-def _sampling_stride(size: int) -> int:
-    return max(1, size // SAMPLES_PER_BLOCK)
+def _sampling_stride(spark: SparkSession) -> int:
+    """The rows that one sampled row stands for: few enough for the smallest blocks."""
+    return max(1, min(MIN_BLOCK_ROWS, block_rows(spark)) // SAMPLES_PER_BLOCK)
 
 
 def _bisect_sql(size: int, passed: int = 0) -> str:

@@ -23,15 +23,19 @@ def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     return df.hint("broadcast" if n_rows <= broadcast_rows(df.sparkSession) else "merge")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", n_rows: int | None = None
+) -> DataFrame:
     """Attach ``lookup``, which has one row per key, to ``rows``.
 
-    The lookup is counted and broadcast if small. Otherwise the rows of each heavy key are salted
-    over many tasks, and that key's lookup row is copied to all of them.
+    The lookup is stored and counted, unless its count ``n_rows`` is given, and broadcast if small.
+    Otherwise the rows of each heavy key are salted over many tasks, and that key's lookup row is
+    copied to all of them.
     """
-    spark = rows.sparkSession
-    lookup = checkpoint(lookup)
-    if lookup.count() <= broadcast_rows(spark):
+    if n_rows is None:
+        lookup = checkpoint(lookup)
+        n_rows = lookup.count()
+    if n_rows <= broadcast_rows(rows.sparkSession):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
     heavy = checkpoint(_salts_per_key(rows, keys))
