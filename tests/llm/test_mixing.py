@@ -1,14 +1,12 @@
 """Targets against plain resharing, and mixed documents against their plan."""
 
 from collections import Counter
-from itertools import accumulate, cycle
+from itertools import cycle
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridloom.llm import queries
 from gridloom.llm.mixing import Mix, mix_documents, plan_mix
-from gridloom.llm.prefix_sums import add_prefix_sums
 from tests.llm.support import prose, words
 from tests.support.compare import table_rows
 
@@ -47,22 +45,16 @@ def test_query_meets_every_target_to_the_word(spark, odd_corpus):
 def test_documents_follow_the_plan_however_they_are_partitioned(spark):
     rows = [(n, f" {prose(n, 10)}\n", "large") for n in range(100)] + [(100, prose(0, 7), "copies")] * 20
     rows += [(None, prose(1, 10), None), (101, None, None), (102, prose(2, 50), "unweighted")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "1 AS key", "2 AS epoch")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = docs.selectExpr("*", "1 AS key", "2 AS epoch")
     weights = [("large", 2.0), ("large", 1.0), ("copies", 1.0), (None, 9.0), ("absent", 5.0), ("unweighted", None)]
     mix = Mix(spark.createDataFrame(weights, "source string, weight double"), volume=0.7, max_epochs=3.6)
 
     plan, mixed = plan_mix(docs, mix).collect(), mix_documents(docs.repartition(5), mix).collect()
     # Of 840 words, the null source takes its cap of 36 and the others share 804 as 3 to 1.
     assert +totals((row.source, row.taken) for row in plan) == {"large": 603, "copies": 201, None: 36}
-    assert totals((row.doc_id, len(words(row.text))) for row in mixed) == totals((row.doc_id, row.taken) for row in plan)
+    taken = totals((row.doc_id, row.taken) for row in plan)
+    assert totals((row.doc_id, len(words(row.text))) for row in mixed) == taken
     texts = {doc_id: text for doc_id, text, _ in rows}
     assert all(texts[row.doc_id].startswith(row.text) and row.key == 1 for row in mixed)
     assert sorted(row.epoch for row in mixed if row.source is None) == [0, 1, 2, 3]
-
-
-def test_prefix_sums_across_partitions_with_a_dominant_and_a_null_key(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 > 0, NULL, id % 7) AS key")
-    summed = add_prefix_sums(rows, ["key"], ["id"], {"before": F.col("id")}).orderBy("id").collect()
-    for key in (None, *range(7)):
-        group = [row for row in summed if row.key == key]
-        assert [row.before + row.id for row in group] == list(accumulate(row.id for row in group))

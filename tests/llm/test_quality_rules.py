@@ -57,8 +57,8 @@ def test_log_ratio_is_the_mean_over_words_and_pairs(spark):
         return [*words(text), *pairwise(words(text))]
 
     in_raw, in_trusted = (Counter(gram for text in side for gram in ngrams(text)) for side in (raw, trusted))
-    floor = 0.5 / in_trusted.total()
-    ratio = {g: log((in_trusted[g] / in_trusted.total() + floor) / (n / in_raw.total() + floor)) for g, n in in_raw.items()}
+    # The trusted texts have 4 n-grams and the raw ones 11.
+    ratio = {gram: log((in_trusted[gram] + 0.5) / (n * 4 / 11 + 0.5)) for gram, n in in_raw.items()}
     log_ratios = fit_log_ratios(texts(spark, raw), texts(spark, trusted), smoothing=0.5)
     rows = apply_quality_rules(texts(spark, raw), log_ratios, Thresholds(min_words=0, min_log_ratio=0)).collect()
     expected = [np.mean([ratio[gram] for gram in ngrams(text)] or [0]) for text in raw]

@@ -70,7 +70,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     base = prose(0, 3000)
     rows = [(5, base), (3, base + " tail"), (None, base.upper()), *[(8, prose(1, 40))] * 50, (8, prose(2, 40))]
     rows += [(None, prose(3, 40)), (None, prose(3, 40)), (10, None), (9, " ")]
-    docs = spark.createDataFrame([(*row, {"k": 1}) for row in rows], "doc_id long, text string, digest map<string, int>")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "map('k', 1) AS digest")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(3, base + " tail"), (8, prose(1, 40)), (8, prose(2, 40)), (None, prose(3, 40)), (9, " ")]
