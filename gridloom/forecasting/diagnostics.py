@@ -1,6 +1,6 @@
 """Autocorrelations and one-step residuals, for choosing and checking models. Long series run in blocks."""
 
-import math
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from gridloom.forecasting.arma import recursive_filter
 from gridloom.functions.names import quoted
-from gridloom.operators.arrays import Chunk, Step, run_steps, summarize_blocks, to_floats
-from gridloom.operators.blocks import BORROWED
+from gridloom.operators.arrays import Chunk, Record, Step, run_steps, summarize_blocks, to_floats
+from gridloom.operators.blocks import BORROWED, Blocks
+from gridloom.operators.cuts import BLOCK
 from gridloom.operators.series import Series
 
-# A residual's influence is followed until it has shrunk to this share, far below double precision.
-_FORGOTTEN = 1e-30
-
 
 def one_step_filter(df: DataFrame, series: Series, ar: float, ma: float) -> DataFrame:
     """Add the ``prediction`` and ``residual`` of an invertible ARIMA(1,1,1), for series without nulls.
@@ -24,21 +22,43 @@ def one_step_filter(df: DataFrame, series: Series, ar: float, ma: float) -> Data
     """
     if abs(ma) >= 1:
         raise ValueError("ma must lie strictly between -1 and 1")
-    blocks, value = series.blocks(df), series.value
-
-    def residuals_of(values: np.ndarray) -> np.ndarray:
-        changes = np.diff(values, prepend=values[:1].repeat(2))
-        return recursive_filter(changes[1:] - ar * changes[:-1], np.array([ma]))
+    blocks, name, value, feedback = series.blocks(df), series.value, series.value_column, np.array([ma])
+    last, before_last = (F.lag(value, rows).over(blocks.window()) for rows in (1, 2))
+    # What the autoregressive part leaves of each change. The residuals are its moving-average inverse.
+    surprise = value - last - ar * F.zeroifnull(last - before_last)
+    rows = blocks.slide(blocks.label(df), lambda rows: blocks.spread(rows).withColumn("_surprise", surprise), before=2)
+    rows = blocks.reusable(rows)
+    rows = blocks.attach(rows, _seeds(rows, blocks, ma)) if blocks.is_split else rows.withColumn("_seed", F.lit(0.0))
 
     def compute(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-        values = chunk.floats(value)
-        pieces = np.split(values, np.flatnonzero(chunk.place == 0)[1:])
-        residuals = chunk.reaching_back(np.concatenate([residuals_of(piece) for piece in pieces]), 1)
-        return values - residuals, residuals
-
-    memory = math.ceil(math.log(_FORGOTTEN, abs(ma))) if ma else 0
-    step = Step(("prediction", "residual"), compute)
-    return blocks.slide(df, lambda padded: run_steps(padded, blocks, step), before=memory + 2)
+        surprises, starts = chunk.floats("_surprise"), np.flatnonzero(chunk.place == 0)
+        inputs = np.nan_to_num(surprises)
+        inputs[starts] -= ma * np.nan_to_num(chunk.floats("_seed")[starts])
+        residuals = np.concatenate([recursive_filter(piece, feedback) for piece in np.split(inputs, starts[1:])])
+        residuals[np.isnan(surprises)] = np.nan
+        return chunk.floats(name) - residuals, residuals
+
+    filtered = run_steps(rows, blocks, Step(("prediction", "residual"), compute))
+    return filtered.select(*map(quoted, dict.fromkeys([*df.columns, "prediction", "residual"])))
+
+
+def _seeds(labelled: DataFrame, blocks: Blocks, ma: float) -> DataFrame:
+    """The residual before each block. A block turns the one it starts from into ``_end + _decay * _seed``."""
+
+    def summarize(block: pa.Table) -> list[Record]:
+        residuals = recursive_filter(np.nan_to_num(to_floats(block["_surprise"])), np.array([ma]))
+        return [{"_end": residuals[-1], "_decay": (-ma) ** len(block)}]
+
+    def scan(summaries: pa.Table) -> Record:
+        steps = zip(to_floats(summaries["_end"])[:-1], to_floats(summaries["_decay"]))
+        seeds = accumulate(steps, lambda seed, step: step[0] + step[1] * seed, initial=0.0)
+        return {"_number": summaries["_number"], "_seed": list(seeds)}
+
+    summaries = summarize_blocks(blocks.split_rows(labelled), blocks, "_end double, _decay double", summarize)
+    along_series = Blocks(blocks.keys, ("_number",))
+    summaries = along_series.label(summaries.withColumnRenamed(BLOCK, "_number"))
+    seeds = summarize_blocks(summaries, along_series, "_number long, _seed double", scan)
+    return seeds.drop(BLOCK).withColumnRenamed("_number", BLOCK)
 
 
 def autocorrelations(df: DataFrame, series: Series, max_lag: int = 168) -> DataFrame:

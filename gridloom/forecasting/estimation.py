@@ -1,7 +1,8 @@
 """Maximum-likelihood ARMA coefficients: a grid to find the right hill, then Newton steps up it.
 
 The search runs over angles whose sines are partial autocorrelations, so that every point is a
-stationary and invertible model (Monahan, 1984). It has no random element.
+stationary and invertible model (Monahan, 1984). It has no random element, and it ends only when
+no step gains any more, which must happen because the likelihood is bounded on that closed region.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,7 +19,6 @@ _EDGE = 0.9999
 _GRID_POINTS = 361
 _PROBE = 1e-4
 _STEP_SIZES = np.array([2.0, 1.0, 0.5, 0.2, 0.05, 0.01])
-_MAX_STEPS = 100
 _CONVERGED = 1e-4
 _NUDGES = (-0.01, 0.01)
 _WORTH_ANOTHER_CLIMB = 0.01
@@ -68,7 +68,7 @@ def _summit(heights: Callable[[np.ndarray], np.ndarray], point: np.ndarray, p: i
     The likelihood is flat where an MA root touches the unit circle, so a climb can stall there.
     """
     axes = np.eye(len(point))
-    for _ in range(_MAX_STEPS):
+    while True:
         point = _climb(heights, point)
         here = np.hstack((_coefficients(point[None, :p]), _coefficients(point[None, p:])))
         nudged = here + np.vstack([nudge * axes for nudge in _NUDGES])
@@ -85,7 +85,7 @@ def _climb(heights: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np
     axes, pairs = np.eye(size), list(combinations(range(size), 2))
     directions = np.vstack((axes, *(axes[i] + axes[j] for i, j in pairs)))
     stencil = _PROBE * np.vstack((np.zeros(size), directions, -directions))
-    for _ in range(_MAX_STEPS):
+    while True:
         around = heights(point + stencil)
         if not np.isfinite(around).all():
             break
@@ -104,7 +104,7 @@ def _climb(heights: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np
         reached = heights(trials)
         if reached.max() > here:
             point = trials[reached.argmax()]
-        if reached.max() < here + _CONVERGED:
+        if not reached.max() > here + _CONVERGED:
             break
     return point
 
@@ -129,5 +129,9 @@ def _angles(coefficients: np.ndarray) -> np.ndarray:
 def _grid(size: int) -> np.ndarray:
     """Starting points, the last coefficient varying slowest so that neighbours share their MA part."""
     per_axis = min(round(_GRID_POINTS ** (1 / max(size, 1))), 19)
-    axis = np.arcsin(np.linspace(-0.9, 0.9, per_axis) / _EDGE) if per_axis > 2 else [0.0]
-    return np.array(list(product(axis, repeat=size)))[:, ::-1]
+    axis = np.arcsin(np.linspace(-0.9, 0.9, max(per_axis, 3)) / _EDGE)
+    if per_axis > 2:
+        return np.array(list(product(axis, repeat=size)))[:, ::-1]
+    # With so many coefficients a full grid would be huge, so two of them are varied at a time.
+    planes = combinations(np.eye(size), 2)
+    return np.unique([a * x + b * y for x, y in planes for a, b in product(axis, axis)], axis=0)[:, ::-1]
