@@ -77,6 +77,6 @@ def consecutive_ranges(df: DataFrame, column: str, count: int) -> list[Column]:
     place, kind = F.col(quoted(column)), df.schema[column].dataType
     fractions = [part / count for part in range(1, count)]
     # The cuts are fetched as text, which no time zone can shift.
-    cuts = fractions and df.agg(F.percentile_approx(place, fractions, 100).cast("array<string>")).first()[0]
+    cuts = fractions and df.agg(F.percentile_approx(place, fractions, 100 * count).cast("array<string>")).first()[0]
     reached = [F.lit(False), *(place <= F.lit(cut).cast(kind) for cut in cuts or ()), F.lit(True)]
     return [~earlier & through for earlier, through in pairwise(reached)]

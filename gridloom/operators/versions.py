@@ -39,12 +39,17 @@ def latest(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFr
     return reduced.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns))
 
 
-def current_fuel(readings: DataFrame, hourly: bool = False, together: Sequence[str] = FUEL_KEY[:-1]) -> Current:
-    """The latest usable value per respondent, fuel and period; per clock hour if ``hourly``.
+def current_fuel(
+    readings: DataFrame,
+    hourly: bool = False,
+    together: Sequence[str] = FUEL_KEY[:-1],
+    version: Sequence[str] = FUEL_VERSION,
+) -> Current:
+    """The latest usable value, by ``version``, per respondent, fuel and period; per clock hour if ``hourly``.
 
     ``together`` names the part of that key by which the next step groups, so that both can share a shuffle.
     """
-    return _current(complete_readings(readings), FUEL_KEY, FUEL_VERSION, hourly, together)
+    return _current(complete_readings(readings), FUEL_KEY, version, hourly, together)
 
 
 def current_demand(readings: DataFrame, hourly: bool = False) -> Current:

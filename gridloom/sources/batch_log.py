@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridloom.sources.files import read_parquet, write_parquet
-from gridloom.sources.filesystem import commit_json, committed_numbers, read_json
+from gridloom.sources.filesystem import commit_json, committed_numbers, exists, read_json
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,18 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write a batch, in place of any half-written attempt at it. A complete batch is left alone."""
-        if batch not in self.batches():
-            write_parquet(rows, self._folder(batch))
-            commit_json(self.spark, self._marker(batch), rows.schema.jsonValue())
+        if not exists(self.spark, self._marker(batch)):
+            self.commit(batch, self.stage(rows, batch).schema)
+
+    def stage(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Write and return a batch that readers do not see yet. Raises ``FileExistsError`` if it is complete."""
+        if exists(self.spark, self._marker(batch)):
+            raise FileExistsError(self._folder(batch))
+        return write_parquet(rows, self._folder(batch))
+
+    def commit(self, batch: int, schema: StructType) -> None:
+        """Mark a staged batch complete."""
+        commit_json(self.spark, self._marker(batch), schema.jsonValue())
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given complete batches, by default of all."""

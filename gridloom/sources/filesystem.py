@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -65,6 +67,16 @@ def committed_numbers(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(name.removesuffix(".json")) for name in list_names(spark, folder) if name.endswith(".json"))
 
 
+def last_committed(spark: SparkSession, folder: str) -> int:
+    """How many documents ``1.json``, ``2.json`` and so on a folder has, found by bisection instead of a listing."""
+
+    def is_absent(number: int) -> bool:
+        return not exists(spark, f"{folder}/{number}.json")
+
+    beyond = next(number for number in (2**power for power in count()) if is_absent(number))
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
