@@ -16,13 +16,13 @@ from gridloom.workspace import checkpoint
 logger = logging.getLogger(__name__)
 
 
-def quarantine_faults(readings: DataFrame, known_labels: Sequence[str], root: str) -> DataFrame:
+def quarantine_faults(readings: DataFrame, fuel_types: DataFrame, root: str) -> DataFrame:
     """Divide readings between ``<root>/readings/status=valid`` and ``status=quarantine``, in one pass.
 
     Logs the count per reason and returns the quarantine.
     """
     status = F.expr("if(size(reasons) = 0, 'valid', 'quarantine')")
-    marked = add_faults(readings, known_labels).withColumn("status", status)
+    marked = add_faults(readings, fuel_types).withColumn("status", status)
     stored = write_parquet(marked, f"{root}/readings", ["status"])
     quarantine = stored.where("status = 'quarantine'").drop("status")
     reasons = quarantine.select(F.explode("reasons").alias("reason")).groupBy("reason").count()

@@ -1,7 +1,5 @@
 """Data-quality checks and summaries of readings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from gridloom.functions.numbers import finite, is_finite
 from gridloom.operators.blocks import Blocks
 from gridloom.operators.cleaning import READING_COLUMNS
 from gridloom.operators.distribution import column_entries, describe_entries
+from gridloom.operators.joins import join_lookup
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -34,14 +33,17 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def add_faults(readings: DataFrame, known_labels: Sequence[str]) -> DataFrame:
-    """Add ``reasons``, the list of everything that is wrong with a raw reading; empty if it is valid."""
+def add_faults(readings: DataFrame, fuel_types: DataFrame) -> DataFrame:
+    """Add ``reasons``, the list of everything that is wrong with a raw reading; empty if it is valid.
+
+    A label is known if it is a ``type_name`` of ``fuel_types``.
+    """
     require_columns(readings, READING_COLUMNS)
     same_reading = Blocks.plan(readings, ["period", "respondent", "fetched_at", "type_name"], ["reading_id"])
     label, value = F.col("type_name"), F.col("value")
     faults = {
         "missing_label": label.isNull(),
-        "unknown_label": label.isNotNull() & ~label.isin(list(known_labels)),
+        "unknown_label": label.isNotNull() & F.isnull("_is_known"),
         "missing_value": value.isNull(),
         "non_finite_value": ~is_finite(value),
         "repeated_in_snapshot": label.isNotNull() & (F.col("reading_id") < F.col("_last_id")),
@@ -49,7 +51,8 @@ def add_faults(readings: DataFrame, known_labels: Sequence[str]) -> DataFrame:
     found = F.concat_ws(",", *[F.when(applies, name) for name, applies in faults.items()])
     reasons = F.when(found == "", F.array()).otherwise(F.split(found, ","))
     rows = same_reading.with_totals(readings, {"_last_id": F.max("reading_id")})
-    return rows.withColumn("reasons", reasons).drop("_last_id")
+    rows = join_lookup(rows, fuel_types.selectExpr("type_name", "true AS _is_known").distinct(), ["type_name"])
+    return rows.withColumn("reasons", reasons).drop("_last_id", "_is_known")
 
 
 def describe_readings(complete: DataFrame) -> DataFrame:

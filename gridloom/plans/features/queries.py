@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.jobs.publish import publish_feature_table, publish_sequences, publish_training_sequences
-from gridloom.operators.cleaning import add_time_features, blank_non_finite
+from gridloom.jobs.publish import (
+    publish_feature_table,
+    publish_point_in_time_samples,
+    publish_sequences,
+    publish_training_sequences,
+)
+from gridloom.operators.cleaning import add_time_features, blank_non_finite, complete_readings
 from gridloom.operators.distribution import add_zscore_and_percentile
-from gridloom.operators.encoding import one_hot, vocabulary
+from gridloom.operators.encoding import Vocabulary
 from gridloom.operators.features import build_features
 from gridloom.operators.mix import add_mix_features
 from gridloom.operators.ordering import split_by_position
@@ -72,14 +77,14 @@ def clock_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuel_mix_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its hour's dominant fuel and total, its share, and a flag per fuel of the table."""
     readings = raw_fuel(spark, data_dir)
-    flags = one_hot(F.col("type_name"), vocabulary(readings)).alias("fuel_flags")
-    return add_mix_features(readings).select(*READING, "dominant_fuel", flags, "total_generation", "fuel_percentage")
+    flagged = Vocabulary.of(readings).add_flags(add_mix_features(readings))
+    return flagged.select(*READING, "dominant_fuel", "fuel_flags", "total_generation", "fuel_percentage")
 
 
 def one_hot_known_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel flags against the fixed fuel list, so that new data has the layout a model was trained on."""
-    flags = one_hot(F.col("type_name"), vocabulary(load_table(spark, data_dir, "fuel_types")))
-    flagged = fuel_table(spark, data_dir).select("reading_id", "type_name", flags.alias("fuel_flags"))
+    known = Vocabulary.of(load_table(spark, data_dir, "fuel_types"))
+    flagged = known.add_flags(fuel_table(spark, data_dir).select("reading_id", "type_name"))
     return flagged.withColumn("is_known", F.array_contains("fuel_flags", True))
 
 
@@ -120,12 +125,12 @@ def multi_step_sequences(spark: SparkSession, data_dir: str, length: int = 24, h
     series = RAW_DEMAND.planned_for(demand)
     table = add_time_features(series.blocks(demand).reusable(add_lags(demand, series, (1, 24))))
     features = ("hour", "day_of_week", "value_lag_1", "value_lag_24")
-    return publish_sequences(table, series, new_folder(spark, "sequences"), features, length, horizon).rows
+    return publish_sequences(table, series, new_folder(spark, "sequences"), None, features, length, horizon).rows
 
 
 def all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of every fuel reading in its natural units, for models that need no scaling."""
-    return build_features(raw_fuel(spark, data_dir), RAW_FUEL)
+    return build_features(raw_fuel(spark, data_dir), RAW_FUEL).rows
 
 
 def publish_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +161,12 @@ def publish_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return one sample per fuel series and fetch, built only from what was known by then."""
+    readings = complete_readings(fuel_table(spark, data_dir))
+    return publish_point_in_time_samples(readings, RAW_FUEL, new_folder(spark, "samples")).rows
+
+
 def table_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the readings as CSV with a manifest, and return them as loaded, every type and value intact."""
     readings = blank_non_finite(widened(fuel_table(spark, data_dir), "reading_id"))

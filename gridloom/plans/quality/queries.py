@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.jobs.validate import fill_and_report, flag_and_report, quarantine_faults
 from gridloom.operators.cleaning import blank_non_finite, drop_warm_up
-from gridloom.operators.encoding import vocabulary
 from gridloom.operators.fill import score_fill_strategies
 from gridloom.operators.gaps import fill_hourly_grid, find_gaps
 from gridloom.operators.outliers import clip_iteratively, count_outliers
@@ -17,8 +16,8 @@ from gridloom.workspace import checkpoint, new_folder
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate valid from faulty readings, and return the faulty ones with all their reasons."""
-    known_labels = vocabulary(load_table(spark, data_dir, "fuel_types"))
-    quarantine = quarantine_faults(fuel_table(spark, data_dir), known_labels, new_folder(spark, "validation"))
+    fuel_types = load_table(spark, data_dir, "fuel_types")
+    quarantine = quarantine_faults(fuel_table(spark, data_dir), fuel_types, new_folder(spark, "validation"))
     return quarantine.select("reading_id", "respondent", "type_name", "period", "reasons")
 
 

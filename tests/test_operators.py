@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -15,11 +16,12 @@ from gridloom.functions.clock import floor_to_hour, parse_period
 from gridloom.functions.numbers import parse_number
 from gridloom.operators.cleaning import add_time_features, clean_readings, drop_warm_up, select_readings
 from gridloom.operators.distribution import add_zscore_and_percentile, describe
-from gridloom.operators.encoding import MAX_LABELS, add_flag_columns, vocabulary
+from gridloom.operators.encoding import add_flag_columns
 from gridloom.operators.fill import fill_missing
 from gridloom.operators.mix import add_mix_features
 from gridloom.operators.ordering import newest_rows
 from gridloom.operators.outliers import flag_outliers
+from gridloom.operators.prefix_sums import add_prefix_sums
 from gridloom.operators.rolling import trailing_statistics
 from gridloom.operators.scaling import scale_features
 from gridloom.operators.sequences import cut_sequences
@@ -205,9 +207,19 @@ def test_the_cut_of_the_newest_rows_may_split_a_period(spark, awkward_dir, cramp
     assert_same_rows(newest.select("reading_id", "position"), run_sql(awkward_dir, sql))
 
 
+@pytest.mark.parametrize(("method", "expected"), [("standard", [-1, 1]), ("minmax", [0, 1])])
+def test_rounding_noise_is_constant_but_tiny_values_are_not(series_of, method, expected):
+    def scaled(values):
+        return column(scale_features(series_of(values), method=method)[0], "value")
+
+    assert scaled([100, math.nextafter(100, 101)]) == approx([0, 0], abs=1e-12)
+    assert scaled([1e-20, 3e-20]) == approx(expected)
+    assert scaled([1e9, 1e9 + 1]) == approx(expected)
+
+
 def test_flag_columns_are_named_after_their_labels(spark):
     table = spark.createDataFrame([("Waste, hot",), ("Gas",), (None,)], "type_name string")
-    flagged = add_flag_columns(table, vocabulary(table)).drop("type_name")
+    flagged = add_flag_columns(table, ["Gas", "Waste, hot"]).drop("type_name")
     assert flagged.columns == ["fuel_Gas", "fuel_Waste, hot"]
     assert flagged.collect() == [(False, True), (True, False), (False, False)]
 
@@ -221,10 +233,17 @@ def test_flag_columns_are_named_after_their_labels(spark):
         lambda table: add_lags(table, ONE_SERIES, [0]),
         lambda table: cut_sequences(table, ONE_SERIES, horizon=0),
         lambda table: add_flag_columns(table, ["Gas", "GAS"]),
-        lambda table: vocabulary(table.sparkSession.range(MAX_LABELS + 1), "id"),
         clean_readings,
     ],
 )
 def test_misuse_fails_at_the_call(series_of, misuse):
     with pytest.raises(ValueError):
         misuse(series_of([1]))
+
+
+def test_prefix_sums_across_partitions_with_a_dominant_and_a_null_key(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 > 0, NULL, id % 7) AS key")
+    summed = add_prefix_sums(rows, ["key"], ["id"], {"before": F.col("id")}).orderBy("id").collect()
+    for key in (None, *range(7)):
+        group = [row for row in summed if row.key == key]
+        assert [row.before + row.id for row in group] == list(accumulate(row.id for row in group))

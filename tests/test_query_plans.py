@@ -1,6 +1,10 @@
 """Filters and projections reach the scan, and related steps share one shuffle."""
 
+import re
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridloom.plans import named_queries
 from gridloom.session import overridden
@@ -16,6 +20,24 @@ def plan_of(spark, sample_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, plan_of, monkeypatch):
+    """Like ``plan_of``, but with the plan of every job that building the query starts."""
+
+    def explaining(action):
+        def explain_and_act(self, *arguments, **options):
+            getattr(self, "_df", self).explain()
+            return action(self, *arguments, **options)
+
+        return explain_and_act
+
+    actions = {type(spark.range(0)): ("checkpoint", "collect", "count"), DataFrameWriter: ("parquet", "csv")}
+    for owner, names in actions.items():
+        for name in names:
+            monkeypatch.setattr(owner, name, explaining(getattr(owner, name)))
+    return plan_of
+
+
 def test_the_date_range_and_respondent_reach_the_scan(plan_of):
     pushed = plan_of("date_range_extract").split("PushedFilters")[1]
     assert all(part in pushed for part in ("GreaterThanOrEqual(period", "LessThan(period", "EqualTo(respondent"))
@@ -31,7 +53,7 @@ def test_the_profile_reads_three_columns(plan_of):
 )
 def test_one_shuffle_and_no_python(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("Exchange") == 1
+    assert plan.count("- Exchange") == 1
     assert "Arrow" not in plan and "Python" not in plan
 
 
@@ -40,7 +62,16 @@ def test_table_wide_statistics_do_not_shuffle_the_rows(plan_of, name):
     assert "- Exchange" not in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["single_sequence_features", "zscore_and_percentile", "dashboard_request_profiles"])
-def test_large_tables_meet_no_cross_join_and_no_single_task(plan_of, cramped, name):
-    plan = plan_of(name)
-    assert not any(step in plan for step in ("NestedLoop", "Cartesian", "SinglePartition"))
+@pytest.mark.parametrize(
+    "name", ["single_sequence_features", "sorted_csv_export", "zscore_and_percentile", "dashboard_request_profiles"]
+)
+def test_no_job_on_large_tables_has_a_cross_join_or_sends_rows_to_one_task(all_plans_of, cramped, name):
+    plans = all_plans_of(name)
+    assert not any(step in plans for step in ("NestedLoop", "Cartesian"))
+    steps = [line for line in plans.splitlines() if not re.search(r"- (Project|Filter|Sort|Window) ", line)]
+    assert all("Aggregate" in below for step, below in pairwise(steps) if "SinglePartition" in step)
+
+
+@pytest.mark.parametrize("name", ["publish_features", "all_features", "lag_features"])
+def test_one_scan_plans_the_work_and_one_does_it(all_plans_of, name):
+    assert len(re.findall(r"FileScan .*fuel_readings", all_plans_of(name))) == 2
