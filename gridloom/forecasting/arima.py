@@ -97,12 +97,13 @@ def compare_with_actuals(
 
 def score_arima(models: DataFrame, df: DataFrame, series: Series, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Add ``rmse``: the error of each model's forecast of its whole test part, without refitting."""
-    errors = (
-        compare_with_actuals(forecast_arima(models), df, series, train_share)
-        .groupBy(*map(quoted, series.keys), "status")
-        .agg(root_mean_square(F.col("forecast") - F.col("actual")).alias("rmse"))
-    )
-    return join_on(models, errors, [*series.keys, "status"])
+    return with_rmse(models, compare_with_actuals(forecast_arima(models), df, series, train_share), series)
+
+
+def with_rmse(models: DataFrame, compared: DataFrame, series: Series) -> DataFrame:
+    """Add to each model the ``rmse`` of its rows in a result of ``compare_with_actuals``."""
+    keys, error = [*series.keys, "status"], F.col("forecast") - F.col("actual")
+    return join_on(models, compared.groupBy(*map(quoted, keys)).agg(root_mean_square(error).alias("rmse")), keys)
 
 
 def compare_orders(

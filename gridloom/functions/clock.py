@@ -9,8 +9,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted spellings of a period: the API's 2024-03-10T02, and in files also a full time or a date.
-API_PERIOD_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d\z"
+# Accepted spellings of a period. The API cuts 2024-03-10T02 to the length of its frequency, and
+# files hold an hour, a full time or a date.
+API_PERIOD_LENGTHS = {"hourly": 13, "daily": 10, "monthly": 7, "annual": 4}
+API_PERIOD_PATTERN = r"\A(?!0000)\d{4}(-\d\d(-\d\d(T\d\d)?)?)?\z"
 FILE_PERIOD_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d(T\d\d| \d\d:\d\d:\d\d)?\z"
 
 

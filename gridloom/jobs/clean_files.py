@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.calendar import time_features
@@ -11,8 +11,9 @@ from gridloom.functions.numbers import parse_number
 from gridloom.operators.cleaning import READING_COLUMNS, clean_readings
 from gridloom.sources.csv_objects import field_text, has_columns, place_of, split_objects, unquote
 from gridloom.sources.datasets import stamp_now
-from gridloom.sources.files import WHOLE_SECONDS, write_csv, write_parquet
-from gridloom.sources.tables import SOURCE_FIELDS
+from gridloom.sources.files import empty_table, write_csv, write_parquet
+from gridloom.sources.snapshots import CsvSnapshots
+from gridloom.sources.tables import SOURCE_FIELDS, with_column_names
 from gridloom.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -71,17 +72,18 @@ def audit_files(checked: DataFrame) -> DataFrame:
 def clean_files(objects: DataFrame, root: str, name: str = "cleaned") -> DataFrame:
     """Write each sound file's cleaned rows, sorted by period, and return them all.
 
-    They go to ``<root>/processed/<name>/file_id=<id>``, and the audit of all files, with the reasons
-    for rejections, to ``<root>/audit/<name>``. A name without ``.csv`` gets a time stamp.
+    They become ``CsvSnapshots`` under ``<root>/processed/<name>``, where a rejected file withdraws its
+    earlier output. The audit of all files, with the reasons for rejections, goes to
+    ``<root>/audit/<name>``. A name without ``.csv`` gets a time stamp.
     """
     name = name if name.endswith(".csv") else f"{name}_{stamp_now()}.csv"
     checked = checkpoint(check_files(objects))
     cleaned = clean_readings(checked.where("status = 'ok'").select("file_id", F.inline("readings")), ["file_id"])
     # Every file is still in one task, so sorting it needs no shuffle.
     in_order = cleaned.sortWithinPartitions("file_id", "period").withColumnsRenamed(SOURCE_FIELDS)
-    location = write_csv(in_order, f"{root}/processed/{name}", ["file_id"], WHOLE_SECONDS)
+    audit, outputs = audit_files(checked), _outputs(objects.sparkSession, root, name)
+    location = outputs.replace(audit.withColumnRenamed("rows_after", "n_rows"), in_order)
 
-    audit = audit_files(checked)
     write_csv(audit, f"{root}/audit/{name}")
     sizes = audit.groupBy("status").agg(F.count("*"), F.sum("rows_before"), F.sum("rows_after"))
     for status, n_files, before, after in sizes.collect():
@@ -90,6 +92,12 @@ def clean_files(objects: DataFrame, root: str, name: str = "cleaned") -> DataFra
     return cleaned
 
 
+def read_cleaned(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current rows of all files that ``clean_files`` has written under a name, which ends in ``.csv``."""
+    columns = clean_readings(empty_table(spark, "period timestamp_ntz, type_name string, value double"))
+    return with_column_names(_outputs(spark, root, name).read(columns.withColumnsRenamed(SOURCE_FIELDS).schema))
+
+
 def load_with_quarantine(objects: DataFrame, root: str) -> DataFrame:
     """Type the records of files in any layout, and return each with its ``problem``, if any.
 
@@ -126,3 +134,7 @@ def load_with_quarantine(objects: DataFrame, root: str) -> DataFrame:
     write_parquet(records.where(~has_problem).select(*typed), f"{root}/records")
     write_parquet(records.where(has_problem), f"{root}/quarantine")
     return records.select(*typed, "problem")
+
+
+def _outputs(spark: SparkSession, root: str, name: str) -> CsvSnapshots:
+    return CsvSnapshots(spark, f"{root}/processed/{name}", "file_id")

@@ -1,14 +1,17 @@
-"""Rebuild the tables behind the dashboard's two charts."""
+"""Rebuild the tables behind the dashboard's two charts, and answer viewers from the snapshot of their time."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.as_of import join_as_of
 from gridloom.operators.cleaning import complete_readings, select_readings
+from gridloom.operators.joins import join_lookup
 from gridloom.operators.profiles import date_bounds, profile_by_hour
 from gridloom.operators.versions import newest_snapshots
 from gridloom.sources.files import write_parquet
+from gridloom.sources.zones import Zones
 from gridloom.workspace import checkpoint
 
 
@@ -17,13 +20,55 @@ def refresh_dashboard(readings: DataFrame, root: str, first: date | None = None,
 
     The charts cover ``first`` through ``last``, by default the respondent's bounds. Returns the profile.
     """
-    snapshot = ["respondent", "snapshot_at"]
-    newest = complete_readings(newest_snapshots(readings)).withColumnRenamed("fetched_at", "snapshot_at")
-    newest = checkpoint(newest.select(*snapshot, "type_name", "period", "value"))
-    bounds = write_parquet(date_bounds(newest, snapshot), f"{root}/bounds")
+    newest = newest_snapshots(readings).withColumnRenamed("fetched_at", "snapshot_at")
+    return _write_charts(newest, "snapshot_at", root, first, last)
 
-    shown = select_readings(newest, first=first, last=last)
+
+def refresh_dashboard_from_zone(
+    zones: Zones,
+    root: str,
+    zone: str = "model_ready",
+    run_id: int | None = None,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
+    """``refresh_dashboard`` from the ETL's snapshot of one run, by default from each respondent's newest."""
+    entries = zones.newest(zone) if run_id is None else zones.find(zone, run_id)
+    return _write_charts(zones.readings(zone, entries), "run_id", root, first, last)
+
+
+def answer_as_of(requests: DataFrame, zones: Zones, zone: str = "model_ready") -> DataFrame:
+    """Per request, the ``run_id`` that was its respondent's newest when it was made, and what it held for the dates.
+
+    A snapshot is reduced to days, which its page cap bounds, and equal requests are answered once.
+    """
+    asked = requests.select("request_id", "respondent", "requested_at", "date_from", "date_to")
+    runs = zones.ledger(zone).selectExpr("respondent", "stamp AS requested_at", "run_id")
+    asked = checkpoint(join_as_of(asked, runs, ["respondent"], "requested_at", "request_id", "run_id"))
+
+    def summarize(rows: DataFrame, *keys: str) -> DataFrame:
+        totals = {"n_rows": F.sum, "value_sum": F.sum, "first_period": F.min, "last_period": F.max}
+        return rows.groupBy(*keys).agg(*(total(name).alias(name) for name, total in totals.items()))
+
+    question = ["run_id", "date_from", "date_to"]
+    rows = zones.read(zone).withColumnRenamed("value", "value_sum")
+    rows = rows.selectExpr("*", "date(period) AS day", "1 AS n_rows", "period AS first_period", "period AS last_period")
+    days = checkpoint(asked.select(*question).distinct()).join(checkpoint(summarize(rows, "run_id", "day")), "run_id")
+    answers = summarize(days.where("day BETWEEN coalesce(date_from, day) AND coalesce(date_to, day)"), *question)
+    return (
+        join_lookup(asked, answers, question)
+        .fillna(0, ["n_rows", "value_sum"])
+        .select("request_id", "run_id", "n_rows", "value_sum", "first_period", "last_period")
+    )
+
+
+def _write_charts(rows: DataFrame, origin: str, root: str, first: date | None, last: date | None) -> DataFrame:
+    """``rows`` hold one snapshot per respondent, which the column ``origin`` names."""
+    rows = checkpoint(complete_readings(rows).select("respondent", origin, "type_name", "period", "value"))
+    bounds = write_parquet(date_bounds(rows, ["respondent", origin]), f"{root}/bounds")
+
+    shown = select_readings(rows, first=first, last=last)
     write_parquet(shown.groupBy("respondent", "period", "type_name").agg(F.sum("value").alias("value")), f"{root}/mix")
     profile = profile_by_hour(shown, ["respondent", "type_name"]).join(bounds, "respondent")
-    columns = ["respondent", "type_name", "hour", "snapshot_at", "date_from", "date_to", "n_readings", "avg_value"]
+    columns = ["respondent", "type_name", "hour", origin, "date_from", "date_to", "n_readings", "avg_value"]
     return write_parquet(profile.select(*columns), f"{root}/profile")

@@ -1,58 +1,81 @@
 """Extract, clean and load: from the paged source to the raw, processed and model-ready zones."""
 
+from functools import reduce
+from math import ceil
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridloom.jobs.ingest import PageSource, by_run
 from gridloom.operators.cleaning import clean_readings
+from gridloom.operators.ordering import consecutive_ranges
 from gridloom.sources.pages import assemble_runs
-from gridloom.sources.zones import SNAPSHOT, ZONES, Zones
+from gridloom.sources.zones import ORIGIN, ZONES, Zones
+
+# About how many runs are fetched and committed together. A stop loses the work of one such group at most.
+RUNS_PER_COMMIT = 50_000
 
 
-def run_etl(runs: DataFrame, source: PageSource, zones: Zones) -> DataFrame:
+def run_etl(runs: DataFrame, source: PageSource, zones: Zones, runs_per_commit: int = RUNS_PER_COMMIT) -> DataFrame:
     """Bring every run through all zones, and return one status row per run.
 
     This is the entry point for a scheduler, and it is safe to call again after any stop: a run with
     a complete raw snapshot is not fetched again, unfinished zones are completed from the zone
     before, and finished work is not touched. A failed run writes nothing and gets status 500.
     """
-    failures = extract(runs, source, zones)
-    promote(zones, "processed")
-    promote(zones, "model_ready")
+    failures = extract(runs, source, zones, runs_per_commit)
+    for zone in ZONES[1:]:
+        for batch in pending_batches(zones, zone):
+            promote(zones, zone, batch)
     return _statuses(runs, failures, zones)
 
 
-def extract(runs: DataFrame, source: PageSource, zones: Zones) -> DataFrame:
-    """Fetch the runs without a raw snapshot, land those that succeed, and return each one's ``failure``."""
-    pending = runs.join(zones.runs("raw"), "run_id", "left_anti")
-    outcomes, records = assemble_runs(pending, source(pending))
-    landed = outcomes.where("failure IS NULL").selectExpr("run_id", "started_at AS stamp", "pages_read")
-    if not landed.isEmpty():
-        zones.land(landed, by_run(landed.select(*SNAPSHOT).join(records, "run_id"), "position"))
-    return outcomes.select("run_id", "failure")
+def extract(runs: DataFrame, source: PageSource, zones: Zones, runs_per_commit: int = RUNS_PER_COMMIT) -> DataFrame:
+    """Fetch and land, in order of their ids, the runs without a raw snapshot. Returns each one's ``failure``."""
+    pending = runs.join(zones.ledger("raw"), "run_id", "left_anti")
+    groups = consecutive_ranges(pending, "run_id", ceil(pending.count() / runs_per_commit))
+    return reduce(DataFrame.union, [_extract_group(pending.where(group), source, zones) for group in groups])
+
+
+def pending_batches(zones: Zones, zone: str) -> list[int]:
+    """The batches that are complete in the zone before ``zone`` but not in it."""
+    return sorted(set(zones.log(_zone_before(zone)).batches()) - set(zones.log(zone).batches()))
 
 
-def promote(zones: Zones, zone: str) -> None:
-    """Give ``zone`` the snapshots that only the zone before it has, sorted by period."""
+def promote(zones: Zones, zone: str, batch: int) -> None:
+    """Give ``zone`` one batch of snapshots from the zone before it, sorted by period."""
+    earlier = _zone_before(zone)
+    rows = zones.log(earlier).read([batch])
+    rows = clean_readings(rows, ORIGIN) if earlier == "raw" else rows
+    zones.land(zone, batch, zones.ledger(earlier, [batch]), by_run(rows, "period"))
+
+
+def _zone_before(zone: str) -> str:
     if zone not in ZONES[1:]:
         raise ValueError(f"Cannot promote to {zone!r}; choose from {ZONES[1:]}")
-    earlier, later = zones.log(ZONES[ZONES.index(zone) - 1]), zones.log(zone)
-    for batch in sorted(set(earlier.batches()) - set(later.batches())):
-        rows = earlier.read([batch])
-        later.append(by_run(clean_readings(rows, SNAPSHOT) if zone == "processed" else rows, "period"), batch)
+    return ZONES[ZONES.index(zone) - 1]
+
+
+def _extract_group(runs: DataFrame, source: PageSource, zones: Zones) -> DataFrame:
+    outcomes, records = assemble_runs(runs, source(runs))
+    landed = outcomes.where("failure IS NULL").withColumnRenamed("started_at", "stamp")
+    if not landed.isEmpty():
+        rows = by_run(landed.select("run_id", "stamp").join(records, "run_id"), "position")
+        zones.land("raw", zones.log("raw").next_batch(), landed, rows)
+    return outcomes.select("run_id", "failure")
 
 
 def _statuses(runs: DataFrame, failures: DataFrame, zones: Zones) -> DataFrame:
-    statuses = runs.join(failures, "run_id", "left").join(zones.runs("raw"), "run_id", "left")
-    for zone, name in (("raw", "raw_rows"), ("processed", "cleaned_rows")):
-        counted = statuses.join(zones.read(zone).groupBy("run_id").count(), "run_id", "left")
-        statuses = counted.withColumn(name, F.expr("if(failure IS NULL, coalesce(count, 0), NULL)")).drop("count")
-    return statuses.selectExpr(
-        "run_id",
-        "if(failure IS NULL, 200, 500) AS status_code",
-        "failure",
-        "pages_read",
-        "raw_rows",
-        "cleaned_rows",
-        "coalesce('Run failed: ' || failure, 'Landed ' || raw_rows || ' records') AS message",
+    return (
+        runs.join(failures, "run_id", "left")
+        .join(zones.ledger("raw").selectExpr("run_id", "pages_read", "n_rows AS raw_rows"), "run_id", "left")
+        .join(zones.ledger("processed").selectExpr("run_id", "n_rows AS cleaned_rows"), "run_id", "left")
+        .selectExpr(
+            "run_id",
+            "if(failure IS NULL, 200, 500) AS status_code",
+            "failure",
+            "pages_read",
+            "raw_rows",
+            "cleaned_rows",
+            "coalesce('Run failed: ' || failure, 'Landed ' || raw_rows || ' records') AS message",
+        )
     )

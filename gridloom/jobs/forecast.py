@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.forecasting.arima import DEFAULT_ORDER, fit_arima, forecast_arima
+from gridloom.forecasting.arima import DEFAULT_ORDER, compare_with_actuals, fit_arima, forecast_arima, with_rmse
 from gridloom.forecasting.linear import fit_pooled
 from gridloom.forecasting.shared_model import SharedModel
 from gridloom.functions.clock import hours
@@ -34,6 +34,27 @@ def train_arima(
     return write_parquet(fit_arima(current, series, order, train_share), f"{root}/models")
 
 
+def evaluate_arima(
+    current: DataFrame,
+    series: Series,
+    root: str,
+    order: Sequence[int] = DEFAULT_ORDER,
+    train_share: float = TRAIN_SHARE,
+) -> tuple[DataFrame, DataFrame]:
+    """Run ``train_arima`` and forecast the held-out values. Writes and returns ``forecasts`` and ``scores``.
+
+    The scores have every series' ``status``, which tells why one could not be fitted, and its test ``rmse``.
+    """
+    models = train_arima(current, series, root, order, train_share)
+    forecasts = compare_with_actuals(forecast_arima(models), current, series, train_share)
+    columns = [*series.keys, "status", "step", series.time, "actual", "ar", "ma", "forecast"]
+    forecasts = write_parquet(forecasts.select(*columns), f"{root}/forecasts")
+    scores = with_rmse(models, forecasts, series).select(*series.keys, "status", "rmse")
+    scores = write_parquet(scores, f"{root}/scores")
+    logger.info("Series by status: %s", dict(scores.groupBy("status").count().collect()))
+    return forecasts, scores
+
+
 def publish_outlook(fuel_readings: DataFrame, root: str, steps: int = 24) -> DataFrame:
     """Replace ``<root>/outlook`` with each respondent's total output for the ``steps`` hours after its last."""
     series = Series(("respondent",))

@@ -6,11 +6,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridloom.functions.clock import API_PERIOD_LENGTHS
 from gridloom.session import task_count
-from gridloom.sources.files import WHOLE_SECONDS, read_csv, write_csv
 from gridloom.sources.http import MAX_PAGES, PAGE_LENGTH
 from gridloom.sources.pages import assemble_runs
+from gridloom.sources.snapshots import CsvSnapshots
 from gridloom.sources.tables import SOURCE_FIELDS, with_column_names
 
 logger = logging.getLogger(__name__)
@@ -20,7 +22,7 @@ PageSource = Callable[[DataFrame], DataFrame]
 
 _SNAPSHOT_SCHEMA = (
     "position bigint, period timestamp_ntz, respondent string, `respondent-name` string, fueltype string, "
-    "`type-name` string, value double, `value-units` string, other_fields string, run_id bigint"
+    "`type-name` string, value double, `value-units` string, other_fields string"
 )
 
 
@@ -33,6 +35,8 @@ def new_runs(
     started_at: datetime | None = None,
 ) -> DataFrame:
     """One run per respondent. Its id follows from the request and stamp, so a retried trigger resumes."""
+    if frequency not in API_PERIOD_LENGTHS:
+        raise ValueError(f"Unknown frequency {frequency!r}; choose from {tuple(API_PERIOD_LENGTHS)}")
     stamp = (started_at or datetime.now(UTC)).replace(tzinfo=None)
     request = spark.range(1, numPartitions=1).select(
         F.lit(stamp.isoformat()).cast("timestamp_ntz").alias("started_at"),
@@ -58,7 +62,7 @@ def ingest_respondents(
 
 
 def ingest_runs(runs: DataFrame, pages: DataFrame, root: str) -> DataFrame:
-    """Write ``<root>/raw/run_id=<id>`` for each successful run, replacing that run's earlier snapshot.
+    """Write a snapshot under ``<root>/raw`` for each successful run, even an empty one, in place of its last.
 
     Fields that the source has added are kept as JSON in ``other_fields``. Failed runs and their
     reasons are appended to ``<root>/failed_runs``. Returns the outcome of every run.
@@ -66,7 +70,7 @@ def ingest_runs(runs: DataFrame, pages: DataFrame, root: str) -> DataFrame:
     outcomes, records = assemble_runs(runs, pages)
     others = F.when(F.size("other_fields") > 0, F.to_json("other_fields"))
     snapshots = records.withColumn("other_fields", others).withColumnsRenamed(SOURCE_FIELDS)
-    write_csv(by_run(snapshots, "position"), f"{root}/raw", ["run_id"], WHOLE_SECONDS)
+    raw_snapshots(runs.sparkSession, root).replace(outcomes.where("failure IS NULL"), by_run(snapshots, "position"))
 
     failed = outcomes.where("failure IS NOT NULL").select("run_id", "respondent", "started_at", "failure")
     failed.write.mode("append").parquet(f"{root}/failed_runs")
@@ -74,9 +78,14 @@ def ingest_runs(runs: DataFrame, pages: DataFrame, root: str) -> DataFrame:
     return outcomes
 
 
+def raw_snapshots(spark: SparkSession, root: str) -> CsvSnapshots:
+    """The snapshots that ``ingest_runs`` keeps under ``root``."""
+    return CsvSnapshots(spark, f"{root}/raw", "run_id")
+
+
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The records that ``ingest_runs`` has landed under ``root``."""
-    return with_column_names(read_csv(spark, f"{root}/raw", _SNAPSHOT_SCHEMA))
+    return with_column_names(raw_snapshots(spark, root).read(StructType.fromDDL(_SNAPSHOT_SCHEMA)))
 
 
 def by_run(rows: DataFrame, order: str) -> DataFrame:

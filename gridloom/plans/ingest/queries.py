@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.jobs.clean_files import audit_files, check_files, clean_files, load_with_quarantine
-from gridloom.jobs.etl import extract, promote, run_etl
+from gridloom.jobs.dashboard import answer_as_of, refresh_dashboard_from_zone
+from gridloom.jobs.etl import extract, pending_batches, promote, run_etl
+from gridloom.jobs.forecast import evaluate_arima
 from gridloom.jobs.ingest import PageSource, ingest_runs, read_snapshots
+from gridloom.operators.versions import current_fuel
 from gridloom.plans.inputs import logged_pages
 from gridloom.sources.pages import PAGE_KEY, audit_overlaps, pages_of, parse_pages, text_records
 from gridloom.sources.tables import load_table
-from gridloom.sources.zones import Zones
+from gridloom.sources.zones import ZONE_VERSION, Zones
 from gridloom.workspace import new_folder
 
 
@@ -39,7 +42,7 @@ def etl_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every fetch through the three zones, and return the model-ready rows."""
     runs, source, zones = _logged_etl(spark, data_dir)
     run_etl(runs, source, zones)
-    return zones.read("model_ready").drop("stamp")
+    return zones.read("model_ready").drop("stamp", "position")
 
 
 def etl_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +51,41 @@ def etl_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the ETL short of its last zone, start it twice more, and list the snapshots that are then stored."""
+    """Stop the ETL part-way through its last zone, start it twice more, and list the snapshots then stored."""
     runs, source, zones = _logged_etl(spark, data_dir)
-    extract(runs, source, zones)
-    promote(zones, "processed")
+    extract(runs, source, zones, runs_per_commit=runs.count() // 2 + 1)
+    batches = pending_batches(zones, "processed")
+    for batch in batches:
+        promote(zones, "processed", batch)
+        if batch != batches[-1]:
+            promote(zones, "model_ready", batch)
+        else:
+            # The stop: some rows of the last runs are written, and nothing marks them complete.
+            zones.log("model_ready").stage(zones.log("processed").read([batch]).sample(0.5, seed=0), batch)
     for _ in range(2):
         run_etl(runs, source, zones)
     return zones.inventory().select("run_id", "zone", "n_rows", "value_sum", "first_period", "last_period")
 
 
+def etl_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ETL, rebuild the dashboard from each respondent's newest model-ready snapshot, and return its profile."""
+    zones = _loaded_zones(spark, data_dir)
+    return refresh_dashboard_from_zone(zones, f"{zones.root}/dashboard")
+
+
+def etl_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ETL, fit ARIMA(1,1,1) to the latest model-ready values of each fuel, and forecast its last fifth."""
+    zones = _loaded_zones(spark, data_dir)
+    current = current_fuel(zones.readings("model_ready"), version=ZONE_VERSION)
+    forecasts, _ = evaluate_arima(*current, f"{zones.root}/arima")
+    return forecasts.selectExpr("respondent", "type_name", "period", "actual", "ar[0] AS ar", "ma[0] AS ma", "forecast")
+
+
+def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ETL, and answer every viewer request from the snapshot that was newest when it was made."""
+    return answer_as_of(load_table(spark, data_dir, "dashboard_requests"), _loaded_zones(spark, data_dir))
+
+
 def clean_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a cleaned, time-sorted file for each sound raw file, and return their rows."""
     return clean_files(load_table(spark, data_dir, "raw_files"), new_folder(spark, "clean"))
@@ -76,3 +105,9 @@ def _logged_etl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PageSour
     """The triggered runs, the response log as their source, and empty zones."""
     source = partial(pages_of, pages=logged_pages(spark, data_dir))
     return load_table(spark, data_dir, "fetch_runs"), source, Zones(spark, new_folder(spark, "zones"))
+
+
+def _loaded_zones(spark: SparkSession, data_dir: str) -> Zones:
+    runs, source, zones = _logged_etl(spark, data_dir)
+    run_etl(runs, source, zones)
+    return zones

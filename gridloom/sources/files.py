@@ -18,7 +18,7 @@ from gridloom.sources.tables import with_column_names
 WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
 MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -26,17 +26,16 @@ _CSV_DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), time_format: str = MICROSECONDS) -> str:
-    """Write headed CSV in place of an earlier write; with ``partition_by``, only of the partitions in ``df``."""
-    writer = _replacing(df, path, partition_by).options(**_CSV_DIALECT, timestampNTZFormat=time_format)
-    writer.option("partitionOverwriteMode", "dynamic").csv(path)
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write headed CSV in place of an earlier write. An empty table leaves only a header."""
+    _replacing(df, path, ()).options(**CSV_DIALECT, timestampNTZFormat=MICROSECONDS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read headed CSV, as text unless a schema is declared. An empty field is null and ``""`` is empty text."""
     # Spark nulls any field that equals nullValue, so that option is set to something no field holds.
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     with _few_listing_tasks(spark):
         return reader.csv(path, schema=schema)
 
@@ -47,6 +46,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), **
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fresh_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer whose tasks move their own files into place, for a new folder that is read only once committed."""
+    return df.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+
+
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """Read any number of Parquet folders, also none, with a declared schema."""
     if not paths:

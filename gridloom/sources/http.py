@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from typing import Any, NamedTuple
 from urllib import request
 from urllib.error import HTTPError
@@ -14,7 +14,9 @@ from urllib.parse import quote_plus, urlencode
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gridloom.operators.joins import join_lookup
 from gridloom.sources.batch_log import BatchLog
 from gridloom.sources.pages import pages_of
 from gridloom.sources.tables import SCHEMAS
@@ -26,6 +28,8 @@ MAX_PAGES = 10
 # Logged in place of a status when no response arrived at all.
 NO_RESPONSE = 599
 RETRIED_STATUSES = frozenset({408, 429, 500, 502, 503, 504, NO_RESPONSE})
+# The header that carries the run id, by which a request can be traced in the source's logs.
+REQUEST_ID = "X-request-id"
 
 _PAGE = pa.schema(
     {
@@ -81,18 +85,22 @@ class HttpTransport:
             "sort[0][column]": "period",
             "sort[0][direction]": "desc",
         }
-        address = f"{self.url}?{urlencode(query)}"
-        status, body = self._get(address)
+        outgoing = request.Request(f"{self.url}?{urlencode(query)}", headers={REQUEST_ID: str(page.run_id)})
+        status, body = self._get(outgoing)
         for retry in range(self.attempts - 1):
             if status not in RETRIED_STATUSES:
                 break
             time.sleep(self.backoff_seconds * 2**retry)
-            status, body = self._get(address)
+            status, body = self._get(outgoing)
         return status, body and body.replace(key, "***").replace(quote_plus(key), "***")
 
-    def _get(self, address: str) -> tuple[int, str | None]:
+    def open(self, outgoing: request.Request) -> HTTPResponse:
+        """Send one request. Override it to go through a proxy or another client."""
+        return request.urlopen(outgoing, timeout=self.timeout_seconds)
+
+    def _get(self, outgoing: request.Request) -> tuple[int, str | None]:
         try:
-            with request.urlopen(address, timeout=self.timeout_seconds) as response:
+            with self.open(outgoing) as response:
                 return response.status, response.read().decode(errors="replace")
         except HTTPError as error:
             return error.code, None
@@ -112,17 +120,28 @@ def fetch_pages(runs: DataFrame, transport: Transport, connections: int = 8) ->
             for run in batch.to_pylist():
                 yield from _scan_run(run, transport)
 
-    queues = runs.repartition(connections, "run_id").sortWithinPartitions("run_id")
+    queues = runs.repartitionByRange(connections, "run_id").sortWithinPartitions("run_id")
     return queues.mapInArrow(fetch, SCHEMAS["api_pages"])
 
 
 def land_responses(runs: DataFrame, transport: Transport, log_path: str, connections: int = 8) -> DataFrame:
-    """Fetch the runs that the response log lacks, and return the logged pages of all ``runs``."""
-    log = BatchLog(runs.sparkSession, log_path, SCHEMAS["api_pages"])
-    unfetched = runs.join(log.read().select("run_id").distinct(), "run_id", "left_anti")
+    """Log the responses to ``runs``, and return the pages of each one's last attempt.
+
+    A run is fetched if the log lacks it or its last attempt ended on a passing fault. It then starts
+    from its first page again, because offsets shift as new hours arrive.
+    """
+    log = BatchLog(runs.sparkSession, log_path, f"{SCHEMAS['api_pages']}, attempt int")
+
+    def last_attempts() -> DataFrame:
+        ending = F.struct("attempt", F.col("http_status").isin(*RETRIED_STATUSES).alias("is_unfinished"))
+        return pages_of(runs, log.read()).groupBy("run_id").agg(F.max(ending).alias("last")).select("run_id", "last.*")
+
+    unfetched = runs.join(last_attempts().where("NOT is_unfinished"), "run_id", "left_anti")
     if not unfetched.isEmpty():
-        log.append(fetch_pages(unfetched, transport, connections), log.next_batch())
-    return pages_of(runs, log.read())
+        attempt = log.next_batch()
+        log.append(fetch_pages(unfetched, transport, connections).withColumn("attempt", F.lit(attempt)), attempt)
+    current = last_attempts().drop("is_unfinished")
+    return join_lookup(log.read(), current, current.columns, "left_semi").drop("attempt")
 
 
 def _scan_run(run: dict[str, Any], transport: Transport) -> Iterator[pa.RecordBatch]:

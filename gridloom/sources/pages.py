@@ -1,11 +1,12 @@
 """Responses of the paged JSON source: parsing pages, and assembling them into runs."""
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.clock import API_PERIOD_PATTERN, parse_period
+from gridloom.functions.clock import API_PERIOD_LENGTHS, API_PERIOD_PATTERN, parse_period
 from gridloom.functions.numbers import parse_number
 from gridloom.operators.joins import join_lookup
 from gridloom.sources.tables import SOURCE_FIELDS
@@ -13,8 +14,10 @@ from gridloom.workspace import checkpoint
 
 PAGE_KEY = ("run_id", "page_offset")
 
-# The body is parsed inside an envelope, because Spark ignores whatever follows a root object.
-_ENVELOPE = "page struct<response: struct<data: array<map<string, string>>>>, closed boolean, corrupt string"
+# Spark ignores whatever follows a root object, so the body is parsed as the first of two list entries.
+# The second is a seal that no body can guess, and it is found in its place only if the body is one JSON value.
+_ENVELOPE = "parts array<struct<response: struct<data: array<{record}>>, seal: string>>, corrupt string"
+_RECORD = "map<string, string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 # Field values that are numbers which Spark would respell, such as 1.50, 1e3 and -0.
 _RESPELLED_NUMBER = r'"(?<=\w")(\s*+:\s*+)(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)|-0)(?=\s*[,}])'
@@ -24,7 +27,7 @@ class FetchedRuns(NamedTuple):
     """What a set of runs returned.
 
     Attributes:
-        outcomes: every run, with its ``failure`` (null on success) and ``pages_read`` (null on failure).
+        outcomes: every run, with either its ``failure`` or its ``pages_read`` and ``n_rows``.
         records: the typed records of the successful runs, with ``run_id`` and ``position``.
     """
 
@@ -33,23 +36,36 @@ class FetchedRuns(NamedTuple):
 
 
 def parse_pages(pages: DataFrame, numbers_as_written: bool = False) -> DataFrame:
-    """One row per distinct page, with its ``fault`` (http_error or bad_body) or else its ``records``."""
+    """One row per distinct page, with its ``fault`` (http_error or bad_body) or else its ``records``.
+
+    A list entry that is no JSON object keeps its place as a record without fields.
+    """
     body = F.regexp_replace("body", _RESPELLED_NUMBER, '"$1"$2"') if numbers_as_written else F.col("body")
-    envelope = F.from_json(F.concat(F.lit('{"page":'), body, F.lit(',"closed":true}')), _ENVELOPE, _STRICT_JSON)
-    unusable = F.expr("corrupt IS NOT NULL OR closed IS NULL OR page.response.data IS NULL")
-    fault = F.when(F.col("http_status") >= 400, "http_error").when(unusable, "bad_body")
+    # Reading the entries one by one is slower, so it is left to the pages that fail as a whole.
+    one_by_one = F.transform(_entries(body, "variant"), lambda entry: F.try_variant_get(entry, "$", _RECORD))
+    records = F.when(F.col("http_status") < 400, F.coalesce(_entries(body, _RECORD), one_by_one))
+    fault = F.when(F.col("http_status") >= 400, "http_error").when(F.isnull("records"), "bad_body")
     return (
         pages.dropDuplicates(list(PAGE_KEY))
         # Behind a generator the body is parsed once, not again by every filter on the result.
-        .select(*PAGE_KEY, "http_status", F.inline_outer(F.array(envelope)))
-        .select(*PAGE_KEY, fault.alias("fault"), F.when(fault.isNull(), F.col("page.response.data")).alias("records"))
+        .select(*PAGE_KEY, "http_status", F.explode_outer(F.array(records)).alias("records"))
+        .select(*PAGE_KEY, fault.alias("fault"), "records")
+    )
+
+
+def period_lengths(records: Column) -> Column:
+    """The distinct lengths of the periods that records give, with 0 for any that is no real time."""
+    periods = F.array_distinct(F.array_compact(F.transform(records, lambda record: record["period"])))
+    return F.array_distinct(
+        F.transform(periods, lambda text: F.nvl2(parse_period(text, API_PERIOD_PATTERN), F.length(text), F.lit(0)))
     )
 
 
-def has_bad_period(records: Column) -> Column:
-    """Whether any record has a period that is given but is no real hour."""
-    periods = F.transform(records, lambda record: record["period"])
-    return F.exists(periods, lambda text: text.isNotNull() & parse_period(text, API_PERIOD_PATTERN).isNull())
+def has_bad_period(lengths: Column, frequency: Column) -> Column:
+    """Whether any of ``period_lengths`` does not fit the frequency. An unknown frequency counts as hourly."""
+    known = (F.when(frequency == name, length) for name, length in API_PERIOD_LENGTHS.items())
+    fitting = F.coalesce(*known, F.lit(API_PERIOD_LENGTHS["hourly"]))
+    return F.exists(lengths, lambda length: length != fitting)
 
 
 def text_records(parsed: DataFrame) -> DataFrame:
@@ -78,13 +94,15 @@ def assemble_runs(runs: DataFrame, pages: DataFrame) -> FetchedRuns:
     """Decide which runs succeeded, and gather their records.
 
     A run needs its pages from offset 0 through the first short one, up to its cap. It fails on the
-    first of them that is absent (missing_page) or faulty, and otherwise on a bad_period.
+    first of them that is absent (missing_page) or faulty, and otherwise on a period that is no real
+    time of its frequency (bad_period).
     """
-    parsed = checkpoint(parse_pages(pages).withColumn("bad_period", has_bad_period(F.col("records"))))
+    parsed = checkpoint(parse_pages(pages).withColumn("lengths", period_lengths(F.col("records"))))
     last_needed = F.min(F.expr("if(fault IS NOT NULL OR n_records < page_length, page_no, max_pages - 1)"))
     scanned = (
-        parsed.selectExpr(*PAGE_KEY, "fault", "bad_period", "array_size(records) AS n_records")
+        parsed.selectExpr(*PAGE_KEY, "fault", "lengths", "array_size(records) AS n_records")
         .join(runs, "run_id")
+        .withColumn("bad_period", has_bad_period(F.col("lengths"), F.col("frequency")))
         .withColumn("page_no", F.expr("try_divide(page_offset, page_length)"))
         .where("page_no = floor(page_no) AND page_no >= 0 AND page_no < max_pages")
         .withColumn("last_needed", last_needed.over(Window.partitionBy("run_id")))
@@ -92,14 +110,15 @@ def assemble_runs(runs: DataFrame, pages: DataFrame) -> FetchedRuns:
         .groupBy("run_id")
         .agg(
             F.expr("int(count(*)) AS n_pages"),
+            F.expr("sum(n_records) AS n_records"),
             F.expr("count(*) > max(last_needed) AS is_unbroken"),
             F.expr("coalesce(max(fault), if(bool_or(bad_period), 'bad_period', NULL)) AS fault"),
         )
     )
     failure = F.expr("if(is_unbroken OR max_pages < 1, fault, 'missing_page')")
-    pages_read = F.when(failure.isNull(), F.coalesce("n_pages", F.lit(0)))
-    outcomes = runs.join(scanned, "run_id", "left").withColumns({"failure": failure, "pages_read": pages_read})
-    outcomes = checkpoint(outcomes.select(*runs.columns, "failure", "pages_read"))
+    pages_read, n_rows = (F.when(failure.isNull(), F.zeroifnull(count)) for count in ("n_pages", "n_records"))
+    results = {"failure": failure, "pages_read": pages_read, "n_rows": n_rows}
+    outcomes = checkpoint(runs.join(scanned, "run_id", "left").withColumns(results).select(*runs.columns, *results))
 
     successes = outcomes.where("failure IS NULL").select("run_id", "page_length", "pages_read")
     needed = join_lookup(parsed, successes, ["run_id"], "inner").where(
@@ -132,3 +151,15 @@ def audit_overlaps(runs: DataFrame, pages: DataFrame) -> DataFrame:
         .agg(*[F.sum(name).alias(name) for name in counts])
     )
     return runs.select("run_id", "respondent").join(totals, "run_id", "left").fillna(0, list(counts))
+
+
+def _entries(body: Column, entry_type: str) -> Column:
+    """The list at ``response.data``; null unless the body is valid JSON and all entries have that type."""
+    seal = uuid.uuid4().hex
+    envelope = F.concat(F.lit('{"parts":['), body, F.lit(f',{{"seal":"{seal}"}}]}}'))
+
+    def unwrap(parsed: Column) -> Column:
+        is_whole = parsed.corrupt.isNull() & (F.get(parsed.parts, 1).seal == seal)
+        return F.when(is_whole, parsed.parts[0].response.data)
+
+    return F.transform(F.array(F.from_json(envelope, _ENVELOPE.format(record=entry_type), _STRICT_JSON)), unwrap)[0]

@@ -1,20 +1,26 @@
 """The three storage zones that every fetched run passes through."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.operators.cleaning import clean_readings
+from gridloom.operators.joins import join_lookup
+from gridloom.operators.versions import latest
 from gridloom.sources.batch_log import BatchLog
 from gridloom.sources.files import empty_table, read_parquet, write_parquet
 
 ZONES = ("raw", "processed", "model_ready")
-SNAPSHOT = ("run_id", "stamp")
+# What a record keeps of its origin in every zone.
+ORIGIN = ("run_id", "stamp", "position")
+# What makes one version of a reading from ``Zones.readings`` newer than another.
+ZONE_VERSION = ("fetched_at", "run_id", "position")
 
-_RUNS = "run_id bigint, stamp timestamp_ntz, pages_read int"
+_LEDGER = "run_id bigint, respondent string, stamp timestamp_ntz, pages_read int, n_rows bigint, batch int"
 _RAW = (
     "run_id bigint, stamp timestamp_ntz, position bigint, period timestamp_ntz, respondent string, "
     "respondent_name string, fueltype string, type_name string, value double, value_units string, "
@@ -27,8 +33,8 @@ class Zones:
     """``raw``, ``processed`` and ``model_ready`` under one root.
 
     A snapshot is the rows of one run in one zone, kept together under its ``run_id`` and ``stamp``.
-    Runs that land together share a batch of files, because a folder per run and zone would mean
-    millions of tiny files. A snapshot is complete, and visible, once its batch is.
+    A bounded group of runs shares a batch of files, because a folder per run and zone would mean
+    millions of tiny files. A snapshot is complete, and visible to every reader here, once its batch is.
     """
 
     spark: SparkSession
@@ -40,36 +46,73 @@ class Zones:
             raise ValueError(f"Unknown zone {zone!r}; choose from {ZONES}")
         return BatchLog(self.spark, f"{self.root}/{zone}")
 
+    def land(self, zone: str, batch: int, runs: DataFrame, rows: DataFrame) -> None:
+        """Write the snapshots of ``runs`` (run_id, respondent, stamp, pages_read) in place of any half-written ones."""
+        written = self.log(zone).stage(rows, batch)
+        entries = runs.join(written.groupBy("run_id").count(), "run_id", "left").selectExpr(
+            "run_id", "respondent", "stamp", "pages_read", "coalesce(count, 0) AS n_rows", f"{batch} AS batch"
+        )
+        write_parquet(entries, self._ledger_folder(zone, batch))
+        self.log(zone).commit(batch, rows.schema)
+
+    def ledger(self, zone: str, batches: Iterable[int] | None = None) -> DataFrame:
+        """One row per complete snapshot, empty ones included: its run, respondent, stamp and ``n_rows``."""
+        batches = self.log(zone).batches() if batches is None else batches
+        return read_parquet(self.spark, [self._ledger_folder(zone, batch) for batch in batches], _LEDGER)
+
+    def newest(self, zone: str) -> DataFrame:
+        """The ledger row of each respondent's newest snapshot, by stamp and then run id."""
+        return latest(self.ledger(zone), ["respondent"], ["stamp", "run_id"])
+
+    def find(
+        self, zone: str, run_id: int | None = None, respondent: str | None = None, at: datetime | None = None
+    ) -> DataFrame:
+        """The ledger row of the newest snapshot that has this run id and respondent and a stamp not after ``at``.
+
+        ``None`` does not restrict. Raises ``LookupError`` if no complete snapshot fits.
+        """
+        entries = self.ledger(zone)
+        for name, wanted in (("run_id", run_id), ("respondent", respondent)):
+            entries = entries if wanted is None else entries.where(F.col(name) == wanted)
+        if at is not None:
+            entries = entries.where(F.col("stamp") <= F.lit(at.isoformat()).cast("timestamp_ntz"))
+        found = entries.orderBy(F.desc("stamp"), F.desc("run_id")).first()
+        if found is None:
+            raise LookupError(f"No complete {zone} snapshot for {run_id=}, {respondent=}, {at=}")
+        return self.ledger(zone, [found.batch]).where(F.col("run_id") == found.run_id)
+
     def read(self, zone: str) -> DataFrame:
-        """The rows of a zone's complete snapshots."""
+        """The rows of all complete snapshots of a zone, which may overlap."""
         if self.log(zone).batches():
             return self.log(zone).read()
         nothing = empty_table(self.spark, _RAW)
-        return nothing if zone == "raw" else clean_readings(nothing, SNAPSHOT)
+        return nothing if zone == "raw" else clean_readings(nothing, ORIGIN)
 
-    def runs(self, zone: str) -> DataFrame:
-        """The runs whose snapshot in a zone is complete, those without records included."""
-        return read_parquet(self.spark, [self._run_list(batch) for batch in self.log(zone).batches()], _RUNS)
+    def snapshot(
+        self, zone: str, run_id: int | None = None, respondent: str | None = None, at: datetime | None = None
+    ) -> DataFrame:
+        """The rows, as saved, of the one snapshot that ``find`` picks. Only its batch is read."""
+        entry = self.find(zone, run_id, respondent, at).first()
+        return self.log(zone).read([entry.batch]).where(F.col("run_id") == entry.run_id)
 
-    def land(self, runs: DataFrame, records: DataFrame) -> None:
-        """Add the raw snapshots of ``runs`` (run_id, stamp, pages_read) as one new batch."""
-        batch = self.log("raw").next_batch()
-        write_parquet(runs, self._run_list(batch))
-        self.log("raw").append(records, batch)
+    def readings(self, zone: str, entries: DataFrame | None = None) -> DataFrame:
+        """The rows of some ledger ``entries``, by default all, under their run's ``respondent`` and ``fetched_at``."""
+        runs = (self.ledger(zone) if entries is None else entries).select("run_id", "respondent")
+        rows = self.read(zone).drop("respondent").withColumnRenamed("stamp", "fetched_at")
+        return join_lookup(rows, runs, ["run_id"], "inner")
 
     def inventory(self) -> DataFrame:
-        """One row per complete snapshot, with its row count, value sum and period range."""
+        """The ledgers of all zones, with the value sum and period range of each snapshot."""
         rows = _from_all_zones(lambda zone: self.read(zone).select("run_id", "period", "value"))
         contents = rows.groupBy("run_id", "zone").agg(
-            F.count("*").alias("n_rows"),
             F.sum("value").alias("value_sum"),
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
         )
-        return _from_all_zones(self.runs).join(contents, ["run_id", "zone"], "left").fillna(0, ["n_rows", "value_sum"])
+        return _from_all_zones(self.ledger).join(contents, ["run_id", "zone"], "left").fillna(0, ["value_sum"])
 
-    def _run_list(self, batch: int) -> str:
-        return f"{self.root}/runs/batch={batch}"
+    def _ledger_folder(self, zone: str, batch: int) -> str:
+        return f"{self.root}/ledger/zone={zone}/{batch}"
 
 
 def _from_all_zones(read: Callable[[str], DataFrame]) -> DataFrame:

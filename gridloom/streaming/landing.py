@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.cleaning import clean_readings
-from gridloom.sources.pages import PAGE_KEY, has_bad_period, parse_pages, typed_records
+from gridloom.sources.pages import PAGE_KEY, has_bad_period, parse_pages, period_lengths, typed_records
 from gridloom.streaming.job import StreamJob, not_seen_before
 from gridloom.workspace import checkpoint
 
@@ -23,7 +23,8 @@ class PageIngest(StreamJob):
         self.seen = self.log("seen_pages")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reason = F.coalesce("fault", F.when(has_bad_period(F.col("records")), "bad_period"))
+        is_misdated = has_bad_period(period_lengths(F.col("records")), F.lit("hourly"))
+        reason = F.coalesce("fault", F.when(is_misdated, "bad_period"))
         pages = parse_pages(not_seen_before(batch, PAGE_KEY, self.seen, batch_id))
         pages = checkpoint(pages.withColumn("reason", reason))
         self.raw.append(typed_records(pages.where("reason IS NULL")), batch_id)

@@ -143,7 +143,9 @@ def _runs_and_pages() -> tuple[list[tuple], list[tuple]]:
     ]
     broken = (None, "", "null", full[:-9], short + "}", short + " x", f"[{short}]", short.replace('"', "'"), "{}")
     broken += ('{"response": {"data": null}}', '{"response": {"data": {}}}', '{"response": "busy"}')
+    broken += (short + ',"x":1', f"{short},{short}", short + ',{"seal":"guessed"}]}')
     scripts += [(5, 2, [body]) for body in broken]
+    scripts.append((9, 1, [page_body(7, record(3, 1.5, remark="kept"), None, '{"value": "2"}', [record(4)])]))
     bad_periods = ("unknown", "", "2024-03-10T24", "2024-03-10", "2024-03-10T02\n", "2024-3-10T02")
     scripts += [(5, 2, [page_body(record(0, period=text))]) for text in bad_periods]
     scripts.append((2, 0, [short]))
@@ -184,4 +186,4 @@ def _requests(rng: random.Random) -> list[tuple]:
 
     asked = [(who, day(spread), day(spread)) for who, spread in (("ZQNT", 2), ("OLD", 1600)) for _ in range(15)]
     asked += [asked[0], ("ONCE", None, None), ("NOBODY", None, None), ("FINE", date(1900, 1, 1), date(9999, 12, 31))]
-    return [(number, START, *request) for number, request in enumerate(asked)]
+    return [(number, at(408 + 24 * (number % 7)), *request) for number, request in enumerate(asked)]

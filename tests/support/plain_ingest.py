@@ -56,7 +56,7 @@ def read_pages(data_dir: str) -> dict[tuple[int, int], list[dict] | str]:
             records = json.loads(page["body"], parse_int=str, parse_float=str)["response"]["data"]
         except (TypeError, KeyError, ValueError):
             return "bad_body"
-        return records if isinstance(records, list) else "bad_body"
+        return [r if isinstance(r, dict) else {} for r in records] if isinstance(records, list) else "bad_body"
 
     return {(page["run_id"], page["page_offset"]): read(page) for page in table_rows(data_dir, "api_pages")}
 

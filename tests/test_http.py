@@ -42,7 +42,7 @@ def five_records():
 def test_a_request_names_its_page_and_never_leaks_the_key(network):
     network.return_value = answer(f'{{"request": {{"api_key": "{KEY}"}}}}')
     assert TRANSPORT(PAGE) == (200, '{"request": {"api_key": "***"}}')
-    query = dict(parse_qsl(urlsplit(network.call_args.args[0]).query))
+    query = dict(parse_qsl(urlsplit(network.call_args.args[0].full_url).query))
     assert {"api_key": KEY, "facets[respondent][]": "EAST", "offset": "4", "length": "2"}.items() <= query.items()
     assert network.call_args.kwargs == {"timeout": 5}
     assert KEY.encode() not in cloudpickle.dumps(TRANSPORT)
@@ -76,6 +76,20 @@ def test_paging_stops_at_a_short_page_or_the_cap_and_lands_once(spark, tmp_path,
     assert sorted(page.page_offset for page in pages.collect()) == offsets
 
 
+def test_a_run_that_ended_on_a_passing_fault_is_fetched_again(spark, tmp_path):
+    runs, healthy = new_runs(spark, ["EAST", "BANNED"], page_length=2, started_at=at(0)), five_records()
+
+    def outage(page):
+        return (403, None) if page.respondent == "BANNED" else (503, None) if page.offset else healthy(page)
+
+    land_responses(runs, outage, str(tmp_path))
+    pages = land_responses(runs, healthy, str(tmp_path)).join(runs, "run_id")
+    assert sorted(pages.select("respondent", "page_offset", "http_status").collect()) == [
+        ("BANNED", 0, 403),
+        *(("EAST", offset, 200) for offset in (0, 2, 4)),
+    ]
+
+
 def test_one_failing_respondent_does_not_stop_the_others(spark, tmp_path):
     def source(runs):
         return land_responses(runs, five_records(), f"{tmp_path}/responses")

@@ -1,6 +1,9 @@
 """The JSON and CSV queries agree with record-by-record Python."""
 
 import math
+from datetime import date
+
+import numpy as np
 
 from gridloom.plans.history.queries import merge_fetches_into_current
 from gridloom.plans.ingest import queries
@@ -8,6 +11,7 @@ from gridloom.plans.streams.queries import stream_page_ingest
 from gridloom.sources.tables import SOURCE_FIELDS
 from tests.support import plain_ingest as plain
 from tests.support.compare import assert_same_rows, table_rows
+from tests.support.plain_arima import check_first_order
 
 
 def sound_pages(data_dir):
@@ -135,3 +139,51 @@ def test_scan_names_the_first_problem_of_each_record(spark, data_dir):
         for number, record in enumerate(records, start=1)
     ]
     assert_same_rows(queries.csv_scan_quarantine(spark, data_dir), expected)
+
+
+def snapshots_in_order(data_dir):
+    runs = [run for run in plain.play_runs(data_dir) if not run["failure"]]
+    runs.sort(key=lambda run: (run["started_at"], run["run_id"]))
+    return [run | {"rows": list(filter(plain.is_complete, run["rows"]))} for run in runs]
+
+
+def test_dashboard_shows_each_respondents_newest_snapshot(spark, data_dir):
+    expected = []
+    for run in {run["respondent"]: run for run in snapshots_in_order(data_dir)}.values():
+        days, cells = [row["period"].date() for row in run["rows"]], {}
+        for row in run["rows"]:
+            cells.setdefault((row["type_name"], row["period"].hour), []).append(row["value"])
+        for (label, hour), values in cells.items():
+            figures = {"type_name": label, "hour": hour, "n_readings": len(values), "avg_value": np.mean(values)}
+            expected.append(run | figures | {"date_from": min(days), "date_to": max(days)})
+    assert_same_rows(queries.etl_to_dashboard(spark, data_dir), expected)
+
+
+def test_requests_are_answered_from_the_snapshot_of_their_time(spark, data_dir):
+    runs, expected = snapshots_in_order(data_dir), []
+    for asked in table_rows(data_dir, "dashboard_requests"):
+        known = [r for r in runs if r["respondent"] == asked["respondent"] and r["started_at"] <= asked["requested_at"]]
+        run = known[-1] if known else {"run_id": None, "rows": []}
+        first, last = asked["date_from"] or date.min, asked["date_to"] or date.max
+        rows = [row for row in run["rows"] if first <= row["period"].date() <= last]
+        periods = sorted(row["period"] for row in rows) or [None]
+        figures = {"n_rows": len(rows), "value_sum": sum(row["value"] for row in rows)}
+        expected.append(asked | run | figures | {"first_period": periods[0], "last_period": periods[-1]})
+    assert_same_rows(queries.snapshot_as_of(spark, data_dir), expected)
+
+
+def test_forecasts_use_the_last_value_of_overlapping_snapshots(spark, data_dir):
+    series = {}
+    for run in snapshots_in_order(data_dir):
+        for row in run["rows"]:
+            series.setdefault((run["respondent"], row["type_name"]), {})[row["period"]] = row["value"]
+    table = queries.etl_to_forecast(spark, data_dir).toArrow().to_pandas().sort_values("period")
+    result = dict(iter(table.groupby(["respondent", "type_name"])))
+    for key, values in series.items():
+        train, test = np.split(np.array([values[period] for period in sorted(values)]), [len(values) * 4 // 5])
+        if len(train) >= 10 and len(set(train)) > 1:
+            steps = result.pop(key)
+            assert list(zip(steps["period"], steps["actual"])) == sorted(values.items())[len(train) :]
+            forecast = check_first_order(train, *steps[["ar", "ma"]].iloc[0], len(test))[2]
+            np.testing.assert_allclose(steps["forecast"], forecast, atol=1e-6)
+    assert not result

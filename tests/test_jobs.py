@@ -3,36 +3,39 @@
 import csv
 import logging
 import re
-from datetime import date
+from datetime import date, datetime
 from functools import partial
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridloom.jobs.clean_files import clean_files, load_with_quarantine
-from gridloom.jobs.current import refresh_features
+from gridloom.jobs.clean_files import clean_files, load_with_quarantine, read_cleaned
 from gridloom.jobs.dashboard import refresh_dashboard
 from gridloom.jobs.etl import run_etl
-from gridloom.jobs.ingest import ingest_runs, read_snapshots
-from gridloom.jobs.publish import export_sorted, publish_feature_table, publish_training_sequences
-from gridloom.jobs.validate import fill_and_report, quarantine_faults
+from gridloom.jobs.ingest import ingest_runs, raw_snapshots, read_snapshots
+from gridloom.jobs.publish import (
+    export_sorted,
+    publish_feature_table,
+    publish_point_in_time_samples,
+    publish_sequences,
+    publish_training_sequences,
+)
+from gridloom.jobs.validate import fill_and_report, flag_and_report, quarantine_faults
 from gridloom.operators.cleaning import complete_readings
-from gridloom.operators.versions import FUEL_VERSION
-from gridloom.operators.windows import WindowFeatures
-from gridloom.plans.inputs import FUEL, RAW_DEMAND, RAW_FUEL, complete_fuel, raw_demand, raw_fuel
+from gridloom.plans.inputs import RAW_DEMAND, RAW_FUEL, complete_fuel, raw_demand, raw_fuel
 from gridloom.session import BLOCK_ROWS, overridden
 from gridloom.sources import batch_log
-from gridloom.sources.datasets import load_saved
+from gridloom.sources.datasets import load_saved, load_sequences
 from gridloom.sources.filesystem import commit_json
-from gridloom.sources.merged_table import MergedTable, by_days
 from gridloom.sources.pages import pages_of
-from gridloom.sources.tables import load_table
+from gridloom.sources.tables import SCHEMAS, load_table
 from gridloom.sources.zones import ZONES, Zones
 from tests.support import plain_ingest
-from tests.support.awkward_tables import page_body, record
-from tests.support.compare import assert_same_rows
+from tests.support.awkward_tables import at, page_body, record
+from tests.support.compare import assert_same_rows, column
 
 
 @pytest.fixture
@@ -52,19 +55,38 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
 
-def test_a_rerun_replaces_only_its_own_snapshot(spark, table, tmp_path):
-    ingest_runs(table("fetch_runs"), table("api_pages"), str(tmp_path))
-    untouched = files_under(tmp_path / "raw/run_id=0")
-    revised = table("api_pages").withColumn("body", F.lit(page_body(record(5, "99"))))
-    ingest_runs(table("fetch_runs").where("run_id = 1"), revised, str(tmp_path))
+def test_a_rerun_replaces_only_its_own_snapshot_even_if_it_is_empty(spark, table, tmp_path):
+    def folders():
+        return {row.run_id: Path(row.folder) for row in raw_snapshots(spark, str(tmp_path)).current().collect()}
 
-    assert [row.value for row in read_snapshots(spark, str(tmp_path)).where("run_id = 1").collect()] == [99]
-    assert files_under(tmp_path / "raw/run_id=0") == untouched
-    assert csv_rows(tmp_path / "raw/run_id=0")[-1]["other_fields"] == '{"remark":"late","Zone":null}'
+    ingest_runs(table("fetch_runs"), table("api_pages"), str(tmp_path))
+    untouched = files_under(folders()[0]), files_under(folders()[3])
+    bodies = F.when(F.expr("run_id = 1"), page_body(record(5, "99"))).when(F.expr("run_id = 2"), page_body())
+    reruns = table("fetch_runs").where("run_id IN (1, 2, 3)")
+    ingest_runs(reruns, table("api_pages").withColumn("body", bodies), str(tmp_path))
+
+    assert [row.value for row in read_snapshots(spark, str(tmp_path)).where("run_id IN (1, 2)").collect()] == [99]
+    (filled,), (blank,) = (folders()[run_id].glob("*.csv") for run_id in (1, 2))
+    assert blank.read_text().splitlines() == filled.read_text().splitlines()[:1]
+    assert (files_under(folders()[0]), files_under(folders()[3])) == untouched
+    assert csv_rows(folders()[0])[-1]["other_fields"] == '{"remark":"late","Zone":null}'
     reasons = {row.failure for row in spark.read.parquet(f"{tmp_path}/failed_runs").collect()}
     assert reasons == {"missing_page", "http_error", "bad_body", "bad_period"}
 
 
+def test_periods_must_fit_the_frequency_of_their_run(spark, tmp_path):
+    periods = {"hourly": "2024-02-03T04", "daily": "2024-02-03", "monthly": "2024-02", "annual": "2024"}
+    cases = list(enumerate(product(periods, [*periods.values(), "2024-13", "2024-02-30"])))
+    runs = spark.createDataFrame([(n, at(0), "A", kind, 5, 1) for n, (kind, _) in cases], SCHEMAS["fetch_runs"])
+    pages = [(n, 0, at(0), 200, page_body(record(0, period=text))) for n, (_, text) in cases]
+    outcomes = ingest_runs(runs, spark.createDataFrame(pages, SCHEMAS["api_pages"]), str(tmp_path))
+
+    expected = {n: None if periods[kind] == text else "bad_period" for n, (kind, text) in cases}
+    assert dict(outcomes.select("run_id", "failure").collect()) == expected
+    starts = [datetime(2024, 2, 3, 4), datetime(2024, 2, 3), datetime(2024, 2, 1), datetime(2024, 1, 1)]
+    assert column(read_snapshots(spark, str(tmp_path)), "period", "run_id") == starts
+
+
 @pytest.mark.parametrize("stop_in", ZONES)
 def test_the_etl_resumes_from_a_half_written_zone(spark, table, awkward_dir, tmp_path, stop_in):
     def source(runs):
@@ -72,33 +94,61 @@ def test_the_etl_resumes_from_a_half_written_zone(spark, table, awkward_dir, tmp
         return pages_of(runs, table("api_pages"))
 
     def stop_before_commit(session, path, document):
-        if f"/{stop_in}/" in path:
+        if path.endswith(f"/{stop_in}/_complete/1.json"):
             raise InterruptedError
         commit_json(session, path, document)
 
     zones, asked_for = Zones(spark, str(tmp_path)), []
     with patch.object(batch_log, "commit_json", stop_before_commit), pytest.raises(InterruptedError):
-        run_etl(table("fetch_runs"), source, zones)
-    assert list((tmp_path / stop_in).rglob("*.parquet")) and zones.read(stop_in).isEmpty()
+        run_etl(table("fetch_runs"), source, zones, runs_per_commit=14)
+    finished, landed = ({row.run_id for row in zones.ledger(zone).collect()} for zone in (stop_in, "raw"))
+    half_written = {row.run_id for row in spark.read.parquet(f"{tmp_path}/{stop_in}/batch=1").collect()}
+    assert {0, 4} <= finished and not half_written & {row.run_id for row in zones.read(stop_in).collect()}
+    with pytest.raises(LookupError):
+        zones.snapshot(stop_in, run_id=min(half_written))
 
     statuses = run_etl(table("fetch_runs"), source, zones).toArrow()
     played = plain_ingest.play_runs(awkward_dir)
     rows = [row | {"stamp": run["started_at"]} for run in played for row in run["rows"]]
     cleaned = [plain_ingest.with_calendar(row) for row in rows if plain_ingest.is_complete(row)]
     assert_same_rows(zones.read("model_ready"), cleaned)
-    assert asked_for[1] == {run["run_id"] for run in played if run["failure"] or stop_in == "raw"}
+    assert asked_for[-1] == {run["run_id"] for run in played} - landed
 
     settled = files_under(tmp_path)
     assert_same_rows(run_etl(table("fetch_runs"), source, zones), statuses)
     assert files_under(tmp_path) == settled
 
 
+def test_one_snapshot_is_read_by_run_or_by_respondent_and_time(spark, table, tmp_path):
+    zones = Zones(spark, str(tmp_path))
+    run_etl(table("fetch_runs").where("run_id < 5"), partial(pages_of, pages=table("api_pages")), zones)
+
+    def run_ids(**wanted):
+        return [row.run_id for row in zones.snapshot("raw", **wanted).collect()]
+
+    # Runs 0 and 3 started at hour 432, run 1 and the empty run 4 at hour 480, and run 2 at hour 528.
+    assert (run_ids(run_id=1), run_ids(respondent="ZQNT")) == ([1] * 4, [2])
+    assert (run_ids(respondent="ZQNT", at=at(479)), run_ids(respondent="ZQNT", at=at(480))) == ([3, 3], [])
+    assert zones.snapshot("model_ready", 0).schema == zones.read("model_ready").schema
+    with pytest.raises(LookupError):
+        run_ids(respondent="ZQNT", at=at(431))
+
+
+def test_a_file_that_is_now_rejected_leaves_no_old_rows(spark, table, tmp_path):
+    cleaned = clean_files(table("raw_files"), str(tmp_path), "kept.csv")
+    assert_same_rows(read_cleaned(spark, str(tmp_path), "kept.csv").select(cleaned.columns), cleaned.toArrow())
+    spoiled = table("raw_files").where("file_id = 5").withColumn("content", F.lit("period,value"))
+    clean_files(spoiled, str(tmp_path), "kept.csv")
+    others = cleaned.where("file_id != 5").toArrow()
+    assert_same_rows(read_cleaned(spark, str(tmp_path), "kept.csv").select(cleaned.columns), others)
+
+
 def test_cleaned_files_are_sorted_stamped_and_audited(table, tmp_path):
     clean_files(table("raw_files"), str(tmp_path), "fuel")
     clean_files(table("raw_files"), str(tmp_path), "kept.csv")
     stamped, kept = sorted((tmp_path / "processed").iterdir())
     assert re.fullmatch(r"fuel_\d{8}_\d{6}\.csv", stamped.name) and kept.name == "kept.csv"
-    periods = [row["period"] for row in csv_rows(kept / "file_id=5")]
+    periods = [row["period"] for row in csv_rows(*kept.glob("*/file_id=5"))]
     assert periods == ["2024-03-08 05:00:00", "2024-03-09 00:00:00", "2024-03-09 00:00:00", "2024-03-10 02:00:00"]
     assert {row["status"] for row in csv_rows(tmp_path / "audit/kept.csv")} == {"ok", "missing_column", "bad_period"}
 
@@ -115,8 +165,8 @@ def test_quarantined_records_keep_their_original_fields(spark, table, tmp_path):
 def test_valid_and_quarantined_readings_make_up_the_input(spark, table, tmp_path):
     readings = table("fuel_readings")
     with pytest.raises(ValueError, match="type_name"):
-        quarantine_faults(readings.drop("type_name"), ["Gas"], str(tmp_path))
-    faulty = quarantine_faults(readings, ["Gas"], str(tmp_path))
+        quarantine_faults(readings.drop("type_name"), table("fuel_types"), str(tmp_path))
+    faulty = quarantine_faults(readings, table("fuel_types"), str(tmp_path))
     valid = spark.read.parquet(f"{tmp_path}/readings/status=valid")
     assert_same_rows(valid.union(faulty).select("reading_id"), readings.select("reading_id").toArrow())
 
@@ -139,7 +189,8 @@ def test_features_of_another_target_can_stay_unscaled(spark, awkward_dir, tmp_pa
     assert re.search(r"features_\d{8}_\d{6}$", saved.path) and saved.scaler() is None
     row = saved.rows.where("respondent = 'ZERO' AND type_name = 'Gas'").orderBy(F.desc("period")).first()
     assert (row.mwh, row.mwh_lag_24, row.total_generation) == (-3, -3, 0)
-    assert row.fuel_flags == [label == "Gas" for label in saved.manifest["fuel_flag_labels"]]
+    assert row.fuel_flags == [label == "Gas" for label in column(saved.flag_labels(), "label", "position")]
+    assert {"mwh_lag_24", "hour_sin"} <= set(saved.manifest["feature_names"]) <= set(saved.rows.columns) - {"mwh"}
 
 
 def test_a_training_set_is_saved_with_scaler_and_manifests(spark, sample_dir, tmp_path):
@@ -172,13 +223,20 @@ def test_a_dashboard_refresh_replaces_the_last_one(spark, table, tmp_path):
     assert flat.collect() == [(1, date(2024, 2, 20), date(2024, 2, 23))]
 
 
-def test_a_revision_updates_only_the_rows_it_changes_and_only_once(spark, table, tmp_path):
-    stored = MergedTable(spark, str(tmp_path), by_days())
+def test_point_in_time_samples_and_sequences_get_stamped_names_and_manifests(spark, table, tmp_path):
     readings = complete_readings(table("fuel_readings"))
-    original = readings.where("respondent = 'OLD' AND value = 20")
-    revision = original.withColumns({"reading_id": F.lit(10**6), "value": F.lit(0.5)})
-    for arrivals in (readings, revision, revision):
-        refresh_features(stored, arrivals, FUEL, FUEL_VERSION, WindowFeatures(lags=[2]))
-    assert stored.version() == 2
-    updated = stored.read().where("updated_in = 2").select("value", "value_lag_2")
-    assert sorted(updated.collect()) == [(0.5, 22), (18, 0.5)]
+    samples = publish_point_in_time_samples(readings, RAW_FUEL, str(tmp_path), length=3)
+    assert re.search(r"point_in_time_\d{8}_\d{6}$", samples.path)
+    assert samples.manifest["feature_names"] == ["x", "value_rolling_mean_168", "value_zscore"]
+    manifest = load_sequences(spark, f"{samples.path}_sequences").manifest
+    count = samples.rows.dropna(subset="y").count()
+    assert count and (manifest["x_shape"], manifest["y_shape"]) == ([count, 3, 1], [count, 1])
+    sequences = publish_sequences(readings.withColumn("one", F.lit(1)), RAW_FUEL, str(tmp_path))
+    assert re.search(r"/sequences_\d{8}_\d{6}$", sequences.path)
+
+
+@pytest.mark.parametrize("method", ["iqr", "zscore"])
+def test_flagged_rows_are_reported(spark, caplog, method):
+    with caplog.at_level(logging.INFO, "gridloom"):
+        flag_and_report(spark.range(100).selectExpr("double(if(id < 2, 1000, id % 5)) AS value"), method)
+    assert f"Outliers by {method}: 2" in caplog.text
