@@ -8,25 +8,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.forecasting.arima import DEFAULT_ORDER, score_arima
+from gridloom.forecasting.arima import DEFAULT_ORDER
+from gridloom.functions.clock import API_PERIOD_LENGTHS
 from gridloom.jobs.clean_files import clean_files
-from gridloom.jobs.dashboard import refresh_dashboard
+from gridloom.jobs.dashboard import refresh_dashboard, refresh_dashboard_from_zone
 from gridloom.jobs.etl import run_etl
-from gridloom.jobs.forecast import train_arima
+from gridloom.jobs.forecast import evaluate_arima
 from gridloom.jobs.ingest import PageSource, ingest_respondents, new_runs
 from gridloom.jobs.publish import publish_feature_table, publish_training_sequences
 from gridloom.operators.ordering import TRAIN_SHARE
 from gridloom.operators.sequences import SEQUENCE_LENGTH
 from gridloom.operators.series import Series
-from gridloom.operators.versions import current_demand, current_fuel
+from gridloom.operators.versions import FUEL_VERSION, current_demand, current_fuel
 from gridloom.plans import named_queries
 from gridloom.session import build_session
 from gridloom.sources.csv_objects import read_objects
 from gridloom.sources.datasets import FORMATS
 from gridloom.sources.files import read_readings, write_parquet
 from gridloom.sources.http import MAX_PAGES, HttpTransport, land_responses
-from gridloom.sources.merged_table import PARTITION_DAYS
-from gridloom.sources.zones import Zones
+from gridloom.sources.merged_table import BUCKETS, PARTITION_DAYS
+from gridloom.sources.zones import ZONE_VERSION, ZONES, Zones
 from gridloom.streaming.demand import CurrentDemand, DemandFeatures, ForecastErrors
 from gridloom.streaming.fuel import HourlyProfile, OutlierAlerts, PeriodMix, ReportingSessions
 from gridloom.streaming.landing import CleanReadings, PageIngest
@@ -74,34 +75,37 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the full feature table of raw readings."""
-    readings = read_readings(spark, args.input, args.input_format)
+    readings = _readings(spark, args)
     series = _series(readings, args)
     publish_feature_table(readings, series, args.root, args.name, args.target, args.scale, args.output_format)
 
 
 def training_set(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish scaled features and the sequence samples cut from them."""
-    readings = read_readings(spark, args.input, args.input_format)
+    readings = _readings(spark, args)
     publish_training_sequences(readings, _series(readings, args), args.root, args.length, args.horizon)
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the dashboard's tables from fuel readings."""
-    refresh_dashboard(read_readings(spark, args.input), args.root, args.first, args.last)
+    if args.zone:
+        refresh_dashboard_from_zone(Zones(spark, args.input), args.root, args.zone, args.run_id, args.first, args.last)
+    else:
+        refresh_dashboard(_readings(spark, args), args.root, args.first, args.last)
 
 
 def arima(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and score one ARIMA model per series of fuel or demand readings."""
-    readings = read_readings(spark, args.input)
-    current, series = current_fuel(readings) if "type_name" in readings.columns else current_demand(readings)
-    models = train_arima(current, series, args.root, args.order, args.train_share)
-    scores = score_arima(models, current, series, args.train_share).select(*series.keys, "status", "rmse")
-    write_parquet(scores, f"{args.root}/scores").show(truncate=False)
+    readings, version = _readings(spark, args), ZONE_VERSION if args.zone else FUEL_VERSION
+    current = current_fuel(readings, version=version) if "type_name" in readings.columns else current_demand(readings)
+    _, scores = evaluate_arima(*current, args.root, args.order, args.train_share)
+    scores.show(truncate=False)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over a landing folder."""
-    STREAMS[args.job](spark, args.root, args.partition_days).start(args.input, args.interval).awaitTermination()
+    job = STREAMS[args.job](spark, args.root, args.partition_days, args.buckets)
+    job.start(args.input, args.interval).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,6 +118,17 @@ def _live_source(args: argparse.Namespace) -> PageSource:
     return partial(land_responses, transport=HttpTransport(args.url), log_path=log_path, connections=args.connections)
 
 
+def _readings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if not args.zone:
+        if args.newest or args.run_id is not None:
+            raise SystemExit("--newest and --run-id need --zone")
+        return read_readings(spark, args.input, args.input_format)
+    zones = Zones(spark, args.input)
+    if args.run_id is not None:
+        return zones.readings(args.zone, zones.find(args.zone, args.run_id))
+    return zones.readings(args.zone, zones.newest(args.zone) if args.newest else None)
+
+
 def _report_runs(outcomes: DataFrame) -> int:
     outcomes.show(truncate=False)
     return 0 if outcomes.where("failure IS NOT NULL").isEmpty() else 1
@@ -144,16 +159,21 @@ def _parser() -> argparse.ArgumentParser:
     for command in (fetching, loading):
         command.add_argument("respondents", nargs="+")
         command.add_argument("--url", required=True, help="endpoint of the paged source")
-        command.add_argument("--frequency", default="hourly")
+        command.add_argument("--frequency", choices=API_PERIOD_LENGTHS, default="hourly")
         command.add_argument("--max-pages", type=int, default=MAX_PAGES)
         command.add_argument("--connections", type=int, default=8, help="concurrent requests")
     loading.add_argument("--started-at", type=datetime.fromisoformat, help="run stamp; repeat it to resume")
 
     add(clean).add_argument("--name", default="cleaned", help="output name; stamped unless it ends in .csv")
 
-    table, samples = add(features), add(training_set)
-    for command in (table, samples):
+    table, samples, charts, models = add(features), add(training_set), add(dashboard), add(arima)
+    for command in (table, samples, charts, models):
         command.add_argument("--input-format", choices=FORMATS, default="parquet")
+        command.add_argument("--zone", choices=ZONES, help="read this zone, with the root of an ETL as the input")
+        snapshots = command.add_mutually_exclusive_group()
+        snapshots.add_argument("--run-id", type=int, help="read only this run's snapshot of the zone")
+        snapshots.add_argument("--newest", action="store_true", help="read only each respondent's newest snapshot")
+    for command in (table, samples):
         command.add_argument("--target", default="value")
         command.add_argument("--keys", nargs="*", help="columns that tell series apart; none makes one sequence")
     table.add_argument("--name", help="output name; time-stamped by default")
@@ -162,17 +182,16 @@ def _parser() -> argparse.ArgumentParser:
     samples.add_argument("--length", type=int, default=SEQUENCE_LENGTH)
     samples.add_argument("--horizon", type=int, default=1)
 
-    charts = add(dashboard)
     charts.add_argument("--first", type=date.fromisoformat)
     charts.add_argument("--last", type=date.fromisoformat)
 
-    models = add(arima)
     models.add_argument("--order", type=int, nargs=3, default=DEFAULT_ORDER, metavar=("P", "D", "Q"))
     models.add_argument("--train-share", type=float, default=TRAIN_SHARE)
 
     streaming = add(stream)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--partition-days", type=int, default=PARTITION_DAYS, help="days per stored partition")
+    streaming.add_argument("--buckets", type=int, default=BUCKETS, help="groups of respondents that are stored apart")
     streaming.add_argument("--interval", help='how often to poll, such as "1 minute"; by default stop once caught up')
 
     add(query).add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

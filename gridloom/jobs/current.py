@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.clock import epoch
+from gridloom.functions.clock import epoch, hours
 from gridloom.operators.cleaning import blank_non_finite, complete_readings
 from gridloom.operators.cuts import gather
-from gridloom.operators.joins import join_lookup
+from gridloom.operators.joins import join_lookup, join_on
 from gridloom.operators.ordering import first_rows
 from gridloom.operators.series import Series
 from gridloom.operators.versions import FUEL_KEY, FUEL_VERSION, latest
@@ -27,7 +27,7 @@ def upsert_snapshots(table: MergedTable, readings: DataFrame) -> None:
     The result depends neither on the order of the merges nor on a batch being merged twice.
     """
     changes = blank_non_finite(readings).select(*FUEL_KEY, "reading_id", "fetched_at", "value")
-    table.merge(changes, lambda rows: latest(rows, FUEL_KEY, FUEL_VERSION))
+    table.keep_latest(changes, FUEL_KEY, FUEL_VERSION)
 
 
 def merge_stored_readings(table: MergedTable, readings: DataFrame) -> None:
@@ -57,12 +57,12 @@ def refresh_features(
     if not table.version():
         arrivals, fits = gather(arrivals, series.keys)
         rows = _with_features(latest(arrivals, key, version), series, features, fits)
-        table.upsert(checkpoint(rows.withColumns({"inserted_in": this_version, "updated_in": this_version})), key)
+        table.upsert(rows.withColumns({"inserted_in": this_version, "updated_in": this_version}), key)
         return
 
     source, numbers = F.struct(*version), F.struct(series.value, *features.names(series.value))
     old = F.struct(source.alias("source"), numbers.alias("numbers"), "inserted_in", "updated_in", "is_context")
-    revisited = _rows_to_revisit(table.read(), arrivals, series, features.lookback)
+    revisited = _rows_to_revisit(table, arrivals, series, features.lookback)
     candidates = revisited.select(*arrivals.columns, old.alias("_old")).unionByName(arrivals, allowMissingColumns=True)
     candidates, fits = gather(checkpoint(candidates), series.keys)
     merged = (
@@ -77,7 +77,7 @@ def refresh_features(
         "updated_in": F.when(same_numbers, F.col("_old.updated_in")).otherwise(this_version),
     }
     changed = _with_features(merged, series, features, fits).where(F.isnull("_old") | ~is_settled)
-    table.upsert(checkpoint(changed.withColumns(stamps).drop("_old")), key)
+    table.upsert(changed.withColumns(stamps).drop("_old"), key)
 
 
 def _with_features(rows: DataFrame, series: Series, features: WindowFeatures, fits: bool) -> DataFrame:
@@ -88,14 +88,28 @@ def _with_features(rows: DataFrame, series: Series, features: WindowFeatures, fi
 
 def _merge_usable(table: MergedTable, candidates: DataFrame) -> None:
     changes = complete_readings(candidates).select(*FUEL_KEY, "value", *_PRECEDENCE)
-    table.merge(changes, lambda rows: latest(rows, FUEL_KEY, _PRECEDENCE))
+    table.keep_latest(changes, FUEL_KEY, _PRECEDENCE)
 
 
-def _rows_to_revisit(stored: DataFrame, arrivals: DataFrame, series: Series, lookback: int) -> DataFrame:
-    """Each series' stored rows from its earliest arrival on, and ``lookback`` earlier ones as ``is_context``."""
-    since = arrivals.groupBy(*series.keys).agg(F.min(series.time).alias("_since"))
-    affected = join_lookup(stored, since, series.keys, "inner")
-    affected = affected.withColumn("is_context", series.time_column < F.col("_since"))
+def _rows_to_revisit(table: MergedTable, arrivals: DataFrame, series: Series, lookback: int) -> DataFrame:
+    """Each series' stored rows from its earliest arrival on, and ``lookback`` earlier ones as ``is_context``.
+
+    Only the buckets of these series are read, and their older partitions only for series with too
+    few rows in the ``2 * lookback`` hours before.
+    """
+    since = checkpoint(arrivals.groupBy(*series.keys).agg(F.min(series.time).alias("_since")))
+
+    def rows_of(chosen: DataFrame, partitions: set[int]) -> DataFrame:
+        rows = join_lookup(table.read(partitions), chosen, series.keys, "inner", chosen.count())
+        return rows.withColumn("is_context", series.time_column < F.col("_since"))
+
+    older, recent = table.partitions_around(since.withColumn(series.time, F.col("_since") - hours(2 * lookback)))
+    affected = rows_of(since, recent)
+    if older:
+        served = affected.where("is_context").groupBy(*series.keys).count().where(f"count >= {lookback}")
+        wanting = checkpoint(join_on(since, served, series.keys, "left_anti"))
+        before_wanting, _ = table.partitions_around(wanting.withColumn(series.time, F.col("_since")))
+        affected = affected.unionByName(rows_of(wanting, older & before_wanting))
     earlier = affected.where("is_context").withColumn("_age", epoch() - series.time_column)
     context = first_rows(earlier, series.keys, ["_age"], lookback).drop("_age", "position")
     return affected.where("NOT is_context").unionByName(context)

@@ -12,7 +12,7 @@ from gridloom.operators.ordering import consecutive_ranges
 from gridloom.operators.versions import FUEL_KEY, FUEL_VERSION, reading_versions, snapshot_changes
 from gridloom.operators.windows import WindowFeatures
 from gridloom.plans.inputs import FUEL, fuel_table, logged_pages
-from gridloom.sources.merged_table import MergedTable, by_days
+from gridloom.sources.merged_table import MergedTable
 from gridloom.sources.pages import assemble_runs
 from gridloom.sources.tables import load_table
 from gridloom.workspace import new_folder
@@ -32,7 +32,7 @@ def snapshot_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge the raw readings, in landing order, into a stored table of the newest row per fuel and hour."""
-    table = MergedTable(spark, new_folder(spark, "current"), by_days())
+    table = MergedTable(spark, new_folder(spark, "current"))
     readings = fuel_table(spark, data_dir)
     landed = consecutive_ranges(readings, "reading_id", batches)
     for in_batch in (*landed, landed[0]):
@@ -42,7 +42,7 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> Dat
 
 def merge_fetches_into_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current readings, merge the newly fetched runs into them, and tell each row's source."""
-    table = MergedTable(spark, new_folder(spark, "current"), by_days())
+    table = MergedTable(spark, new_folder(spark, "current"))
     merge_stored_readings(table, fuel_table(spark, data_dir))
     fetched = assemble_runs(load_table(spark, data_dir, "fetch_runs"), logged_pages(spark, data_dir))
     for _ in range(2):
@@ -55,7 +55,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, last_refresh
     features = WindowFeatures(lags=(1, 24, 168), rolling=(("max", 168),))
     readings = complete_readings(fuel_table(spark, data_dir))
     is_new = F.col("fetched_at") >= midnight(last_refresh)
-    table = MergedTable(spark, new_folder(spark, "features"), by_days())
+    table = MergedTable(spark, new_folder(spark, "features"))
     refresh_features(table, readings.where(~is_new), FUEL, FUEL_VERSION, features)
     old_version = table.version()
     for _ in range(2):

@@ -1,8 +1,9 @@
 """A partitioned Parquet table that takes upserts.
 
-A merge writes fresh copies of the partitions it touches and then commits a small file that lists
-the folder of every partition. Nothing is changed in place, so a merge that stops half-way leaves
-the last version readable, and so does one that finishes while a reader is still running.
+A merge reads the partitions that its keys fall into, computes on those keys alone, and writes fresh
+copies of the partitions that change. It then commits a small file that lists the folder of every
+partition. Nothing is changed in place, so a merge that stops half-way leaves the last version
+readable, and so does one that finishes while a reader is still running.
 """
 
 import re
@@ -17,47 +18,61 @@ from pyspark.sql.types import StructType
 
 from gridloom.functions.names import quoted
 from gridloom.operators.joins import join_on
-from gridloom.sources.files import read_parquet
-from gridloom.sources.filesystem import commit_json, committed_numbers, list_names, read_json
+from gridloom.operators.versions import latest
+from gridloom.sources.files import fresh_writer, read_parquet
+from gridloom.sources.filesystem import commit_json, last_committed, list_names, read_json
+from gridloom.workspace import checkpoint
 
 PARTITION_DAYS = 32
+BUCKETS = 4
 
-Update = Callable[[DataFrame], DataFrame]
 
+@dataclass(frozen=True)
+class Layout:
+    """A partition holds one hash bucket of ``key`` for a span of ``days``, or for ever without ``time``.
 
-def by_days(days: int = PARTITION_DAYS, time: str = "period") -> str:
-    """Partitioning for tables whose changes cluster in time. Fewer days mean smaller rewrites and more files."""
-    return f"floor(unix_date(date({quoted(time)})) / {days})"
+    More buckets and fewer days mean smaller rewrites and more files.
+    """
+
+    time: str | None = "period"
+    days: int = PARTITION_DAYS
+    key: str = "respondent"
+    buckets: int = BUCKETS
 
+    @property
+    def sql(self) -> str:
+        """A row's partition. The numbers of one bucket rise with time and are equal modulo ``buckets``."""
+        span = f"floor(unix_date(date({quoted(self.time)})) / {self.days})" if self.time else "0"
+        return f"{span} * {self.buckets} + pmod(xxhash64({quoted(self.key)}), {self.buckets})"
 
-def by_bucket(key: str = "respondent", buckets: int = 16) -> str:
-    """Partitioning for tables without a time axis."""
-    return f"pmod(xxhash64({quoted(key)}), {buckets})"
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` fall into, whose number the calendar and the buckets bound."""
+        return {number for (number,) in rows.selectExpr(self.sql).distinct().collect()}
 
 
 @dataclass(frozen=True, eq=False)
 class MergedTable:
-    """The table at ``path``, split by ``partition``: SQL for a whole number that follows from the key.
+    """The table at ``path``. A row's partition in the ``layout`` must follow from its keys.
 
-    There must be one writer at a time. A merge may pass a ``batch_id``, after which ``has_applied``
+    There must be one writer at a time. A change may pass a ``batch_id``, after which ``has_applied``
     is true for it and all smaller ones.
     """
 
     spark: SparkSession
     path: str
-    partition: str
+    layout: Layout = Layout()
 
     def version(self) -> int:
-        """How many merges have been committed."""
-        return max(committed_numbers(self.spark, f"{self.path}/_versions"), default=0)
+        """How many changes have been committed."""
+        return last_committed(self.spark, f"{self.path}/_versions")
 
     def has_applied(self, batch_id: int) -> bool:
-        """Whether a streaming batch is already part of the table."""
+        """Whether this streaming batch, or a later one, has changed the table."""
         return batch_id <= self._listing(self.version())["batch_id"]
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` fall into."""
-        return [number for (number,) in rows.selectExpr(self.partition).distinct().collect()]
+    def lags_behind(self, source: "MergedTable") -> bool:
+        """Whether this table is yet to be made, or a streaming batch has changed ``source`` but not this table."""
+        return not (self.version() and self.has_applied(source._listing(source.version())["batch_id"]))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions by default."""
@@ -67,36 +82,43 @@ class MergedTable:
         chosen = (folder for name, folder in listing["folders"].items() if partitions is None or name in partitions)
         return read_parquet(self.spark, [f"{self.path}/{f}" for f in chosen], StructType.fromJson(listing["schema"]))
 
-    def merge(self, changes: DataFrame, fold: Update, batch_id: int = -1) -> list[int]:
-        """Add ``changes``, let ``fold`` reduce the rows of one key to one, and return the touched partitions."""
-        return self._rewrite(changes, lambda stored: fold(stored.unionByName(changes)), batch_id)
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys`` in all its columns."""
+        return join_on(self.read(self.layout.partitions_of(keys)), keys.distinct(), keys.columns, "left_semi")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int = -1) -> None:
-        """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""
-        self._rewrite(
-            rows, lambda stored: join_on(stored, rows.select(*keys), keys, "left_anti").unionByName(rows), batch_id
-        )
-
-    def replace(self, partitions: Collection[int], rows: DataFrame, batch_id: int = -1) -> None:
-        """Make ``rows``, which must all fall into ``partitions``, the whole content of those partitions."""
-        version = self.version()
-        if version and not partitions:
-            return
-        folder = f"v{version + 1}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing lets adaptive execution split a partition that holds most of the rows.
-        arranged = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
-        arranged.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+    def partitions_around(self, rows: DataFrame) -> tuple[set[int], set[int]]:
+        """The stored partitions in the buckets of ``rows``: those before a bucket's first row, and the others."""
+        buckets = self.layout.buckets
+        firsts = {name % buckets: name for name in sorted(self.layout.partitions_of(rows), reverse=True)}
+        related = {name for name in self._listing(self.version())["folders"] if name % buckets in firsts}
+        earlier = {name for name in related if name < firsts[name % buckets]}
+        return earlier, related - earlier
 
-        earlier, written = self._listing(version), list_names(self.spark, f"{self.path}/{folder}")
-        kept = {name: place for name, place in earlier["folders"].items() if name not in partitions}
-        fresh = {name: f"{folder}/part={name}" for name in partitions if f"part={name}" in written}
-        listing = {
-            "batch_id": max(batch_id, earlier["batch_id"]),
-            "folders": kept | fresh,
-            "partition": self.partition,
-            "schema": rows.schema.jsonValue(),
-        }
-        commit_json(self.spark, f"{self.path}/_versions/{version + 1}.json", listing)
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int = -1) -> None:
+        """Insert ``rows`` in place of all stored rows with their keys. Without rows, nothing is written."""
+        rows, version = checkpoint(rows), self.version()
+        partitions = self.layout.partitions_of(rows)
+        if not version:
+            self._commit(partitions, rows, version, batch_id)
+        elif partitions:
+            others = join_on(self.read(partitions), rows.select(*map(quoted, keys)), keys, "left_anti")
+            self._commit(partitions, others.unionByName(rows), version, batch_id)
+
+    def keep_latest(self, changes: DataFrame, keys: Sequence[str], version: Sequence[str], batch_id: int = -1) -> None:
+        """Keep per key the row that is greatest in ``version``. Changes that bring nothing newer write nothing."""
+        newer, rank = latest(changes, keys, version), F.struct(*map(quoted, version))
+        if self.version():
+            known = self.read(self.layout.partitions_of(changes)).select(*map(quoted, keys), rank.alias("_known"))
+            newer = join_on(newer, known, keys).where(F.isnull("_known") | (rank > F.col("_known"))).drop("_known")
+        self.upsert(newer, keys, batch_id)
+
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], batch_id: int = -1
+    ) -> None:
+        """Replace the rows of the changed keys by what ``fold`` makes of them and the ``changes``."""
+        if self.version():
+            changes = self.lookup(changes.select(*map(quoted, keys))).unionByName(changes)
+        self.upsert(fold(changes), keys, batch_id)
 
     def superseded_folders(self) -> list[str]:
         """The writes that the current version no longer reads, which may be expired once no reader needs them."""
@@ -105,15 +127,24 @@ class MergedTable:
         writes = filter(None, (re.fullmatch(r"v(\d+)-\w+", name) for name in list_names(self.spark, self.path)))
         return [f"{self.path}/{write[0]}" for write in writes if int(write[1]) <= version and write[0] not in live]
 
-    def _rewrite(self, changes: DataFrame, update: Update, batch_id: int) -> list[int]:
-        touched = self.partitions_of(changes)
-        self.replace(touched, update(self.read(touched) if self.version() else changes.limit(0)), batch_id)
-        return touched
+    def _commit(self, partitions: Collection[int], rows: DataFrame, version: int, batch_id: int) -> None:
+        """Make ``rows`` the whole content of ``partitions`` in the version after ``version``."""
+        folder, earlier = f"v{version + 1}-{uuid.uuid4().hex[:8]}", self._listing(version)
+        # Rebalancing lets adaptive execution split a partition that holds most of the rows.
+        arranged = rows.withColumn("part", F.expr(self.layout.sql)).hint("rebalance", "part")
+        fresh_writer(arranged).partitionBy("part").parquet(f"{self.path}/{folder}")
+        listing = {
+            "batch_id": max(batch_id, earlier["batch_id"]),
+            "folders": earlier["folders"] | {name: f"{folder}/part={name}" for name in partitions},
+            "partition": self.layout.sql,
+            "schema": rows.schema.jsonValue(),
+        }
+        commit_json(self.spark, f"{self.path}/_versions/{version + 1}.json", listing)
 
     def _listing(self, version: int) -> dict[str, Any]:
         if not version:
             return {"batch_id": -1, "folders": {}, "schema": None}
         listing = read_json(self.spark, f"{self.path}/_versions/{version}.json")
-        if listing["partition"] != self.partition:
+        if listing["partition"] != self.layout.sql:
             raise ValueError(f"The table at {self.path} is partitioned by {listing['partition']}")
         return listing | {"folders": {int(name): folder for name, folder in listing["folders"].items()}}

@@ -10,9 +10,10 @@ from gridloom.functions.numbers import is_finite
 from gridloom.jobs.current import refresh_features
 from gridloom.operators.cleaning import blank_non_finite
 from gridloom.operators.series import Series
-from gridloom.operators.versions import DEMAND_KEY, DEMAND_VERSION, latest
+from gridloom.operators.versions import DEMAND_KEY, DEMAND_VERSION
 from gridloom.operators.windows import WindowFeatures, rolling_grid
 from gridloom.streaming.job import StreamJob, not_seen_before
+from gridloom.workspace import checkpoint
 
 ONLINE_FEATURES = WindowFeatures(lags=(1, 24, 168), rolling=rolling_grid([24], ["mean", "std"]), diffs=(1,))
 
@@ -34,7 +35,8 @@ class CurrentDemand(StreamJob):
         if self.current.has_applied(batch_id):
             return
         self.versions.append(not_seen_before(batch.distinct(), ["demand_id"], self.versions, batch_id), batch_id)
-        self.current.merge(self.versions.read([batch_id]).withColumn("n_versions", F.lit(1)), self._fold, batch_id)
+        arrivals = self.versions.read([batch_id]).withColumn("n_versions", F.lit(1))
+        self.current.merge(arrivals, DEMAND_KEY, self._fold, batch_id)
 
     def result(self) -> DataFrame:
         return self.current.read()
@@ -77,20 +79,23 @@ class ForecastErrors(StreamJob):
     table = "demand_readings"
 
     def __post_init__(self) -> None:
-        self.demand = self.dated_table("demand")
+        self.demand = self.dated_table("demand", "day")
         self.scores = self.dated_table("scores", "day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_finite(F.col("value")))
+        return stream.where(is_finite(F.col("value"))).withColumn("day", F.col("period").cast("date"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.demand.merge(batch, lambda rows: latest(rows, DEMAND_KEY, DEMAND_VERSION))
-
-        # A reading is scored on its own day and forecasts the next. A partition also needs the day before it.
-        days = batch.selectExpr("explode(array(date(period), date(period) + 1)) AS day")
-        affected = self.scores.partitions_of(days)
-        scores = daily_naive_errors(self.demand.read({*affected, *(part - 1 for part in affected)}))
-        self.scores.replace(affected, scores.where(F.expr(self.scores.partition).isin(affected)))
+        self.demand.keep_latest(batch, DEMAND_KEY, DEMAND_VERSION, batch_id)
+        if not self.scores.lags_behind(self.demand):
+            return
+        # A reading is scored on its own day and forecasts the next. Scoring a day also needs the day before it.
+        days = checkpoint(batch.select("respondent", "day").distinct())
+        needed, affected = (
+            days.selectExpr("respondent", f"explode(sequence({first}, day + 1)) AS day") for first in ("day - 1", "day")
+        )
+        scores = daily_naive_errors(self.demand.lookup(needed)).join(affected, affected.columns, "left_semi")
+        self.scores.upsert(scores, affected.columns, batch_id)
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -35,9 +35,11 @@ class PeriodMix(StreamJob):
         return complete_readings(stream).select(*FUEL_KEY, *FUEL_VERSION, "value")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.readings.merge(batch, lambda rows: latest(rows, FUEL_KEY, FUEL_VERSION))
+        self.readings.keep_latest(batch, FUEL_KEY, FUEL_VERSION, batch_id)
+        if not self.hours.lags_behind(self.readings):
+            return
         hours = (
-            self.readings.read(touched)
+            self.readings.lookup(batch.select(*HOUR_KEYS))
             .groupBy(*HOUR_KEYS)
             .agg(
                 F.count("*").cast("int").alias("n_fuels"),
@@ -46,7 +48,7 @@ class PeriodMix(StreamJob):
                 percentage(F.max("value"), F.sum("value")).alias("dominant_percentage"),
             )
         )
-        self.hours.replace(touched, hours)
+        self.hours.upsert(hours, HOUR_KEYS, batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -65,7 +67,7 @@ class HourlyProfile(StreamJob):
         return profile_by_hour(complete_readings(stream), _SERIES, F.max("period").alias("last_period"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.profile.upsert(checkpoint(batch), [*_SERIES, "hour"])
+        self.profile.keep_latest(checkpoint(batch), [*_SERIES, "hour"], ["n_readings"])
 
     def result(self) -> DataFrame:
         return self.profile.read()

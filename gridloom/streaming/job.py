@@ -13,7 +13,7 @@ from gridloom.operators.ordering import consecutive_ranges
 from gridloom.session import overridden, task_count
 from gridloom.sources.batch_log import BatchLog
 from gridloom.sources.filesystem import list_names, move
-from gridloom.sources.merged_table import PARTITION_DAYS, MergedTable, by_bucket, by_days
+from gridloom.sources.merged_table import BUCKETS, PARTITION_DAYS, Layout, MergedTable
 from gridloom.sources.tables import SCHEMAS, widened
 
 
@@ -30,18 +30,19 @@ class StreamJob(ABC):
     spark: SparkSession
     root: str
     partition_days: int = PARTITION_DAYS
+    buckets: int = BUCKETS
 
     def log(self, name: str) -> BatchLog:
         """One of the job's append-only tables."""
         return BatchLog(self.spark, f"{self.root}/{name}")
 
     def dated_table(self, name: str, time: str = "period") -> MergedTable:
-        """One of the job's merged tables that is partitioned by time."""
-        return MergedTable(self.spark, f"{self.root}/{name}", by_days(self.partition_days, time))
+        """One of the job's merged tables that is partitioned by time and respondent."""
+        return MergedTable(self.spark, f"{self.root}/{name}", Layout(time, self.partition_days, buckets=self.buckets))
 
     def respondent_table(self, name: str) -> MergedTable:
         """One of the job's merged tables that is partitioned by respondent."""
-        return MergedTable(self.spark, f"{self.root}/{name}", by_bucket())
+        return MergedTable(self.spark, f"{self.root}/{name}", Layout(time=None, buckets=self.buckets))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming plan whose output ``process`` receives."""

@@ -8,6 +8,7 @@ from gridloom import cli
 from gridloom.sources.datasets import load_saved
 from gridloom.sources.zones import Zones
 from tests.support.awkward_tables import at, page_body, record
+from tests.support.compare import column
 
 
 @pytest.fixture
@@ -39,6 +40,35 @@ def test_etl_exits_with_1_if_any_run_fails(spark, run, tmp_path):
     assert Zones(spark, f"{tmp_path}/out").read("model_ready").count() == 1
 
 
+def test_the_output_of_the_etl_feeds_the_dashboard_forecasts_and_features(spark, tmp_path):
+    def run(command, root):
+        assert cli.main([*command.split(), "--root", f"{tmp_path}/{root}"], spark) == 0
+
+    def fetch(request, records):
+        body = page_body(*records)
+        with patch.object(cli, "HttpTransport", lambda url: lambda page: (200, body)):
+            run(f"etl {request} --url unused", "lake")
+
+    fetch("EAST --started-at 2024-03-01", [record(hour, hour % 7) for hour in range(30)])
+    fetch("EAST --started-at 2024-03-02", [record(29, 50), record(28, 40)])
+    fetch("WEST --frequency daily", [record(0, 9, period="2024-02-05")])
+    oldest = Zones(spark, f"{tmp_path}/lake").ledger("raw").orderBy("stamp").first().run_id
+    lake = f"--input {tmp_path}/lake --zone model_ready"
+
+    run(f"dashboard {lake}", "charts")
+    profile = spark.read.parquet(f"{tmp_path}/charts/profile").select("respondent", "hour", "avg_value")
+    assert sorted(profile.collect()) == [("EAST", 4, 40), ("EAST", 5, 50), ("WEST", 0, 9)]
+    run(f"dashboard {lake} --run-id {oldest} --last 2024-02-20", "charts")
+    assert spark.read.parquet(f"{tmp_path}/charts/mix").count() == 24
+
+    run(f"arima {lake}", "arima")
+    assert column(spark.read.parquet(f"{tmp_path}/arima/forecasts"), "actual") == [3, 4, 5, 6, 40, 50]
+    assert column(spark.read.parquet(f"{tmp_path}/arima/scores"), "status", "respondent") == ["ok", "too_short"]
+
+    run(f"features {lake} --newest --no-scale --name newest", "features")
+    assert column(load_saved(spark, f"{tmp_path}/features/newest").rows, "value_lag_1") == [None, None, 40]
+
+
 @pytest.mark.parametrize(
     ("command", "output"),
     [

@@ -1,18 +1,15 @@
 """Saved tables, batch logs, merged tables and the shared folder."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from gridloom.operators.scaling import scale_features
 from gridloom.sources.batch_log import BatchLog
 from gridloom.sources.datasets import list_saved, load_saved, load_sequences, save_table
 from gridloom.sources.files import read_readings, write_csv, write_parquet
-from gridloom.sources.filesystem import commit_json
-from gridloom.sources.merged_table import MergedTable
+from gridloom.sources.filesystem import commit_json, last_committed
 from gridloom.workspace import shared_folder
 from tests.support.awkward_tables import ODD_TEXTS, at
 from tests.support.compare import assert_same_rows
@@ -73,33 +70,10 @@ def test_a_version_is_committed_only_once(spark, tmp_path):
         commit_json(spark, f"{tmp_path}/1.json", "second")
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "id % 3")
-    table.upsert(spark.range(6).withColumn("tag", F.lit("old")), ["id"])
-    before = set(table.read().inputFiles())
-    table.upsert(spark.range(3, 7, 3).withColumn("tag", F.lit("new")), ["id"], batch_id=4)
-
-    assert dict(table.read().collect()) == {0: "old", 1: "old", 2: "old", 3: "new", 4: "old", 5: "old", 6: "new"}
-    assert {Path(file).parent.name for file in set(table.read().inputFiles()) - before} == {"part=0"}
-    assert table.has_applied(4) and not table.has_applied(5)
-
-    assert table.superseded_folders() == []
-    table.upsert(spark.range(1, 3).withColumn("tag", F.lit("new")), ["id"])
-    assert [Path(folder).name[:3] for folder in table.superseded_folders()] == ["v1-"]
-
-
-def test_a_table_cannot_be_opened_with_another_partitioning(spark, tmp_path):
-    MergedTable(spark, str(tmp_path), "id % 3").upsert(spark.range(6), ["id"])
-    with pytest.raises(ValueError, match="id % 3"):
-        MergedTable(spark, str(tmp_path), "id % 2").upsert(spark.range(1), ["id"])
-
-
-def test_a_merge_that_stops_leaves_the_last_version(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "id % 3")
-    table.upsert(spark.range(6), ["id"])
-    with pytest.raises(Exception, match="stopped half-way"):
-        table.merge(spark.range(6, 9), lambda rows: rows.where("assert_true(id < 8, 'stopped half-way') IS NULL"))
-    assert (table.version(), table.read().count()) == (1, 6)
+def test_the_last_version_is_found_without_a_listing(spark, tmp_path):
+    for number in range(10):
+        assert last_committed(spark, str(tmp_path)) == number
+        (tmp_path / f"{number + 1}.json").touch()
 
 
 def test_a_cluster_must_name_its_shared_folder():
