@@ -19,6 +19,7 @@ from gridloom.forecasting.baselines import score_baselines
 from gridloom.forecasting.day_shapes import cluster_shapes, day_shapes
 from gridloom.forecasting.diagnostics import autocorrelations, one_step_filter
 from gridloom.forecasting.linear import forecast_recursively
+from gridloom.forecasting.seasonal import decompose
 from gridloom.jobs.forecast import publish_outlook, train_arima, train_pooled_models, train_shared_model
 from gridloom.operators.ordering import TRAIN_SHARE
 from gridloom.plans.inputs import RAW_FUEL, fuel_table, latest_demand, latest_fuel, raw_fuel
@@ -85,6 +86,11 @@ def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return autocorrelations(*latest_fuel(spark, data_dir))
 
 
+def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fuel series as trend, daily and weekly pattern and remainder, with its seasonally adjusted values."""
+    return decompose(*latest_fuel(spark, data_dir, hourly=True))
+
+
 def baseline_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out errors of three simple forecasts of every raw series, as yardsticks for fitted models."""
     return score_baselines(raw_fuel(spark, data_dir), RAW_FUEL)

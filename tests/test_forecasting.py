@@ -1,6 +1,8 @@
 """Likelihoods against dense Gaussian algebra, and models against closed forms and known parameters."""
 
+import logging
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,11 +13,12 @@ from pytest import approx
 from gridloom.forecasting.arima import fit_arima, forecast_arima, score_arima
 from gridloom.forecasting.arma import Likelihood, likelihood, recursive_filter, spanned_likelihood
 from gridloom.forecasting.day_shapes import cluster_shapes
+from gridloom.forecasting.diagnostics import one_step_filter
 from gridloom.forecasting.estimation import Estimate, maximize
-from gridloom.jobs.forecast import train_shared_model
+from gridloom.jobs.forecast import publish_outlook, train_pooled_models, train_shared_model
 from gridloom.operators.ordering import held_out
 from gridloom.operators.series import Series
-from gridloom.plans.inputs import latest_demand
+from gridloom.plans.inputs import fuel_table, latest_demand, latest_fuel
 from gridloom.session import overridden
 from tests.support.awkward_tables import at
 from tests.support.compare import column
@@ -133,3 +136,46 @@ def test_rare_shapes_get_clusters_of_their_own(spark, distinct):
     shapes = spark.range(300).selectExpr(f"array_repeat(if(id < {distinct}, 1 + id / 1000D, 1D), 24) AS shape")
     clusters = cluster_shapes(shapes).groupBy("cluster").agg(F.max("distance")).collect()
     assert [distance for _, distance in clusters] == approx([0] * distinct)
+
+
+@pytest.mark.parametrize("keys", [("name",), ()])
+def test_the_filter_carries_its_state_exactly_across_blocks(spark, cramped, keys):
+    shocks = np.random.default_rng(0).normal(size=599)
+    levels = np.concatenate([[5], 5 + apply_arma(shocks, [0.6], [0.999]).cumsum()])
+    rows = [("long", at(hour), value) for hour, value in enumerate(levels.tolist())]
+    table = spark.createDataFrame(rows, "name string, period timestamp_ntz, value double")
+    series = Series(keys).planned_for(table)
+    first, *residuals = column(one_step_filter(table, series, ar=0.6, ma=0.999), "residual")
+    assert series.planned.is_split and first is None
+    assert_allclose(residuals, shocks, atol=1e-9)
+
+
+def test_a_high_order_search_starts_from_many_points_and_ends_on_a_summit():
+    changes = apply_arma(np.random.default_rng(0).normal(size=400), [0.5, -0.3], [0.4])
+    evaluate = Mock(wraps=partial(likelihood, changes))
+    fit = maximize(evaluate, 4, 3, len(changes))
+    assert len(evaluate.call_args_list[0].args[0]) > 50
+    assert maximize(evaluate, 4, 3, len(changes), [fit]).log_likelihood < fit.log_likelihood + 0.01
+
+
+def test_pooled_models_are_stored_with_their_test_errors(spark, sample_dir, tmp_path):
+    predictions = train_pooled_models(*latest_fuel(spark, sample_dir), ["type_name"], str(tmp_path)).toPandas()
+    errors = ((predictions["prediction"] - predictions["actual"]) ** 2).groupby(predictions["type_name"]).mean() ** 0.5
+    models = spark.read.parquet(f"{tmp_path}/models").collect()
+    assert {model.type_name: model.rmse for model in models} == approx(errors.to_dict())
+
+
+def test_an_outlook_replaces_the_last_one(spark, sample_dir, tmp_path):
+    readings = fuel_table(spark, sample_dir)
+    publish_outlook(readings, str(tmp_path))
+    publish_outlook(readings.where("respondent = 'ZQNT'"), str(tmp_path), steps=2)
+    outlook = spark.read.parquet(f"{tmp_path}/outlook").select("respondent", "step")
+    assert sorted(outlook.collect()) == [("ZQNT", 1), ("ZQNT", 2)]
+
+
+@pytest.mark.parametrize("horizon", [1, 2])
+def test_a_shared_model_reports_its_test_error_per_step(spark, sample_dir, tmp_path, caplog, horizon):
+    with caplog.at_level(logging.INFO, "gridloom"):
+        rows = train_shared_model(*latest_demand(spark, sample_dir), str(tmp_path), 24, horizon).toPandas()
+    errors = ((rows["prediction"] - rows["actual"]) ** 2).groupby(rows["step"]).mean() ** 0.5
+    assert caplog.records[-1].args == approx(errors.to_dict())

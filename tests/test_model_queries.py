@@ -5,6 +5,9 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from gridloom.forecasting.arima import fit_arima
+from gridloom.jobs.forecast import train_pooled_models
+from gridloom.plans.inputs import latest_demand, latest_fuel
 from gridloom.plans.models import queries
 from tests.support.compare import assert_same_rows, latest_values
 from tests.support.plain_arima import check_first_order, kalman
@@ -36,6 +39,14 @@ def rmse(actual, forecast):
     return np.sqrt(np.mean((actual - forecast) ** 2))
 
 
+def plain_forecast(model, train, steps):
+    if model["d"] == 1:
+        return kalman(train, model["ar"][None], model["ma"][None], steps)[2][0]
+    # Without differencing, the model is that of the running sum with it.
+    sums = np.cumsum([0, *train - model["mean"]])
+    return np.diff(kalman(sums, model["ar"][None], model["ma"][None], steps)[2][0], prepend=sums[-1]) + model["mean"]
+
+
 def ridge(features, target):
     """Intercept and weights, as plain least squares with one extra row per penalized weight."""
     design = np.vstack((np.column_stack((np.ones(len(target)), features)), np.eye(features.shape[1] + 1)[1:]))
@@ -119,11 +130,15 @@ def test_order_search_finds_local_optima_that_respect_nesting(spark, data_dir):
 
 def test_orders_are_ranked_by_held_out_error(spark, data_dir):
     result = by_respondent(queries.arima_order_scores(spark, data_dir), "p", "d", "q")
+    fitted_orders = next(iter(result.values()))[["p", "d", "q"]].to_numpy()[2:].tolist()
+    fits = [by_respondent(fit_arima(*latest_demand(spark, data_dir), order), "respondent") for order in fitted_orders]
     for respondent, rows in demand_series(data_dir).items():
         (train, test), scores = split(rows), result.pop(respondent)
         assert scores["status"].tolist() == [status_of(train)] * 4
         if status_of(train) == "ok":
             assert_allclose(scores["rmse"].iloc[:2], (rmse(test, train.mean()), rmse(test, train[-1])))
+            for models, error in zip(fits, scores["rmse"].iloc[2:], strict=True):
+                assert_allclose(error, rmse(test, plain_forecast(models[respondent].iloc[0], train, len(test))), 1e-6)
             assert scores.loc[scores["is_best"], "rmse"].tolist() == [scores["rmse"].min(skipna=False)]
         else:
             assert scores["rmse"].isna().all() and not scores["is_best"].any()
@@ -158,7 +173,9 @@ def test_one_step_filter(spark, data_dir):
     assert_same_rows(queries.arima_one_step_filter(spark, data_dir), expected)
 
 
-def test_linear_model_per_fuel(spark, data_dir):
+def test_linear_model_per_fuel(spark, data_dir, tmp_path):
+    train_pooled_models(*latest_fuel(spark, data_dir), ["type_name"], str(tmp_path))
+    stored = {model.type_name: model for model in spark.read.parquet(f"{tmp_path}/models").collect()}
     rows = latest_values(data_dir, "fuel_readings")
     series, angle = rows.groupby(FUEL_KEYS)["value"], 2 * np.pi * rows["period"].dt.hour / 24
     features = np.column_stack((*(series.shift(lag) for lag in (1, 2, 3, 24)), np.sin(angle), np.cos(angle)))
@@ -169,6 +186,8 @@ def test_linear_model_per_fuel(spark, data_dir):
         train, test = usable & is_train, usable & ~is_train
         if train.sum() >= 50:
             weights = ridge(features[train], rows["value"][train])
+            assert_allclose(sorted(stored[label].coefficients.values()), sorted(weights), atol=1e-6)
+            assert_allclose(stored[label].coefficients["intercept"], weights[0], atol=1e-6)
             rows.loc[test, "prediction"] = weights[0] + features[test] @ weights[1:]
     expected = rows.dropna().rename(columns={"value": "actual"})
     assert_same_rows(queries.linear_fuel_model(spark, data_dir), expected, atol=1e-6)
