@@ -34,5 +34,5 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: smaller, and later reads skip the columns they do not need."""
     folder = new_folder(df.sparkSession, "stored")
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
