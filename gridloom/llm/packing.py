@@ -20,6 +20,7 @@ from gridloom.llm.packing_patterns import Pattern, plan_patterns
 from gridloom.llm.tokenizing import TokenizerFile
 from gridloom.operators.joins import broadcast_if_small
 from gridloom.operators.prefix_sums import add_prefix_sums
+from gridloom.session import task_count
 from gridloom.workspace import stored
 
 _PIECE = "piece int, start long, length long, ids binary"
@@ -74,7 +75,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") ->
             "first_offset + (rank - first_rank) % width * length AS `offset`",
         )
     )
-    return unboxed(rows.join(places.hint("merge"), "number", "left"), "sequence_id", "offset")
+    # A hash join moves the pieces once without sorting them, and each task holds a bounded share of the places.
+    tasks = task_count(pieces.sparkSession, int(histogram.sum()))
+    placed = rows.join(places.repartition(tasks, "number").hint("shuffle_hash"), "number", "left")
+    return unboxed(placed, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
