@@ -46,9 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a sequence and a checksum of its token ids."""
+    """The pieces of all rows, repeats included, with their token ids, a checksum and their place in a sequence."""
     pieces = cut_pieces(docs, recipe.SEQUENCE_TOKENS, recipe.END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), recipe.SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), recipe.SEQUENCE_TOKENS)
 
 
 STAGES = [
