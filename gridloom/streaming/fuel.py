@@ -89,8 +89,9 @@ class ReportingSessions(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self.sessions.has_applied(batch_id):
-            pieces = hourly_sessions(batch, ["respondent"])
-            self.sessions.merge(pieces, lambda rows: merge_sessions(rows, ["respondent"], self.max_gap_hours), batch_id)
+            key = ["respondent"]
+            pieces = hourly_sessions(batch, key)
+            self.sessions.merge(pieces, key, lambda rows: merge_sessions(rows, key, self.max_gap_hours), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
