@@ -7,6 +7,7 @@ built from Spark's own functions. Fitting shuffles bucket counts only, and judgi
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -34,24 +35,30 @@ class Thresholds:
 
 
 def fit_log_ratios(
-    raw: DataFrame, trusted: DataFrame, text_col: str = "text", buckets: int = 1 << 16, smoothing: float = 10.0
+    docs: DataFrame,
+    is_trusted: Column,
+    is_raw: Column | bool = True,
+    text_col: str = "text",
+    buckets: int = 1 << 16,
+    smoothing: float = 10.0,
 ) -> list[int]:
-    """For each hash bucket, log(trusted probability / raw probability) in millionths, from all texts of both tables.
+    """For each hash bucket, log(trusted probability / raw probability) in millionths, from one pass over all texts.
 
-    Both multinomials are mixed with the same uniform share, worth ``smoothing`` n-grams per bucket
-    of the smaller table, so a bucket with little evidence gets a ratio near 0. Null texts add nothing
-    and repeated rows count each time. If either table has no words, all ratios are 0.
+    By default the trusted texts are part of the raw corpus. Both multinomials are mixed with the same
+    uniform share, worth ``smoothing`` n-grams per bucket of the smaller side, so a bucket with little
+    evidence gets a ratio near 0. A null text adds nothing, a null condition is false, and repeated rows
+    count each time. If either side has no words, all ratios are 0.
     """
-
-    def hashed(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        ngrams = _let(_word_hashes(words_of(text_of(text_col))), lambda words: F.concat(words, _pair_hashes(words)))
-        return docs.select(F.explode(ngrams).alias("ngram"), F.lit(is_trusted).alias("is_trusted"))
-
+    word, following = F.col("word"), F.get("words", F.col("place") + 1)
+    ngrams = F.array(F.xxhash64(word), F.when(following.isNotNull(), F.xxhash64(word, following)))
     counts = (
-        hashed(raw, False)
-        .union(hashed(trusted, True))
-        .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
-        .agg(F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw"))
+        docs.select(words_of(text_of(text_col)).alias("words"), is_trusted.alias("trusted"), F.lit(is_raw).alias("raw"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .where(word.isNotNull())
+        .select("trusted", "raw", F.explode_outer(ngrams).alias("ngram"))
+        .where("ngram IS NOT NULL")
+        .groupBy(F.pmod("ngram", F.lit(buckets)))
+        .agg(F.count_if("trusted").alias("trusted"), F.count_if("raw").alias("raw"))
         .collect()
     )
     n_trusted, n_raw = sum(row.trusted for row in counts), sum(row.raw for row in counts)
@@ -85,7 +92,7 @@ def apply_quality_rules(
 
 
 def _verdict(text: Column, log_ratios: list[int], thresholds: Thresholds) -> Column:
-    def measure(words: Column, hashes: Column, pairs: Column) -> Column:
+    def measure(words: Column, pairs: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -93,7 +100,7 @@ def _verdict(text: Column, log_ratios: list[int], thresholds: Thresholds) -> Col
             "n_dup_lines": _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _surplus),
             "n_repeat_words": _let(_window_hashes(pairs), _words_in_repeats),
         }
-        ratio = _mean_log_ratio(F.concat(hashes, pairs), log_ratios)
+        ratio = _mean_log_ratio(words, pairs, log_ratios)
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), ratio.alias("log_ratio"))
 
     def decide(found: Column) -> Column:
@@ -102,12 +109,7 @@ def _verdict(text: Column, log_ratios: list[int], thresholds: Thresholds) -> Col
         kept = ~failed & (found.log_ratio >= thresholds.min_log_ratio)
         return found.withField("base_failed", failed).withField("kept", kept)
 
-    def measure_words(words: Column) -> Column:
-        return _let(
-            _word_hashes(words), lambda hashes: _let(_pair_hashes(hashes), lambda pairs: measure(words, hashes, pairs))
-        )
-
-    return _let(_let(words_of(text), measure_words), decide)
+    return _let(_let(words_of(text), lambda words: _let(_pair_hashes(words), partial(measure, words))), decide)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -115,12 +117,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
-def _pair_hashes(hashes: Column) -> Column:
-    return F.transform(_without_last(hashes, 1), lambda first, place: F.xxhash64(first, hashes[place + 1]))
+def _pair_hashes(words: Column) -> Column:
+    return F.transform(_without_last(words, 1), lambda word, place: F.xxhash64(word, words[place + 1]))
 
 
 def _window_hashes(pairs: Column) -> Column:
@@ -154,13 +152,13 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(_surplus(windows) == 0, 0).otherwise(_let(_let(F.sort_array(entries), repeated_starts), covered))
 
 
-def _mean_log_ratio(ngrams: Column, log_ratios: list[int]) -> Column:
+def _mean_log_ratio(words: Column, pairs: Column, log_ratios: list[int]) -> Column:
     # One string, which Spark folds into an array constant, instead of one literal per bucket.
     table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<long>")
 
-    def mean(items: Column) -> Column:
+    def total(ratios: Column) -> Column:
         zero, buckets = F.lit(0).cast("long"), F.lit(len(log_ratios))
-        total = F.aggregate(items, zero, lambda total, ngram: total + table[F.pmod(ngram, buckets)])
-        return total / F.greatest(F.size(items), F.lit(1)) / _UNITS_PER_NAT
+        of_words = F.aggregate(words, zero, lambda sum_, word: sum_ + ratios[F.pmod(F.xxhash64(word), buckets)])
+        return F.aggregate(pairs, of_words, lambda sum_, pair: sum_ + ratios[F.pmod(pair, buckets)])
 
-    return _let(ngrams, mean)
+    return _let(table, total) / F.greatest(F.size(words) + F.size(pairs), F.lit(1)) / _UNITS_PER_NAT

@@ -13,7 +13,7 @@ from gridloom.llm.mixing import plan_mix
 from gridloom.llm.neighbours import nearest_neighbours
 from gridloom.llm.packing import cut_pieces, pack_pieces
 from gridloom.llm.quality_classifier import fit_quality_classifier, score_quality
-from gridloom.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from gridloom.llm.quality_rules import apply_quality_rules
 from gridloom.llm.simhash import near_duplicate_groups
 from gridloom.llm.tables import load_corpus_table
 from gridloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -39,7 +39,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition counts, its likeness to the documents labelled as good, and whether it is kept."""
     docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    log_ratios = fit_log_ratios(docs, recipe.trusted_texts(docs, labels))
+    log_ratios = recipe.fit_to_good_labels(docs, labels)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return apply_quality_rules(docs, log_ratios).select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm.mixing import Mix, cycled_weights
+from gridloom.llm.quality_rules import fit_log_ratios
 from gridloom.llm.url_filter import ALLOW, BLOCK
 from gridloom.operators.joins import join_lookup
 
@@ -36,10 +37,15 @@ def url_rules(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("verdict", "host", "path")
 
 
-def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of all documents that are labelled as good."""
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return join_lookup(docs.select("doc_id", "text"), good, ["doc_id"], "left_semi")
+def fit_to_good_labels(docs: DataFrame, labels: DataFrame) -> list[int]:
+    """The log ratios of all documents that are labelled as good against all documents.
+
+    The good ids are packed 64 to a row, so the texts stay where they are up to tens of millions of them.
+    """
+    place = {"id_range": F.expr("shiftright(doc_id, 6)"), "bit": F.expr("shiftleft(1L, int(doc_id & 63))")}
+    good = labels.where("quality = 1").withColumns(place).groupBy("id_range").agg(F.bit_or("bit").alias("good"))
+    marked = join_lookup(docs.select("doc_id", "text").withColumns(place), good, ["id_range"])
+    return fit_log_ratios(marked, is_trusted=F.expr("good & bit != 0"))
 
 
 def source_mix(docs: DataFrame) -> Mix:

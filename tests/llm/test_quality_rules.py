@@ -59,7 +59,8 @@ def test_log_ratio_is_the_mean_over_words_and_pairs(spark):
     in_raw, in_trusted = (Counter(gram for text in side for gram in ngrams(text)) for side in (raw, trusted))
     # The trusted texts have 4 n-grams and the raw ones 11.
     ratio = {gram: log((in_trusted[gram] + 0.5) / (n * 4 / 11 + 0.5)) for gram, n in in_raw.items()}
-    log_ratios = fit_log_ratios(texts(spark, raw), texts(spark, trusted), smoothing=0.5)
+    both = texts(spark, raw).selectExpr("*", "true AS raw").union(texts(spark, trusted).selectExpr("*", "false"))
+    log_ratios = fit_log_ratios(both, ~both.raw, both.raw, smoothing=0.5)
     rows = apply_quality_rules(texts(spark, raw), log_ratios, Thresholds(min_words=0, min_log_ratio=0)).collect()
     expected = [np.mean([ratio[gram] for gram in ngrams(text)] or [0]) for text in raw]
     assert [row.log_ratio for row in rows] == pytest.approx(expected, abs=1e-6)
@@ -75,6 +76,6 @@ def test_the_ratio_keeps_good_documents_and_rejects_junk_that_the_counts_miss(sp
 
 def test_no_trusted_texts_clashing_columns_and_a_plan_without_python_or_shuffle(spark):
     docs = spark.createDataFrame([(prose(0, 50), "old", 1, 2)] * 2, "text string, KEPT string, verdict int, row int")
-    judged = apply_quality_rules(docs, fit_log_ratios(docs, docs.limit(0), buckets=16))
+    judged = apply_quality_rules(docs, fit_log_ratios(docs, docs.row < 0, buckets=16))
     assert [(row.kept, row.log_ratio, row.verdict, row.row) for row in judged.collect()] == [(True, 0, 1, 2)] * 2
     assert not re.search("Python|Arrow|Exchange", physical_plan(judged))
