@@ -12,7 +12,7 @@ from gridloom.llm import recipe
 from gridloom.llm.mixing import mix_documents
 from gridloom.llm.packing import cut_pieces, pack_pieces
 from gridloom.llm.quality_classifier import fit_quality_classifier, score_quality
-from gridloom.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from gridloom.llm.quality_rules import apply_quality_rules
 from gridloom.llm.simhash import drop_near_duplicates
 from gridloom.llm.tables import load_corpus_table
 from gridloom.workspace import stored
@@ -28,7 +28,7 @@ def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive or unlike those labelled as good."""
-    log_ratios = fit_log_ratios(docs, recipe.trusted_texts(docs, load_corpus_table(spark, sf_dir, "labels")))
+    log_ratios = recipe.fit_to_good_labels(docs, load_corpus_table(spark, sf_dir, "labels"))
     return apply_quality_rules(docs, log_ratios).where("kept").select(COLUMNS)
 
 
