@@ -2,7 +2,7 @@
 
 Each tree sorts the vectors by a string of random-hyperplane bits, so vectors that share a prefix lie
 side by side. A query descends every tree to its longest matching prefix, and all trees then ascend
-together, one bit at a time (Bawa et al. 2005). They stop once a vector as near as the k-th found so
+together for more candidates (Bawa et al. 2005). They stop once a vector as near as the k-th found so
 far would have turned up with the wanted probability (Aumüller et al. 2019), so recall holds on any
 data, and the share of the shard that is scored depends on how far the neighbours stand out.
 """
@@ -15,7 +15,8 @@ from gridloom.llm.batches import ranges
 
 HASH_BITS = 32
 
-_ROWS_PER_STEP = 2048
+# Vectors are hashed and scored in runs that stay in the processor's cache.
+_ROWS_PER_STEP = 512
 
 # Ids and their inner products, best first.
 Found = tuple[np.ndarray, np.ndarray]
@@ -52,23 +53,24 @@ class HashForest:
         differing = (self.keys.take([low - 1, low], mode="clip") ^ keys).min(axis=0)
         matched = HASH_BITS - np.frexp(differing)[1]
 
-        is_seen = np.zeros(len(self.ids), bool)
+        is_seen, depth = self.ids == own_id, int(matched.max())
         ids, scores = self.ids[:0], np.zeros(0)
-        for depth in range(matched.max(), -1, -1):
+        while True:
             trees, free = np.flatnonzero(matched >= depth)[: None if depth else 1], (1 << HASH_BITS - depth) - 1
-            first, end = np.searchsorted(self.keys, [keys[trees] & ~free, (keys[trees] | free) + 1])
+            first, end = np.searchsorted(self.keys, np.stack([keys[trees] & ~free, (keys[trees] | free) + 1], 1)).T
             reached = ranges(np.append(first, high[trees]), np.append(low[trees] - first, end - high[trees]))
             low[trees], high[trees] = first, end
 
             was_seen = is_seen.copy()
-            is_seen[self.rows[reached]] = True
+            is_seen.put(self.rows.take(reached), True)
             rows = np.flatnonzero(is_seen ^ was_seen)
-            rows = rows[self.ids[rows] != own_id]
-            products = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), vector)
-            ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, products), k)
-            if len(ids) == k and self._chance_of_miss(scores[-1] / length / self.longest, depth) < 1 - recall:
-                break
-        return ids, scores
+            products = [np.einsum("ij,j->i", self.vectors.take(step, axis=0), vector) for step in _steps(rows)]
+            ids, scores = _best(np.append(ids, self.ids.take(rows)), np.concatenate([scores, *products]), k)
+            miss = self._chance_of_miss(scores[-1] / length / self.longest, depth) if len(ids) == k else 1
+            if depth == 0 or miss < 1 - recall:
+                return ids, scores
+            # Each bit about doubles the candidates, so several are given up at once while those are few.
+            depth = max(depth - max(int(_ROWS_PER_STEP // (high - low).sum()).bit_length(), 1), 0)
 
     def _chance_of_miss(self, cosine: float, depth: int) -> float:
         """How likely a vector at that angle shares fewer than ``depth`` bits with the query in every tree."""
@@ -76,11 +78,15 @@ class HashForest:
         return (1 - same_bit**depth) ** len(self.tree_bits)
 
     def _keys(self, lifted: np.ndarray) -> np.ndarray:
-        steps = np.split(lifted.astype(np.float32), range(_ROWS_PER_STEP, len(lifted), _ROWS_PER_STEP))
+        steps = _steps(lifted.astype(np.float32))
         strings = np.concatenate([np.packbits(step @ self.planes > 0, axis=1) for step in steps])
         return strings.view(f">u{HASH_BITS // 8}") | self.tree_bits
 
 
+def _steps(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[first : first + _ROWS_PER_STEP] for first in range(0, len(rows), _ROWS_PER_STEP)]
+
+
 def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors and lengths. Scaling first keeps the squares of very small or large components in range."""
     scales = np.abs(vectors).max(axis=1, keepdims=True)
