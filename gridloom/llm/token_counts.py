@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gridloom.llm.batches import text_slices
 from gridloom.llm.columns import boxed, column, text_of, unboxed
 from gridloom.llm.tokenizing import Encode, TokenizerFile
 
@@ -40,7 +41,7 @@ def add_token_trees(
     @F.arrow_udf(from_arrow_type(_TREE))
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = tokenizer.load()
-        for texts in batches:
+        for texts in (batch[rows] for batch in batches for rows in text_slices(batch)):
             trees = (SegmentTree.over(_leaves(text.as_py(), pattern, encode)) for text in texts)
             yield pa.array([(tree.chars, tree.tokens) for tree in trees], _TREE)
 
@@ -69,7 +70,8 @@ def apply_edits(
     @F.arrow_udf(from_arrow_type(_REVISION))
     def revise(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encode = tokenizer.load()
-        for texts, trees, edit_lists in batches:
+        for batch, rows in ((batch, rows) for batch in batches for rows in text_slices(batch[0])):
+            texts, trees, edit_lists = (values[rows] for values in batch)
             sums = (part.to_numpy(zero_copy_only=False) for part in trees.flatten())
             revisions = [
                 _revise(text.as_py(), SegmentTree(chars.tolist(), tokens.tolist()), edits or [], pattern, encode)
