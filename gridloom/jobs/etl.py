@@ -45,8 +45,8 @@ def promote(zones: Zones, zone: str, batch: int) -> None:
     """Give ``zone`` one batch of snapshots from the zone before it, sorted by period."""
     earlier = _zone_before(zone)
     rows = zones.log(earlier).read([batch])
-    rows = clean_readings(rows, ORIGIN) if earlier == "raw" else rows
-    zones.land(zone, batch, zones.ledger(earlier, [batch]), by_run(rows, "period"))
+    rows = by_run(clean_readings(rows, ORIGIN), "period") if earlier == "raw" else rows
+    zones.land(zone, batch, zones.ledger(earlier, [batch]), rows)
 
 
 def _zone_before(zone: str) -> str:

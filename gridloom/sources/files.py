@@ -24,6 +24,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# On a mounted disk Hadoop puts a hidden checksum file beside every file, which doubles the cost of small ones.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -48,7 +50,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), **
 
 def fresh_writer(df: DataFrame) -> DataFrameWriter:
     """A writer whose tasks move their own files into place, for a new folder that is read only once committed."""
-    return df.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    return df.write.options(**_NO_CHECKSUM_FILES).option("mapreduce.fileoutputcommitter.algorithm.version", 2)
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
