@@ -16,9 +16,10 @@ LINKS = "node long, root long"
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every linked node but the roots themselves.
 
-    ``links`` has the columns of ``LINKS``, in either direction. In each round, every task turns its
-    share of the links into stars, and every link then skips to its root's own root. That join has
-    nothing but a shuffle on either side, so adaptive execution splits the root of a huge component.
+    ``links`` has the columns of ``LINKS`` and is dealt to tasks by ``node``, so hubs belong in ``root``,
+    where ``as_stars`` puts them. In each round, every task turns its links into stars, and every link
+    then skips to its root's own root. That join has nothing but a shuffle on either side, so adaptive
+    execution splits the root of a huge component.
     """
     links = checkpoint(links)
     tasks = task_count(links.sparkSession, links.count())

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions.names import quoted
 from gridloom.llm.columns import WORD, boxed, column, text_of, unboxed
 from gridloom.operators.joins import join_lookup, join_on
 from gridloom.operators.prefix_sums import add_prefix_sums
@@ -88,7 +89,7 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         rows.where("key = cut.key")
         .dropDuplicates(["source"])
         .withColumn("copy", F.explode(_count_to(F.ceil(F.col("cut.left") / F.col("cut.size")))))
-        .select(F.col("row").withField(f"`{mix.text_col}`", shortened).alias("row"), F.col("epochs").alias("epoch"))
+        .select(F.col("row").withField(quoted(mix.text_col), shortened).alias("row"), F.col("epochs").alias("epoch"))
     )
     return unboxed(whole.union(last), "epoch")
 

@@ -6,11 +6,11 @@ Token ids are binary columns of little-endian unsigned 32-bit integers, as data
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,8 +24,8 @@ from gridloom.session import task_count
 from gridloom.workspace import stored
 
 _PIECE = "piece int, start long, length long, ids binary"
-# A run of ``width`` places for pieces of one length, in each of the sequences that follow one pattern.
-_SLOT = "slot_length long, first_rank long, end_rank long, width long, first_sequence long, first_offset long"
+# The ``width`` places for pieces of one size in each of the sequences that follow one pattern.
+_SLOT = "slot_size long, first_rank long, end_rank long, width long, first_sequence long"
 
 
 def cut_pieces(
@@ -48,32 +48,35 @@ def cut_pieces(
     return pieces.withColumnRenamed("id", id_col)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length", resolution: int = 1024) -> DataFrame:
     """Add ``sequence_id``, from 0, and ``offset``, so that every sequence is gapless and at most ``capacity`` long.
 
     Only the histogram of lengths is collected. The plan made from it says which ranks of each length
-    go where, and pieces of equal length are ranked in the order they were read. A piece whose length is
-    null, below 1 or above ``capacity`` gets nulls. Repeated rows get places of their own. Other columns
-    pass through, except that a column named like a result is replaced.
+    go where, and pieces of equal length are ranked in the order they were read. Planning time grows
+    with the cube of the number of lengths, so a capacity above ``resolution`` is planned in units of
+    several tokens, with lengths rounded up.
+
+    A piece whose length is null, below 1 or above ``capacity`` gets nulls. Repeated rows get places
+    of their own. Other columns pass through, except that a column named like a result is replaced.
     """
+    unit = ceil(capacity / resolution)
+    size = F.least(F.ceil(F.col("length") / unit), F.lit(capacity // unit)).alias("size")
     rows = stored(boxed(pieces, length=column(length_col).cast("long"), number=F.monotonically_increasing_id()))
-    lengths = rows.select("length", "number").where(F.col("length").between(1, capacity))
-    histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in lengths.groupBy("length").count().collect():
-        histogram[length] = count
+    sizes = rows.where(F.col("length").between(1, capacity)).select("number", "length", size)
+    histogram = np.zeros(capacity // unit + 1, np.int64)
+    for units, count in sizes.groupBy("size").count().collect():
+        histogram[units] = count
     slots = list(_slots(plan_patterns(histogram)))
 
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "number")
     places = (
-        add_prefix_sums(lengths, ["length"], ["number"], {"rank": F.lit(1)})
+        add_prefix_sums(sizes, ["size"], ["number"], {"rank": F.lit(1)})
         .join(
             broadcast_if_small(pieces.sparkSession.createDataFrame(slots, _SLOT), len(slots)),
-            F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank"),
-        )
-        .selectExpr(
-            "number",
-            "first_sequence + (rank - first_rank) DIV width AS sequence_id",
-            "first_offset + (rank - first_rank) % width * length AS `offset`",
+            F.expr("size = slot_size AND rank >= first_rank AND rank < end_rank"),
         )
+        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV width"))
+        .select("number", "sequence_id", (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"))
     )
     # A hash join moves the pieces once without sorting them, and each task holds a bounded share of the places.
     tasks = task_count(pieces.sparkSession, int(histogram.sum()))
@@ -120,10 +123,7 @@ def _slots(plan: Counter[Pattern]) -> Iterator[tuple[int, ...]]:
     ranks: Counter[int] = Counter()
     sequence = 0
     for pattern, count in plan.items():
-        offset = 0
-        for length, run in groupby(pattern):
-            width = len(list(run))
-            yield length, ranks[length], ranks[length] + count * width, width, sequence, offset
-            ranks[length] += count * width
-            offset += width * length
+        for size, width in Counter(pattern).items():
+            yield size, ranks[size], ranks[size] + count * width, width, sequence
+            ranks[size] += count * width
         sequence += count

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of corpus tables, each a function of ``(spark, data_dir)``.
 
-The ``.sql`` files beside this module state, in DuckDB's SQL, the parts of their results that SQL can.
+Where DuckDB's SQL can state a query's result, a ``.sql`` file of the same name lies beside this module.
 """
 
 from pathlib import Path

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gridloom.functions.names import quoted
 from gridloom.llm.batches import text_slices
 from gridloom.llm.columns import boxed, column, text_of, unboxed
 from gridloom.llm.tokenizing import Encode, TokenizerFile
@@ -81,7 +82,7 @@ def apply_edits(
 
     rows = boxed(docs, revision=revise(text_of(text_col), "token_tree", column(edits_col)))
     revised = rows.select(
-        F.col("row").withField(f"`{text_col}`", F.col("revision.text")).alias("row"),
+        F.col("row").withField(quoted(text_col), F.col("revision.text")).alias("row"),
         F.col("revision.tree").alias("token_tree"),
         "revision.n_reencoded",
     )

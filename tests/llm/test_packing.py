@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from math import ceil
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -41,11 +42,14 @@ def test_query_cuts_and_packs_a_whole_odd_corpus(spark, odd_corpus):
     assert count_gapless_sequences(packed.collect(), 1024) <= 1.03 * ceil(sum(row["length"] for row in expected) / 1024)
 
 
-def test_sequences_give_back_the_documents(spark):
+@pytest.mark.parametrize("resolution", [32, 7])
+def test_sequences_give_back_the_documents(spark, resolution):
     texts = [*ODD_TEXTS, *(prose(n, n) for n in range(40))]
     pieces = cut_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 32, end_id=7)
-    found = defaultdict(dict)
-    for sequence in assemble_sequences(pack_pieces(pieces, 32)).collect():
+    packed, found = pack_pieces(pieces, 32, resolution=resolution), defaultdict(dict)
+    sequences = assemble_sequences(packed).collect()
+    assert len(sequences) == count_gapless_sequences(packed.collect(), 32)
+    for sequence in sequences:
         for offset, length, doc_id, piece in sequence.segments:
             found[doc_id][piece] = np.frombuffer(sequence.ids, "<u4")[offset : offset + length].tolist()
     joined = {doc_id: sum((parts[n] for n in range(len(parts))), []) for doc_id, parts in found.items()}
