@@ -55,8 +55,8 @@ class Blocks:
         cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str], by_range: bool = False
     ) -> Blocks:
         """Plan from the stored rows for which ``cuts.is_sampled`` holds, so that plans can share one pass."""
-        n_rows, size = estimate_sizes(sample, keys)
-        return cls(tuple(keys), tuple(order), size and Cuts.choose(sample, keys, order, size), by_range, n_rows)
+        sizes = estimate_sizes(sample, keys)
+        return cls(tuple(keys), tuple(order), Cuts.choose(sample, keys, order, sizes), by_range, sizes.table)
 
     @property
     def is_split(self) -> bool:

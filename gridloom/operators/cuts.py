@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.names import quoted
-from gridloom.operators.joins import broadcast_if_small, join_lookup, join_on
+from gridloom.operators.joins import broadcast_if_small, join_on
 from gridloom.operators.prefix_sums import add_prefix_sums
 from gridloom.session import block_rows, task_count
 from gridloom.workspace import checkpoint
@@ -51,23 +51,26 @@ class Cuts:
     last_block: int
 
     @classmethod
-    def choose(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> Cuts | None:
-        """The cuts that divide the large groups of ``keys`` into blocks of about ``size`` rows, if any can be.
+    def choose(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: Sizes) -> Cuts | None:
+        """The cuts for the groups of ``keys``, or ``None`` if no group needs any or can have any.
 
         ``sample`` is the stored rows of a table for which ``is_sampled`` holds. It is ranked by a
         range sort, so no task sorts the whole sample of a group.
         """
+        if sizes.block is None:
+            return None
         stride, names = _sampling_stride(sample.sparkSession), [quoted(key) for key in keys]
-        thinning = max(1, size // (SAMPLES_PER_BLOCK * stride))
-        per_block = size // (stride * thinning)
+        if keys:
+            limit = WHOLE_GROUP_BLOCKS * sizes.block
+            large = sample.groupBy(*names).agg(F.expr("count(*) AS _n")).where(f"_n * {stride} > {limit}")
+            sample = join_on(sample, broadcast_if_small(large, sizes.table // limit), keys, "left_semi")
+        thinning = max(1, sizes.block // (SAMPLES_PER_BLOCK * stride))
+        per_block = sizes.block // (stride * thinning)
         candidates = checkpoint(
             sample.select(*names, sort_key(order).alias("_cut")).where(f"xxhash64(0, _cut) % {thinning} = 0").distinct()
         )
         ranked = add_prefix_sums(candidates, keys, ["_cut"], {"_place": F.lit(1)})
         cuts = ranked.where(f"_place > 0 AND _place % {per_block} = 0")
-        if keys:
-            large = cuts.where(f"_place = {WHOLE_GROUP_BLOCKS * per_block}").select(*names)
-            cuts = join_lookup(cuts, large, keys, "left_semi")
         spacing = "CASE " + " ".join(f"WHEN _number % {step} = 0 THEN {step}L" for step in _SPACINGS) + " END"
         lists = checkpoint(
             cuts.selectExpr("*", f"_place DIV {per_block} AS _number", f"{spacing} AS _spacing")

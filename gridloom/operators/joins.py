@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType
 
 from gridloom.functions.names import quoted
 from gridloom.session import block_rows, broadcast_rows
 from gridloom.workspace import checkpoint
 
+# A row that is longer than this counts as several when a lookup is measured for a broadcast.
+ROW_BYTES = 128
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which null keys match each other. The result has the key columns of ``left``."""
@@ -28,13 +31,13 @@ def join_lookup(
 ) -> DataFrame:
     """Attach ``lookup``, which has one row per key, to ``rows``.
 
-    The lookup is stored and counted, unless its count ``n_rows`` is given, and broadcast if small.
+    The lookup is stored and measured, unless its count ``n_rows`` is given, and broadcast if small.
     Otherwise the rows of each heavy key are salted over many tasks, and that key's lookup row is
     copied to all of them.
     """
     if n_rows is None:
         lookup = checkpoint(lookup)
-        n_rows = lookup.count()
+        n_rows = _weighed_count(lookup)
     if n_rows <= broadcast_rows(rows.sparkSession):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
@@ -48,6 +51,14 @@ def join_lookup(
     return join_on(salted, copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _weighed_count(df: DataFrame) -> int:
+    """The number of rows, or of ``ROW_BYTES`` in their values of varying length if that is more."""
+    varying = (ArrayType, BinaryType, MapType, StringType, StructType)
+    texts = [f"string({quoted(field.name)})" for field in df.schema if isinstance(field.dataType, varying)]
+    n_rows, *sizes = df.selectExpr("count(*)", *(f"sum(octet_length({text}))" for text in texts)).first()
+    return max(n_rows, sum(filter(None, sizes)) // ROW_BYTES)
+
+
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Estimate, from a sample, how many tasks each key needs that has more than a block of rows."""
     size = block_rows(rows.sparkSession)

@@ -95,3 +95,9 @@ def test_a_flood_of_identical_rows_is_divided(spark, awkward_dir, cramped):
 def test_salted_lookup_equals_a_plain_join(rows, cramped, how):
     lookup = rows.groupBy("key").count().where("NOT key <=> '7'")
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), join_on(rows, lookup, ["key"], how).toArrow())
+
+
+@pytest.mark.parametrize(("width", "join"), [(100, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_its_bytes_are_few_too(spark, cramped, capsys, width, join):
+    join_lookup(spark.range(5), spark.range(2).withColumn("text", F.lit("x" * width)), ["id"]).explain()
+    assert next(line for line in capsys.readouterr().out.splitlines() if "Join" in line).split()[1] == join
