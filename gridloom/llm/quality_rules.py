@@ -26,12 +26,13 @@ _UNITS_PER_NAT = 1_000_000
 class Thresholds:
     """What a text needs to be kept.
 
-    ``min_log_ratio`` lies below 0 because good texts scatter around 0 once the raw corpus is clean.
+    ``min_log_ratio`` lies below 0 because good texts scatter around 0 once the raw corpus is clean,
+    and copies of a text that is not among the trusted ones pull its ratio down.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.15
 
 
 def fit_log_ratios(
