@@ -62,6 +62,13 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
 
 
+def measure_recall(found: DataFrame, exact: DataFrame, id_col: str = "vec_id") -> float:
+    """The share of the ``exact`` neighbours, such as those of some queries at ``recall=1``, that were ``found``."""
+    pair = ["query_id", id_col]
+    total = exact.count()
+    return exact.join(found, pair, "left_semi").count() / total if total else 1.0
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return (
         rows.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))

@@ -1,16 +1,16 @@
-"""The corpus tables and their declared schemas."""
+"""The corpus tables and their columns."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+COLUMNS = {
+    "documents": ["doc_id", "text", "lang", "source", "n_chars"],
+    "labels": ["doc_id", "quality", "toxic"],
+    "pages": ["page_id", "url", "html"],
+    "conversations": ["conv_id", "turn", "role", "text"],
+    "embeddings": ["vec_id", "embedding"],
 }
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder. Types stay as stored, so vectors keep their precision."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(COLUMNS[name])
