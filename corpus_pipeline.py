@@ -5,19 +5,23 @@ columns that ``documents`` lacks and turns an empty table into an empty one. All
 return the columns of ``documents``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm import recipe
+from gridloom.llm import recipe, tables
 from gridloom.llm.mixing import mix_documents
-from gridloom.llm.packing import cut_pieces, pack_pieces
+from gridloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from gridloom.llm.quality_classifier import fit_quality_classifier, score_quality
 from gridloom.llm.quality_rules import apply_quality_rules
 from gridloom.llm.simhash import drop_near_duplicates
 from gridloom.llm.tables import load_corpus_table
+from gridloom.session import build_session
 from gridloom.workspace import stored
 
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+COLUMNS = tables.COLUMNS["documents"]
 
 
 def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline and write one Parquet row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(spark or build_session("corpus-pipeline"), args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
