@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from gridloom.llm import queries
-from gridloom.llm.neighbours import nearest_neighbours
+from gridloom.llm.neighbours import measure_recall, nearest_neighbours
 from tests.support.compare import table_rows
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -29,14 +29,16 @@ def test_query_recall(spark, sample_dir, odd_corpus):
     assert recall_of(rows, vectors, [n for n in vectors if n % 20 == 0], 20) >= 0.95
 
 
-@pytest.mark.parametrize("recall", [0.9, 1])
-def test_recall_over_several_shards_of_clustered_vectors_of_unequal_length(spark, recall):
+def test_recall_over_several_shards_of_clustered_vectors_of_unequal_length(spark):
     draw = np.random.default_rng(0)
     matrix = draw.standard_normal((30, 24))[draw.integers(30, size=4000)] + 0.4 * draw.standard_normal((4000, 24))
     vectors = dict(enumerate((matrix * draw.uniform(0.5, 1.5, (4000, 1))).tolist()))
     table = spark.createDataFrame(list(vectors.items()), VECTORS)
-    rows = nearest_neighbours(table.where("vec_id < 60"), table, 10, recall=recall, shard_rows=1500).collect()
-    assert recall_of(rows, vectors, range(60), 10) >= recall
+    asked = table.where("vec_id < 60")
+    found, exact = (nearest_neighbours(asked, table, 10, recall=wanted, shard_rows=1500) for wanted in (0.9, 1))
+    reached = recall_of(found.collect(), vectors, range(60), 10)
+    assert reached >= 0.9 and recall_of(exact.collect(), vectors, range(60), 10) == 1
+    assert measure_recall(found, exact) == pytest.approx(reached)
 
 
 def test_ties_repeats_and_unusable_vectors(spark):

@@ -42,6 +42,12 @@ def test_stages_in_order(spark, sample_dir):
     assert count_gapless_sequences(packed, 1024) < 1.08 * n_tokens / 1024
 
 
+def test_the_command_writes_whole_sequences(spark, odd_corpus, tmp_path):
+    corpus_pipeline.main(["--input", odd_corpus, "--output", f"{tmp_path}/sequences"], spark)
+    rows = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert rows and all(len(row.ids) == 4 * sum(part.length for part in row.segments) <= 4096 for row in rows)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, odd_corpus, stage):
     clashes = ("quality_score", "kept", "fingerprint", "epoch", "length", "row", "size", "quality")
@@ -53,6 +59,9 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, odd_corpus, stage
     "query",
     [
         corpus_pipeline.run,
+        queries.quality_scores,
+        queries.quality_rule_verdicts,
+        queries.packed_pieces,
         queries.toxicity_scores,
         queries.url_verdicts,
         queries.simhash_groups,
