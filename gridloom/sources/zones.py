@@ -1,6 +1,6 @@
 """The three storage zones that every fetched run passes through."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -55,7 +55,7 @@ class Zones:
         write_parquet(entries, self._ledger_folder(zone, batch))
         self.log(zone).commit(batch, rows.schema)
 
-    def ledger(self, zone: str, batches: Iterable[int] | None = None) -> DataFrame:
+    def ledger(self, zone: str, batches: Collection[int] | None = None) -> DataFrame:
         """One row per complete snapshot, empty ones included: its run, respondent, stamp and ``n_rows``."""
         batches = self.log(zone).batches() if batches is None else batches
         return read_parquet(self.spark, [self._ledger_folder(zone, batch) for batch in batches], _LEDGER)
@@ -81,10 +81,10 @@ class Zones:
             raise LookupError(f"No complete {zone} snapshot for {run_id=}, {respondent=}, {at=}")
         return self.ledger(zone, [found.batch]).where(F.col("run_id") == found.run_id)
 
-    def read(self, zone: str) -> DataFrame:
-        """The rows of all complete snapshots of a zone, which may overlap."""
-        if self.log(zone).batches():
-            return self.log(zone).read()
+    def read(self, zone: str, batches: Collection[int] | None = None) -> DataFrame:
+        """The rows of a zone's complete snapshots, which may overlap; by default those of all batches."""
+        if batches := self.log(zone).batches() if batches is None else batches:
+            return self.log(zone).read(batches)
         nothing = empty_table(self.spark, _RAW)
         return nothing if zone == "raw" else clean_readings(nothing, ORIGIN)
 
@@ -93,13 +93,14 @@ class Zones:
     ) -> DataFrame:
         """The rows, as saved, of the one snapshot that ``find`` picks. Only its batch is read."""
         entry = self.find(zone, run_id, respondent, at).first()
-        return self.log(zone).read([entry.batch]).where(F.col("run_id") == entry.run_id)
+        return self.read(zone, [entry.batch]).where(F.col("run_id") == entry.run_id)
 
     def readings(self, zone: str, entries: DataFrame | None = None) -> DataFrame:
         """The rows of some ledger ``entries``, by default all, under their run's ``respondent`` and ``fetched_at``."""
-        runs = (self.ledger(zone) if entries is None else entries).select("run_id", "respondent")
-        rows = self.read(zone).drop("respondent").withColumnRenamed("stamp", "fetched_at")
-        return join_lookup(rows, runs, ["run_id"], "inner")
+        entries = self.ledger(zone) if entries is None else entries
+        rows = self.read(zone, entries.agg(F.collect_set("batch")).first()[0])
+        rows = rows.drop("respondent").withColumnRenamed("stamp", "fetched_at")
+        return join_lookup(rows, entries.select("run_id", "respondent"), ["run_id"], "inner")
 
     def inventory(self) -> DataFrame:
         """The ledgers of all zones, with the value sum and period range of each snapshot."""
