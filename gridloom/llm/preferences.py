@@ -1,7 +1,8 @@
 """Formatting pairs of chosen and rejected conversations for preference training.
 
 The turns that both conversations begin with are rendered once, as the prompt. What follows on each
-side is a completion, with a mask that marks the tokens the model is to be trained on.
+side is a completion, with a mask that marks the tokens the model is to be trained on. Turns are
+compared by 64-bit hashes, so their texts are shuffled only once, to be put together.
 """
 
 from collections.abc import Iterator
@@ -11,14 +12,14 @@ from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from gridloom.llm.columns import column, text_of
 from gridloom.llm.tokenizing import Encode, TokenizerFile
 from gridloom.operators.joins import join_lookup
-from gridloom.workspace import stored
+from gridloom.workspace import checkpoint
 
 _SECTIONS = ("prompt", "chosen", "rejected")
 _SECTION = pa.struct(
@@ -56,32 +57,32 @@ def format_preferences(
 
     Equal conversations have empty completions, and one without a partner has an empty prompt. A null
     role or text is empty, a null turn number comes first, and a null id is an id like any other. A
-    repeated turn counts once, with its greatest role and text. Other columns are ignored, and either
-    table may be empty.
+    repeated turn counts once, and if its versions differ, their hashes pick one. Other columns are
+    ignored, and either table may be empty.
     """
-    sides = _turns(chosen, id_col, "chosen").unionByName(_turns(rejected, id_col, "rejected"), allowMissingColumns=True)
-    differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
-    # A rejected turn is carried only where it differs, so a shared prompt is moved and stored once.
-    aligned = F.struct("turn", differs.alias("differs"), "chosen", F.when(differs, F.col("rejected")).alias("other"))
-    parts = stored(
-        sides.groupBy("id", "turn")
-        .agg(F.max("chosen").alias("chosen"), F.max("rejected").alias("rejected"))
-        .groupBy("id", F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("part"))
+    sides = _turns(chosen, id_col, is_chosen=True).union(_turns(rejected, id_col, is_chosen=False))
+    place = ["id", "turn", "is_chosen"]
+    digests = checkpoint(sides.groupBy(*place).agg(F.max("digest").alias("kept"), F.min("digest").alias("rival")))
+    disputes = digests.where("kept != rival")
+    sides = join_lookup(sides, disputes, place).where("kept IS NULL OR digest = kept")
+
+    part, entry = F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("part"), F.struct("turn", "message")
+    parts = (
+        sides.select("id", part, "is_chosen", entry.alias("entry"))
+        .unionByName(_forks(digests, part), allowMissingColumns=True)
+        .groupBy("id", "part")
         .agg(
-            F.sort_array(F.collect_list(aligned)).alias("turns"),
-            F.min(F.when(differs, F.struct("turn"))).alias("own_fork"),
+            F.expr("sort_array(collect_set(if(is_chosen, entry, NULL))) AS chosen"),
+            F.expr("sort_array(collect_set(if(is_chosen, NULL, entry))) AS rejected"),
+            F.max("fork").alias("fork"),
         )
     )
-    long_pairs = parts.groupBy("id").agg(F.min("own_fork").alias("first_fork"), F.count("*").alias("n")).where("n > 1")
-
-    fork = F.coalesce("first_fork", "own_fork")
-    shared = F.filter("turns", lambda turn: fork.isNull() | (F.struct(turn.turn.alias("turn")) < fork))
-    rest = F.filter("turns", lambda turn: F.struct(turn.turn.alias("turn")) >= fork)
-    sections = F.struct(
-        shared.chosen.alias("prompt"),
-        rest.chosen.alias("chosen"),
-        F.transform(rest, lambda turn: F.when(turn.differs, turn.other).otherwise(turn.chosen)).alias("rejected"),
-    )
+
+    def is_shared(turn: Column) -> Column:
+        return F.isnull("fork") | (F.struct(turn.turn.alias("turn")) < F.col("fork"))
+
+    completions = (F.filter(side, lambda turn: ~is_shared(turn)).message.alias(side) for side in _SECTIONS[1:])
+    sections = F.struct(F.filter("chosen", is_shared).message.alias("prompt"), *completions)
     tokenizer = TokenizerFile(tokenizer_path)
 
     @F.arrow_udf(from_arrow_type(_RENDERED))
@@ -90,13 +91,30 @@ def format_preferences(
         for pairs in batches:
             yield pa.array([tuple(starmap(render_section, pair.items())) for pair in pairs.to_pylist()], _RENDERED)
 
-    rendered = join_lookup(parts, long_pairs, ["id"]).select("id", "part", render(sections).alias("rendered"))
+    rendered = parts.select("id", "part", render(sections).alias("rendered"))
     return rendered.select(F.col("id").alias(id_col), "part", "rendered.*")
 
 
-def _turns(conversations: DataFrame, id_col: str, side: str) -> DataFrame:
+def _turns(conversations: DataFrame, id_col: str, is_chosen: bool) -> DataFrame:
     message = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
-    return conversations.select(column(id_col).alias("id"), F.col("turn").cast("long"), message.alias(side))
+    return conversations.select(
+        column(id_col).alias("id"),
+        F.col("turn").cast("long"),
+        F.lit(is_chosen).alias("is_chosen"),
+        message.alias("message"),
+        F.xxhash64(message).alias("digest"),
+    )
+
+
+def _forks(digests: DataFrame, part: Column) -> DataFrame:
+    """For every part of every pair, the pair's first turn that is not shared, in a struct; null if all are."""
+    return (
+        digests.groupBy("id", "turn")
+        .agg(F.expr("if(count(*) = 2 AND min(kept) = max(kept), NULL, struct(turn)) AS fork"))
+        .groupBy("id", part)
+        .agg(F.min("fork").alias("fork"))
+        .withColumn("fork", F.min("fork").over(Window.partitionBy("id")))
+    )
 
 
 def _render_section(template: ChatTemplate, encode: Encode, section: str, messages: list[dict | None]) -> tuple:

@@ -55,6 +55,7 @@ def test_shared_turns_are_the_prompt_and_only_later_answers_are_trained(spark, t
 def test_nulls_conflicting_turns_and_empty_tables(spark):
     shared = [(1, None, None, "first", None), (1, 0, "user", None, None)]
     chosen = spark.createDataFrame([*shared, (1, 1, "assistant", "a", None), (1, 1, "assistant", "b", None)], TURNS)
+    answer = chosen.where("turn = 1").selectExpr("max_by(text, xxhash64(role, text))").first()[0]
     row = format_preferences(chosen, spark.createDataFrame(shared, TURNS), template=TEMPLATE).first()
-    assert [row[name].text for name in SECTIONS] == ["[]first;[user];", "[assistant]b;", ""]
+    assert [row[name].text for name in SECTIONS] == ["[]first;[user];", f"[assistant]{answer};", ""]
     assert format_preferences(chosen.limit(0), chosen.limit(0)).collect() == []
