@@ -15,6 +15,8 @@ from gridloom.llm.batches import ranges
 
 HASH_BITS = 32
 
+# The positions of prefixes up to this length are looked up instead of searched for.
+_TABLED_BITS = 13
 # Vectors are hashed and scored in runs that stay in the processor's cache.
 _ROWS_PER_STEP = 512
 
@@ -38,6 +40,7 @@ class HashForest:
         keys = np.ascontiguousarray(self._keys(lifted).T)
         order = np.argsort(keys, axis=1)
         self.keys, self.rows = np.take_along_axis(keys, order, axis=1).ravel(), order.astype(np.int32).ravel()
+        self.starts = np.searchsorted(self.keys, np.arange((n_trees << _TABLED_BITS) + 1) << HASH_BITS - _TABLED_BITS)
 
     def search(self, ids: np.ndarray, vectors: np.ndarray, k: int, recall: float) -> list[Found]:
         """For each query, the best ``k`` vectors found, leaving out its own id."""
@@ -57,7 +60,7 @@ class HashForest:
         ids, scores = self.ids[:0], np.zeros(0)
         while True:
             trees, free = np.flatnonzero(matched >= depth)[: None if depth else 1], (1 << HASH_BITS - depth) - 1
-            first, end = np.searchsorted(self.keys, np.stack([keys[trees] & ~free, (keys[trees] | free) + 1], 1)).T
+            first, end = (self._position(edge, depth) for edge in (keys[trees] & ~free, (keys[trees] | free) + 1))
             reached = ranges(np.append(first, high[trees]), np.append(low[trees] - first, end - high[trees]))
             low[trees], high[trees] = first, end
 
@@ -70,7 +73,13 @@ class HashForest:
             if depth == 0 or miss < 1 - recall:
                 return ids, scores
             # Each bit about doubles the candidates, so several are given up at once while those are few.
-            depth = max(depth - max(int(_ROWS_PER_STEP // (high - low).sum()).bit_length(), 1), 0)
+            depth = max(depth - max(int(_ROWS_PER_STEP // np.count_nonzero(is_seen)).bit_length(), 1), 0)
+
+    def _position(self, prefixes: np.ndarray, depth: int) -> np.ndarray:
+        """Where the keys with these prefixes of ``depth`` bits start."""
+        if depth <= _TABLED_BITS:
+            return self.starts[prefixes >> HASH_BITS - _TABLED_BITS]
+        return np.searchsorted(self.keys, prefixes)
 
     def _chance_of_miss(self, cosine: float, depth: int) -> float:
         """How likely a vector at that angle shares fewer than ``depth`` bits with the query in every tree."""
