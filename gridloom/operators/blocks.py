@@ -7,6 +7,8 @@ consecutive blocks, windows run per block, and the little that crosses a cut is
 * ``number``, ``running_sums`` and ``carry`` seed each block from one summary row per block;
 * ``with_totals`` pre-aggregates a split group and joins the result back.
 
+Where a group has too many blocks for one task, their summaries are in turn cut into blocks.
+
 Any cuts give the same results, so one plan stays valid for all rows with the same key and order
 columns. If no group is large, every method is a plain window.
 """
@@ -15,12 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridloom.functions.names import quoted
-from gridloom.operators.cuts import BLOCK, Cuts, estimate_sizes, is_sampled, sort_key
+from gridloom.operators.cuts import BLOCK, Cuts, EvenCuts, estimate_sizes, is_sampled, sort_key
 from gridloom.operators.joins import broadcast_if_small, join_on
 from gridloom.session import task_count
 from gridloom.workspace import checkpoint
@@ -34,14 +38,16 @@ class Blocks:
     """How the groups of ``keys``, each sorted by ``order`` with nulls last, are divided among tasks.
 
     With ``by_range``, consecutive blocks go to consecutive tasks, so the output is sorted as a whole.
-    ``n_rows`` is the estimated size of the table, which sets the number of tasks.
+    ``n_rows`` is the estimated size of the table, which sets the number of tasks. A plan of ``level``
+    0 is for rows, and one of a higher level for the block summaries of the level below.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Cuts | None = None
+    cuts: Cuts | EvenCuts | None = None
     by_range: bool = False
     n_rows: int = 0
+    level: int = 0
 
     @classmethod
     def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], by_range: bool = False) -> Blocks:
@@ -140,36 +146,26 @@ class Blocks:
             place = F.count_if(~F.col(BORROWED)).over(window.rowsBetween(Window.unboundedPreceding, 0))
         if self.is_split:
             counts = self.split_rows(rows).groupBy(*self._block_names).count()
-            through, total = (F.sum("count").over(self._along_group(*order)) for order in ([BLOCK], []))
-            offsets = counts.withColumns({"_offset": through - F.col("count"), "_length": total}).drop("count")
-            rows = self.attach(rows, offsets)
+            rows = self.attach(rows, self._across_blocks(counts, _offsets_and_length).drop("count"))
             place, size = _add(place, F.col("_offset")), F.coalesce("_length", size)
         numbered = self._with_windows(rows, {name: place} | ({length: size} if length else {}))
         return _labelled_like(df, numbered.drop("_offset", "_length"))
 
     def running_sums(self, df: DataFrame, terms: Mapping[str, Column], inclusive: bool = True) -> DataFrame:
         """Add, per name, the sum of a term over the group's earlier rows and, if ``inclusive``, this one."""
-        return self._scan(df, terms, F.sum, F.sum, _add, inclusive=inclusive)
+        return self._scan(df, terms, _SUM, inclusive=inclusive)
 
     def earlier_max(self, df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add, per name, the greatest value among the group's earlier rows."""
-        return self._scan(df, values, F.max, F.max, F.greatest, inclusive=False)
+        return self._scan(df, values, _MAX, inclusive=False)
 
     def carry(self, df: DataFrame, values: Mapping[str, Column], backward: bool = False) -> DataFrame:
         """Add, per name, the nearest non-null value at or before each row (after it, if ``backward``)."""
-        outermost = F.min_by if backward else F.max_by
-        return self._scan(
-            df,
-            values,
-            lambda value: F.last(value, ignorenulls=True),
-            lambda value: outermost(value, F.when(value.isNotNull(), self.sort_key())),
-            F.coalesce,
-            backward,
-        )
+        return self._scan(df, values, _nearest_known(backward), backward)
 
     def with_totals(self, df: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add, per name, an aggregate over the row's whole group."""
-        rows, block, slots = self.label(df), Window.partitionBy(*self._block_names), _slot_names(aggregates)
+        rows, block, slots = self.label(df), Window.partitionBy(*self._block_names), self._slot_names(aggregates)
         totals = {name: aggregate.over(block) for name, aggregate in aggregates.items()}
         if self.is_split:
             per_block = (
@@ -190,39 +186,38 @@ class Blocks:
     def _block_names(self) -> list[str]:
         return [quoted(name) for name in self.columns]
 
-    def _along_group(self, *order: Column | str) -> WindowSpec:
-        """A window along a whole group, for tables with one row per block only."""
-        group = Window.partitionBy(*self._key_names)
-        return group.orderBy(*order) if order else group
+    def _slot_names(self, names: Iterable[str]) -> dict[str, str]:
+        return {name: f"_slot_{self.level}_{place}" for place, name in enumerate(names)}
+
+    def _across_blocks(self, per_block: DataFrame, compute: Callable[[Blocks, DataFrame], DataFrame]) -> DataFrame:
+        """Run ``compute`` on a table with one row per block, under a plan that orders these rows by their block."""
+        place = f"{BLOCK}_{self.level}"
+        above = Blocks(self.keys, (place,), EvenCuts.above(self.cuts, per_block.sparkSession), level=self.level + 1)
+        summaries = above.reusable(per_block.withColumnRenamed(BLOCK, place))
+        return compute(above, summaries).withColumnRenamed(place, BLOCK)
 
     def _with_windows(self, labelled: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Split groups leave the shuffle implicit, so that it is pruned from summaries that skip ``columns``."""
-        rows = labelled if self.is_split and not self.by_range else self.spread(labelled)
-        return rows.withColumns(columns)
+        is_implicit = self.level > 0 or (self.is_split and not self.by_range)
+        return (labelled if is_implicit else self.spread(labelled)).withColumns(columns)
 
     def _scan(
-        self,
-        df: DataFrame,
-        inputs: Mapping[str, Column],
-        accumulate: Callable[[Column], Column],
-        summarize: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        backward: bool = False,
-        inclusive: bool = True,
+        self, df: DataFrame, inputs: Mapping[str, Column], fold: _Fold, backward: bool = False, inclusive: bool = True
     ) -> DataFrame:
         """A running aggregate: accumulate inside each block, then combine with the earlier blocks' summaries."""
-        rows, slots, seeds = self.label(df), _slot_names(inputs), dict.fromkeys(inputs, F.lit(None))
+        rows, slots, seeds = self.label(df), self._slot_names(inputs), dict.fromkeys(inputs, F.lit(None))
         if self.is_split:
-            earlier = self._along_group(_block_order(backward)).rowsBetween(Window.unboundedPreceding, -1)
             per_block = (
                 self.split_rows(rows)
                 .groupBy(*self._block_names)
-                .agg(*[summarize(inputs[name]).alias(slot) for name, slot in slots.items()])
-                .withColumns({slot: accumulate(F.col(slot)).over(earlier) for slot in slots.values()})
+                .agg(*[fold.summarize(inputs[name], self.sort_key()).alias(slot) for name, slot in slots.items()])
             )
-            rows, seeds = self.attach(rows, per_block), {name: F.col(slot) for name, slot in slots.items()}
+            summaries = {slot: F.col(slot) for slot in slots.values()}
+            of_earlier = partial(Blocks._scan, inputs=summaries, fold=fold, backward=backward, inclusive=False)
+            rows = self.attach(rows, self._across_blocks(per_block, of_earlier))
+            seeds = {name: F.col(slot) for name, slot in slots.items()}
         so_far = self.window(backward).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        results = {name: combine(accumulate(value).over(so_far), seeds[name]) for name, value in inputs.items()}
+        results = {name: fold.combine(fold.accumulate(inputs[name]).over(so_far), seeds[name]) for name in inputs}
         return _labelled_like(df, self._with_windows(rows, results).drop(*slots.values()))
 
     def _lent_rows(self, labelled: DataFrame, reach: int, backward: bool) -> DataFrame:
@@ -232,13 +227,18 @@ class Blocks:
         """
         depth = F.row_number().over(self.window(not backward))
         edges = checkpoint(self.split_rows(labelled).withColumn("_depth", depth).where(f"_depth <= {reach}"))
-        nearby = self._along_group("_start").rangeBetween(1, 2 * reach)
+        sizes = edges.groupBy(*self._block_names).agg(F.count("*").alias("_size"))
+        add_ends = partial(Blocks._scan, inputs={"_end": F.col("_size")}, fold=_SUM, backward=backward)
+        # Borrowers start in a lender's own stretch of edge rows or in the next, so each block is listed in two.
+        stretch = F.expr(f"_start DIV {2 * reach}")
+        nearby = Window.partitionBy(*self._key_names, "_stretch").orderBy("_start").rangeBetween(1, 2 * reach)
         borrowers = (
-            edges.groupBy(*self._block_names)
-            .agg(F.count("*").alias("_size"))
-            .withColumn("_end", F.sum("_size").over(self._along_group(_block_order(backward))))
+            self._across_blocks(sizes, add_ends)
             .withColumn("_start", F.expr("_end - _size"))
-            .select(*self._block_names, "_end", F.collect_list(F.struct(BLOCK, "_start")).over(nearby).alias("_to"))
+            .withColumn("_stretch", F.explode(F.array(stretch - 1, stretch)))
+            .withColumn("_to", F.collect_list(F.struct(BLOCK, "_start")).over(nearby))
+            .where(F.col("_stretch") == stretch)
+            .select(*self._block_names, "_end", "_to")
         )
         return (
             self.attach(edges, borrowers)
@@ -249,16 +249,32 @@ class Blocks:
         )
 
 
+class _Fold(NamedTuple):
+    """A running aggregate: over a window, over a block's values and sort keys, and of a result and its seed."""
+
+    accumulate: Callable[[Column], Column]
+    summarize: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
-def _block_order(backward: bool) -> Column:
-    return F.desc(BLOCK) if backward else F.asc(BLOCK)
+_SUM = _Fold(F.sum, lambda value, _: F.sum(value), _add)
+_MAX = _Fold(F.max, lambda value, _: F.max(value), F.greatest)
+
+
+def _nearest_known(backward: bool) -> _Fold:
+    def outermost(value: Column, place: Column) -> Column:
+        return (F.min_by if backward else F.max_by)(value, F.when(value.isNotNull(), place))
+
+    return _Fold(partial(F.last, ignorenulls=True), outermost, F.coalesce)
 
 
-def _slot_names(names: Iterable[str]) -> dict[str, str]:
-    return {name: f"_slot_{place}" for place, name in enumerate(names)}
+def _offsets_and_length(plan: Blocks, counts: DataFrame) -> DataFrame:
+    offsets = plan.running_sums(counts, {"_offset": F.col("count")}, inclusive=False)
+    return plan.with_totals(offsets, {"_length": F.sum("count")})
 
 
 def _labelled_like(source: DataFrame, result: DataFrame) -> DataFrame:

@@ -97,6 +97,25 @@ class Cuts:
         return rows.drop("_key")
 
 
+@dataclass(frozen=True)
+class EvenCuts:
+    """Cuts after every ``step`` rows of a table with one row per block, whose order is the block's number."""
+
+    step: int
+    count: int
+    last_block: int
+
+    @classmethod
+    def above(cls, cuts: Cuts | EvenCuts, spark: SparkSession) -> EvenCuts | None:
+        """The cuts for the blocks that ``cuts`` makes, or ``None`` if each group's fit in a task."""
+        step = max(block_rows(spark), 2)
+        return cls(step, cuts.count, cuts.last_block // step) if cuts.last_block > WHOLE_GROUP_BLOCKS * step else None
+
+    def label(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Add ``BLOCK``, which needs no join, as all groups are cut alike."""
+        return df.withColumn(BLOCK, F.expr(f"{quoted(order[0])} DIV {self.step}"))
+
+
 def sort_key(order: Sequence[str]) -> Column:
     """One value per row that compares as the columns ``order`` do, ascending with nulls last."""
     fields = (f"{name} IS NULL AS null_{n}, {name} AS key_{n}" for n, name in enumerate(map(quoted, order)))

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridloom.operators.blocks import Blocks
-from gridloom.operators.cuts import BLOCK, CUTS_PER_LIST
+from gridloom.operators.cuts import BLOCK, CUTS_PER_LIST, EvenCuts
 from gridloom.operators.joins import join_lookup, join_on
 from gridloom.plans.inputs import RAW_DEMAND, raw_demand
 from gridloom.session import BLOCK_ROWS, overridden
@@ -79,6 +79,22 @@ def test_totals_cover_the_whole_group(subset, blocks):
     assert_same_rows(blocks.with_totals(subset, {"mean": F.avg("value")}), expected.toArrow())
 
 
+def test_the_summaries_of_very_many_blocks_are_split_in_turn(spark, subset, blocks):
+    def look_ahead(padded):
+        return padded.withColumn("ahead", F.lead("id", 9).over(blocks.window()))
+
+    places = {"place": F.row_number().over(whole()), "length": F.count("*").over(Window.partitionBy("key"))}
+    next_known = F.last("value", ignorenulls=True).over(whole(backward=True))
+    with overridden(spark, {BLOCK_ROWS: 4}):
+        assert EvenCuts.above(EvenCuts.above(blocks.cuts, spark), spark) is not None
+        for result, expected in (
+            (blocks.number(subset, "place", "length"), places),
+            (blocks.carry(subset, {"value": F.col("value")}, backward=True), {"value": next_known}),
+            (blocks.slide(subset, look_ahead, after=9), {"ahead": F.lead("id", 9).over(whole())}),
+        ):
+            assert_same_rows(result, subset.withColumns(expected).toArrow())
+
+
 def test_a_key_with_a_third_of_the_rows_is_divided_under_default_settings(spark):
     skewed = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "0 AS time", "id")
     blocks = Blocks.plan(skewed, ["key"], ["time", "id"])
