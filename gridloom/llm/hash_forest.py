@@ -5,6 +5,9 @@ side by side. A query descends every tree to its longest matching prefix, and al
 together for more candidates (Bawa et al. 2005). They stop once a vector as near as the k-th found so
 far would have turned up with the wanted probability (Aumüller et al. 2019), so recall holds on any
 data, and the share of the shard that is scored depends on how far the neighbours stand out.
+
+Candidates are screened in single precision. All that rounding could have kept from the best are
+then scored on the original vectors, so screening changes no result.
 """
 
 from math import acos, pi
@@ -30,10 +33,12 @@ class HashForest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_trees: int, seed: int) -> None:
         self.ids, self.vectors = ids, vectors
         directions, lengths = _directions(vectors)
-        self.longest = lengths.max()
         # One more coordinate makes all vectors equally long, so that angles order inner products.
-        shares = (lengths / self.longest)[:, None]
-        lifted = np.hstack([directions * shares, np.sqrt(1 - shares**2)])
+        shares = (lengths / lengths.max())[:, None]
+        lifted = np.hstack([directions * shares, np.sqrt(1 - shares**2)]).astype(np.float32)
+        self.coarse = np.ascontiguousarray(lifted[:, :-1])
+        # No cosine from ``coarse`` is further than this from the true one.
+        self.slack = (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
         self.planes = np.random.default_rng(seed).standard_normal((lifted.shape[1], n_trees * HASH_BITS), np.float32)
         # A key is the tree's number followed by the hash string, which makes all trees one sorted array.
         self.tree_bits = np.arange(n_trees, dtype=np.int64) << HASH_BITS
@@ -44,20 +49,20 @@ class HashForest:
 
     def search(self, ids: np.ndarray, vectors: np.ndarray, k: int, recall: float) -> list[Found]:
         """For each query, the best ``k`` vectors found, leaving out its own id."""
-        directions, lengths = _directions(vectors)
+        directions = _directions(vectors)[0].astype(np.float32)
         keys = self._keys(np.pad(directions, ((0, 0), (0, 1))))
-        return [self._search_one(*query, k, recall) for query in zip(ids, vectors, lengths, keys)]
+        shortlists = (self._shortlist(*query, k, recall) for query in zip(ids, directions, keys))
+        return [self._best(rows, vector, k) for rows, vector in zip(shortlists, vectors)]
 
-    def _search_one(
-        self, own_id: int, vector: np.ndarray, length: float, keys: np.ndarray, k: int, recall: float
-    ) -> Found:
+    def _shortlist(self, own_id: int, direction: np.ndarray, keys: np.ndarray, k: int, recall: float) -> np.ndarray:
+        """The rows that the ascent reaches and that may be among the best ``k`` of them."""
         low = np.searchsorted(self.keys, keys)
         high = low.copy()
         differing = (self.keys.take([low - 1, low], mode="clip") ^ keys).min(axis=0)
         matched = HASH_BITS - np.frexp(differing)[1]
 
         is_seen, depth = self.ids == own_id, int(matched.max())
-        ids, scores = self.ids[:0], np.zeros(0)
+        rows, cosines, last_depth = np.zeros(0, np.intp), np.zeros(0, np.float32), 0
         while True:
             trees, free = np.flatnonzero(matched >= depth)[: None if depth else 1], (1 << HASH_BITS - depth) - 1
             first, end = (self._position(edge, depth) for edge in (keys[trees] & ~free, (keys[trees] | free) + 1))
@@ -65,15 +70,23 @@ class HashForest:
             low[trees], high[trees] = first, end
 
             was_seen = is_seen.copy()
-            is_seen.put(self.rows.take(reached), True)
-            rows = np.flatnonzero(is_seen ^ was_seen)
-            products = [np.einsum("ij,j->i", self.vectors.take(step, axis=0), vector) for step in _steps(rows)]
-            ids, scores = _best(np.append(ids, self.ids.take(rows)), np.concatenate([scores, *products]), k)
-            miss = self._chance_of_miss(scores[-1] / length / self.longest, depth) if len(ids) == k else 1
-            if depth == 0 or miss < 1 - recall:
-                return ids, scores
-            # Each bit about doubles the candidates, so several are given up at once while those are few.
-            depth = max(depth - max(int(_ROWS_PER_STEP // np.count_nonzero(is_seen)).bit_length(), 1), 0)
+            is_seen[self.rows.take(reached).astype(np.intp)] = True
+            fresh = np.flatnonzero(is_seen ^ was_seen)
+            rows = np.concatenate([rows, fresh])
+            cosines = np.concatenate([cosines, *(self.coarse.take(step, axis=0) @ direction for step in _steps(fresh))])
+            if len(rows) >= k:
+                floor = float(np.partition(cosines, -k)[-k]) - self.slack
+                is_close = cosines >= floor - self.slack
+                rows, cosines, last_depth = rows[is_close], cosines[is_close], self._sufficient_depth(floor, recall)
+            if depth <= last_depth:
+                return rows
+            # Going halfway leaves room for better finds to end the ascent sooner.
+            depth = (depth + last_depth) // 2
+
+    def _best(self, rows: np.ndarray, vector: np.ndarray, k: int) -> Found:
+        ids, scores = self.ids.take(rows), np.einsum("ij,j->i", self.vectors.take(rows, axis=0), vector)
+        order = np.lexsort((ids, -scores))[:k]
+        return ids[order], scores[order]
 
     def _position(self, prefixes: np.ndarray, depth: int) -> np.ndarray:
         """Where the keys with these prefixes of ``depth`` bits start."""
@@ -81,14 +94,14 @@ class HashForest:
             return self.starts[prefixes >> HASH_BITS - _TABLED_BITS]
         return np.searchsorted(self.keys, prefixes)
 
-    def _chance_of_miss(self, cosine: float, depth: int) -> float:
-        """How likely a vector at that angle shares fewer than ``depth`` bits with the query in every tree."""
+    def _sufficient_depth(self, cosine: float, recall: float) -> int:
+        """The most bits that a vector at that angle shares with the query in some tree, with over that probability."""
         same_bit = 1 - acos(min(max(cosine, -1), 1)) / pi
-        return (1 - same_bit**depth) ** len(self.tree_bits)
+        per_tree = 1 - (1 - recall) ** (1 / len(self.tree_bits))
+        return sum(same_bit**depth > per_tree for depth in range(1, HASH_BITS + 1))
 
     def _keys(self, lifted: np.ndarray) -> np.ndarray:
-        steps = _steps(lifted.astype(np.float32))
-        strings = np.concatenate([np.packbits(step @ self.planes > 0, axis=1) for step in steps])
+        strings = np.concatenate([np.packbits(step @ self.planes > 0, axis=1) for step in _steps(lifted)])
         return strings.view(f">u{HASH_BITS // 8}") | self.tree_bits
 
 
@@ -101,11 +114,3 @@ def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     scales = np.abs(vectors).max(axis=1, keepdims=True)
     lengths = np.linalg.norm(vectors / scales, axis=1, keepdims=True)
     return vectors / scales / lengths, (scales * lengths).ravel()
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> Found:
-    if len(ids) > k:
-        is_close = scores >= np.partition(scores, -k)[-k]
-        ids, scores = ids[is_close], scores[is_close]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]

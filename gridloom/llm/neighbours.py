@@ -43,6 +43,8 @@ def nearest_neighbours(
     non-finite component, take no part. A repeated id counts once, with its greatest vector. Vectors
     meet only those of the same length. Other columns are ignored, and either table may be empty.
     """
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError(f"k must be at least 1 and recall in (0, 1], not {k} and {recall}")
     queries, vectors = (checkpoint(_usable(rows, id_col, vector_col)) for rows in (queries, vectors))
     n_shards = max(ceil(vectors.count() / shard_rows), 1)
     n_blocks = ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_shards)

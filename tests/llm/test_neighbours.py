@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from gridloom.llm import queries
+from gridloom.llm.hash_forest import HashForest
 from gridloom.llm.neighbours import measure_recall, nearest_neighbours
 from tests.support.compare import table_rows
 
@@ -55,3 +56,18 @@ def test_a_crowd_of_equal_vectors_gives_the_smallest_ids(spark):
     table = spark.range(3000).selectExpr("id AS vec_id", "array(0.1D, 0.7D, -0.3D) AS embedding")
     rows = nearest_neighbours(table.where("vec_id = 1"), table, 3, shard_rows=1000).orderBy("rank").collect()
     assert [row.vec_id for row in rows] == [0, 2, 3]
+
+
+@pytest.mark.parametrize("spread", [1e-12, 1e-7], ids=["equal in single precision", "reordered by rounding"])
+def test_screening_loses_no_neighbour_that_only_double_precision_tells_apart(spread):
+    draw = np.random.default_rng(1)
+    matrix, asked = draw.standard_normal(48) + spread * draw.standard_normal((700, 48)), draw.standard_normal((9, 48))
+    found = HashForest(np.arange(700), matrix, n_trees=8, seed=0).search(np.full(9, -1), asked, 5, recall=1)
+    assert [ids.tolist() for ids, _ in found] == np.argsort(-asked @ matrix.T)[:, :5].tolist()
+
+
+@pytest.mark.parametrize(("k", "recall"), [(0, 0.9), (5, 0), (5, 95)])
+def test_impossible_settings_are_refused(spark, k, recall):
+    table = spark.createDataFrame([], VECTORS)
+    with pytest.raises(ValueError, match="recall"):
+        nearest_neighbours(table, table, k, recall=recall)
