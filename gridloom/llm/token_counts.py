@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 from typing import Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +65,9 @@ def apply_edits(
 
     ``start`` and ``deleted`` are clamped to the text. A null list, a null edit and a null ``start``
     change nothing; a null ``deleted`` is 0 and a null ``inserted`` is empty. A null text is edited as
-    the empty text. Rows and other columns are treated as in ``add_token_trees``.
+    the empty text. A tree that is null, or that covers another number of characters than its text
+    has, is first built anew, which counts as encoding again. Rows and other columns are treated as in
+    ``add_token_trees``.
     """
     tokenizer, pattern = TokenizerFile(tokenizer_path), _leaf_pattern(leaf_chars)
 
@@ -75,7 +78,7 @@ def apply_edits(
             texts, trees, edit_lists = (values[rows] for values in batch)
             sums = (part.to_numpy(zero_copy_only=False) for part in trees.flatten())
             revisions = [
-                _revise(text.as_py(), SegmentTree(chars.tolist(), tokens.tolist()), edits or [], pattern, encode)
+                _revise(text.as_py(), SegmentTree.stored(chars, tokens), edits or [], pattern, encode)
                 for text, edits, chars, tokens in zip(texts, edit_lists.to_pylist(), *sums)
             ]
             yield pa.array(revisions, _REVISION)
@@ -101,6 +104,11 @@ class SegmentTree:
         width = 1 << max(len(leaves) - 1, 0).bit_length()
         return cls([0] * 2 * width, [0] * 2 * width)._put(width, leaves)
 
+    @classmethod
+    def stored(cls, chars: np.ndarray | None, tokens: np.ndarray | None) -> Self:
+        """The tree in a row, or the empty tree if either of its arrays is null."""
+        return cls.over([]) if chars is None or tokens is None else cls(chars.tolist(), tokens.tolist())
+
     def locate(self, position: int) -> tuple[int, int]:
         """The leaf node that holds a character, and the position of that leaf's first character."""
         node, start = 1, 0
@@ -135,6 +143,8 @@ class SegmentTree:
 
 def _revise(text: str, tree: SegmentTree, edits: list[dict | None], pattern: re.Pattern, encode: Encode) -> tuple:
     n_reencoded = 0
+    if tree.chars[1] != len(text):
+        tree, n_reencoded = SegmentTree.over(_leaves(text, pattern, encode)), len(text)
     for edit in edits:
         if edit is None or edit["start"] is None:
             continue

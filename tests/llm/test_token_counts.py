@@ -79,3 +79,22 @@ def test_null_and_out_of_range_edits_with_clashing_columns(spark):
         (expected, len(token_ids(expected)), "mine") for _, expected in cases * 2
     ]
     assert apply_edits(add_token_trees(docs.limit(0))).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("text", "tree"),
+    [
+        ("text", "if(id = 0, NULL, token_tree)"),
+        ("text", "struct(token_tree.chars, if(id = 0, NULL, token_tree.tokens) AS tokens)"),
+        ("if(id = 0, text || ' changed elsewhere', text)", "token_tree"),
+    ],
+    ids=["null tree", "null sums", "tree of another text"],
+)
+def test_a_missing_or_outdated_tree_is_built_anew(spark, text, tree):
+    docs = add_token_trees(spark.createDataFrame([(n, prose(n, 300)) for n in range(2)], "id int, text string"))
+    edits = "array(struct(3 AS start, 2 AS deleted, ' new ' AS inserted)) AS edits"
+    docs = docs.coalesce(1).selectExpr("id", f"{text} AS text", f"{tree} AS token_tree", edits)
+    before, (rebuilt, sound) = docs.orderBy("id").first().text, apply_edits(docs).orderBy("id").collect()
+    assert rebuilt.text == f"{before[:3]} new {before[5:]}"
+    assert all(row.n_tokens == len(token_ids(row.text)) for row in (rebuilt, sound))
+    assert sound.n_reencoded < len(before) < rebuilt.n_reencoded
