@@ -10,6 +10,8 @@ Candidates are screened in single precision. All that rounding could have kept f
 then scored on the original vectors, so screening changes no result.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 from math import acos, pi
 
 import numpy as np
@@ -25,6 +27,7 @@ _ROWS_PER_STEP = 512
 
 # Ids and their inner products, best first.
 Found = tuple[np.ndarray, np.ndarray]
+NOTHING: Found = np.zeros(0, np.int64), np.zeros(0)
 
 
 class HashForest:
@@ -33,8 +36,9 @@ class HashForest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_trees: int, seed: int) -> None:
         self.ids, self.vectors = ids, vectors
         directions, lengths = _directions(vectors)
+        self.longest = lengths.max()
         # One more coordinate makes all vectors equally long, so that angles order inner products.
-        shares = (lengths / lengths.max())[:, None]
+        shares = (lengths / self.longest)[:, None]
         lifted = np.hstack([directions * shares, np.sqrt(1 - shares**2)]).astype(np.float32)
         self.coarse = np.ascontiguousarray(lifted[:, :-1])
         # No cosine from ``coarse`` is further than this from the true one.
@@ -47,22 +51,36 @@ class HashForest:
         self.keys, self.rows = np.take_along_axis(keys, order, axis=1).ravel(), order.astype(np.int32).ravel()
         self.starts = np.searchsorted(self.keys, np.arange((n_trees << _TABLED_BITS) + 1) << HASH_BITS - _TABLED_BITS)
 
-    def search(self, ids: np.ndarray, vectors: np.ndarray, k: int, recall: float) -> list[Found]:
-        """For each query, the best ``k`` vectors found, leaving out its own id."""
-        directions = _directions(vectors)[0].astype(np.float32)
-        keys = self._keys(np.pad(directions, ((0, 0), (0, 1))))
-        shortlists = (self._shortlist(*query, k, recall) for query in zip(ids, directions, keys))
-        return [self._best(rows, vector, k) for rows, vector in zip(shortlists, vectors)]
-
-    def _shortlist(self, own_id: int, direction: np.ndarray, keys: np.ndarray, k: int, recall: float) -> np.ndarray:
-        """The rows that the ascent reaches and that may be among the best ``k`` of them."""
+    def search(
+        self, ids: np.ndarray, vectors: np.ndarray, k: int, recall: float, earlier: Iterable[Found] | None = None
+    ) -> list[Found]:
+        """For each query, the best ``k`` of the vectors found, without its own id, and of its ``earlier`` finds.
+
+        Only what can match the earlier finds is looked for, so very good ones shorten the ascent.
+        """
+        results, hashed = [], (query for step in _steps(vectors) for query in self._hashed(step))
+        for own_id, vector, (direction, length, keys), known in zip(ids, vectors, hashed, earlier or repeat(NOTHING)):
+            floor = max(-1, min(float(known[1][-1] / length / self.longest), 1)) if len(known[1]) == k else -1
+            results.append(self._best(self._shortlist(own_id, direction, keys, floor, k, recall), vector, known, k))
+        return results
+
+    def _hashed(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, float, np.ndarray]]:
+        """Each query's direction, its length and its key in every tree."""
+        directions, lengths = _directions(queries)
+        coarse = directions.astype(np.float32)
+        return zip(coarse, lengths, self._keys(np.pad(coarse, ((0, 0), (0, 1)))))
+
+    def _shortlist(
+        self, own_id: int, direction: np.ndarray, keys: np.ndarray, floor: float, k: int, recall: float
+    ) -> np.ndarray:
+        """The rows that the ascent reaches and that may be among the best ``k`` with a cosine from ``floor`` up."""
         low = np.searchsorted(self.keys, keys)
         high = low.copy()
         differing = (self.keys.take([low - 1, low], mode="clip") ^ keys).min(axis=0)
         matched = HASH_BITS - np.frexp(differing)[1]
 
         is_seen, depth = self.ids == own_id, int(matched.max())
-        rows, cosines, last_depth = np.zeros(0, np.intp), np.zeros(0, np.float32), 0
+        rows, cosines = np.zeros(0, np.intp), np.zeros(0, np.float32)
         while True:
             trees, free = np.flatnonzero(matched >= depth)[: None if depth else 1], (1 << HASH_BITS - depth) - 1
             first, end = (self._position(edge, depth) for edge in (keys[trees] & ~free, (keys[trees] | free) + 1))
@@ -75,16 +93,17 @@ class HashForest:
             rows = np.concatenate([rows, fresh])
             cosines = np.concatenate([cosines, *(self.coarse.take(step, axis=0) @ direction for step in _steps(fresh))])
             if len(rows) >= k:
-                floor = float(np.partition(cosines, -k)[-k]) - self.slack
-                is_close = cosines >= floor - self.slack
-                rows, cosines, last_depth = rows[is_close], cosines[is_close], self._sufficient_depth(floor, recall)
+                floor = max(floor, float(np.partition(cosines, -k)[-k]) - self.slack)
+            is_close = cosines >= floor - self.slack
+            rows, cosines, last_depth = rows[is_close], cosines[is_close], self._sufficient_depth(floor, recall)
             if depth <= last_depth:
                 return rows
             # Going halfway leaves room for better finds to end the ascent sooner.
             depth = (depth + last_depth) // 2
 
-    def _best(self, rows: np.ndarray, vector: np.ndarray, k: int) -> Found:
-        ids, scores = self.ids.take(rows), np.einsum("ij,j->i", self.vectors.take(rows, axis=0), vector)
+    def _best(self, rows: np.ndarray, vector: np.ndarray, known: Found, k: int) -> Found:
+        fresh = self.ids.take(rows), np.einsum("ij,j->i", self.vectors.take(rows, axis=0), vector)
+        ids, scores = map(np.concatenate, zip(known, fresh))
         order = np.lexsort((ids, -scores))[:k]
         return ids[order], scores[order]
 

@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by inner product, from hash-prefix forests over shards of the vectors.
 
 Vectors are dealt to shards by a hash of their id, so a crowd of equal vectors makes no large shard.
-A task indexes one shard and streams a block of the queries past it.
+A task holds one block of the queries and indexes a series of shards, one at a time. Its best finds
+carry over from shard to shard, so a query and its results are shuffled once per series of shards.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from math import ceil
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 
 from gridloom.llm.batches import runs
 from gridloom.llm.columns import column
-from gridloom.llm.hash_forest import HashForest
+from gridloom.llm.hash_forest import NOTHING, HashForest
 from gridloom.operators.arrays import to_matrix
 from gridloom.workspace import checkpoint
 
+# Queries travel under this shard number, which sorts before all others.
+_QUERIES = -1
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -30,6 +34,8 @@ def nearest_neighbours(
     recall: float = 0.95,
     n_trees: int = 128,
     shard_rows: int = 32_768,
+    shards_per_task: int = 32,
+    queries_per_task: int = 65_536,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``id_col`` and ``score``.
@@ -37,7 +43,8 @@ def nearest_neighbours(
     Every vector is indexed, and each true neighbour is found with a probability of at least
     ``recall``; at 1 the search is exact. ``score`` is the exact inner product in double precision,
     and ties go to the smaller id. A query never finds its own id, and gets all others if they are
-    fewer than ``k``.
+    fewer than ``k``. A task keeps about ``queries_per_task`` queries and ``shard_rows`` vectors in
+    memory, and ``shards_per_task`` bounds the work that is lost with it.
 
     Ids are integers. Rows with a null id, and vectors that are null, zero or hold a null or
     non-finite component, take no part. A repeated id counts once, with its greatest vector. Vectors
@@ -47,17 +54,21 @@ def nearest_neighbours(
         raise ValueError(f"k must be at least 1 and recall in (0, 1], not {k} and {recall}")
     queries, vectors = (checkpoint(_usable(rows, id_col, vector_col)) for rows in (queries, vectors))
     n_shards = max(ceil(vectors.count() / shard_rows), 1)
-    n_blocks = ceil(vectors.sparkSession.sparkContext.defaultParallelism / n_shards)
+    n_blocks = max(ceil(queries.count() / queries_per_task), 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_series = max(ceil(n_shards / shards_per_task), min(n_shards, cores // n_blocks))
+    n_blocks = max(n_blocks, ceil(cores / n_series))
+    n_cells = n_series * n_blocks
+
     shard, block = (F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for n in (n_shards, n_blocks))
-    n_cells = n_shards * n_blocks
-    cells_of_vector = F.sequence(shard, F.lit(n_cells - 1), F.lit(n_shards))
-    cells_of_query = F.sequence(block * n_shards, (block + 1) * n_shards - 1)
+    cells_of_vector = F.sequence(shard % n_series, F.lit(n_cells - 1), F.lit(n_series))
+    cells_of_query = F.sequence(block * n_series, (block + 1) * n_series - 1)
     found = (
-        vectors.select("*", F.lit(0).alias("is_query"), F.explode(cells_of_vector).alias("cell"))
-        .union(queries.select("*", F.lit(1), F.explode(cells_of_query)))
+        vectors.select("*", shard.alias("shard"), F.explode(cells_of_vector).alias("cell"))
+        .union(queries.select("*", F.lit(_QUERIES), F.explode(cells_of_query)))
         .withColumn("length", F.size("vector"))
         .repartitionById(n_cells, "cell")
-        .sortWithinPartitions("length", "is_query")
+        .sortWithinPartitions("length", "shard")
         .mapInArrow(partial(_search_cell, k, recall, n_trees, seed), "query_id long, id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
@@ -83,18 +94,22 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def _search_cell(
     k: int, recall: float, n_trees: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each vector length, the shard's vectors arrive first and the queries after them."""
-    parts = (
-        batch[rows] for batch in batches for rows in runs(2 * batch["length"].to_numpy() + batch["is_query"].to_numpy())
-    )
-    forests: dict[int, HashForest] = {}
-    for (length, is_query), group in groupby(parts, lambda part: (part["length"][0], part["is_query"][0].as_py())):
-        if not is_query:
-            shard = pa.concat_batches(list(group))
-            forests = {length: HashForest(shard["id"].to_numpy(), to_matrix(shard["vector"]), n_trees, seed)}
-        elif length in forests:
-            for part in group:
-                query_ids = part["id"].to_numpy()
-                ids, scores = zip(*forests[length].search(query_ids, to_matrix(part["vector"]), k, recall))
-                askers = np.repeat(query_ids, [len(found) for found in ids])
-                yield pa.record_batch({"query_id": askers, "id": np.concatenate(ids), "score": np.concatenate(scores)})
+    """For each vector length, the queries arrive first and the shards after them."""
+    for same_length in _consecutive(batches, "length"):
+        groups = (pa.concat_batches(list(parts)) for parts in _consecutive(same_length, "shard"))
+        asked = next(groups)
+        if asked["shard"][0].as_py() != _QUERIES:
+            continue
+        query_ids, query_vectors, found = asked["id"].to_numpy(), to_matrix(asked["vector"]), [NOTHING] * len(asked)
+        for shard in groups:
+            forest = HashForest(shard["id"].to_numpy(), to_matrix(shard["vector"]), n_trees, seed)
+            found = forest.search(query_ids, query_vectors, k, recall, found)
+        ids, scores = zip(*found)
+        askers = np.repeat(query_ids, [len(neighbours) for neighbours in ids])
+        yield pa.record_batch({"query_id": askers, "id": np.concatenate(ids), "score": np.concatenate(scores)})
+
+
+def _consecutive(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The rows of sorted batches, as one stream per value of a column."""
+    parts = (batch[rows] for batch in batches for rows in runs(batch[name].to_numpy()))
+    return (group for _, group in groupby(parts, lambda part: part[name][0]))

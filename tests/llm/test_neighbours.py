@@ -42,6 +42,17 @@ def test_recall_over_several_shards_of_clustered_vectors_of_unequal_length(spark
     assert measure_recall(found, exact) == pytest.approx(reached)
 
 
+def test_finds_carry_over_between_the_shards_of_a_task(spark, cramped):
+    draw, cores = np.random.default_rng(2), spark.sparkContext.defaultParallelism
+    # Small whole numbers give exact ties within and between shards.
+    vectors = dict(enumerate(draw.choice([-3.0, -1.0, 1.0, 2.0], (1500, 12)).tolist()))
+    table, n_asked = spark.createDataFrame([*vectors.items(), (-1, [1.0])], VECTORS), 4 * cores
+    asked, layout = table.where(f"vec_id BETWEEN 0 AND {n_asked - 1}"), {"shard_rows": 250, "queries_per_task": 4}
+    for wanted in (0.9, 1):
+        found = nearest_neighbours(asked, table, 10, recall=wanted, n_trees=16, shards_per_task=3, **layout)
+        assert recall_of(found.collect(), vectors, range(n_asked), 10) >= wanted
+
+
 def test_ties_repeats_and_unusable_vectors(spark):
     usable = [(1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1e-200, 0.0]), (5, [1.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
