@@ -1,8 +1,9 @@
 """Plain CSV and Parquet files, with the options under which CSV gives back exactly what was written."""
 
+import posixpath
 import uuid
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,15 @@ from gridloom.functions.clock import parse_period
 from gridloom.functions.names import require_columns
 from gridloom.functions.numbers import parse_number
 from gridloom.session import overridden, task_count
-from gridloom.sources.filesystem import list_names
+from gridloom.sources.filesystem import list_names, move
 from gridloom.sources.tables import with_column_names
 
 WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
 MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# The folder, beside an output and hidden from Spark's readers, that keeps its earlier versions.
+REPLACED = "_replaced"
+
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -30,7 +34,8 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write headed CSV in place of an earlier write. An empty table leaves only a header."""
-    _replacing(df, path, ()).options(**CSV_DIALECT, timestampNTZFormat=MICROSECONDS).csv(path)
+    with _replacing(df.sparkSession, path) as folder:
+        df.write.options(**CSV_DIALECT, timestampNTZFormat=MICROSECONDS).csv(folder, mode="append")
     return path
 
 
@@ -44,7 +49,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
     """Write Parquet in place of an earlier write, and return the table as stored."""
-    _replacing(df, path, partition_by).options(partitionOverwriteMode="static", **options).parquet(path)
+    with _replacing(df.sparkSession, path, partition_by) as folder:
+        df.write.options(**options).partitionBy(*partition_by).parquet(folder, mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -80,12 +86,24 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _replacing(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces an earlier output. Raises ``FileExistsError`` if ``path`` holds anything else."""
-    own = ("_", ".", f"{partition_by[0]}=" if partition_by else "part-")
-    if not all(name.startswith(own) for name in list_names(df.sparkSession, path)):
+@contextmanager
+def _replacing(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> Iterator[str]:
+    """An empty folder to write to, which is at ``path`` once the block ends without an error.
+
+    An earlier output stays readable until then, and is afterwards kept under ``REPLACED``. Raises
+    ``FileExistsError`` if ``path`` holds anything else.
+    """
+    names, own = list_names(spark, path), ("_", ".", f"{partition_by[0]}=" if partition_by else "part-")
+    if not all(name.startswith(own) for name in names):
         raise FileExistsError(f"{path} holds files that are not an earlier output")
-    return df.write.mode("overwrite").partitionBy(*partition_by)
+    if not names:
+        yield path
+        return
+    parent, name = posixpath.split(path.rstrip("/"))
+    kept = posixpath.join(parent, REPLACED, f"{name}-{uuid.uuid4().hex}")
+    yield f"{kept}.draft"
+    move(spark, path, kept)
+    move(spark, f"{kept}.draft", path)
 
 
 def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from gridloom.operators.scaling import scale_features
 from gridloom.sources.batch_log import BatchLog
 from gridloom.sources.datasets import list_saved, load_saved, load_sequences, save_table
-from gridloom.sources.files import read_readings, write_csv, write_parquet
+from gridloom.sources.files import REPLACED, read_readings, write_csv, write_parquet
 from gridloom.sources.filesystem import commit_json, last_committed
 from gridloom.workspace import shared_folder
 from tests.support.awkward_tables import ODD_TEXTS, at
@@ -38,6 +38,22 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_failed_rewrite_leaves_the_earlier_output(spark, tmp_path):
+    table = write_parquet(spark.range(3), f"{tmp_path}/table")
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        write_parquet(table.selectExpr("1 DIV (id - 2) AS id"), f"{tmp_path}/table")
+    assert sorted(spark.read.parquet(f"{tmp_path}/table").collect()) == [(0,), (1,), (2,)]
+
+
+def test_a_table_can_be_rewritten_from_itself_and_its_earlier_version_is_kept(spark, tmp_path):
+    path = f"{tmp_path}/day=1"
+    table = write_parquet(spark.range(4).selectExpr("id", "id % 2 AS side"), path, ["side"])
+    write_parquet(table.where("side = 1"), path, ["side"])
+    assert sorted(spark.read.parquet(str(tmp_path)).select("id").collect()) == [(1,), (3,)]
+    (kept,) = (tmp_path / REPLACED).iterdir()
+    assert spark.read.parquet(str(kept)).count() == 4
+
+
 def test_loading_needs_the_table_and_for_sequences_inputs_and_targets(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_saved(spark, f"{tmp_path}/absent")
