@@ -14,6 +14,8 @@ from gridloom.operators.blocks import BORROWED, Blocks
 from gridloom.operators.cuts import BLOCK
 from gridloom.operators.series import Series
 
+_STEP = "_end double, _decay double"
+
 
 def one_step_filter(df: DataFrame, series: Series, ar: float, ma: float) -> DataFrame:
     """Add the ``prediction`` and ``residual`` of an invertible ARIMA(1,1,1), for series without nulls.
@@ -49,16 +51,29 @@ def _seeds(labelled: DataFrame, blocks: Blocks, ma: float) -> DataFrame:
         residuals = recursive_filter(np.nan_to_num(to_floats(block["_surprise"])), np.array([ma]))
         return [{"_end": residuals[-1], "_decay": (-ma) ** len(block)}]
 
-    def scan(summaries: pa.Table) -> Record:
-        steps = zip(to_floats(summaries["_end"])[:-1], to_floats(summaries["_decay"]))
-        seeds = accumulate(steps, lambda seed, step: step[0] + step[1] * seed, initial=0.0)
-        return {"_number": summaries["_number"], "_seed": list(seeds)}
+    return blocks.across_blocks(summarize_blocks(blocks.split_rows(labelled), blocks, _STEP, summarize), _chain)
+
+
+def _chain(plan: Blocks, steps: DataFrame) -> DataFrame:
+    """The ``_seed`` that each step gets from those before it. Consecutive steps combine into one of the same form."""
+    (place,) = plan.order
+
+    def states(run: pa.Table, start: float) -> list[float]:
+        pairs = zip(to_floats(run["_end"]), to_floats(run["_decay"]))
+        return list(accumulate(pairs, lambda seed, step: step[0] + step[1] * seed, initial=start))
+
+    def combine(run: pa.Table) -> list[Record]:
+        return [{"_end": states(run, 0.0)[-1], "_decay": to_floats(run["_decay"]).prod()}]
+
+    def scan(run: pa.Table) -> Record:
+        return {place: run[place], "_seed": states(run, run["_seed"][0].as_py())[:-1]}
 
-    summaries = summarize_blocks(blocks.split_rows(labelled), blocks, "_end double, _decay double", summarize)
-    along_series = Blocks(blocks.keys, ("_number",))
-    summaries = along_series.label(summaries.withColumnRenamed(BLOCK, "_number"))
-    seeds = summarize_blocks(summaries, along_series, "_number long, _seed double", scan)
-    return seeds.drop(BLOCK).withColumnRenamed("_number", BLOCK)
+    steps = plan.label(steps)
+    if plan.is_split:
+        steps = plan.attach(steps, plan.across_blocks(summarize_blocks(steps, plan, _STEP, combine), _chain))
+    else:
+        steps = steps.withColumn("_seed", F.lit(0.0))
+    return summarize_blocks(steps, plan, f"{place} long, _seed double", scan).drop(BLOCK)
 
 
 def autocorrelations(df: DataFrame, series: Series, max_lag: int = 168) -> DataFrame:

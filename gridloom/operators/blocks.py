@@ -115,6 +115,13 @@ class Blocks:
         """Join a table with one row per block. A split group has at most twice as many blocks as cuts."""
         return join_on(labelled, broadcast_if_small(checkpoint(per_block), 2 * self.cuts.count), self.columns)
 
+    def across_blocks(self, per_block: DataFrame, compute: Callable[[Blocks, DataFrame], DataFrame]) -> DataFrame:
+        """Run ``compute`` on a table with one row per block, under a plan that orders these rows by their block."""
+        place = f"{BLOCK}_{self.level}"
+        above = Blocks(self.keys, (place,), EvenCuts.above(self.cuts, per_block.sparkSession), level=self.level + 1)
+        summaries = above.reusable(per_block.withColumnRenamed(BLOCK, place))
+        return compute(above, summaries).withColumnRenamed(place, BLOCK)
+
     def padded(self, labelled: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
         """Labelled rows and, if any group is split, ``BORROWED`` copies of the rows around each block."""
         if not self.is_split or BORROWED in labelled.columns:
@@ -146,7 +153,7 @@ class Blocks:
             place = F.count_if(~F.col(BORROWED)).over(window.rowsBetween(Window.unboundedPreceding, 0))
         if self.is_split:
             counts = self.split_rows(rows).groupBy(*self._block_names).count()
-            rows = self.attach(rows, self._across_blocks(counts, _offsets_and_length).drop("count"))
+            rows = self.attach(rows, self.across_blocks(counts, _offsets_and_length).drop("count"))
             place, size = _add(place, F.col("_offset")), F.coalesce("_length", size)
         numbered = self._with_windows(rows, {name: place} | ({length: size} if length else {}))
         return _labelled_like(df, numbered.drop("_offset", "_length"))
@@ -189,13 +196,6 @@ class Blocks:
     def _slot_names(self, names: Iterable[str]) -> dict[str, str]:
         return {name: f"_slot_{self.level}_{place}" for place, name in enumerate(names)}
 
-    def _across_blocks(self, per_block: DataFrame, compute: Callable[[Blocks, DataFrame], DataFrame]) -> DataFrame:
-        """Run ``compute`` on a table with one row per block, under a plan that orders these rows by their block."""
-        place = f"{BLOCK}_{self.level}"
-        above = Blocks(self.keys, (place,), EvenCuts.above(self.cuts, per_block.sparkSession), level=self.level + 1)
-        summaries = above.reusable(per_block.withColumnRenamed(BLOCK, place))
-        return compute(above, summaries).withColumnRenamed(place, BLOCK)
-
     def _with_windows(self, labelled: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Split groups leave the shuffle implicit, so that it is pruned from summaries that skip ``columns``."""
         is_implicit = self.level > 0 or (self.is_split and not self.by_range)
@@ -214,7 +214,7 @@ class Blocks:
             )
             summaries = {slot: F.col(slot) for slot in slots.values()}
             of_earlier = partial(Blocks._scan, inputs=summaries, fold=fold, backward=backward, inclusive=False)
-            rows = self.attach(rows, self._across_blocks(per_block, of_earlier))
+            rows = self.attach(rows, self.across_blocks(per_block, of_earlier))
             seeds = {name: F.col(slot) for name, slot in slots.items()}
         so_far = self.window(backward).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         results = {name: fold.combine(fold.accumulate(inputs[name]).over(so_far), seeds[name]) for name in inputs}
@@ -233,7 +233,7 @@ class Blocks:
         stretch = F.expr(f"_start DIV {2 * reach}")
         nearby = Window.partitionBy(*self._key_names, "_stretch").orderBy("_start").rangeBetween(1, 2 * reach)
         borrowers = (
-            self._across_blocks(sizes, add_ends)
+            self.across_blocks(sizes, add_ends)
             .withColumn("_start", F.expr("_end - _size"))
             .withColumn("_stretch", F.explode(F.array(stretch - 1, stretch)))
             .withColumn("_to", F.collect_list(F.struct(BLOCK, "_start")).over(nearby))

@@ -19,7 +19,7 @@ from gridloom.jobs.forecast import publish_outlook, train_pooled_models, train_s
 from gridloom.operators.ordering import held_out
 from gridloom.operators.series import Series
 from gridloom.plans.inputs import fuel_table, latest_demand, latest_fuel
-from gridloom.session import overridden
+from gridloom.session import BLOCK_ROWS, overridden
 from tests.support.awkward_tables import at
 from tests.support.compare import column
 from tests.support.plain_arima import kalman
@@ -138,14 +138,15 @@ def test_rare_shapes_get_clusters_of_their_own(spark, distinct):
     assert [distance for _, distance in clusters] == approx([0] * distinct)
 
 
-@pytest.mark.parametrize("keys", [("name",), ()])
-def test_the_filter_carries_its_state_exactly_across_blocks(spark, cramped, keys):
+@pytest.mark.parametrize(("keys", "summaries_per_block"), [(("name",), 20), ((), 20), (("name",), 3)])
+def test_the_filter_carries_its_state_exactly_across_blocks(spark, cramped, keys, summaries_per_block):
     shocks = np.random.default_rng(0).normal(size=599)
     levels = np.concatenate([[5], 5 + apply_arma(shocks, [0.6], [0.999]).cumsum()])
     rows = [("long", at(hour), value) for hour, value in enumerate(levels.tolist())]
     table = spark.createDataFrame(rows, "name string, period timestamp_ntz, value double")
     series = Series(keys).planned_for(table)
-    first, *residuals = column(one_step_filter(table, series, ar=0.6, ma=0.999), "residual")
+    with overridden(spark, {BLOCK_ROWS: summaries_per_block}):
+        first, *residuals = column(one_step_filter(table, series, ar=0.6, ma=0.999), "residual")
     assert series.planned.is_split and first is None
     assert_allclose(residuals, shocks, atol=1e-9)
 
