@@ -2,13 +2,14 @@
 
 The turns that both conversations begin with are rendered once, as the prompt. What follows on each
 side is a completion, with a mask that marks the tokens the model is to be trained on. Turns are
-compared by 64-bit hashes, so their texts are shuffled only once, to be put together.
+compared by 64-bit hashes, so their texts are shuffled only once, to be put together. Where the two
+sides of a pair are stored side by side, what they share is merged before that shuffle.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import starmap
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,15 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+def format_preferences(chosen: DataFrame, rejected: DataFrame, id_col: str = "conv_id", **options: Any) -> DataFrame:
+    """``format_paired_turns``, with its ``options``, for conversations in two tables. Either may be empty."""
+    fields = (column(id_col), F.col("turn").cast("long"), text_of("role").alias("role"), text_of("text").alias("text"))
+    turns = chosen.select(*fields, F.lit(True).alias("is_chosen")).union(rejected.select(*fields, F.lit(False)))
+    return format_paired_turns(turns, id_col, **options)
+
+
+def format_paired_turns(
+    turns: DataFrame,
     id_col: str = "conv_id",
     template: ChatTemplate = ChatTemplate(),
     tokenizer_path: str | None = None,
@@ -47,31 +54,31 @@ def format_preferences(
 ) -> DataFrame:
     """One row per pair: ``id_col``, ``part``, and the structs ``prompt``, ``chosen`` and ``rejected``.
 
-    Both tables have ``id_col``, ``turn``, ``role`` and ``text``. The prompt ends before the first turn
-    number at which role or text differ, or which one side lacks. Each struct has ``n_turns``, ``text``,
-    token ``ids`` and a ``mask``, which is false throughout the prompt. Headers are encoded apart from
-    what follows them, so no token straddles the edge of a mask.
+    ``turns`` has ``id_col``, ``turn``, ``role``, ``text`` and ``is_chosen``. The prompt ends before the
+    first turn number at which role or text differ, or which one side lacks. Each struct has ``n_turns``,
+    ``text``, token ``ids`` and a ``mask``, which is false throughout the prompt. Headers are encoded
+    apart from what follows them, so no token straddles the edge of a mask.
 
     So that no row grows without bound, turn numbers from ``turns_per_part`` on continue in further
     rows; each section is whole when joined in the order of ``part``.
 
     Equal conversations have empty completions, and one without a partner has an empty prompt. A null
     role or text is empty, a null turn number comes first, and a null id is an id like any other. A
-    repeated turn counts once, and if its versions differ, their hashes pick one. Other columns are
-    ignored, and either table may be empty.
+    turn whose ``is_chosen`` is null belongs to both sides. A repeated turn counts once, and if its
+    versions differ, their hashes pick one. Other columns are ignored, and an empty table stays empty.
     """
-    sides = _turns(chosen, id_col, is_chosen=True).union(_turns(rejected, id_col, is_chosen=False))
-    place = ["id", "turn", "is_chosen"]
+    sides, place = _sides(turns, id_col), ["id", "turn", "is_chosen"]
     digests = checkpoint(sides.groupBy(*place).agg(F.max("digest").alias("kept"), F.min("digest").alias("rival")))
     disputes = digests.where("kept != rival")
     sides = join_lookup(sides, disputes, place).where("kept IS NULL OR digest = kept")
 
-    part, entry = F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("part"), F.struct("turn", "message")
+    part, entry = F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("part"), F.struct("turn", "digest")
     parts = (
-        sides.select("id", part, "is_chosen", entry.alias("entry"))
+        sides.select("id", part, "is_chosen", "message", entry.alias("entry"))
         .unionByName(_forks(digests, part), allowMissingColumns=True)
         .groupBy("id", "part")
         .agg(
+            F.collect_set("message").alias("messages"),
             F.expr("sort_array(collect_set(if(is_chosen, entry, NULL))) AS chosen"),
             F.expr("sort_array(collect_set(if(is_chosen, NULL, entry))) AS rejected"),
             F.max("fork").alias("fork"),
@@ -81,26 +88,27 @@ def format_preferences(
     def is_shared(turn: Column) -> Column:
         return F.isnull("fork") | (F.struct(turn.turn.alias("turn")) < F.col("fork"))
 
-    completions = (F.filter(side, lambda turn: ~is_shared(turn)).message.alias(side) for side in _SECTIONS[1:])
-    sections = F.struct(F.filter("chosen", is_shared).message.alias("prompt"), *completions)
+    completions = (F.filter(side, lambda turn: ~is_shared(turn)).digest.alias(side) for side in _SECTIONS[1:])
+    names = F.transform("messages", lambda message: F.xxhash64(message)).alias("digests")
+    sections = F.struct(F.filter("chosen", is_shared).digest.alias("prompt"), *completions, names, "messages")
     tokenizer = TokenizerFile(tokenizer_path)
 
     @F.arrow_udf(from_arrow_type(_RENDERED))
     def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        render_section = partial(_render_section, template, tokenizer.load())
+        renderer = _Renderer(template, tokenizer.load())
         for pairs in batches:
-            yield pa.array([tuple(starmap(render_section, pair.items())) for pair in pairs.to_pylist()], _RENDERED)
+            yield pa.array([renderer.sections(pair) for pair in pairs.to_pylist()], _RENDERED)
 
     rendered = parts.select("id", "part", render(sections).alias("rendered"))
     return rendered.select(F.col("id").alias(id_col), "part", "rendered.*")
 
 
-def _turns(conversations: DataFrame, id_col: str, is_chosen: bool) -> DataFrame:
+def _sides(turns: DataFrame, id_col: str) -> DataFrame:
     message = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
-    return conversations.select(
+    return turns.select(
         column(id_col).alias("id"),
         F.col("turn").cast("long"),
-        F.lit(is_chosen).alias("is_chosen"),
+        F.expr("explode(if(is_chosen IS NULL, array(true, false), array(is_chosen))) AS is_chosen"),
         message.alias("message"),
         F.xxhash64(message).alias("digest"),
     )
@@ -117,12 +125,23 @@ def _forks(digests: DataFrame, part: Column) -> DataFrame:
     )
 
 
-def _render_section(template: ChatTemplate, encode: Encode, section: str, messages: list[dict | None]) -> tuple:
-    texts, is_trained = [], []
-    for message in filter(None, messages):
-        texts += [template.header.format(role=message["role"]), message["text"] + template.footer]
-        is_trained += [False, section != "prompt" and message["role"] == template.trained_role]
-    encoded = [encode(text) for text in texts]
-    ids = np.concatenate([np.zeros(0, np.uint32), *encoded]).astype(np.int32)
-    mask = np.repeat(np.array(is_trained, bool), [len(part) for part in encoded])
-    return len(texts) // 2, "".join(texts), ids, mask
+class _Renderer:
+    """Turns sections, which list their messages by digest, into text, ids and masks."""
+
+    def __init__(self, template: ChatTemplate, encode: Encode) -> None:
+        self.template, self.encode, self.encode_header = template, encode, lru_cache(encode)
+
+    def sections(self, pair: dict[str, list]) -> tuple:
+        messages = dict(zip(pair["digests"], pair["messages"]))
+        return tuple(self._section([messages[key] for key in pair[name]], name != "prompt") for name in _SECTIONS)
+
+    def _section(self, messages: list[dict[str, str]], is_completion: bool) -> tuple:
+        texts, encoded, is_trained = [], [], []
+        for message in messages:
+            header, body = self.template.header.format(role=message["role"]), message["text"] + self.template.footer
+            texts += [header, body]
+            encoded += [self.encode_header(header), self.encode(body)]
+            is_trained += [False, is_completion and message["role"] == self.template.trained_role]
+        ids = np.concatenate([np.zeros(0, np.uint32), *encoded]).astype(np.int32)
+        mask = np.repeat(np.array(is_trained, bool), [len(part) for part in encoded])
+        return len(messages), "".join(texts), ids, mask

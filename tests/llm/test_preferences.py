@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridloom.llm.preferences import ChatTemplate, format_preferences
+from gridloom.llm.preferences import ChatTemplate, format_paired_turns, format_preferences
 from tests.llm.support import prose, token_ids
 
 TURNS = "conv_id long, turn long, role string, text string, chosen string"
@@ -59,3 +59,13 @@ def test_nulls_conflicting_turns_and_empty_tables(spark):
     row = format_preferences(chosen, spark.createDataFrame(shared, TURNS), template=TEMPLATE).first()
     assert [row[name].text for name in SECTIONS] == ["[]first;[user];", f"[assistant]{answer};", ""]
     assert format_preferences(chosen.limit(0), chosen.limit(0)).collect() == []
+
+
+def test_one_table_of_both_sides_with_messages_that_recur(spark):
+    turns = [(0, "user", "Go", None), *((1, "assistant", "Ok", side) for side in (True, False))]
+    turns += [(2, "user", "Go", True), (2, "user", "Stop", False), (3, "assistant", "Ok", None)]
+    table = spark.createDataFrame(turns, "turn int, role string, text string, is_chosen boolean")
+    (row,) = format_paired_turns(table.selectExpr("*", "7 AS pair"), "pair", TEMPLATE).collect()
+    expected = ["[user]Go;[assistant]Ok;", "[user]Go;[assistant]Ok;", "[user]Stop;[assistant]Ok;"]
+    assert row.pair == 7 and [row[name].text for name in SECTIONS] == expected
+    assert [any(row[name].mask) for name in SECTIONS] == [False, True, True]
