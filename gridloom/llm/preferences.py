@@ -1,9 +1,9 @@
 """Formatting pairs of chosen and rejected conversations for preference training.
 
 The turns that both conversations begin with are rendered once, as the prompt. What follows on each
-side is a completion, with a mask that marks the tokens the model is to be trained on. Turns are
-compared by 64-bit hashes, so their texts are shuffled only once, to be put together. Where the two
-sides of a pair are stored side by side, what they share is merged before that shuffle.
+side is a completion, with a mask that marks the tokens the model is to be trained on. Texts are
+shuffled once, to put both sides in one row, where they are compared. A pair that is too large for one
+row is first compared by 64-bit hashes, so that each of its rows knows if the prompt has already ended.
 """
 
 from collections.abc import Iterator
@@ -13,20 +13,24 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gridloom.llm.batches import bounds_of
 from gridloom.llm.columns import column, text_of
 from gridloom.llm.tokenizing import Encode, TokenizerFile
 from gridloom.operators.joins import join_lookup
 from gridloom.workspace import checkpoint
 
-_SECTIONS = ("prompt", "chosen", "rejected")
+_SIDES = ("chosen", "rejected")
+_SECTIONS = ("prompt", *_SIDES)
 _SECTION = pa.struct(
     {"n_turns": pa.int32(), "text": pa.string(), "ids": pa.list_(pa.int32()), "mask": pa.list_(pa.bool_())}
 )
 _RENDERED = pa.struct(dict.fromkeys(_SECTIONS, _SECTION))
+_PLACE = ["id", "part", "turn", "is_chosen"]
 
 
 @dataclass(frozen=True)
@@ -67,81 +71,116 @@ def format_paired_turns(
     turn whose ``is_chosen`` is null belongs to both sides. A repeated turn counts once, and if its
     versions differ, their hashes pick one. Other columns are ignored, and an empty table stays empty.
     """
-    sides, place = _sides(turns, id_col), ["id", "turn", "is_chosen"]
-    digests = checkpoint(sides.groupBy(*place).agg(F.max("digest").alias("kept"), F.min("digest").alias("rival")))
-    disputes = digests.where("kept != rival")
-    sides = join_lookup(sides, disputes, place).where("kept IS NULL OR digest = kept")
-
-    part, entry = F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("part"), F.struct("turn", "digest")
-    parts = (
-        sides.select("id", part, "is_chosen", "message", entry.alias("entry"))
-        .unionByName(_forks(digests, part), allowMissingColumns=True)
-        .groupBy("id", "part")
-        .agg(
-            F.collect_set("message").alias("messages"),
-            F.expr("sort_array(collect_set(if(is_chosen, entry, NULL))) AS chosen"),
-            F.expr("sort_array(collect_set(if(is_chosen, NULL, entry))) AS rejected"),
-            F.max("fork").alias("fork"),
-        )
-    )
-
-    def is_shared(turn: Column) -> Column:
-        return F.isnull("fork") | (F.struct(turn.turn.alias("turn")) < F.col("fork"))
-
-    completions = (F.filter(side, lambda turn: ~is_shared(turn)).digest.alias(side) for side in _SECTIONS[1:])
-    names = F.transform("messages", lambda message: F.xxhash64(message)).alias("digests")
-    sections = F.struct(F.filter("chosen", is_shared).digest.alias("prompt"), *completions, names, "messages")
     tokenizer = TokenizerFile(tokenizer_path)
 
     @F.arrow_udf(from_arrow_type(_RENDERED))
     def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        renderer = _Renderer(template, tokenizer.load())
-        for pairs in batches:
-            yield pa.array([renderer.sections(pair) for pair in pairs.to_pylist()], _RENDERED)
+        yield from map(_Renderer(template, tokenizer.load()).pairs, batches)
 
-    rendered = parts.select("id", "part", render(sections).alias("rendered"))
+    sections = _cut_after_shared_turns(_side_by_side(_sides(turns, id_col, turns_per_part), turns_per_part))
+    rendered = sections.select("id", "part", render(F.struct(*_SECTIONS)).alias("rendered"))
     return rendered.select(F.col("id").alias(id_col), "part", "rendered.*")
 
 
-def _sides(turns: DataFrame, id_col: str) -> DataFrame:
-    message = F.struct(text_of("role").alias("role"), text_of("text").alias("text"))
+def _sides(turns: DataFrame, id_col: str, turns_per_part: int) -> DataFrame:
     return turns.select(
         column(id_col).alias("id"),
         F.col("turn").cast("long"),
         F.expr("explode(if(is_chosen IS NULL, array(true, false), array(is_chosen))) AS is_chosen"),
-        message.alias("message"),
-        F.xxhash64(message).alias("digest"),
-    )
+        text_of("role").alias("role"),
+        text_of("text").alias("text"),
+    ).selectExpr("*", f"greatest(turn, 0) DIV {turns_per_part} AS part", "xxhash64(role, text) AS digest")
+
 
+def _side_by_side(sides: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per ``id`` and ``part``, each side's turns in order, and whether an earlier part ``has_forked``.
 
-def _forks(digests: DataFrame, part: Column) -> DataFrame:
-    """For every part of every pair, the pair's first turn that is not shared, in a struct; null if all are."""
+    Large pairs lose the spare versions of their turns beforehand, so no row gathers more than two parts' worth.
+    """
+    sizes = sides.groupBy("id").agg(F.max("part").alias("last_part"), F.count("*").alias("n"))
+    large = sizes.where(f"last_part > 0 OR n > {2 * turns_per_part}").select("id")
+    digests = checkpoint(
+        join_lookup(sides, large, ["id"], "inner")
+        .groupBy(*_PLACE)
+        .agg(F.max("digest").alias("kept"), F.min("digest").alias("rival"))
+    )
     return (
-        digests.groupBy("id", "turn")
-        .agg(F.expr("if(count(*) = 2 AND min(kept) = max(kept), NULL, struct(turn)) AS fork"))
-        .groupBy("id", part)
-        .agg(F.min("fork").alias("fork"))
-        .withColumn("fork", F.min("fork").over(Window.partitionBy("id")))
+        join_lookup(sides, digests.where("kept != rival"), _PLACE)
+        .where("kept IS NULL OR digest = kept")
+        .select("id", "part", "is_chosen", F.struct("turn", "role", "text").alias("message"))
+        .unionByName(_parts_after_fork(digests).withColumn("has_forked", F.lit(True)), allowMissingColumns=True)
+        .groupBy("id", "part")
+        .agg(
+            _ordered(F.expr("collect_set(message) FILTER (WHERE is_chosen)")).alias("chosen"),
+            _ordered(F.expr("collect_set(message) FILTER (WHERE NOT is_chosen)")).alias("rejected"),
+            F.bool_or("has_forked").alias("has_forked"),
+        )
+        .withColumns({side: _last_versions(F.col(side)) for side in _SIDES})
+    )
+
+
+def _parts_after_fork(digests: DataFrame) -> DataFrame:
+    """The parts that follow the one with their pair's first turn that is not shared."""
+    forks = (
+        digests.groupBy("id", "part", "turn")
+        .agg(F.expr("count(*) = 2 AND min(kept) = max(kept) AS is_shared"))
+        .where("NOT is_shared")
+        .groupBy("id")
+        .agg(F.min("part").alias("fork"))
     )
+    return join_lookup(digests.select("id", "part").distinct(), forks, ["id"]).where("part > fork").drop("fork")
+
+
+def _ordered(messages: Column) -> Column:
+    def hashed(message: Column) -> Column:
+        turn, role, text = (message[name].alias(name) for name in ("turn", "role", "text"))
+        return F.struct(turn, F.xxhash64(role, text).alias("digest"), role, text)
+
+    return F.sort_array(F.transform(messages, hashed))
+
+
+def _last_versions(messages: Column) -> Column:
+    def is_last(message: Column, place: Column) -> Column:
+        following = F.get(messages, place + 1)
+        return following.isNull() | ~following.turn.eqNullSafe(message.turn)
+
+    return F.filter(messages, is_last)
+
+
+def _cut_after_shared_turns(parts: DataFrame) -> DataFrame:
+    """Move the longest common prefix of both sides to ``prompt``."""
+    agreements = F.array_append(F.zip_with(*_SIDES, lambda left, right: left.eqNullSafe(right)), False)
+    n_shared = F.when(F.col("has_forked"), 0).otherwise(F.array_position(agreements, False) - 1).cast("int")
+    completions = (F.slice(side, F.col("n_shared") + 1, F.size(side)).alias(side) for side in _SIDES)
+    prompt = F.slice("chosen", 1, F.col("n_shared")).alias("prompt")
+    return parts.withColumn("n_shared", n_shared).select("id", "part", prompt, *completions)
 
 
 class _Renderer:
-    """Turns sections, which list their messages by digest, into text, ids and masks."""
+    """Turns lists of messages into text, ids and masks, a batch at a time."""
 
     def __init__(self, template: ChatTemplate, encode: Encode) -> None:
         self.template, self.encode, self.encode_header = template, encode, lru_cache(encode)
 
-    def sections(self, pair: dict[str, list]) -> tuple:
-        messages = dict(zip(pair["digests"], pair["messages"]))
-        return tuple(self._section([messages[key] for key in pair[name]], name != "prompt") for name in _SECTIONS)
+    def pairs(self, pairs: pa.StructArray) -> pa.StructArray:
+        sections = [self._sections(pairs.field(name), is_completion=name != "prompt") for name in _SECTIONS]
+        return pa.StructArray.from_arrays(sections, _SECTIONS)
 
-    def _section(self, messages: list[dict[str, str]], is_completion: bool) -> tuple:
-        texts, encoded, is_trained = [], [], []
-        for message in messages:
-            header, body = self.template.header.format(role=message["role"]), message["text"] + self.template.footer
-            texts += [header, body]
+    def _sections(self, sections: pa.ListArray, is_completion: bool) -> pa.StructArray:
+        messages, n_turns = sections.flatten(), pc.list_value_length(sections).cast(pa.int32())
+        spans, encoded, is_trained = [], [], []
+        for role, text in zip(messages.field("role").to_pylist(), messages.field("text").to_pylist()):
+            header, body = self.template.header.format(role=role), text + self.template.footer
+            spans += [header, body]
             encoded += [self.encode_header(header), self.encode(body)]
-            is_trained += [False, is_completion and message["role"] == self.template.trained_role]
-        ids = np.concatenate([np.zeros(0, np.uint32), *encoded]).astype(np.int32)
-        mask = np.repeat(np.array(is_trained, bool), [len(part) for part in encoded])
-        return len(messages), "".join(texts), ids, mask
+            is_trained += [False, is_completion and role == self.template.trained_role]
+        lengths = np.array([len(ids) for ids in encoded], np.int64)
+        span_bounds = 2 * bounds_of(n_turns.to_numpy())
+        token_bounds = bounds_of(lengths)[span_bounds]
+        fields = [
+            n_turns,
+            pc.binary_join(pa.ListArray.from_arrays(span_bounds, pa.array(spans, pa.string())), ""),
+            pa.ListArray.from_arrays(token_bounds, np.concatenate([np.zeros(0, np.uint32), *encoded]).view(np.int32)),
+            pa.ListArray.from_arrays(token_bounds, np.repeat(np.array(is_trained, bool), lengths)),
+        ]
+        return pa.StructArray.from_arrays(fields, _SECTION.names)

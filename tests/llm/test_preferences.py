@@ -69,3 +69,13 @@ def test_one_table_of_both_sides_with_messages_that_recur(spark):
     expected = ["[user]Go;[assistant]Ok;", "[user]Go;[assistant]Ok;", "[user]Stop;[assistant]Ok;"]
     assert row.pair == 7 and [row[name].text for name in SECTIONS] == expected
     assert [any(row[name].mask) for name in SECTIONS] == [False, True, True]
+
+
+def test_a_crowd_of_versions_gives_the_same_pair_whether_or_not_it_fits_one_row(spark):
+    turns = [(1, turn, "user", f"version {n}", None) for turn in (None, 0) for n in range(40)]
+    turns += [(1, 1, "assistant", "Yes", True), (1, 1, "assistant", "No", False)]
+    table = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string, is_chosen boolean")
+    winner = table.where("turn = 0").selectExpr("max_by(text, xxhash64(role, text))").first()[0]
+    for turns_per_part in (2, 1024):
+        (row,) = format_paired_turns(table, template=TEMPLATE, turns_per_part=turns_per_part).collect()
+        assert [row[name].text for name in SECTIONS] == [f"[user]{winner};" * 2, "[assistant]Yes;", "[assistant]No;"]
