@@ -22,8 +22,13 @@ def text_of(name: str) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of ``WORD`` in a text, in order. Splitting at one character takes half the time of matching them."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
+def has_word(text: Column) -> Column:
+    """Whether a text holds anything but ASCII white space."""
+    return F.btrim(text, F.lit(string.whitespace)) != ""
 
 
 def ascii_lower(text: Column) -> Column:

@@ -13,7 +13,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.columns import WORD, boxed, text_of, unboxed, words_of
+from gridloom.llm.columns import boxed, has_word, text_of, unboxed, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
@@ -98,7 +98,7 @@ def _verdict(text: Column, log_ratios: list[int], thresholds: Thresholds) -> Col
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _surplus),
+            "n_dup_lines": _let(F.filter(F.split(text, "\n"), has_word), _surplus),
             "n_repeat_words": _let(_window_hashes(pairs), _words_in_repeats),
         }
         ratio = _mean_log_ratio(words, pairs, log_ratios)

@@ -50,6 +50,13 @@ def test_counts_at_the_edges_of_the_rules(spark):
     assert [row.kept for row in rows[-5:]] == [False, True, False, False, True]
 
 
+def test_only_ascii_white_space_parts_words_and_makes_lines_blank(spark):
+    gaps = [*" \t\n\v\f\r", *"\x00\x08\x0e\x1c\x85\xa0\u2028\u3000"]
+    cases = [f"{gap}a{gap}{gap}b\n{gap}\n{gap}\nc{gap}" for gap in gaps]
+    rows = apply_quality_rules(texts(spark, cases), [0]).collect()
+    assert [(row.n_words, row.n_dup_lines) for row in rows] == [(3, 0)] * 6 + [(4, 1)] * 8
+
+
 def test_log_ratio_is_the_mean_over_words_and_pairs(spark):
     raw, trusted = ["a b a", "c c", "a b", None], ["a b", "a"]
 
