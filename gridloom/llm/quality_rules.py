@@ -2,7 +2,8 @@
 
 Resemblance is the log-likelihood ratio of a text's hashed words and word pairs under two
 multinomials, one of the trusted texts and one of the raw corpus (Xie et al. 2023). Everything is
-built from Spark's own functions. Fitting shuffles bucket counts only, and judging shuffles nothing.
+built from Spark's own functions. Fitting shuffles hashes and bucket counts, and the texts only if
+too many of them have copies to broadcast their digests. Judging shuffles nothing.
 """
 
 from collections.abc import Callable
@@ -14,10 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.columns import boxed, has_word, text_of, unboxed, words_of
+from gridloom.operators.joins import join_lookup
+from gridloom.workspace import checkpoint
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
+# Near copies are told by a text's sketch: the smallest hashes among those of all its windows of words.
+COPY_WINDOW = 6
+SKETCH_HASHES = 32
+
 # Log ratios are whole millionths, so that their sums are exact in any order.
 _UNITS_PER_NAT = 1_000_000
 
@@ -26,8 +33,7 @@ _UNITS_PER_NAT = 1_000_000
 class Thresholds:
     """What a text needs to be kept.
 
-    ``min_log_ratio`` lies below 0 because good texts scatter around 0 once the raw corpus is clean,
-    and copies of a text that is not among the trusted ones pull its ratio down.
+    ``min_log_ratio`` lies below 0 because good texts scatter around 0 once the raw corpus is clean.
     """
 
     min_words: int = 20
@@ -43,23 +49,31 @@ def fit_log_ratios(
     buckets: int = 1 << 16,
     smoothing: float = 10.0,
 ) -> list[int]:
-    """For each hash bucket, log(trusted probability / raw probability) in millionths, from one pass over all texts.
+    """For each hash bucket, log(trusted probability / raw probability) in millionths, from two passes over all texts.
 
     By default the trusted texts are part of the raw corpus. Both multinomials are mixed with the same
     uniform share, worth ``smoothing`` n-grams per bucket of the smaller side, so a bucket with little
-    evidence gets a ratio near 0. A null text adds nothing, a null condition is false, and repeated rows
-    count each time. If either side has no words, all ratios are 0.
+    evidence gets a ratio near 0. A null text adds nothing and a null condition is false. If either side
+    has no words, all ratios are 0.
+
+    How often a text was copied says nothing about its quality, so equal texts count once, on each side
+    that any of them is on. A near copy, which shares most of its sketch with earlier texts of its side,
+    adds nothing to that side. Trusted texts come first, so a group with a trusted member counts as trusted.
     """
     word, following = F.col("word"), F.get("words", F.col("place") + 1)
     ngrams = F.array(F.xxhash64(word), F.when(following.isNotNull(), F.xxhash64(word, following)))
+    rows = docs.select(text_of(text_col).alias("text"), is_trusted.alias("trusted"), F.lit(is_raw).alias("raw"))
     counts = (
-        docs.select(words_of(text_of(text_col)).alias("words"), is_trusted.alias("trusted"), F.lit(is_raw).alias("raw"))
+        _originals(rows)
+        .select(words_of(F.col("text")).alias("words"), "trusted", "raw", "copies")
         .select("*", F.posexplode_outer("words").alias("place", "word"))
         .where(word.isNotNull())
-        .select("trusted", "raw", F.explode_outer(ngrams).alias("ngram"))
+        .select("trusted", "raw", "copies", F.explode_outer(ngrams).alias("ngram"))
         .where("ngram IS NOT NULL")
-        .groupBy(F.pmod("ngram", F.lit(buckets)))
+        .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"), "copies")
         .agg(F.count_if("trusted").alias("trusted"), F.count_if("raw").alias("raw"))
+        .groupBy("bucket")
+        .agg(F.expr("sum(trusted DIV copies) AS trusted"), F.expr("sum(raw DIV copies) AS raw"))
         .collect()
     )
     n_trusted, n_raw = sum(row.trusted for row in counts), sum(row.raw for row in counts)
@@ -92,6 +106,52 @@ def apply_quality_rules(
     return unboxed(judged.select("row", "verdict.*"), *judged.schema["verdict"].dataType.names)
 
 
+def _originals(rows: DataFrame) -> DataFrame:
+    """The rows that are no near copies: ``text``, the sides it counts on, and its number of equal ``copies``."""
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    alone = F.struct("trusted", "raw", F.lit(1).cast("long").alias("copies"))
+    marked = join_lookup(rows, _copied_texts(rows), ["digest"]).withColumn("counted", F.coalesce("counted", alone))
+    return marked.select("text", "counted.*").where("trusted OR raw")
+
+
+def _copied_texts(rows: DataFrame) -> DataFrame:
+    """The ``digest`` of each text that is repeated or a near copy, and how it is ``counted``.
+
+    Each hash of a sketch is credited to the first text that has it, in the order of trust and digest.
+    No pairs of texts are formed, so a group costs no more than as many unrelated texts.
+    """
+    sketches = checkpoint(rows.select("digest", "trusted", "raw", _sketch(F.col("text")).alias("sketch")))
+    firsts = (
+        sketches.select("digest", "trusted", "raw", F.explode("sketch").alias("window"))
+        .groupBy("window")
+        .agg(
+            F.expr("min(digest) FILTER (WHERE trusted)").alias("of_trusted"),
+            F.expr("nvl(min(digest) FILTER (WHERE raw AND trusted), min(digest) FILTER (WHERE raw))").alias("of_raw"),
+        )
+    )
+    credits = (
+        firsts.selectExpr("stack(2, of_trusted, true, of_raw, false) AS (digest, as_trusted)")
+        .where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.count_if("as_trusted").alias("new_trusted"), F.count_if(~F.col("as_trusted")).alias("new_raw"))
+    )
+    texts = sketches.groupBy("digest", F.size("sketch").alias("n_hashes")).agg(
+        *((F.count_if(side) > 0).alias(side) for side in ("trusted", "raw")), F.count("*").alias("copies")
+    )
+    sides = (F.expr(f"{side} AND 2 * nvl(new_{side}, 0) >= n_hashes").alias(side) for side in ("trusted", "raw"))
+    return (
+        texts.join(credits.hint("merge"), "digest", "left")
+        .withColumn("counted", F.struct(*sides, "copies"))
+        .where("copies > 1 OR counted.trusted != trusted OR counted.raw != raw")
+        .select("digest", "counted")
+    )
+
+
+def _sketch(text: Column) -> Column:
+    windows = _let(_let(words_of(text), _pair_hashes), lambda pairs: _window_hashes(pairs, COPY_WINDOW))
+    return F.slice(F.sort_array(F.array_distinct(windows)), 1, SKETCH_HASHES)
+
+
 def _verdict(text: Column, log_ratios: list[int], thresholds: Thresholds) -> Column:
     def measure(words: Column, pairs: Column) -> Column:
         counts = {
@@ -99,7 +159,7 @@ def _verdict(text: Column, log_ratios: list[int], thresholds: Thresholds) -> Col
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": _let(F.filter(F.split(text, "\n"), has_word), _surplus),
-            "n_repeat_words": _let(_window_hashes(pairs), _words_in_repeats),
+            "n_repeat_words": _let(_window_hashes(pairs, REPEAT_WINDOW), _words_in_repeats),
         }
         ratio = _mean_log_ratio(words, pairs, log_ratios)
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), ratio.alias("log_ratio"))
@@ -122,9 +182,9 @@ def _pair_hashes(words: Column) -> Column:
     return F.transform(_without_last(words, 1), lambda word, place: F.xxhash64(word, words[place + 1]))
 
 
-def _window_hashes(pairs: Column) -> Column:
-    later = range(2, REPEAT_WINDOW, 2)
-    starts = _without_last(pairs, REPEAT_WINDOW - 2)
+def _window_hashes(pairs: Column, n_words: int) -> Column:
+    later = range(2, n_words, 2)
+    starts = _without_last(pairs, n_words - 2)
     return F.transform(starts, lambda first, place: F.xxhash64(first, *(pairs[place + step] for step in later)))
 
 

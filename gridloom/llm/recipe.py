@@ -38,9 +38,9 @@ def url_rules(spark: SparkSession) -> DataFrame:
 
 
 def fit_to_good_labels(docs: DataFrame, labels: DataFrame) -> list[int]:
-    """The log ratios of all documents that are labelled as good against all documents.
+    """The log ratios of all documents that are labelled as good against all documents, copies counted once.
 
-    The good ids are packed 64 to a row, so the texts stay where they are up to tens of millions of them.
+    The good ids are packed 64 to a row, so marking them moves no text up to tens of millions of them.
     """
     place = {"id_range": F.expr("shiftright(doc_id, 6)"), "bit": F.expr("shiftleft(1L, int(doc_id & 63))")}
     good = labels.where("quality = 1").withColumns(place).groupBy("id_range").agg(F.bit_or("bit").alias("good"))

@@ -6,10 +6,15 @@ from itertools import pairwise
 from math import log
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from gridloom.llm import queries
 from gridloom.llm.quality_rules import Thresholds, apply_quality_rules, fit_log_ratios
+from gridloom.llm.tables import load_corpus_table
+from gridloom.workspace import stored
 from tests.llm.support import ODD_TEXTS, physical_plan, prose, words
 from tests.support.compare import assert_same_rows, table_rows
 
@@ -81,6 +86,55 @@ def test_the_ratio_keeps_good_documents_and_rejects_junk_that_the_counts_miss(sp
     assert kept[1] > 0.99 and kept[0] < 0.5
 
 
+def near_copies(text, n):
+    """Made up for the tests: each copy has one word, at a place of its own, replaced by a new one."""
+    found = words(text)
+    return [" ".join([*found[: k % len(found)], f"edit{k}", *found[k % len(found) + 1 :]]) for k in range(n)]
+
+
+@pytest.mark.parametrize("is_cramped", [False, True])
+def test_a_group_of_copies_counts_once_and_as_trusted_if_any_member_is(spark, request, is_cramped):
+    def fit(rows):
+        docs = spark.createDataFrame(rows, "text string, good boolean")
+        return fit_log_ratios(docs, docs.good, buckets=512)
+
+    good, other = prose(1, 20), prose(2, 80)
+    originals = [(good, True), (other, False), ("too short", True), (None, None)]
+    copies = [(text, None) for text in [good, other, "too short", None] * 50 + near_copies(good, 200)]
+    expected = fit(originals)
+    if is_cramped:
+        request.getfixturevalue("cramped")
+    assert any(expected) and fit(copies + originals * 2) == expected
+
+
+def test_texts_that_only_share_a_passage_all_count(spark):
+    own = [" ".join(f"t{n}w{k}" for k in range(60)) for n in range(20)]
+    docs = texts(spark, [f"{prose(1, 15)} {text}" for text in own] + [prose(2, 60)])
+    log_ratios = fit_log_ratios(docs, docs.text == prose(2, 60), smoothing=0.001)
+    assert all(row.log_ratio < -3 for row in apply_quality_rules(texts(spark, own), log_ratios).collect())
+
+
+def test_large_unlabelled_groups_of_clean_copies_pass_and_leave_one_document(spark, labelled_corpus, tmp_path):
+    documents, labels = (pq.read_table(f"{labelled_corpus}/{name}.parquet") for name in ("documents", "labels"))
+    good = {row["doc_id"] for row in labels.to_pylist() if row["quality"] == 1}
+    english = [row["text"] for row in documents.to_pylist() if row["doc_id"] in good and row["lang"] == "en"]
+    # Made up for the test: two new clean texts, each of four words from every good one, and their copies.
+    phrases = ([" ".join(words(text)[start : start + 4]) for text in english] for start in (20, 40))
+    first, second = (" ".join(dict.fromkeys(found)) for found in phrases)
+    groups = {"exact": [first] * 300, "near": [f"{second} edit{k}" for k in range(300)]}
+    members = [(name, text) for name, group in groups.items() for text in group]
+    added = [{"doc_id": 10**6 + n, "text": text, "source": name} for n, (name, text) in enumerate(members)]
+    documents = pa.concat_tables([documents, pa.Table.from_pylist(added, documents.schema)])
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    pq.write_table(labels, tmp_path / "labels.parquet")
+
+    assert queries.quality_rule_verdicts(spark, str(tmp_path)).where("doc_id >= 1000000 AND kept").count() == 600
+    docs = load_corpus_table(spark, str(tmp_path), "documents")
+    for stage in (corpus_pipeline.keep_passing_rules, corpus_pipeline.keep_one_per_group):
+        docs = stored(stage(spark, docs, str(tmp_path)))
+    assert sorted(row.source for row in docs.where("doc_id >= 1000000").collect()) == ["exact", "near"]
+
+
 def test_no_trusted_texts_clashing_columns_and_a_plan_without_python_or_shuffle(spark):
     docs = spark.createDataFrame([(prose(0, 50), "old", 1, 2)] * 2, "text string, KEPT string, verdict int, row int")
     judged = apply_quality_rules(docs, fit_log_ratios(docs, docs.row < 0, buckets=16))
