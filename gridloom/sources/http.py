@@ -43,13 +43,14 @@ _PAGE = pa.schema(
 
 
 class PageRequest(NamedTuple):
-    """One page of one run."""
+    """One page of one run. ``run`` is that run's whole row, for transports that need further columns of it."""
 
     run_id: int
     respondent: str
     frequency: str
     offset: int
     length: int
+    run: dict[str, Any] | None = None
 
 
 # Answers a request with an HTTP status and a body.
@@ -147,7 +148,7 @@ def land_responses(runs: DataFrame, transport: Transport, log_path: str, connect
 def _scan_run(run: dict[str, Any], transport: Transport) -> Iterator[pa.RecordBatch]:
     length = run["page_length"]
     for page_no in range(run["max_pages"]):
-        page = PageRequest(run["run_id"], run["respondent"], run["frequency"], page_no * length, length)
+        page = PageRequest(run["run_id"], run["respondent"], run["frequency"], page_no * length, length, run)
         status, body = transport(page)
         received_at = datetime.now(UTC).replace(tzinfo=None)
         yield pa.record_batch([[page.run_id], [page.offset], [received_at], [status], [body]], schema=_PAGE)
