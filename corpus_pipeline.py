@@ -31,8 +31,13 @@ def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_passing_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or unlike those labelled as good."""
-    log_ratios = recipe.fit_to_good_labels(docs, load_corpus_table(spark, sf_dir, "labels"))
+    """Drop texts that are null, short, repetitive or unlike those labelled as good.
+
+    The ratios are fitted on all documents: what earlier stages kept holds too little junk to tell it from good text.
+    """
+    log_ratios = recipe.fit_to_good_labels(
+        *(load_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    )
     return apply_quality_rules(docs, log_ratios).where("kept").select(COLUMNS)
 
 

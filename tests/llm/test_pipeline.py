@@ -10,6 +10,7 @@ from gridloom.llm.tables import load_corpus_table
 from gridloom.workspace import stored
 from tests.llm.support import token_ids, words
 from tests.llm.test_packing import count_gapless_sequences
+from tests.llm.test_quality_rules import plain_counts
 from tests.llm.test_simhash import near_pairs, plain_components, plain_fingerprint
 from tests.support.compare import table_rows
 
@@ -42,6 +43,17 @@ def test_stages_in_order(spark, sample_dir):
     assert count_gapless_sequences(packed, 1024) < 1.08 * n_tokens / 1024
 
 
+def test_junk_that_passes_the_base_rules_is_dropped_from_a_clean_input(spark, labelled_corpus):
+    truth = {row["doc_id"]: row["quality"] for row in table_rows(labelled_corpus, "labels")}
+    passing = [row for row in table_rows(labelled_corpus, "documents") if not plain_counts(row["text"])["base_failed"]]
+    good = {row["doc_id"] for row in passing if truth.get(row["doc_id"]) == 1}
+    garbled = [row for row in passing if truth.get(row["doc_id"]) == 0 and "%%%" in row["text"]]
+    junk = min(garbled, key=lambda row: row["n_chars"])["doc_id"]
+    docs = load_corpus_table(spark, labelled_corpus, "documents")
+    kept = corpus_pipeline.keep_passing_rules(spark, docs.where(docs.doc_id.isin(junk, *good)), labelled_corpus)
+    assert {row.doc_id for row in kept.collect()} == good
+
+
 def test_the_command_writes_whole_sequences(spark, odd_corpus, tmp_path):
     corpus_pipeline.main(["--input", odd_corpus, "--output", f"{tmp_path}/sequences"], spark)
     rows = spark.read.parquet(f"{tmp_path}/sequences").collect()
