@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridloom.forecasting.arma import recursive_filter
 from gridloom.functions.names import quoted
-from gridloom.operators.arrays import Chunk, Record, Step, run_steps, summarize_blocks, to_floats
+from gridloom.operators.arrays import Chunk, Record, block_step, run_steps, summarize_blocks, to_floats
 from gridloom.operators.blocks import BORROWED, Blocks
 from gridloom.operators.cuts import BLOCK
 from gridloom.operators.series import Series
@@ -40,7 +40,7 @@ def one_step_filter(df: DataFrame, series: Series, ar: float, ma: float) -> Data
         residuals[np.isnan(surprises)] = np.nan
         return chunk.floats(name) - residuals, residuals
 
-    filtered = run_steps(rows, blocks, Step(("prediction", "residual"), compute))
+    filtered = run_steps(rows, blocks, block_step(("prediction", "residual"), compute))
     return filtered.select(*map(quoted, dict.fromkeys([*df.columns, "prediction", "residual"])))
 
 

@@ -2,6 +2,7 @@
 
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from gridloom.plans import named_queries
@@ -54,3 +55,27 @@ def test_series_that_are_left_whole_keep_the_tasks_of_their_plan(spark, short_se
     with overridden(spark, {BLOCK_ROWS: 5}):
         spread = RAW_FUEL.planned_for(readings).left_whole().blocks(readings).spread(readings)
     assert spread.rdd.getNumPartitions() >= N_ROWS / 20
+
+
+def most_rows_held(spark, name, data_dir):
+    """The most rows that a query's first Python task has taken, in batches of 50, and not yet given back."""
+    with spy_on(type(spark.range(0)), "mapInArrow") as map_in_arrow:
+        named_queries()[name](spark, data_dir)
+    rows, task = map_in_arrow.call_args_list[0].args[:2]
+    table, held, results = rows.toArrow().combine_chunks(), [0], []
+
+    def batches():
+        for batch in table.to_batches(50):
+            held.append(held[-1] + len(batch))
+            yield batch
+
+    for result in task(batches()):
+        held.append(held[-1] - len(result))
+        results.append(result)
+    assert len(table) > 0.99 * N_ROWS
+    assert pa.Table.from_batches(results).equals(pa.Table.from_batches(task(iter(table.to_batches()))))
+    return max(held)
+
+
+def test_one_long_sequence_passes_through_python_batch_by_batch(spark, long_series):
+    assert most_rows_held(spark, "single_sequence_features", long_series) == 50
