@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from gridloom.functions.clock import parse_period
 from gridloom.functions.names import require_columns
 from gridloom.functions.numbers import parse_number
-from gridloom.session import overridden, task_count
+from gridloom.session import block_rows, overridden, task_count
 from gridloom.sources.filesystem import list_names, move
 from gridloom.sources.tables import with_column_names
 
@@ -33,9 +33,13 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write headed CSV in place of an earlier write. An empty table leaves only a header."""
+    """Write headed CSV in place of an earlier write. An empty table leaves only a header.
+
+    Text may hold line breaks, so readers cannot split a file. Each file therefore gets at most a block of rows.
+    """
+    options = {"timestampNTZFormat": MICROSECONDS, "maxRecordsPerFile": block_rows(df.sparkSession)}
     with _replacing(df.sparkSession, path) as folder:
-        df.write.options(**CSV_DIALECT, timestampNTZFormat=MICROSECONDS).csv(folder, mode="append")
+        df.write.options(**CSV_DIALECT, **options).csv(folder, mode="append")
     return path
 
 

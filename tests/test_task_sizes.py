@@ -79,3 +79,10 @@ def most_rows_held(spark, name, data_dir):
 
 def test_one_long_sequence_passes_through_python_batch_by_batch(spark, long_series):
     assert most_rows_held(spark, "single_sequence_features", long_series) == 50
+
+
+def test_a_table_is_saved_as_csv_files_of_at_most_one_block(spark, long_series):
+    with overridden(spark, {BLOCK_ROWS: 100}):
+        loaded = named_queries()["table_save_and_reload"](spark, long_series)
+    sizes = [size for _, size in loaded.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == N_ROWS and max(sizes) <= 100
