@@ -26,14 +26,7 @@ class _Span(NamedTuple):
 def moving_statistics(values: np.ndarray, wanted: Sequence[tuple[str, int]]) -> list[np.ndarray]:
     """One array per (statistic, width), NaN unless the window is full. ``std`` is the sample deviation."""
     spans = {1: _single(values)}
-
-    def span(width: int) -> _Span:
-        if width not in spans:
-            newer = max(max(known for known in spans if known < width), width // 2)
-            spans[width] = _merge(_delayed(span(width - newer), newer), span(newer))
-        return spans[width]
-
-    return [_read(span(width), statistic) for statistic, width in wanted]
+    return [_read(_span(spans, width), statistic) for statistic, width in wanted]
 
 
 def trailing_statistics(values: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
@@ -60,6 +53,14 @@ def _single(values: np.ndarray) -> _Span:
     return _Span(1, values, values * 0.0, values, values)
 
 
+def _span(spans: dict[int, _Span], width: int) -> _Span:
+    """Look up or add a span. As a recursive closure, this would keep ``spans`` alive until a garbage collection."""
+    if width not in spans:
+        newer = max(max(known for known in spans if known < width), width // 2)
+        spans[width] = _merge(_delayed(_span(spans, width - newer), newer), _span(spans, newer))
+    return spans[width]
+
+
 def _delayed(span: _Span, rows: int) -> _Span:
     return _Span(span.count, *(delay(part, rows) for part in span[1:]))
 

@@ -1,10 +1,14 @@
 """What a task holds, reads and leaves on disk does not grow with the table."""
 
+import gc
+import weakref
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from gridloom.operators.rolling import moving_statistics
 from gridloom.plans import named_queries
 from gridloom.plans.inputs import RAW_FUEL, raw_fuel
 from gridloom.session import BLOCK_ROWS, overridden
@@ -86,3 +90,19 @@ def test_a_table_is_saved_as_csv_files_of_at_most_one_block(spark, long_series):
         loaded = named_queries()["table_save_and_reload"](spark, long_series)
     sizes = [size for _, size in loaded.groupBy("_metadata.file_path").count().collect()]
     assert sum(sizes) == N_ROWS and max(sizes) <= 100
+
+
+def test_rolling_features_pass_through_python_batch_by_batch(spark, long_series):
+    assert most_rows_held(spark, "rolling_features", long_series) == 50
+
+
+def test_moving_statistics_free_their_arrays_without_a_garbage_collection():
+    values = np.arange(200.0)
+    reference = weakref.ref(values)
+    gc.disable()
+    try:
+        moving_statistics(values, [("mean", 24), ("max", 168)])
+        del values
+        assert reference() is None
+    finally:
+        gc.enable()
