@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gridloom.operators.interpolation import interpolation_step
 from gridloom.operators.rolling import moving_statistics
 from gridloom.plans import named_queries
 from gridloom.plans.inputs import RAW_FUEL, raw_fuel
@@ -106,3 +107,25 @@ def test_moving_statistics_free_their_arrays_without_a_garbage_collection():
         assert reference() is None
     finally:
         gc.enable()
+
+
+def test_all_features_hold_only_the_batches_of_an_open_gap(spark, long_series):
+    assert most_rows_held(spark, "all_features", long_series) <= 168 + 2 * 50
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 7, 1000])
+def test_interpolation_does_not_depend_on_where_batches_end(batch_rows):
+    random = np.random.default_rng(0)
+    keys, times = np.cumsum(random.random(400) < 0.06), np.cumsum(random.integers(1, 9, 400))
+    shares = {"dense": 0.2, "sparse": 0.9, "empty": 1}
+    gappy = {name: np.where(random.random(400) < share, np.nan, random.random(400)) for name, share in shares.items()}
+    table = pa.table({"key": keys, "period": times.astype("datetime64[us]"), **gappy})
+
+    step = interpolation_step("period", list(gappy))
+    filled = pa.Table.from_batches(step.apply(iter(table.to_batches(batch_rows)), ["key"]))
+    for name, values in gappy.items():
+        expected = np.full(400, np.nan)
+        for key in np.unique(keys[~np.isnan(values)]):
+            known = (keys == key) & ~np.isnan(values)
+            expected[keys == key] = np.interp(times[keys == key], times[known], values[known], left=np.nan)
+        np.testing.assert_allclose(filled[name].to_numpy(), expected)
