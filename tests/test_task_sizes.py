@@ -129,3 +129,7 @@ def test_interpolation_does_not_depend_on_where_batches_end(batch_rows):
             known = (keys == key) & ~np.isnan(values)
             expected[keys == key] = np.interp(times[keys == key], times[known], values[known], left=np.nan)
         np.testing.assert_allclose(filled[name].to_numpy(), expected)
+
+
+def test_training_features_hold_only_the_batches_of_an_open_gap(spark, long_series):
+    assert most_rows_held(spark, "publish_training_set", long_series) <= 168 + 2 * 50
