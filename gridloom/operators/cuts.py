@@ -128,7 +128,7 @@ def gather(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
     Aggregates and windows within those groups then share that one shuffle. With a large group the
     rows are left as they are, so that the next aggregate reduces them before it shuffles.
     """
-    sizes = estimate_sizes(df.sample(1 / _sampling_stride(df.sparkSession), seed=0), keys)
+    sizes = sample_sizes(df, keys)
     if sizes.block is not None:
         return df, False
     return df.repartition(task_count(df.sparkSession, sizes.table), *map(quoted, keys)), True
@@ -139,6 +139,11 @@ def is_sampled(spark: SparkSession, identity: Sequence[str]) -> Column:
     return F.expr(f"pmod(xxhash64({', '.join(map(quoted, identity))}), {_sampling_stride(spark)}) = 0")
 
 
+def sample_sizes(df: DataFrame, keys: Sequence[str]) -> Sizes:
+    """The sizes of ``df``, from a pass of their own."""
+    return estimate_sizes(df.sample(1 / _sampling_stride(df.sparkSession), seed=0), keys)
+
+
 def estimate_sizes(sample: DataFrame, keys: Sequence[str]) -> Sizes:
     """The sizes of the table that a planning sample was taken from."""
     spark = sample.sparkSession

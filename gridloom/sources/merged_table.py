@@ -1,6 +1,6 @@
 """A partitioned Parquet table that takes upserts.
 
-A merge reads the partitions that its keys fall into, computes on those keys alone, and writes fresh
+A merge reads the partitions that its keys fall into, replaces the rows of those keys, and writes fresh
 copies of the partitions that change. It then commits a small file that lists the folder of every
 partition. Nothing is changed in place, so a merge that stops half-way leaves the last version
 readable, and so does one that finishes while a reader is still running.
@@ -8,17 +8,20 @@ readable, and so does one that finishes while a reader is still running.
 
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridloom.functions.names import quoted
+from gridloom.operators.cuts import WHOLE_GROUP_BLOCKS, sample_sizes
 from gridloom.operators.joins import join_on
 from gridloom.operators.versions import latest
+from gridloom.session import block_rows, broadcast_rows, task_count
 from gridloom.sources.files import fresh_writer, read_parquet
 from gridloom.sources.filesystem import commit_json, last_committed, list_names, read_json
 from gridloom.workspace import checkpoint
@@ -49,6 +52,10 @@ class Layout:
         """The partitions that ``rows`` fall into, whose number the calendar and the buckets bound."""
         return {number for (number,) in rows.selectExpr(self.sql).distinct().collect()}
 
+    def sizes_of(self, rows: DataFrame) -> dict[int, int]:
+        """How many of ``rows`` fall into each of their partitions."""
+        return dict(rows.groupBy(F.expr(self.sql)).count().collect())
+
 
 @dataclass(frozen=True, eq=False)
 class MergedTable:
@@ -83,8 +90,26 @@ class MergedTable:
         return read_parquet(self.spark, [f"{self.path}/{f}" for f in chosen], StructType.fromJson(listing["schema"]))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``keys`` in all its columns."""
-        return join_on(self.read(self.layout.partitions_of(keys)), keys.distinct(), keys.columns, "left_semi")
+        """The current rows that agree with a row of ``keys`` in all its columns.
+
+        Few keys are broadcast. Many meet the rows in a shuffle that is sized for both, and that an
+        aggregate by these keys then shares.
+        """
+        sizes, names = self.layout.sizes_of(keys), [quoted(name) for name in keys.columns]
+        rows, wanted, n_keys = self.read(set(sizes)), keys.distinct(), sum(sizes.values())
+        if n_keys <= broadcast_rows(self.spark):
+            return join_on(rows, F.broadcast(wanted), keys.columns, "left_semi")
+        estimate = sample_sizes(rows, keys.columns)
+        if estimate.block is not None:
+            # Adaptive execution can split a heavy key in a join, but not in a window.
+            return join_on(rows, wanted, keys.columns, "left_semi")
+        return (
+            rows.unionByName(wanted.withColumn("_is_key", F.lit(True)), allowMissingColumns=True)
+            .repartition(task_count(self.spark, estimate.table + n_keys), *names)
+            .withColumn("_is_wanted", F.max("_is_key").over(Window.partitionBy(*names)))
+            .where("_is_wanted AND _is_key IS NULL")
+            .drop("_is_key", "_is_wanted")
+        )
 
     def partitions_around(self, rows: DataFrame) -> tuple[set[int], set[int]]:
         """The stored partitions in the buckets of ``rows``: those before a bucket's first row, and the others."""
@@ -99,18 +124,32 @@ class MergedTable:
         rows, version = checkpoint(rows), self.version()
         partitions = self.layout.partitions_of(rows)
         if not version:
-            self._commit(partitions, rows, version, batch_id)
+            self._commit(partitions, self._rebalanced(rows), version, batch_id)
         elif partitions:
             others = join_on(self.read(partitions), rows.select(*map(quoted, keys)), keys, "left_anti")
-            self._commit(partitions, others.unionByName(rows), version, batch_id)
+            self._commit(partitions, self._rebalanced(others.unionByName(rows)), version, batch_id)
 
     def keep_latest(self, changes: DataFrame, keys: Sequence[str], version: Sequence[str], batch_id: int = -1) -> None:
         """Keep per key the row that is greatest in ``version``. Changes that bring nothing newer write nothing."""
-        newer, rank = latest(changes, keys, version), F.struct(*map(quoted, version))
-        if self.version():
-            known = self.read(self.layout.partitions_of(changes)).select(*map(quoted, keys), rank.alias("_known"))
-            newer = join_on(newer, known, keys).where(F.isnull("_known") | (rank > F.col("_known"))).drop("_known")
-        self.upsert(newer, keys, batch_id)
+        current, partitions = self.version(), self.layout.partitions_of(changes)
+        if None in partitions:
+            raise ValueError(f"Every row needs a {self.layout.time}")
+        # A partition surely changes if it is new or gets a row newer than all it holds. Others are checked by key.
+        arriving, known = (f"max(if({side}, {quoted(version[0])}, NULL))" for side in ("NOT _is_stored", "_is_stored"))
+        surely_changes = F.expr(f"NOT bool_or(_is_stored) OR {arriving} > {known}")
+        summary = self._beside_stored(changes, partitions).groupBy("part").agg(F.count("*"), surely_changes).collect()
+        changed = {name: size for name, size, is_sure in summary if is_sure}
+        doubtful = {name: size for name, size, is_sure in summary if not is_sure}
+
+        is_large = any(size > WHOLE_GROUP_BLOCKS * block_rows(self.spark) for _, size, _ in summary)
+        if is_large and sample_sizes(changes, keys).block is not None:
+            # The versions of one key would swamp a task unless they were reduced before the shuffle.
+            changes = latest(changes, keys, version)
+        if doubtful:
+            winners = self._newest(changes, keys, version, doubtful).where("NOT _is_stored")
+            changed |= {name: doubtful[name] for (name,) in winners.select("part").distinct().collect()}
+        if changed or not current:
+            self._commit(changed, self._newest(changes, keys, version, changed).drop("_is_stored"), current, batch_id)
 
     def merge(
         self, changes: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], batch_id: int = -1
@@ -127,17 +166,40 @@ class MergedTable:
         writes = filter(None, (re.fullmatch(r"v(\d+)-\w+", name) for name in list_names(self.spark, self.path)))
         return [f"{self.path}/{write[0]}" for write in writes if int(write[1]) <= version and write[0] not in live]
 
+    def _beside_stored(self, changes: DataFrame, partitions: Collection[int]) -> DataFrame:
+        """The stored rows and the changes of some partitions, each with its ``part`` and whether it ``_is_stored``."""
+        rows = changes.withColumn("_is_stored", F.lit(False))
+        if self.version():
+            rows = self.read(partitions).withColumn("_is_stored", F.lit(True)).unionByName(rows)
+        return rows.withColumn("part", F.expr(self.layout.sql)).where(F.col("part").isin(list(partitions)))
+
+    def _newest(
+        self, changes: DataFrame, keys: Sequence[str], version: Sequence[str], sizes: Mapping[int, int]
+    ) -> DataFrame:
+        """The newest of ``_beside_stored`` per key, the stored row on a tie, in partitions with these ``sizes``.
+
+        One shuffle, by slices of a partition of about a block each, serves the comparison and the write.
+        """
+        slices = ", ".join(f"{name}L, {ceil(size / block_rows(self.spark))}" for name, size in sizes.items())
+        n_slices = F.expr(f"try_element_at(map({slices}), part)" if slices else "1")
+        rows = self._beside_stored(changes, set(sizes))
+        rows = rows.withColumn("_slice", F.pmod(F.xxhash64(*map(quoted, keys)), n_slices))
+        rows = rows.repartition(task_count(self.spark, sum(sizes.values())), "part", "_slice")
+        return latest(rows, ["part", "_slice", *keys], [*version, "_is_stored"]).drop("_slice")
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled by their ``part``, so that adaptive execution can split one that holds most of them."""
+        return rows.withColumn("part", F.expr(self.layout.sql)).hint("rebalance", "part")
+
     def _commit(self, partitions: Collection[int], rows: DataFrame, version: int, batch_id: int) -> None:
-        """Make ``rows`` the whole content of ``partitions`` in the version after ``version``."""
+        """Make ``rows``, shuffled by ``part``, the whole content of ``partitions`` in the version after ``version``."""
         folder, earlier = f"v{version + 1}-{uuid.uuid4().hex[:8]}", self._listing(version)
-        # Rebalancing lets adaptive execution split a partition that holds most of the rows.
-        arranged = rows.withColumn("part", F.expr(self.layout.sql)).hint("rebalance", "part")
-        fresh_writer(arranged).partitionBy("part").parquet(f"{self.path}/{folder}")
+        fresh_writer(rows).partitionBy("part").parquet(f"{self.path}/{folder}", compression="zstd")
         listing = {
             "batch_id": max(batch_id, earlier["batch_id"]),
             "folders": earlier["folders"] | {name: f"{folder}/part={name}" for name in partitions},
             "partition": self.layout.sql,
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.drop("part").schema.jsonValue(),
         }
         commit_json(self.spark, f"{self.path}/_versions/{version + 1}.json", listing)
 

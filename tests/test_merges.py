@@ -9,6 +9,7 @@ from gridloom.jobs.current import refresh_features, upsert_snapshots
 from gridloom.operators.versions import FUEL_KEY, FUEL_VERSION
 from gridloom.operators.windows import WindowFeatures
 from gridloom.plans.inputs import FUEL
+from gridloom.session import BLOCK_ROWS, BROADCAST_ROWS, overridden
 from gridloom.sources.merged_table import Layout, MergedTable
 from gridloom.streaming.demand import ForecastErrors
 from gridloom.streaming.fuel import PeriodMix
@@ -118,3 +119,17 @@ def test_a_merge_that_stops_leaves_the_last_version(spark, readings, tmp_path):
         with pytest.raises(InterruptedError):
             upsert_snapshots(table, revised(readings, 300))
     assert (table.version(), table.read().count(), table.read().where("value = 0.5").count()) == (1, 3000, 0)
+
+
+def test_many_keys_are_looked_up_and_totalled_in_one_shuffle_sized_for_the_rows(spark, readings, tmp_path, capsys):
+    table, key = MergedTable(spark, str(tmp_path)), ["respondent", "period"]
+    readings = readings.withColumn("respondent", F.nullif("respondent", F.lit("R0")))
+    upsert_snapshots(table, readings)
+    wanted = readings.where("value < 100").select(*key)
+    with overridden(spark, {BLOCK_ROWS: 50, BROADCAST_ROWS: 10}):
+        totals = table.lookup(wanted.union(wanted)).groupBy(*key).sum("value")
+    totals.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert totals.rdd.getNumPartitions() >= 3000 / 200
+    assert totals.count() == 600
+    assert set(totals.collect()) == set(readings.where("value < 100").select(*key, "value").collect())
