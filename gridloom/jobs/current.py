@@ -55,8 +55,8 @@ def refresh_features(
     arrivals = arrivals.select(*key, *version, series.value)
     this_version = F.lit(table.version() + 1)
     if not table.version():
-        arrivals, fits = gather(arrivals, series.keys)
-        rows = _with_features(latest(arrivals, key, version), series, features, fits)
+        arrivals, tasks = gather(arrivals, series.keys)
+        rows = _with_features(latest(arrivals, key, version), series, features, tasks)
         table.upsert(rows.withColumns({"inserted_in": this_version, "updated_in": this_version}), key)
         return
 
@@ -64,7 +64,7 @@ def refresh_features(
     old = F.struct(source.alias("source"), numbers.alias("numbers"), "inserted_in", "updated_in", "is_context")
     revisited = _rows_to_revisit(table, arrivals, series, features.lookback)
     candidates = revisited.select(*arrivals.columns, old.alias("_old")).unionByName(arrivals, allowMissingColumns=True)
-    candidates, fits = gather(checkpoint(candidates), series.keys)
+    candidates, tasks = gather(checkpoint(candidates), series.keys)
     merged = (
         candidates.groupBy(*reversed(key))
         .agg(F.max(F.struct(*version, series.value)).alias("_newest"), F.first("_old", ignorenulls=True).alias("_old"))
@@ -76,13 +76,13 @@ def refresh_features(
         "inserted_in": F.coalesce("_old.inserted_in", this_version),
         "updated_in": F.when(same_numbers, F.col("_old.updated_in")).otherwise(this_version),
     }
-    changed = _with_features(merged, series, features, fits).where(F.isnull("_old") | ~is_settled)
+    changed = _with_features(merged, series, features, tasks).where(F.isnull("_old") | ~is_settled)
     table.upsert(changed.withColumns(stamps).drop("_old"), key)
 
 
-def _with_features(rows: DataFrame, series: Series, features: WindowFeatures, fits: bool) -> DataFrame:
-    if fits:
-        return add_window_features(rows, series.left_whole(), features)
+def _with_features(rows: DataFrame, series: Series, features: WindowFeatures, tasks: int) -> DataFrame:
+    if tasks:
+        return add_window_features(rows, series.left_whole(tasks), features)
     return add_window_features(checkpoint(rows), series, features)
 
 

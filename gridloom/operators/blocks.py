@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridloom.functions.names import quoted
@@ -40,6 +40,7 @@ class Blocks:
     With ``by_range``, consecutive blocks go to consecutive tasks, so the output is sorted as a whole.
     ``n_rows`` is the estimated size of the table, which sets the number of tasks. A plan of ``level``
     0 is for rows, and one of a higher level for the block summaries of the level below.
+    Rows that are already shuffled by their keys name the number of ``tasks`` instead, and stay in them.
     """
 
     keys: tuple[str, ...]
@@ -48,6 +49,7 @@ class Blocks:
     by_range: bool = False
     n_rows: int = 0
     level: int = 0
+    tasks: int = 0
 
     @classmethod
     def plan(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], by_range: bool = False) -> Blocks:
@@ -97,10 +99,14 @@ class Blocks:
         own = labelled.where(f"NOT {BORROWED}") if BORROWED in labelled.columns else labelled
         return own.where(f"{BLOCK} IS NOT NULL")
 
+    def task_count(self, spark: SparkSession) -> int:
+        """Among how many tasks the blocks are divided."""
+        return self.tasks or task_count(spark, self.n_rows)
+
     def spread(self, labelled: DataFrame) -> DataFrame:
         """Labelled rows shuffled by block over all tasks. Spark skips this if they already are."""
         shuffle = labelled.repartitionByRange if self.by_range else labelled.repartition
-        return shuffle(task_count(labelled.sparkSession, self.n_rows), *self._block_names)
+        return shuffle(self.task_count(labelled.sparkSession), *self._block_names)
 
     def arranged(self, labelled: DataFrame) -> DataFrame:
         """Labelled rows spread over the tasks, block after block and each in order."""

@@ -122,16 +122,17 @@ def sort_key(order: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def gather(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Shuffle by ``keys`` if every group fits in a task, and tell whether it did.
+def gather(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """Shuffle by ``keys`` if every group fits in a task, and tell into how many tasks; 0 if it did not.
 
     Aggregates and windows within those groups then share that one shuffle. With a large group the
     rows are left as they are, so that the next aggregate reduces them before it shuffles.
     """
     sizes = sample_sizes(df, keys)
     if sizes.block is not None:
-        return df, False
-    return df.repartition(task_count(df.sparkSession, sizes.table), *map(quoted, keys)), True
+        return df, 0
+    tasks = task_count(df.sparkSession, sizes.table)
+    return df.repartition(tasks, *map(quoted, keys)), tasks
 
 
 def is_sampled(spark: SparkSession, identity: Sequence[str]) -> Column:

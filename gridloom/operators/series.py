@@ -54,7 +54,10 @@ class Series:
         """Plan the blocks once, so that a chain of operators does not sample its input at every step."""
         return replace(self, planned=self.blocks(df))
 
-    def left_whole(self) -> Series:
-        """Declare that every series fits in one task, so that none is looked for or split."""
+    def left_whole(self, tasks: int = 0) -> Series:
+        """Declare that every series fits in one task, so that none is looked for or split.
+
+        ``tasks`` is the number that ``cuts.gather`` has shuffled the series into, if it has.
+        """
         n_rows = self.planned.n_rows if self.planned else 0
-        return replace(self, planned=Blocks(self.keys, self.order, n_rows=n_rows))
+        return replace(self, planned=Blocks(self.keys, self.order, n_rows=n_rows, tasks=tasks))

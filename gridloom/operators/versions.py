@@ -109,24 +109,24 @@ def _current(
     rows = usable.select(*key, *version, "value")
     if hourly:
         rows = rows.withColumn("period", floor_to_hour(F.col("period")))
-    rows, fits = gather(rows, together)
+    rows, tasks = gather(rows, together)
     series = Series(tuple(key[:-1]))
-    if fits and tuple(together) == series.keys:
-        series = series.left_whole()
+    if tasks and tuple(together) == series.keys:
+        series = series.left_whole(tasks)
     newest = F.max_by("value", F.struct(*version))
     # The aggregate sorts by its keys, so gathered rows come out in the order that the next step needs.
-    grouping = list(dict.fromkeys([*together, *key])) if fits else key[::-1]
+    grouping = list(dict.fromkeys([*together, *key])) if tasks else key[::-1]
     return Current(rows.groupBy(*grouping).agg(newest.alias("value")).select(*key, "value"), series)
 
 
 def _reports(readings: DataFrame) -> tuple[DataFrame, Blocks]:
     """What each snapshot said about each reading, beside what the snapshot before it said (``previous``)."""
     keys = FUEL_KEY[::-1]
-    rows, fits = gather(readings.select(*keys, *FUEL_VERSION, "value"), keys)
+    rows, tasks = gather(readings.select(*keys, *FUEL_VERSION, "value"), keys)
     reports = rows.groupBy(*keys, "fetched_at").agg(
         F.max_by("value", "reading_id").alias("value"), F.count("*").alias("n_rows")
     )
-    blocks = Blocks(keys, ("fetched_at",)) if fits else Blocks.plan(reports, keys, ["fetched_at"])
+    blocks = Blocks(keys, ("fetched_at",), tasks=tasks) if tasks else Blocks.plan(reports, keys, ["fetched_at"])
     previous = F.lag(F.struct("value")).over(blocks.window())
     rows = blocks.reusable(blocks.label(reports))
     return blocks.slide(rows, lambda padded: padded.withColumn("previous", previous), before=1), blocks

@@ -133,3 +133,7 @@ def test_interpolation_does_not_depend_on_where_batches_end(batch_rows):
 
 def test_training_features_hold_only_the_batches_of_an_open_gap(spark, long_series):
     assert most_rows_held(spark, "publish_training_set", long_series) <= 168 + 2 * 50
+
+
+def test_a_feature_refresh_passes_through_python_batch_by_batch(spark, long_series):
+    assert most_rows_held(spark, "incremental_feature_refresh", long_series) == 50
