@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gridloom.functions.clock import hour_number
 from gridloom.functions.names import quoted
 from gridloom.operators.series import Series
-from gridloom.session import task_count
 
 WEEK = 168
 
@@ -29,7 +28,7 @@ def decompose(hourly: DataFrame, series: Series) -> DataFrame:
 
     detrended = value - F.col("trend")
     return (
-        hourly.repartition(task_count(hourly.sparkSession), *keys)
+        hourly.repartition(series.blocks(hourly).task_count(hourly.sparkSession), *keys)
         .withColumn("_hour", hour_number(time))
         .withColumn("trend", centred(F.sum(value)) / centred(F.count(value)))
         .withColumn("daily", F.avg(detrended).over(Window.partitionBy(*keys, F.hour(time))))

@@ -131,7 +131,8 @@ def gather(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     sizes = sample_sizes(df, keys)
     if sizes.block is not None:
         return df, 0
-    tasks = task_count(df.sparkSession, sizes.table)
+    # Each step that shares the shuffle may sort its own copy of a task's rows, so a task gets only one block.
+    tasks = task_count(df.sparkSession, sizes.table, blocks=1)
     return df.repartition(tasks, *map(quoted, keys)), tasks
 
 

@@ -39,13 +39,13 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
-def task_count(spark: SparkSession, n_rows: int = 0) -> int:
+def task_count(spark: SparkSession, n_rows: int = 0, blocks: int = BLOCKS_PER_TASK) -> int:
     """Partitions for work that is heavy per byte, which adaptive execution would over-coalesce.
 
-    They are at least one per core, and enough to give each a few blocks' worth of ``n_rows`` rows.
+    They are at least one per core, and enough to give each that many ``blocks`` of the ``n_rows`` rows.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(spark.sparkContext.defaultParallelism, configured, ceil(n_rows / (BLOCKS_PER_TASK * block_rows(spark))))
+    return max(spark.sparkContext.defaultParallelism, configured, ceil(n_rows / (blocks * block_rows(spark))))
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """What a task holds, reads and leaves on disk does not grow with the table."""
 
 import gc
+import re
 import weakref
 from unittest.mock import patch
 
@@ -137,3 +138,22 @@ def test_training_features_hold_only_the_batches_of_an_open_gap(spark, long_seri
 
 def test_a_feature_refresh_passes_through_python_batch_by_batch(spark, long_series):
     assert most_rows_held(spark, "incremental_feature_refresh", long_series) == 50
+
+
+@pytest.fixture
+def plan_for_blocks_of_50(spark, capsys):
+    def explain(name, data_dir):
+        with overridden(spark, {BLOCK_ROWS: 50}):
+            named_queries()[name](spark, data_dir).explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def assert_one_shuffle_into_a_task_per_block(plan):
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+    assert int(tasks) == pytest.approx(N_ROWS / 50, rel=0.2)
+
+
+def test_the_decomposition_gets_more_tasks_for_more_rows(plan_for_blocks_of_50, short_series):
+    assert_one_shuffle_into_a_task_per_block(plan_for_blocks_of_50("seasonal_decomposition", short_series))
