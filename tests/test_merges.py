@@ -133,3 +133,23 @@ def test_many_keys_are_looked_up_and_totalled_in_one_shuffle_sized_for_the_rows(
     assert totals.rdd.getNumPartitions() >= 3000 / 200
     assert totals.count() == 600
     assert set(totals.collect()) == set(readings.where("value < 100").select(*key, "value").collect())
+
+
+def test_an_upsert_of_snapshots_shuffles_once_and_keeps_no_copy(spark, readings, tmp_path, capsys):
+    table = MergedTable(spark, str(tmp_path))
+    upsert_snapshots(table, readings.where("value < 300"))
+    refetched = readings.where("value >= 200").withColumn("fetched_at", F.expr("fetched_at + INTERVAL 1 DAY"))
+    with spy_on("_commit") as commit, patch.object(type(readings), "checkpoint", side_effect=AssertionError):
+        upsert_snapshots(table, refetched)
+    commit.call_args.args[2].explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    expected = readings.where("value < 200").unionByName(refetched).select(*table.read().columns)
+    assert sorted(table.read().collect()) == sorted(expected.collect())
+
+
+def test_a_flood_of_versions_of_one_reading_leaves_the_newest(spark, readings, tmp_path, cramped):
+    table = MergedTable(spark, str(tmp_path))
+    flood = readings.withColumns({"respondent": F.lit("R0"), "period": F.col("fetched_at")})
+    for batch in ("reading_id < 1000", "true", "reading_id < 2000"):
+        upsert_snapshots(table, flood.where(batch))
+    assert (table.version(), table.read().select("reading_id").collect()) == (2, [(2999,)])
