@@ -110,6 +110,9 @@ def _current(
     if hourly:
         rows = rows.withColumn("period", floor_to_hour(F.col("period")))
     rows, tasks = gather(rows, together)
+    if not tasks:
+        # Left as they are, the rows would be sorted a whole input split at a time.
+        rows, _ = gather(rows, key)
     series = Series(tuple(key[:-1]))
     if tasks and tuple(together) == series.keys:
         series = series.left_whole(tasks)

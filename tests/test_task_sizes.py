@@ -12,7 +12,7 @@ import pytest
 from gridloom.operators.interpolation import interpolation_step
 from gridloom.operators.rolling import moving_statistics
 from gridloom.plans import named_queries
-from gridloom.plans.inputs import RAW_FUEL, raw_fuel
+from gridloom.plans.inputs import RAW_FUEL, latest_fuel, raw_fuel
 from gridloom.session import BLOCK_ROWS, overridden
 
 N_ROWS = 2000
@@ -157,3 +157,15 @@ def assert_one_shuffle_into_a_task_per_block(plan):
 
 def test_the_decomposition_gets_more_tasks_for_more_rows(plan_for_blocks_of_50, short_series):
     assert_one_shuffle_into_a_task_per_block(plan_for_blocks_of_50("seasonal_decomposition", short_series))
+
+
+def test_the_fill_scores_get_more_tasks_for_more_rows(plan_for_blocks_of_50, short_series):
+    assert_one_shuffle_into_a_task_per_block(plan_for_blocks_of_50("fill_strategy_scores", short_series))
+
+
+def test_the_versions_of_a_long_series_are_sorted_a_block_per_task(spark, long_series, capsys):
+    with overridden(spark, {BLOCK_ROWS: 50}):
+        latest_fuel(spark, long_series).rows.explain()
+    plan = capsys.readouterr().out
+    assert_one_shuffle_into_a_task_per_block(plan)
+    assert "Sort" not in plan.split("Exchange")[1]
