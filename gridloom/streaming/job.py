@@ -16,6 +16,9 @@ from gridloom.sources.filesystem import list_names, move
 from gridloom.sources.merged_table import BUCKETS, PARTITION_DAYS, Layout, MergedTable
 from gridloom.sources.tables import SCHEMAS, widened
 
+# A writer buffers one row group of a delivery, and a reader cannot split it.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 @dataclass
 class StreamJob(ABC):
@@ -76,7 +79,10 @@ class StreamJob(ABC):
         staging, landing = f"{self.root}/staging", f"{self.root}/landing"
         ranges = consecutive_ranges(rows, arrival, deliveries)
         number = F.coalesce(*[F.when(inside, delivery) for delivery, inside in enumerate(ranges)])
-        widened(rows, arrival).withColumn("delivery", number).write.partitionBy("delivery").parquet(staging)
+        numbered = widened(rows, arrival).withColumn("delivery", number)
+        # Unless it may keep a file open for every delivery, each task sorts its whole input split by delivery.
+        with overridden(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": len(ranges) + 1}):
+            numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("delivery").parquet(staging)
         staged = list_names(self.spark, staging)
         for delivery in range(len(ranges)):
             if f"delivery={delivery}" in staged:

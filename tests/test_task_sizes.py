@@ -7,13 +7,16 @@ from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gridloom.operators.interpolation import interpolation_step
 from gridloom.operators.rolling import moving_statistics
 from gridloom.plans import named_queries
-from gridloom.plans.inputs import RAW_FUEL, latest_fuel, raw_fuel
+from gridloom.plans.inputs import RAW_FUEL, fuel_table, latest_fuel, raw_fuel
 from gridloom.session import BLOCK_ROWS, overridden
+from gridloom.streaming.landing import CleanReadings
 
 N_ROWS = 2000
 
@@ -169,3 +172,23 @@ def test_the_versions_of_a_long_series_are_sorted_a_block_per_task(spark, long_s
     plan = capsys.readouterr().out
     assert_one_shuffle_into_a_task_per_block(plan)
     assert "Sort" not in plan.split("Exchange")[1]
+
+
+@pytest.mark.parametrize("job_type", [CleanReadings])
+def test_a_replay_writes_its_deliveries_side_by_side_instead_of_sorting(spark, long_series, tmp_path, job_type):
+    write, open_files = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path)
+
+    job = job_type(spark, str(tmp_path))
+    with (
+        patch.object(DataFrameWriter, "parquet", note_and_write),
+        patch.object(job, "catch_up"),
+        patch.object(job, "result"),
+    ):
+        job.replay(fuel_table(spark, long_series), "reading_id", deliveries=3)
+    assert open_files == [4]
+    landed = [pq.read_table(f"{tmp_path}/landing/{delivery}")["reading_id"].to_pylist() for delivery in range(3)]
+    assert [reading for delivery in landed for reading in sorted(delivery)] == list(range(N_ROWS))
