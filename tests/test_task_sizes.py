@@ -16,7 +16,7 @@ from gridloom.operators.rolling import moving_statistics
 from gridloom.plans import named_queries
 from gridloom.plans.inputs import RAW_FUEL, fuel_table, latest_fuel, raw_fuel
 from gridloom.session import BLOCK_ROWS, overridden
-from gridloom.streaming.fuel import HourlyProfile, OutlierAlerts
+from gridloom.streaming.fuel import HourlyProfile, OutlierAlerts, ReportingSessions
 from gridloom.streaming.landing import CleanReadings
 
 N_ROWS = 2000
@@ -175,7 +175,7 @@ def test_the_versions_of_a_long_series_are_sorted_a_block_per_task(spark, long_s
     assert "Sort" not in plan.split("Exchange")[1]
 
 
-@pytest.mark.parametrize("job_type", [CleanReadings, HourlyProfile, OutlierAlerts])
+@pytest.mark.parametrize("job_type", [CleanReadings, HourlyProfile, OutlierAlerts, ReportingSessions])
 def test_a_replay_writes_its_deliveries_side_by_side_instead_of_sorting(spark, long_series, tmp_path, job_type):
     write, open_files = DataFrameWriter.parquet, []
 
