@@ -193,3 +193,8 @@ def test_a_replay_writes_its_deliveries_side_by_side_instead_of_sorting(spark, l
     assert open_files == [4]
     landed = [pq.read_table(f"{tmp_path}/landing/{delivery}")["reading_id"].to_pylist() for delivery in range(3)]
     assert [reading for delivery in landed for reading in sorted(delivery)] == list(range(N_ROWS))
+
+
+def test_the_autocorrelations_get_more_tasks_for_more_rows(plan_for_blocks_of_50, short_series):
+    plan = plan_for_blocks_of_50("series_autocorrelation", short_series)
+    assert_one_shuffle_into_a_task_per_block(plan.split("FlatMapGroupsInArrow")[1])
