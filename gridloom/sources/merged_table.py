@@ -146,10 +146,12 @@ class MergedTable:
             # The versions of one key would swamp a task unless they were reduced before the shuffle.
             changes = latest(changes, keys, version)
         if doubtful:
-            winners = self._newest(changes, keys, version, doubtful).where("NOT _is_stored")
+            rivals = self._rivals(changes, set(doubtful), [*keys, *version])
+            winners = self._newest(rivals, keys, version, doubtful).where("NOT _is_stored")
             changed |= {name: doubtful[name] for (name,) in winners.select("part").distinct().collect()}
         if changed or not current:
-            self._commit(changed, self._newest(changes, keys, version, changed).drop("_is_stored"), current, batch_id)
+            rows = self._newest(self._beside_stored(changes, set(changed)), keys, version, changed)
+            self._commit(changed, rows.drop("_is_stored"), current, batch_id)
 
     def merge(
         self, changes: DataFrame, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame], batch_id: int = -1
@@ -173,8 +175,19 @@ class MergedTable:
             rows = self.read(partitions).withColumn("_is_stored", F.lit(True)).unionByName(rows)
         return rows.withColumn("part", F.expr(self.layout.sql)).where(F.col("part").isin(list(partitions)))
 
+    def _rivals(self, changes: DataFrame, partitions: Collection[int], columns: Sequence[str]) -> DataFrame:
+        """Some ``columns`` of ``_beside_stored``, for telling whether any change wins.
+
+        Stored rows are left out if their layout key has no change in their partition, unless those keys are too many.
+        """
+        rows, owner = self._beside_stored(changes, partitions), ["part", self.layout.key]
+        touched = checkpoint(rows.where("NOT _is_stored").select(*map(quoted, owner)).distinct())
+        if touched.count() <= broadcast_rows(self.spark):
+            rows = join_on(rows, F.broadcast(touched), owner, "left_semi")
+        return rows.select("part", "_is_stored", *map(quoted, dict.fromkeys(columns)))
+
     def _newest(
-        self, changes: DataFrame, keys: Sequence[str], version: Sequence[str], sizes: Mapping[int, int]
+        self, rows: DataFrame, keys: Sequence[str], version: Sequence[str], sizes: Mapping[int, int]
     ) -> DataFrame:
         """The newest of ``_beside_stored`` per key, the stored row on a tie, in partitions with these ``sizes``.
 
@@ -182,7 +195,6 @@ class MergedTable:
         """
         slices = ", ".join(f"{name}L, {ceil(size / block_rows(self.spark))}" for name, size in sizes.items())
         n_slices = F.expr(f"try_element_at(map({slices}), part)" if slices else "1")
-        rows = self._beside_stored(changes, set(sizes))
         rows = rows.withColumn("_slice", F.pmod(F.xxhash64(*map(quoted, keys)), n_slices))
         rows = rows.repartition(task_count(self.spark, sum(sizes.values())), "part", "_slice")
         return latest(rows, ["part", "_slice", *keys], [*version, "_is_stored"]).drop("_slice")

@@ -153,3 +153,17 @@ def test_a_flood_of_versions_of_one_reading_leaves_the_newest(spark, readings, t
     for batch in ("reading_id < 1000", "true", "reading_id < 2000"):
         upsert_snapshots(table, flood.where(batch))
     assert (table.version(), table.read().select("reading_id").collect()) == (2, [(2999,)])
+
+
+def test_an_old_batch_is_compared_only_with_the_versions_of_its_own_respondents(spark, readings, tmp_path):
+    table = MergedTable(spark, str(tmp_path), Layout(buckets=1))
+    readings = readings.withColumn("respondent", F.nullif("respondent", F.lit("R0")))
+    upsert_snapshots(table, readings)
+    with spy_on("_newest") as newest:
+        upsert_snapshots(table, readings.where("respondent IS NULL"))
+    shuffled = newest.call_args.args[1]
+    assert "value" not in shuffled.columns
+    assert (shuffled.count(), table.version()) == (2 * 500, 1)
+
+    upsert_snapshots(table, revised(readings, 300))
+    assert (table.read().count(), table.read().where("value = 0.5").count()) == (3000, 1)
