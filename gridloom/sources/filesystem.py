@@ -15,6 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path on a mounted disk; ``None`` on any other file system."""
+    filesystem, location = _locate(spark, path)
+    uri = filesystem.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; empty if there is no such folder."""
     filesystem, location = _locate(spark, folder)

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from gridloom.operators.joins import join_lookup
 from gridloom.sources.batch_log import BatchLog
-from gridloom.sources.files import CSV_DIALECT, WHOLE_SECONDS, empty_table, fresh_writer, read_csv
+from gridloom.sources.csv_folders import write_csv_folders
+from gridloom.sources.files import empty_table, read_csv
 
 
 @dataclass(frozen=True)
@@ -34,13 +35,7 @@ class CsvSnapshots:
         batch = self._index.next_batch()
         name = f"{batch}_{uuid.uuid4().hex[:8]}"
         folder = f"{self.path}/write={name}"
-        fresh_writer(rows).options(**CSV_DIALECT, timestampNTZFormat=WHOLE_SECONDS).partitionBy(self.key).csv(folder)
-
-        # Spark starts a file only for a row. One null column that is named like the header gives a blank, skipped one.
-        header = F.lit(None).cast("string").alias(",".join(rows.drop(self.key).columns))
-        blanks = fresh_writer(keys.where("n_rows = 0").select(self.key, header)).partitionBy(self.key)
-        blanks.csv(folder, mode="append", sep="\t", header=True)
-
+        write_csv_folders(rows, keys.where("n_rows = 0"), self.key, folder)
         entries = keys.select(self.key, "n_rows", F.lit(batch).alias("batch"), F.lit(name).alias("write"))
         self._index.append(entries, batch)
         return folder
