@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.names import quoted
 from gridloom.operators.joins import broadcast_if_small, join_on
 from gridloom.operators.prefix_sums import add_prefix_sums
-from gridloom.session import block_rows, task_count
+from gridloom.session import block_rows, streamed_task_limit, task_count
 from gridloom.workspace import checkpoint
 
 # Numbers the blocks of a split group from 0, in order. Null in a group that is left whole.
@@ -33,10 +33,14 @@ _SPACINGS = [CUTS_PER_LIST**level for level in reversed(range(8))]
 
 
 class Sizes(NamedTuple):
-    """The estimated rows of a ``table``, and the rows per ``block`` that suit it; ``None`` if no group is large."""
+    """The estimated rows of a ``table``, and the rows per ``block`` that suit it; ``None`` if no group is large.
+
+    ``partitions`` is the number of those that the sample was read from.
+    """
 
     table: int
     block: int | None
+    partitions: int
 
 
 @dataclass(frozen=True, eq=False)
@@ -132,7 +136,10 @@ def gather(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     if sizes.block is not None:
         return df, 0
     # Each step that shares the shuffle may sort its own copy of a task's rows, so a task gets only one block.
-    tasks = task_count(df.sparkSession, sizes.table, blocks=1)
+    tasks, limit = task_count(df.sparkSession, sizes.table, blocks=1), streamed_task_limit(df.sparkSession)
+    if sizes.partitions < limit:
+        # More tasks would have every input partition buffered whole, and that is more than a task's share.
+        tasks = min(tasks, limit)
     return df.repartition(tasks, *map(quoted, keys)), tasks
 
 
@@ -149,11 +156,13 @@ def sample_sizes(df: DataFrame, keys: Sequence[str]) -> Sizes:
 def estimate_sizes(sample: DataFrame, keys: Sequence[str]) -> Sizes:
     """The sizes of the table that a planning sample was taken from."""
     spark = sample.sparkSession
-    sizes = sample.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _n"))
-    n_rows, longest = (_sampling_stride(spark) * (n or 0) for n in sizes.selectExpr("sum(_n)", "max(_n)").first())
+    placed = sample.select(*map(quoted, keys), F.spark_partition_id().alias("_partition"))
+    sizes = placed.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _n"), F.expr("max(_partition) AS _last"))
+    *counts, partitions = (n or 0 for n in sizes.selectExpr("sum(_n)", "max(_n)", "max(_last) + 1").first())
+    n_rows, longest = (_sampling_stride(spark) * n for n in counts)
     even_share = n_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
     size = min(max(even_share, MIN_BLOCK_ROWS), block_rows(spark))
-    return Sizes(n_rows, size if longest > WHOLE_GROUP_BLOCKS * size else None)
+    return Sizes(n_rows, size if longest > WHOLE_GROUP_BLOCKS * size else None, partitions)
 
 
 def _sampling_stride(spark: SparkSession) -> int:

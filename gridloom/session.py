@@ -48,6 +48,15 @@ def task_count(spark: SparkSession, n_rows: int = 0, blocks: int = BLOCKS_PER_TA
     return max(spark.sparkContext.defaultParallelism, configured, ceil(n_rows / (blocks * block_rows(spark))))
 
 
+def streamed_task_limit(spark: SparkSession) -> int:
+    """The most tasks that a shuffle streams its rows to, or ``task_count`` if the session asks for more.
+
+    For more tasks than that, each input partition is first buffered and sorted.
+    """
+    threshold = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(threshold, task_count(spark))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""
