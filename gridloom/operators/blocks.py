@@ -203,8 +203,12 @@ class Blocks:
         return {name: f"_slot_{self.level}_{place}" for place, name in enumerate(names)}
 
     def _with_windows(self, labelled: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-        """Split groups leave the shuffle implicit, so that it is pruned from summaries that skip ``columns``."""
-        is_implicit = self.level > 0 or (self.is_split and not self.by_range)
+        """Split groups leave the shuffle implicit, so that it is pruned from summaries that skip ``columns``.
+
+        An implicit shuffle has the session's number of tasks, so rows that need more are always spread.
+        """
+        fits_session = self.task_count(labelled.sparkSession) <= task_count(labelled.sparkSession)
+        is_implicit = self.level > 0 or (self.is_split and not self.by_range and fits_session)
         return (labelled if is_implicit else self.spread(labelled)).withColumns(columns)
 
     def _scan(

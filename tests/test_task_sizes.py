@@ -11,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gridloom.operators.cuts import gather
 from gridloom.operators.interpolation import interpolation_step
 from gridloom.operators.rolling import moving_statistics
 from gridloom.plans import named_queries
 from gridloom.plans.inputs import RAW_FUEL, fuel_table, latest_fuel, raw_fuel
 from gridloom.session import BLOCK_ROWS, overridden
+from gridloom.sources.batch_log import BatchLog
 from gridloom.streaming.fuel import HourlyProfile, OutlierAlerts, ReportingSessions
 from gridloom.streaming.landing import CleanReadings
 
@@ -198,3 +200,29 @@ def test_a_replay_writes_its_deliveries_side_by_side_instead_of_sorting(spark, l
 def test_the_autocorrelations_get_more_tasks_for_more_rows(plan_for_blocks_of_50, short_series):
     plan = plan_for_blocks_of_50("series_autocorrelation", short_series)
     assert_one_shuffle_into_a_task_per_block(plan.split("FlatMapGroupsInArrow")[1])
+
+
+def test_the_alerts_of_a_split_series_get_more_tasks_for_more_rows(spark, long_series, tmp_path, capsys):
+    job = OutlierAlerts(spark, str(tmp_path))
+    readings = fuel_table(spark, long_series).selectExpr(
+        "reading_id", "respondent", "type_name", "period", "if(reading_id = 1500, 1e6, value) AS value"
+    )
+    with overridden(spark, {BLOCK_ROWS: 10}), spy_on(BatchLog, "append") as append:
+        job.process(job.transform(readings), 0)
+    append.call_args_list[0].args[1].explain()
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(.*_block.*, (\d+)\)", capsys.readouterr().out)
+    assert int(tasks) == pytest.approx(N_ROWS / 40, rel=0.2)
+    assert job.result().select("reading_id", "n_history").collect() == [(1500, 1498)]
+
+
+@pytest.mark.parametrize("tables", ["short_series", "long_series"])
+def test_few_large_input_partitions_are_streamed_into_the_shuffle_of_the_latest_values(spark, request, capsys, tables):
+    with overridden(spark, {BLOCK_ROWS: 5}):
+        latest_fuel(spark, request.getfixturevalue(tables)).rows.explain()
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out) == ["200"]
+
+
+def test_many_small_input_partitions_are_still_gathered_a_block_per_task(spark):
+    with overridden(spark, {BLOCK_ROWS: 5}):
+        _, tasks = gather(spark.range(N_ROWS, numPartitions=200), ["id"])
+    assert tasks == N_ROWS / 5
